@@ -41,13 +41,16 @@ def busiest_items(movements: DataFrame, share: float = 0.002) -> DataFrame:
     three quarters of ``share`` up are reported. No row is shuffled, only sketches.
     """
     counters = math.ceil(4 * 3.5 / share)
-    coded = movements.where("item_code IS NOT NULL")
-    spread = coded.select("item_code", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-    partial = spread.groupBy("merge_group").agg(
-        F.count("*").alias("entries"), F.expr(f"approx_top_k_accumulate(item_code, {counters}) AS sketch")
+    # Sketches cannot be merged when there are none, so one blank row stands in for an empty ledger.
+    blank = movements.sparkSession.sql("SELECT string(NULL) AS item_code")
+    coded = movements.select("item_code").dropna().union(blank)
+    partial = (
+        coded.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("item_code").alias("entries"), F.expr(f"approx_top_k_accumulate(item_code, {counters}) AS sketch"))
     )
     merged = partial.selectExpr("sum(entries) AS total_entries", f"approx_top_k_combine(sketch, {counters}) AS sketch")
-    estimates = merged.where("total_entries > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {counters})) AS (item_code, approx_entries)", "total_entries"
     )
-    return estimates.where(F.col("approx_entries") >= 0.75 * share * F.col("total_entries"))
+    return estimates.dropna().where(F.col("approx_entries") >= 0.75 * share * F.col("total_entries"))
