@@ -9,7 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.exports import write_export
+from tallyloom.plans.refresh import full_refresh
+from tallyloom.sources.export import Export
+from tallyloom.warehouse.storage import DEFAULT_AS_OF
+from tests.support.exports import sample_path, write_cleaned_copy, write_export
 from tests.support.messy import write_messy_export
 from tests.support.spark import local_session
 
@@ -21,11 +24,34 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_export() -> str:
+    return sample_path("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_export() -> str:
+    return sample_path("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_messy_export(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def cleaned_messy_export(messy_export: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_cleaned_copy(messy_export, tmp_path_factory.mktemp("cleaned"))
+
+
+@pytest.fixture(scope="session")
+def messy_warehouse(spark: SparkSession, messy_export: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The warehouse that a full refresh makes of the messy export. Tests must not change it."""
+    path = str(tmp_path_factory.mktemp("warehouse"))
+    full_refresh(Export(spark, messy_export), path, DEFAULT_AS_OF)
+    return path
+
+
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))

@@ -19,8 +19,10 @@ Record = dict[str, Any]
 
 FILES = (*dict.fromkeys(origin.file for origin in ORIGINS.values()), CHANGE_LOG)
 
+_PLAIN_TEXT = str.maketrans({"\ufeff": "", "\u202f": " ", "₹": "Rs.", "€": "EUR", "£": "GBP"})
 
-def sample_export(scale: str = "sf0.01") -> str:
+
+def sample_path(scale: str) -> str:
     """The path of one of the sample exports."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -28,7 +30,7 @@ def sample_export(scale: str = "sf0.01") -> str:
 @cache
 def file_schema(name: str) -> pa.Schema:
     """The schema of one file of an export."""
-    return pq.ParquetDataset(f"{sample_export('sf0.001')}/{name}.parquet").schema.remove_metadata()
+    return pq.ParquetDataset(f"{sample_path('sf0.001')}/{name}.parquet").schema.remove_metadata()
 
 
 def write_export(folder: Path, **rows: Sequence[Record]) -> str:
@@ -46,6 +48,24 @@ def write_file(path: Path, name: str, rows: Sequence[Record]) -> None:
     pq.write_table(pa.Table.from_pylist([_typed(row, pa.struct(schema)) for row in rows], schema), path)
 
 
+def read_file(export: str, name: str) -> list[Record]:
+    """The rows of one table of an export."""
+    return pq.read_table(f"{export}/{name}.parquet").to_pylist()
+
+
+def write_cleaned_copy(export: str, folder: Path) -> str:
+    """Write an export with its text as extraction should leave it, cleaned here without Spark."""
+    return write_export(folder, **{name: _cleaned(read_file(export, name)) for name in FILES})
+
+
+def _cleaned(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {name: _cleaned(member) for name, member in value.items()}
+    if isinstance(value, list):
+        return [_cleaned(element) for element in value]
+    return value.translate(_PLAIN_TEXT) if isinstance(value, str) else value
+
+
 def _typed(value: Any, kind: pa.DataType) -> Any:
     if value is None:
         return None

@@ -43,11 +43,11 @@ NAMES = {
     "buying_document": _ids("B", 200),
 }
 
-_CUSTOMERS = _hot(NAMES["customer_master"], "nobody", "﻿C2")
-_ITEMS = _hot(NAMES["item_master"][:25], "retired", "﻿I3", "")
-_WAREHOUSES = _hot(NAMES["warehouse_master"], "nowhere", "elsewhere", "﻿W2")
+_CUSTOMERS = _hot(NAMES["customer_master"], "nobody", "\ufeffC2")
+_ITEMS = _hot(NAMES["item_master"][:25], "retired", "\ufeffI3", "")
+_WAREHOUSES = _hot(NAMES["warehouse_master"], "nowhere", "elsewhere", "\ufeffW2")
 
-_TEXT = ["plain", "Plain", "plain ", "", "﻿₹5 €£", "no break", 'a,"b";\\\r\nc', "布", "null"]
+_TEXT = ["plain", "Plain", "plain ", "", "\ufeff₹5\u202f€£", "no\u00a0break", 'a,"b";\\\r\nc', "布", "null"]
 _AMOUNTS = [0, 0, 1, 1, 2, 3, 7, 16, 100, -1, -5, -100, "0.01", "2.5", "0.402", "-0.402", "0.000001", "123456.654321"]
 _DAYS = """2019-12-31 2020-01-01 2021-01-01 2022-03-31 2022-04-30 2024-03-31 2024-04-01 2024-12-30 2025-01-01
     2025-03-13 2025-03-14 2025-04-01 2025-06-30 2025-07-01 2025-12-13 2025-12-14 2025-12-31 2026-02-11 2026-02-12
