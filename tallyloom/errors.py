@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from contextlib import contextmanager
 
 
@@ -22,6 +22,13 @@ class IncompleteTableError(WarehouseError):
     """A table was never written, or its last write did not finish."""
 
 
+class FailedChecksError(WarehouseError):
+    """Validation found failures, and the caller asked not to go on after one."""
+
+    def __init__(self, failed_checks: Sized) -> None:
+        super().__init__(f"{len(failed_checks)} of the checks failed")
+
+
 class StepFailedError(WarehouseError):
     """A stage of a load, or one table within a stage, failed. ``step`` names it."""
 

@@ -48,6 +48,13 @@ class TableFolder:
         """Read a complete table."""
         return self.spark.read.schema(self.schema(name)).parquet(self.location(name))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every complete table by name. There must be one at least."""
+        tables = {name: self.read(name) for name in self.names() if self.is_complete(name)}
+        if not tables:
+            raise IncompleteTableError(f"{self.path} holds no complete table")
+        return tables
+
     def schema(self, name: str) -> StructType:
         """The schema of a complete table."""
         manifest = self.manifest(name)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources import files
 from tallyloom.sources.schemas import RAW_SCHEMAS, conform_raw
 
 TextFormat = Literal["json", "csv"]
@@ -28,3 +30,20 @@ def read_text_extract(spark: SparkSession, path: str, table: str, text_format: T
     if not text.columns:
         return spark.createDataFrame([], RAW_SCHEMAS[table].declared)
     return conform_raw(text, table)
+
+
+@dataclass(frozen=True)
+class TextExtracts:
+    """A source of raw tables that has a directory of text files for each, named after the table."""
+
+    spark: SparkSession
+    path: str
+    text_format: TextFormat = "json"
+
+    def names(self) -> list[str]:
+        """The raw tables that have a directory."""
+        return [name for name in files.list_names(self.spark, self.path) if name in RAW_SCHEMAS]
+
+    def read(self, name: str) -> DataFrame:
+        """One table under its declared schema."""
+        return read_text_extract(self.spark, f"{self.path}/{name}", name, self.text_format)
