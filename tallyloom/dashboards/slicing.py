@@ -70,14 +70,14 @@ def slice_measures(
 def rollup_measures(
     mart: Mart, measures: Sequence[str], levels: Sequence[str], selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Measures of one fact at every node of a hierarchy, with the node's ``depth`` from 0 for the grand total.
+    """Measures at every node of a hierarchy, with the node's ``depth`` from 0 for the grand total.
 
     Where every measure adds up along the hierarchy, the fact is aggregated to the leaves and only those
     are rolled up. Otherwise each node is aggregated from the fact's own rows.
     """
     facts = _by_fact(measures)
-    if len(facts) > 1:
-        raise ValueError("a hierarchy takes measures of one fact")
+    if len(facts) > 1 or _columns_of("attribute", levels):
+        return _level_by_level(mart, measures, levels, selection)
     rows, aggregates = _select_rows(mart, next(iter(facts)), measures, levels, selection), _aggregates(measures)
     keys = [_column(level) for level in levels]
     if all(_dimension(level) in MEASURES[name].adds_up_over for name in measures for level in levels):
@@ -88,6 +88,17 @@ def rollup_measures(
     return nodes.fillna(0, counts) if counts else nodes
 
 
+def _level_by_level(mart: Mart, measures: Sequence[str], levels: Sequence[str], selection: Selection) -> DataFrame:
+    """Evaluate each level apart, so that a row with several values of an attribute counts once above it."""
+    headings = _headings(levels)
+
+    def nodes(depth: int) -> DataFrame:
+        grouped = slice_measures(mart, measures, levels[:depth], selection)
+        return grouped.toDF(*headings[:depth], *measures).withColumn("depth", F.lit(depth))
+
+    return union_all(map(nodes, range(len(levels) + 1))).select("depth", *map(quoted, headings), *measures)
+
+
 def _select_rows(mart: Mart, fact: str, measures: Sequence[str], by: Sequence[str], selection: Selection) -> DataFrame:
     """The selected rows of a fact, with a column for every field that is grouped by or read."""
     fields = dict.fromkeys([*by, *selection.slicers, *(read for name in measures for read in MEASURES[name].fields)])
@@ -110,6 +121,7 @@ def _select_rows(mart: Mart, fact: str, measures: Sequence[str], by: Sequence[st
     for dimension, link in _LINKS.items():
         columns, required = _columns_of(dimension, fields), dimension in selection.matched
         if link in layout.links and (columns or required):
+            columns = [name for name in mart.rows(link.dimension).columns if name in columns]
             flattened = (F.col(name).alias(_flat(f"{dimension}.{name}")) for name in columns)
             members = mart.members(link, *columns).select(link.via, *flattened)
             rows = lookup(rows, members, link.via, "inner" if required else "left")
@@ -175,6 +187,6 @@ def _column(name: str) -> str:
 
 def _headings(fields: Sequence[str]) -> list[str]:
     """A field is headed by its last part, or by both parts where two fields share that."""
-    short = [name.rpartition(".")[2].lower() for name in fields]
-    uses = Counter(short)
-    return [heading if uses[heading] == 1 else name.replace(".", "_") for name, heading in zip(fields, short, strict=True)]
+    short = {name: name.rpartition(".")[2].lower() for name in fields}
+    uses = Counter(short.values())
+    return [short[name] if uses[short[name]] == 1 else name.replace(".", "_") for name in fields]
