@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.plans.refresh import full_refresh
 from tallyloom.sources.export import Export
-from tallyloom.warehouse.storage import DEFAULT_AS_OF
+from tallyloom.warehouse.mart import Mart
+from tallyloom.warehouse.storage import DEFAULT_AS_OF, open_mart
 from tests.support.exports import sample_path, write_cleaned_copy, write_export
 from tests.support.messy import write_messy_export
 from tests.support.spark import local_session
@@ -64,6 +66,18 @@ def export(tmp_path: Path) -> Callable[..., str]:
     return lambda **rows: write_export(tmp_path / f"export-{next(numbers)}", **rows)
 
 
+@pytest.fixture
+def mart(spark: SparkSession, export: Callable[..., str]) -> Callable[..., Mart]:
+    """Derive a mart from rows given by table name."""
+    return lambda **rows: open_mart(spark, export(**rows))
+
+
+@pytest.fixture
+def database_url() -> str:
+    """A new database in the memory of the session's own process."""
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture
 def target(tmp_path: Path) -> str:
     """A path that nothing has been written to."""

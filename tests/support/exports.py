@@ -12,6 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from tallyloom.sources.export import CHANGE_LOG, ORIGINS
 
@@ -20,6 +21,10 @@ Record = dict[str, Any]
 FILES = (*dict.fromkeys(origin.file for origin in ORIGINS.values()), CHANGE_LOG)
 
 _PLAIN_TEXT = str.maketrans({"\ufeff": "", "\u202f": " ", "₹": "Rs.", "€": "EUR", "£": "GBP"})
+_LOSSLESS_TEXT = {
+    "json": {"ignoreNullFields": False},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
 
 
 def sample_path(scale: str) -> str:
@@ -48,6 +53,12 @@ def write_file(path: Path, name: str, rows: Sequence[Record]) -> None:
     pq.write_table(pa.Table.from_pylist([_typed(row, pa.struct(schema)) for row in rows], schema), path)
 
 
+def write_as_text(rows: DataFrame, path: str, text_format: str) -> None:
+    """Write a table as an extract in which every value is text."""
+    as_text = rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns))
+    as_text.write.format(text_format).options(**_LOSSLESS_TEXT[text_format]).save(path)
+
+
 def read_file(export: str, name: str) -> list[Record]:
     """The rows of one table of an export."""
     return pq.read_table(f"{export}/{name}.parquet").to_pylist()

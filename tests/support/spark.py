@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -49,7 +51,13 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict[Any, Any]:
     return result
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+def failing_rows(rows: DataFrame) -> DataFrame:
+    """The same table, except that a job that reads any of its rows dies of a "power cut"."""
+    return rows.where("raise_error(concat('power cut in task ', spark_partition_id())) IS NULL")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it. After a ``collect``, that is the one adaptive execution ended up with."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
