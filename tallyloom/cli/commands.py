@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import FailedChecksError
+from tallyloom.functions.columns import quoted
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
 from tallyloom.plans.build import build_mart
 from tallyloom.plans.extract import ingest_raw
@@ -112,6 +113,15 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def register(spark: SparkSession, warehouse: str, prefix: str = "") -> DataFrame:
+    """Enter every layer in the cluster's catalog as a database, for SQL clients and BI tools.
+
+    Run it after each load, so that the catalog learns of new partitions.
+    """
+    WarehouseFolders(spark, warehouse).register(prefix)
+    return spark.sql(f"SHOW TABLES IN {quoted(prefix + 'mart')}")
+
+
 def publish(spark: SparkSession, warehouse: str, connection: str, tables: Sequence[str] = ()) -> DataFrame:
     """Copy mart tables, by default all, to the database that a connection file describes."""
     mart = WarehouseFolders(spark, warehouse).open()
@@ -161,6 +171,7 @@ COMMANDS = (
     validate,
     status,
     sql,
+    register,
     publish,
     follow_invoices,
     follow_invoice_lines,

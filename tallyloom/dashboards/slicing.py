@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -57,14 +57,19 @@ def slice_measures(
     apply to all of those facts. Grouping by an attribute counts a row under each value of its item.
     """
     keys = [_column(name) for name in by]
+    # A dimension that only decides which groups stay is joined to the groups, and not to every fact row.
+    late = {name: link for name, link in _LINKS.items() if name in selection.matched and link.via in by}
+    early = replace(selection, matched=set(selection.matched) - set(late))
     parts = [
-        _select_rows(mart, fact, names, by, selection).groupBy(*keys).agg(*_aggregates(names))
+        _select_rows(mart, fact, names, by, early).groupBy(*keys).agg(*_aggregates(names))
         for fact, names in _by_fact(measures).items()
     ]
     result = parts[0]
     if len(parts) > 1:
         result = union_all(parts).groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
-    return result.toDF(*_headings(by), *measures)
+    for link in late.values():
+        result = lookup(result, mart.members(link), link.via, "left_semi")
+    return result.select(*keys, *measures).toDF(*_headings(by), *measures)
 
 
 def rollup_measures(

@@ -23,6 +23,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def nulls_highest(*names: str) -> list[Column]:
+def nulls_highest(*names: str) -> list[ColumnOrName]:
     """Sort terms that rank null above every value, also inside a struct, where Spark ranks it lowest."""
-    return [term for name in names for term in (F.isnull(name), F.col(name))]
+    return [term for name in names for term in (F.isnull(name), name)]

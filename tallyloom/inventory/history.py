@@ -55,23 +55,25 @@ def month_end_stock(ledger: DataFrame, months: Period) -> DataFrame:
 def stock_ageing(ledger: DataFrame, as_of: date) -> DataFrame:
     """Split each position's stock on hand into ``AGE_BANDS``, taking the oldest stock as issued first.
 
-    Entries are summed per day before they are ordered, so the busiest position brings one row per day.
+    Receipts are summed per day and issues all together before they are ordered, so the busiest position
+    brings at most one row per day.
     """
     posted = ledger.dropna(subset=POSITION).where(F.col("posting_date") <= as_of)
-    daily = posted.groupBy(*POSITION, "posting_date").agg(*flow_totals())
-    newest_first = Window.partitionBy(*POSITION).orderBy(F.desc("posting_date"))
+    received_on = F.expr("if(actual_qty > 0, posting_date, NULL) AS received_on")
+    daily = posted.groupBy(*POSITION, received_on).agg(F.sum("actual_qty").alias("qty"))
+    newest_first = Window.partitionBy(*POSITION).orderBy(F.desc_nulls_last("received_on"))
     all_days = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     newer_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     covered = daily.withColumns(
         {
-            "on_hand": F.expr("sum(qty_in + qty_out)").over(all_days),
-            "received_since": F.zeroifnull(F.sum("qty_in").over(newer_days)),
-            "age": days_before(as_of, "posting_date"),
+            "on_hand": F.sum("qty").over(all_days),
+            "received_since": F.zeroifnull(F.sum("qty").over(newer_days)),
+            "age": days_before(as_of, "received_on"),
         }
     )
-    remaining = covered.selectExpr("*", "least(qty_in, on_hand - received_since) AS unissued").where("unissued > 0")
+    remaining = covered.selectExpr("*", "least(qty, on_hand - received_since) AS unissued").where("unissued > 0")
     bands = {name: total_or_zero("unissued", F.expr(band)) for name, band in AGE_BANDS.items()}
-    figures = named(on_hand=total("unissued"), **bands, oldest_date=F.min("posting_date"))
+    figures = named(on_hand=total("unissued"), **bands, oldest_date=F.min("received_on"))
     return remaining.groupBy(*POSITION).agg(*figures)
 
 

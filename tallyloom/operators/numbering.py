@@ -28,4 +28,5 @@ def surrogate_keys(rows: DataFrame, order_by: Sequence[str], name: str, like: Da
     offsets = list(accumulate((sizes.get(index, 0) for index in range(len(slices))), initial=0))
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(SLICE)]
     within_slice = Window.partitionBy(SLICE).orderBy(*(F.asc_nulls_last(column) for column in order_by))
-    return sliced.select((offset + F.row_number().over(within_slice)).alias(name), "*").drop(SLICE)
+    one_per_task = sliced.repartitionById(len(slices), F.col(SLICE))
+    return one_per_task.select((offset + F.row_number().over(within_slice)).alias(name), "*").drop(SLICE)

@@ -16,12 +16,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     This is an aggregate, so each task passes on one candidate per key however hot the key is.
     Every column of ``rows`` travels with the candidate: select the needed ones first.
     """
-    return _one_per_key(rows, keys, order_by, F.max_by)
+    return _one_per_key(rows, keys, order_by, F.max)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the row that sorts lowest for each key. See ``last_per_key``."""
-    return _one_per_key(rows, keys, order_by, F.min_by)
+    return _one_per_key(rows, keys, order_by, F.min)
 
 
 def top(rows: DataFrame, n: int, by: str, ties: Sequence[str]) -> DataFrame:
@@ -32,9 +32,12 @@ def top(rows: DataFrame, n: int, by: str, ties: Sequence[str]) -> DataFrame:
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], pick: Callable[[Column, Column], Column]
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    """Pick among structs that start with the sort terms. The other columns follow, so even ties are repeatable."""
+    values = [name for name in rows.columns if name not in keys]
+    leading = {term for term in order_by if isinstance(term, str)}
+    candidate = F.struct(*order_by, *(name for name in values if name not in leading))
     # Spark sorts to aggregate structs, and a leading hash settles nearly every comparison at once.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
-    return groups.agg(pick(values, F.struct(*order_by)).alias("_picked")).select(*keys, "_picked.*")
+    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(candidate).alias("_picked"))
+    return picked.selectExpr(*keys, *(f"_picked.{name}" for name in values))

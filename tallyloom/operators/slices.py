@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.columns import ColumnOrName, as_column
+from tallyloom.session import shuffle_partitions
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
 
-_MIN_SLICE_ROWS = 500
-_MAX_SLICE_ROWS = 1_000_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 8
+_MIN_SLICE_ROWS = 1_000
+_MAX_SLICE_ROWS = 2_000_000
+_SAMPLES_PER_SLICE = 128
+_MAX_SAMPLES = 8 * MAX_SLICES
+
+# Cut points travel as JSON. Cut to milliseconds, they could not divide the rows of a single instant.
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 class Slices:
@@ -27,15 +31,20 @@ class Slices:
     alone, and a task that is run again after an executor is lost gives the same answer. The sample
     decides only how even the slices are: with any cut points, a later row is never in an earlier
     slice of its group.
+
+    There are ``per_partition`` slices for each shuffle partition, fewer for a small table and more
+    for a large one. ``is_cut`` tells the rows of the groups in which a cut point falls.
     """
 
-    def __init__(self, like: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName]) -> None:
+    def __init__(
+        self, like: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName], per_partition: int = 1
+    ) -> None:
         terms = [*groups, *order_by]
         self.position = F.struct(*(as_column(term).alias(f"t{index}") for index, term in enumerate(terms)))
         group_digest = f"xxhash64({', '.join(groups)})" if groups else "0"
         positions = like.select(self.position.alias("position"), F.expr(f"{group_digest} AS digest"))
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
-        self._cuts = _sample_cuts(positions)
+        self._cuts = _sample_cuts(positions, per_partition * shuffle_partitions(like.sparkSession))
         digests = ", ".join(sorted({f"{cut.digest}L" for cut in self._cuts}))
         self.is_cut: Column = F.expr(f"{group_digest} IN ({digests})" if digests else "false")
 
@@ -50,21 +59,20 @@ class Slices:
         stride = len(self)
         while stride > 1:
             level = ",".join(cut.json for cut in self._cuts[stride // 2 - 1 :: stride])
-            pivot = F.from_json(F.lit(f"[{level}]"), self._cuts_type)[node]
+            pivot = F.from_json(F.lit(f"[{level}]"), self._cuts_type, _EXACT_JSON)[node]
             searching = searching.withColumn(SLICE, F.when(position >= pivot, upper_half).otherwise(lower_half))
             stride //= 2
         return searching.drop("_position")
 
 
-def _sample_cuts(positions: DataFrame) -> list[Row]:
+def _sample_cuts(positions: DataFrame, wanted: int) -> list[Row]:
     """Return evenly spaced positions in order: one fewer than a power of two, or none without rows."""
     row_count = positions.count()
     if not row_count:
         return []
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(_SLICES_PER_PARTITION * partitions, row_count / _MAX_SLICE_ROWS)
-    slices = 2 ** math.ceil(math.log2(max(2, min(wanted, row_count / _MIN_SLICE_ROWS, MAX_SLICES))))
-    size = max(_SAMPLES_PER_SLICE * slices, 512)
+    fitting = min(max(wanted, row_count / _MAX_SLICE_ROWS), row_count / _MIN_SLICE_ROWS, MAX_SLICES)
+    slices = 2 ** max(1, math.ceil(math.log2(fitting)))
+    size = min(_SAMPLES_PER_SLICE * slices, _MAX_SAMPLES)
     drawn = positions.sample(min(1.0, size / row_count), seed=0).orderBy("position").limit(2 * size)
-    sample = drawn.selectExpr("to_json(position) AS json", "digest").collect()
+    sample = drawn.select(F.to_json("position", _EXACT_JSON).alias("json"), "digest").collect()
     return [sample[index * len(sample) // slices] for index in range(1, slices)]

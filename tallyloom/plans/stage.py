@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.errors import InvalidIdsError
@@ -42,10 +42,17 @@ def control_totals(staging: Staging, names: Collection[str]) -> DataFrame:
     return union_all(map(totals, names))
 
 
-def _reject_invalid_ids(staging: Staging, staged: Mapping[str, DataFrame]) -> None:
-    rules = staging.rules
-    ids = [Key(name, "primary", rows, [rules[name].id]) for name, rows in staged.items() if rules[name].unique]
-    failures = check_unique_keys(ids).where(F.col("status") == FAIL).collect() if ids else []
-    if failures:
-        details = (f"{row.table_name} has {row.null_keys} null and {row.repeated_keys} repeated ids" for row in failures)
-        raise InvalidIdsError("; ".join(details))
+def _reject_invalid_ids(staging: Staging, names: Collection[str]) -> None:
+    """Ids that are sound before the join to their owners are sound after it, so only suspects pay for that join."""
+
+    def failures(tables: list[str], read: Callable[[str], DataFrame]) -> list[Row]:
+        ids = [Key(name, "primary", read(name), [staging.rules[name].id]) for name in tables]
+        return check_unique_keys(ids).where(F.col("status") == FAIL).collect() if ids else []
+
+    suspects = failures([name for name in names if staging.rules[name].unique], staging.whatever_owner)
+    complaints = [
+        f"{row.table_name} has {row.null_keys} null and {row.repeated_keys} repeated ids"
+        for row in failures([row.table_name for row in suspects], staging.read)
+    ]
+    if complaints:
+        raise InvalidIdsError("; ".join(complaints))

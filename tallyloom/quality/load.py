@@ -110,7 +110,9 @@ def _status(passed: Column) -> Column:
 
 def _first_with_names(mart: Mart, fact: str, row_id: str, n: int) -> DataFrame:
     layout = tables.MART_TABLES[fact]
-    rows = mart.rows(fact).orderBy(row_id).limit(n)
+    # Finding the last id first reads one column, and lets the scan of the others skip nearly every file.
+    last_id = mart.rows(fact).select(row_id).orderBy(row_id).limit(n).agg(F.max(row_id)).scalar()
+    rows = mart.rows(fact).where(F.col(row_id) <= last_id)
     for link in layout.links:
         rows = lookup(rows, mart.members(link, tables.DISPLAY_NAMES[link.dimension]), link.via)
     return rows.withColumn("full_date", F.when(F.isnotnull(layout.date_id), F.col(layout.date))).orderBy(row_id)

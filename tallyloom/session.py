@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hierarchy and graph jobs checkpoint every pass; Spark drops the passes they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs a few hundred stages, of which Spark would keep only a hundred compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state holds a row per item and warehouse, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,3 +30,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session with ``SETTINGS``. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tallyloom").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

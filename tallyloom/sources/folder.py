@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import IncompleteTableError, WarehouseError
+from tallyloom.functions.columns import quoted
 from tallyloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ class TableFolder:
         return [name.removesuffix(".json") for name in files.list_names(self.spark, f"{self.path}/_tables")]
 
     def manifest(self, name: str) -> dict[str, Any]:
-        """A complete table's schema and the properties it was written with; empty otherwise."""
+        """A complete table's layout and the properties it was written with; empty otherwise."""
         return files.read_record(self.spark, self._manifest_path(name))
 
     def is_complete(self, name: str) -> bool:
@@ -75,7 +76,8 @@ class TableFolder:
             raise WarehouseError(f"{location} holds files that are not a warehouse table")
         files.write_record(self.spark, manifest, {})
         row_count = self._write(name, rows, partition_by)
-        files.write_record(self.spark, manifest, {**(properties or {}), "schema": rows.schema.jsonValue()})
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        files.write_record(self.spark, manifest, {**(properties or {}), **layout})
         log.info("wrote %d rows to %s", row_count, location)
         return row_count
 
@@ -84,6 +86,25 @@ class TableFolder:
         writer = rows.select(*self.schema(name).names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(name), "overwrite", list(partition_by))
 
+    def register(self, database: str) -> None:
+        """Enter every complete table in Spark's catalog as an external table of ``database``.
+
+        Entries of an earlier load are replaced. A table that the catalog itself manages is left alone,
+        because dropping it would delete its files, and raises an error.
+        """
+        catalog = self.spark.catalog
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name, rows in self.read_all().items():
+            table, partition_by = f"{quoted(database)}.{quoted(name)}", self.manifest(name)["partition_by"]
+            if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {table}")
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            location = {"location": files.qualified(self.spark, self.location(name))}
+            columns = rows.schema.toDDL()
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :location", location)
+            if partition_by:
+                catalog.recoverPartitions(table)
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS row_count")).write.option("partitionOverwriteMode", "static")

@@ -68,11 +68,11 @@ class InvoiceLineFacts(StreamingJob):
 
     def start(self, headers: Feed, lines: Feed) -> StreamingQuery:
         """Follow both feeds from where the job last stopped."""
-        header = "struct(name AS invoice_id, customer, posting_date AS invoice_date, docstatus, is_return <=> 1 AS is_return)"
-        line = "struct(name AS item_id, parent AS invoice_id, item_code, qty, base_net_amount AS net_amount)"
+        header = "name AS invoice_id, customer, posting_date AS invoice_date, docstatus, is_return <=> 1 AS is_return"
+        line = "name AS item_id, parent AS invoice_id, item_code, qty, base_net_amount AS net_amount"
         arrivals = [
-            headers.read(self.spark, RAW_SCHEMAS["sales_invoice"].declared).selectExpr(f"{header} AS header"),
-            lines.read(self.spark, RAW_SCHEMAS["sales_invoice_item"].declared).selectExpr(f"{line} AS line"),
+            headers.read(self.spark, RAW_SCHEMAS["sales_invoice"].declared).selectExpr(f"struct({header}) AS header"),
+            lines.read(self.spark, RAW_SCHEMAS["sales_invoice_item"].declared).selectExpr(f"struct({line}) AS line"),
         ]
         return self._start(union_all(arrivals), self._match)
 

@@ -55,11 +55,16 @@ class StockBalances(_LedgerAggregate):
 
     def start(self, ledger: Feed) -> StreamingQuery:
         """Follow the ledger from where the job last stopped."""
-        entry = F.struct("entry_id", *named(last_stock_movement_date="posting_date", current_qty="qty_after_transaction"))
-        figures = named(entry_count=F.count("*"), latest=F.max_by(entry, F.struct(*entry_order("posting_date"))))
-        positions = self._entries(ledger).dropna(subset=POSITION).groupBy(*POSITION).agg(*figures)
-        status = stock_status("latest.current_qty").alias("stock_status")
-        return self._start(positions.select(*POSITION, "entry_count", "latest.*", status), self._store, "update")
+        latest = F.max(F.struct(*entry_order("posting_date"), "qty_after_transaction"))
+        grouped = self._entries(ledger).dropna(subset=POSITION).groupBy(*POSITION)
+        positions = grouped.agg(*named(entry_count=F.count("*"), latest=latest))
+        balance = named(
+            entry_id="latest.entry_id",
+            last_stock_movement_date="latest.posting_date",
+            current_qty="latest.qty_after_transaction",
+            stock_status=stock_status("latest.qty_after_transaction"),
+        )
+        return self._start(positions.select(*POSITION, "entry_count", *balance), self._store, "update")
 
 
 class WeeklyStockFlow(_LedgerAggregate):

@@ -19,6 +19,8 @@ from tallyloom.warehouse.staging import ExportStaging, Staging, StoredStaging
 # the clock, so the same input always gives the same result.
 DEFAULT_AS_OF = date(2026, 3, 14)
 
+LAYERS = ("raw", "staging", "mart", "validation")
+
 
 @dataclass(frozen=True)
 class Build:
@@ -46,9 +48,14 @@ class WarehouseFolders:
     """The layers of a warehouse under one root."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.raw, self.staging, self.mart, self.validation = (
-            TableFolder(spark, f"{root.rstrip('/')}/{layer}") for layer in ("raw", "staging", "mart", "validation")
-        )
+        self._layers = {layer: TableFolder(spark, f"{root.rstrip('/')}/{layer}") for layer in LAYERS}
+        self.raw, self.staging, self.mart, self.validation = self._layers.values()
+
+    def register(self, prefix: str = "") -> None:
+        """Make each layer a database in Spark's catalog, for SQL such as ``SELECT * FROM mart.dim_item``."""
+        for layer, folder in self._layers.items():
+            if folder.names():
+                folder.register(prefix + layer)
 
     def open(self) -> StoredMart:
         """The stored mart, over the stored staging and raw layers."""

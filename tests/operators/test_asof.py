@@ -39,6 +39,11 @@ def test_a_version_is_in_force_from_its_own_instant(spark):
     assert keyed(result, "id", "version.price") == {1: None, 2: 10}
 
 
+def test_one_version_reaches_events_that_fill_many_slices(spark):
+    result = joined(spark, [(number, "a", 5) for number in range(20_000)], [("a", 1, 0, 10)])
+    assert values(result, "version.price") == [10] * 20_000
+
+
 def test_repeated_events_all_stay(spark):
     assert values(joined(spark, [(1, "a", 5)] * 3, [("a", 1, 0, 10)]), "version.price") == [10] * 3
 

@@ -75,9 +75,11 @@ def merged_sets(edges):
     return set(sets.values())
 
 
+@pytest.mark.parametrize("one_task_edges", [0, 300])
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_equal_merging_sets_edge_by_edge(spark, name):
-    labels = keyed(connected_components(spark.createDataFrame(GRAPHS[name], "a int, b int")), "node", "component")
+def test_components_equal_merging_sets_edge_by_edge(spark, name, one_task_edges):
+    edges = spark.createDataFrame(GRAPHS[name], "a int, b int")
+    labels = keyed(connected_components(edges, one_task_edges), "node", "component")
     members = defaultdict(set)
     for node, label in labels.items():
         members[label].add(node)

@@ -43,7 +43,15 @@ def test_equal_rows_get_consecutive_keys(spark):
     assert sorted(values(surrogate_keys(rows, ["value"], "key"))) == [(n + 1, n // 1000) for n in range(3000)]
 
 
-def test_a_hot_group_is_cut_into_small_slices(spark):
-    rows = spark.range(90_000).selectExpr("if(id < 30000, -1, id) AS owner", "id")
-    sliced = Slices(rows, ["owner"], ["id"]).assign(rows)
-    assert sliced.groupBy("owner", SLICE).count().agg(F.max("count")).first()[0] < 90_000 / 12
+def test_a_hot_group_is_cut_into_small_slices_even_within_one_instant(spark):
+    instant = "TIMESTAMP_NTZ '2026-03-14 10:00:00.000001' AS time"
+    rows = spark.range(90_000).selectExpr("if(id < 30000, -1, id) AS owner", instant, "id")
+    sliced = Slices(rows, ["owner"], ["time", "id"], per_partition=4).assign(rows)
+    assert sliced.groupBy("owner", SLICE).count().agg(F.max("count")).first()[0] < 90_000 / 20
+
+
+def test_every_task_numbers_about_as_many_rows(spark):
+    numbered = surrogate_keys(spark.range(80_000).selectExpr("md5(string(id)) AS id"), ["id"], "key")
+    sizes = values(numbered.groupBy(F.spark_partition_id()).agg(F.count("key").alias("rows")), "rows")
+    assert len(sizes) == 8
+    assert max(sizes) < 13_000

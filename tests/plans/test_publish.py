@@ -1,8 +1,11 @@
+import pytest
+from pyspark.errors import AnalysisException
+
 from tallyloom.plans.publish import SENSITIVE_COLUMNS, publish_mart, publish_restricted
 from tallyloom.sources.database import Database
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
-from tallyloom.warehouse.storage import open_mart
+from tallyloom.warehouse.storage import WarehouseFolders, open_mart
 from tests.support.compare import assert_same_rows
 from tests.support.spark import values
 
@@ -21,6 +24,23 @@ def test_a_restricted_mart_holds_no_other_customer_and_no_sensitive_column(spark
         assert_same_rows(rows, whole.where(whole.customer.isin(northern)))
 
 
+def test_every_layer_can_be_entered_in_the_catalog_again_and_again(spark, messy_warehouse):
+    folders = WarehouseFolders(spark, messy_warehouse)
+    for _ in range(2):
+        folders.register("erp_")
+    assert_same_rows(spark.sql("SELECT * FROM erp_mart.fact_stock_movement"), folders.mart.read(tables.MOVEMENTS))
+    assert_same_rows(spark.sql("SELECT * FROM erp_staging.stg_item"), folders.staging.read("stg_item"))
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, target):
+    folder = TableFolder(spark, target)
+    folder.replace("budget", spark.range(1))
+    spark.range(5).write.saveAsTable("default.budget")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        folder.register("default")
+    assert spark.table("default.budget").count() == 5
+
+
 def test_mart_tables_can_be_published_to_a_database(spark, messy_warehouse, database_url):
     mart, names = open_mart(spark, messy_warehouse), [tables.DIM_ITEM, tables.PURCHASE_READINESS]
     counts = publish_mart(mart, Database(spark, database_url, schema="mart"), names)

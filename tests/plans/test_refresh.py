@@ -11,7 +11,7 @@ from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import WarehouseFolders, open_mart
 from tests.support.compare import assert_same_rows
-from tests.support.exports import customer, item, line, order, write_export
+from tests.support.exports import customer, invoice, item, line, order, write_export
 from tests.support.spark import keyed, values
 
 AS_OF = date(2026, 4, 1)
@@ -81,6 +81,12 @@ def test_a_missing_source_names_the_stage_and_the_table(spark, tmp_path, target)
         full_refresh(Export(spark, str(tmp_path / "nothing")), target, AS_OF)
 
 
+def test_a_repeated_id_does_no_harm_on_a_line_that_is_not_staged(spark, mart, target):
+    source = mart(sales_invoice=[invoice("V1")], sales_invoice_item=[line("L1", "V1"), line("L1", "purged")]).staging
+    stored = write_staging(source, TableFolder(spark, target), ["stg_sales_invoice_item"])
+    assert values(stored.read("stg_sales_invoice_item"), "invoice_id") == ["V1"]
+
+
 def test_rejected_ids_leave_the_previous_staging_layer_whole(spark, mart, target):
     folder, names = TableFolder(spark, target), ["stg_customer", "stg_item"]
     write_staging(mart(customer_master=[customer("old")]).staging, folder, names)

@@ -76,6 +76,11 @@ def test_a_warehouse_can_be_inspected_queried_and_published(messy_warehouse, dat
         assert "4018" in capsys.readouterr().out
 
 
+def test_a_registered_warehouse_answers_qualified_sql(spark, messy_warehouse):
+    assert main(["register", messy_warehouse]) == 0
+    assert values(spark.sql("SELECT count(*) FROM mart.dim_date")) == [4018]
+
+
 def test_a_missing_warehouse_is_reported_without_a_traceback(target, caplog):
     assert main(["status", target]) == 1
     assert "holds no complete table" in caplog.text
