@@ -13,20 +13,30 @@ from tallyloom.functions.columns import nulls_highest
 from tallyloom.operators.slices import SLICE, Slices
 
 
-def surrogate_keys(rows: DataFrame, order_by: Sequence[str], name: str, like: DataFrame | None = None) -> DataFrame:
-    """Number the rows from 1 in ascending order, nulls last, as a leading column ``name``.
+class Numbering:
+    """The numbers from 1 for a table's rows in ascending order, nulls last.
 
-    The ordering is cut into slices, the rows of each slice are counted, and every slice is then
-    numbered in parallel from the total before it. Only the sort columns are read for the counts;
-    whole rows are shuffled once. Rows that tie stay together, so end ``order_by`` with a unique id.
+    The ordering is cut into slices and the rows of each slice are counted, which reads only the sort
+    columns. Every slice can then be numbered by a task of its own, from the total before it. Rows
+    that tie stay together, so end ``order_by`` with a unique id.
 
     ``like`` may name a cheaper table with a similar spread of sort values to take the cut points from.
     """
-    slices = Slices(rows if like is None else like, (), nulls_highest(*order_by))
-    sliced = slices.assign(rows)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(len(slices))), initial=0))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(SLICE)]
-    within_slice = Window.partitionBy(SLICE).orderBy(*(F.asc_nulls_last(column) for column in order_by))
-    one_per_task = sliced.repartitionById(len(slices), F.col(SLICE))
-    return one_per_task.select((offset + F.row_number().over(within_slice)).alias(name), "*").drop(SLICE)
+
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], like: DataFrame | None = None) -> None:
+        self._order = [F.asc_nulls_last(column) for column in order_by]
+        self._slices = Slices(rows if like is None else like, (), nulls_highest(*order_by))
+        sizes = dict(self._slices.assign(rows).groupBy(SLICE).count().collect())
+        self._offsets = list(accumulate((sizes.get(index, 0) for index in range(len(self._slices))), initial=0))
+
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the numbers as a leading column. ``rows`` are the rows that were counted, with any other columns."""
+        one_slice_per_task = self._slices.assign(rows).repartitionById(len(self._slices), F.col(SLICE))
+        offset = F.from_json(F.lit(json.dumps(self._offsets)), "array<bigint>")[F.col(SLICE)]
+        number = offset + F.row_number().over(Window.partitionBy(SLICE).orderBy(*self._order))
+        return one_slice_per_task.select(number.alias(name), "*").drop(SLICE)
+
+
+def surrogate_keys(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1 along ``order_by``, as a leading column ``name``."""
+    return Numbering(rows, order_by).apply(rows, name)

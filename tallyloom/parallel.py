@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from threading import Event
+from functools import cache
+from threading import Event, Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,7 @@ from tallyloom.errors import StepFailedError, named_step
 
 Result = TypeVar("Result")
 
-TABLES_AT_ONCE = 6
+TABLES_AT_ONCE = 8
 
 
 def for_each_table(
@@ -39,3 +40,15 @@ def for_each_table(
     with ThreadPoolExecutor(at_once) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(attempt), name) for name in names}
     return {name: future.result() for name, future in futures.items()}
+
+
+def once_per_table(work: Callable[[str], Result]) -> Callable[[str], Result]:
+    """Remember the result for each table. A thread that asks for one that is under way waits for it."""
+    remembered = cache(work)
+    locks: dict[str, Lock] = {}
+
+    def result(name: str) -> Result:
+        with locks.setdefault(name, Lock()):
+            return remembered(name)
+
+    return result

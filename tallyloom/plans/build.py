@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
 from tallyloom.parallel import TABLES_AT_ONCE, for_each_table
 from tallyloom.sources.folder import TableFolder
-from tallyloom.warehouse.mart import DerivedMart, StoredMart
+from tallyloom.warehouse.derived import DerivedMart
+from tallyloom.warehouse.mart import StoredMart
 from tallyloom.warehouse.staging import Staging
 from tallyloom.warehouse.storage import Build
 from tallyloom.warehouse.tables import DIM_DATE, DIMENSIONS, FACTS, LOAD_TIME, MART_TABLES, YEAR_PARTITION
@@ -46,25 +47,30 @@ def build_mart(
         build = Build(uuid4().hex, as_of, calendar)
         build.write(target)
 
-    def write_all(mart: DerivedMart, pending: list[str]) -> None:
-        for_each_table(mart.spark, pending, lambda name: _store(target, name, mart.table(name), build, load_time), at_once)
+    mart, pending = DerivedMart(staging, as_of, calendar, stored_dimensions=target), _pending(target, names, build)
 
-    unfinished = {name for name in names if target.manifest(name).get("build") != build.id}
-    needed = set().union(*map(_dimensions_of, names))
-    unfinished |= {name for name in needed if not target.is_complete(name)}
-    unfinished |= {name for name in names if _dimensions_of(name) & unfinished}
+    def store(name: str) -> None:
+        _store(target, name, mart.table(name), build, load_time)
 
-    write_all(DerivedMart(staging, as_of, calendar), [name for name in DIMENSIONS if name in unfinished])
-    stored_dimensions = {name: target.read(name) for name in needed}
-    write_all(DerivedMart(staging, as_of, calendar, stored_dimensions), [name for name in FACTS if name in unfinished])
+    # Facts are counted while the dimensions are being written.
+    for_each_table(mart.spark, pending, lambda name: mart.prepare(name) if name in FACTS else store(name), at_once)
+    for_each_table(mart.spark, [name for name in pending if name in FACTS], store, at_once)
     return StoredMart(target, staging, as_of, calendar)
 
 
+def _pending(target: TableFolder, names: Collection[str], build: Build) -> list[str]:
+    """The named tables that the build has not completed, dimensions that they lack, and facts that those outdate."""
+    unfinished = {name for name in names if target.manifest(name).get("build") != build.id}
+    unfinished |= {name for name in set().union(*map(_dimensions_of, names)) if not target.is_complete(name)}
+    unfinished |= {name for name in names if _dimensions_of(name) & unfinished}
+    return [name for name in MART_TABLES if name in unfinished]
+
+
 def _dimensions_of(name: str) -> set[str]:
     return {link.dimension for link in MART_TABLES[name].links}
 
 
-def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_time: datetime) -> int:
+def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_time: datetime) -> None:
     """Write one table. Transaction facts are split by year and sorted by day.
 
     Parquet's statistics then skip most of a year for a narrow date filter, without the flood of small
@@ -77,4 +83,4 @@ def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_t
         partition_by = [YEAR_PARTITION]
         rows = rows.withColumn(YEAR_PARTITION, F.expr(f"int({layout.date_id} div 10000)"))
         rows = rows.sortWithinPartitions(YEAR_PARTITION, layout.date)
-    return target.replace(name, rows, partition_by, {"build": build.id})
+    target.replace(name, rows, partition_by, {"build": build.id})

@@ -18,7 +18,7 @@ from tallyloom.plans.extract import ingest_raw
 from tallyloom.plans.publish import register_views
 from tallyloom.plans.stage import write_staging
 from tallyloom.quality import FAIL
-from tallyloom.quality.load import validate_load
+from tallyloom.quality.load import SAMPLES, validate_load
 from tallyloom.quality.readiness import validate_readiness
 from tallyloom.sources import TableSource
 from tallyloom.sources.folder import TableFolder
@@ -71,13 +71,10 @@ def full_refresh(
 
 
 def validate_mart(mart: Mart, target: TableFolder) -> list[Row]:
-    """Store the result of every validation, and log and return the checks that failed."""
-
-    def run(name: str) -> list[Row]:
-        target.replace(name, VALIDATIONS[name](mart).repartition(1))
-        return target.read(name).where(F.col("status") == FAIL).collect()
-
-    failed = [row for rows in for_each_table(mart.spark, VALIDATIONS, run).values() for row in rows]
+    """Store every validation's few rows of findings and a sample of two facts; log and return the failed checks."""
+    reports = VALIDATIONS | SAMPLES
+    for_each_table(mart.spark, reports, lambda name: target.replace(name, reports[name](mart).hint("rebalance")))
+    failed = [row for name in VALIDATIONS for row in target.read(name).where(F.col("status") == FAIL).collect()]
     for row in failed:
         log.error("check failed: %s", row.asDict())
     return failed

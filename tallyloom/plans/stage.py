@@ -23,7 +23,7 @@ def write_staging(staging: Staging, target: TableFolder, names: Collection[str]
     Missing columns and bad ids are looked for in every table first, so that a rejected load leaves
     the previous staging layer whole.
     """
-    staged = {name: staging.read(name) for name in names or staging.rules}
+    staged = for_each_table(staging.spark, names or staging.rules, staging.read)
     _reject_invalid_ids(staging, staged)
     for_each_table(staging.spark, staged, lambda name: target.replace(name, staged[name]))
     return StoredStaging(staging.source, target, staging.rules)

@@ -33,10 +33,9 @@ class Key(NamedTuple):
 
 def declared_keys(mart: Mart) -> list[Key]:
     """The ids of sales and inventory staging, and the primary, business and join keys of the mart."""
+    keyed = for_each_table(mart.spark, tables.MART_TABLES, mart.table)
     staged = {name: mart.staging.rules[name] for name in sales_inventory_rules()}
     keys = [Key(name, "primary", mart.staging.read(name), [rule.id]) for name, rule in staged.items() if rule.unique]
-    keyed = for_each_table(mart.spark, tables.DIMENSIONS, mart.table)
-    keyed |= for_each_table(mart.spark, tables.FACTS, mart.table)
     for name, layout in tables.MART_TABLES.items():
         columns = [layout.key] if layout.key else [link.key for link in layout.links]
         keys.append(Key(name, "primary", keyed[name], columns))
@@ -70,7 +69,7 @@ def check_orphan_keys(mart: Mart) -> DataFrame:
     ``unresolved_values`` are the distinct names they gave. ``orphan_keys`` are keys that the fact uses
     and the dimension lacks, which shows that the two come from different builds.
     """
-    return union_all(_orphans(mart, fact) for fact in FACT_LABELS)
+    return union_all(for_each_table(mart.spark, FACT_LABELS, lambda fact: _orphans(mart, fact)).values())
 
 
 def _orphans(mart: Mart, fact: str) -> DataFrame:
@@ -84,8 +83,9 @@ def _orphans(mart: Mart, fact: str) -> DataFrame:
     )
     used = mart.linked(fact).selectExpr(f"stack({len(pointers)}, {stacked}) AS (target, key, value)", "1 AS uses")
     held = [
-        mart.table(name).selectExpr(f"'{name}' AS target", f"bigint({tables.MART_TABLES[name].key}) AS key", "0 AS uses")
-        for name in pointers
+        mart.table(name).selectExpr(f"'{name}' AS target", f"bigint({dimension.key}) AS key", "0 AS uses")
+        for name, dimension in tables.DIMENSIONS.items()
+        if name in pointers
     ]
     # One blank row per dimension keeps it in the report when both tables are empty.
     blanks = mart.spark.sql(f"SELECT explode(array{tuple(pointers)}) AS target, 0 AS uses")

@@ -77,6 +77,9 @@ def sample_stock_facts(mart: Mart, n: int = 10) -> DataFrame:
     return movements.select("entry_id", "item_name", "warehouse_name", "full_date", *figures)
 
 
+SAMPLES = {"first_invoice_lines": sample_invoice_facts, "first_stock_movements": sample_stock_facts}
+
+
 def load_freshness(stored: Mapping[str, DataFrame]) -> DataFrame:
     """The size and latest load time of each stored table; null where it is empty or carries no load time."""
 

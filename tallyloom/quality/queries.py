@@ -19,9 +19,8 @@ log = logging.getLogger(__name__)
 def validate_warehouse_load(spark: SparkSession, path: str) -> DataFrame:
     """Reconcile row counts across the layers, check the invoice fact's keys and log ten rows of two facts."""
     mart = open_mart(spark, path)
-    samples = {tables.INVOICE_LINES: load.sample_invoice_facts, tables.MOVEMENTS: load.sample_stock_facts}
-    for name, rows in for_each_table(spark, samples, lambda name: samples[name](mart).collect()).items():
-        log.info("first rows of %s:\n%s", name, "\n".join(map(str, rows)))
+    for name, rows in for_each_table(spark, load.SAMPLES, lambda name: load.SAMPLES[name](mart).collect()).items():
+        log.info("%s:\n%s", name, "\n".join(map(str, rows)))
     return load.validate_load(mart)
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.parallel import once_per_table
+
 
 @dataclass(frozen=True)
 class Origin:
@@ -50,8 +52,7 @@ class Export:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._path = path.rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._open = once_per_table(lambda name: spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet"))
 
     def names(self) -> list[str]:
         """The flat tables that the export holds."""
@@ -73,9 +74,7 @@ class Export:
 
     def file(self, name: str) -> DataFrame:
         """One file of the export as it is."""
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self._path}/{name}.parquet")
-        return self._opened[name]
+        return self._open(name)
 
 
 def explode_children(documents: DataFrame, origin: Origin, carry: Mapping[str, str] | None = None) -> DataFrame:

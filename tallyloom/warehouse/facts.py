@@ -17,8 +17,6 @@ from tallyloom.operators.joins import lookup
 # A return is negated whatever its stored sign, so returns should be entered with positive amounts.
 SIGNED_NET_AMOUNT = "if(is_return, -net_amount, net_amount) AS signed_net_amount"
 
-_PARTIES = ("customer", "company", "territory")
-
 
 def fact_sales_order_line(lines: DataFrame, orders: DataFrame, calendar: Period = DEFAULT_CALENDAR) -> DataFrame:
     """One row per order line, identified by ``item_id``. The delivery key may lie outside the calendar."""
@@ -65,7 +63,7 @@ def invoice_totals(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def _order_headers(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(
         "order_id",
-        *_PARTIES,
+        *_parties(orders),
         "status",
         "transaction_date AS order_date",
         "posting_date AS order_posted_date",
@@ -75,7 +73,12 @@ def _order_headers(orders: DataFrame) -> DataFrame:
 
 def _invoice_headers(invoices: DataFrame) -> DataFrame:
     dates = ("posting_date AS invoice_date", "due_date AS payment_due_date")
-    return invoices.selectExpr("invoice_id", *_PARTIES, *dates, "is_return", "return_against")
+    return invoices.selectExpr("invoice_id", *_parties(invoices), *dates, "is_return", "return_against")
+
+
+def _parties(headers: DataFrame) -> list[str]:
+    """Who bought and who sold, with the customer's key if the mart has added it."""
+    return [name for name in ("customer_key", "customer", "company", "territory") if name in headers.columns]
 
 
 def _priced(lines: DataFrame, *own_columns: str) -> DataFrame:

@@ -1,20 +1,17 @@
-"""The mart, either derived on demand from staging or read from where a load stored it."""
+"""What reports see of the mart, and the mart as a load has stored it."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
-from tallyloom.operators.joins import lookup
-from tallyloom.operators.numbering import surrogate_keys
 from tallyloom.operators.ranking import first_per_key
 from tallyloom.sources import TableSource
-from tallyloom.warehouse import dimensions, facts, readiness, tables
+from tallyloom.warehouse import tables
 from tallyloom.warehouse.staging import Staging
 from tallyloom.warehouse.tables import MART_TABLES, Link
 
@@ -59,7 +56,7 @@ class Mart(ABC):
 
     def members(self, link: Link, *columns: str) -> DataFrame:
         """Columns of a dimension, with one row per value of the fact column that refers to it."""
-        return _one_per_member(self.rows(link.dimension), link, *columns)
+        return one_per_member(self.rows(link.dimension), link, *columns)
 
     def customers(self, *columns: str) -> DataFrame:
         """Active customers by ``customer``."""
@@ -87,52 +84,8 @@ class StoredMart(Mart):
     rows = linked = document_sums = table
 
 
-class DerivedMart(Mart):
-    """The mart as lazy views of staging. ``keyed_dimensions`` may supply dimensions that are already numbered."""
-
-    def __init__(
-        self,
-        staging: Staging,
-        as_of: date,
-        calendar: Period = DEFAULT_CALENDAR,
-        keyed_dimensions: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        super().__init__(staging, as_of, calendar)
-        self._keyed = dict(keyed_dimensions or {})
-
-    def rows(self, name: str) -> DataFrame:
-        return _BUSINESS_ROWS[name](self)
-
-    def linked(self, name: str) -> DataFrame:
-        return self._with_dimension_keys(name, self.rows(name))
-
-    def table(self, name: str) -> DataFrame:
-        if name not in self._keyed:
-            # Numbering comes first, so that its counting pass does not repeat the dimension joins.
-            self._keyed[name] = self._with_dimension_keys(name, self._numbered(name))
-        return self._keyed[name]
-
-    def document_sums(self, name: str) -> DataFrame:
-        summarise = facts.invoice_totals if name == tables.INVOICE_LINES else facts.order_totals
-        return summarise(*_lines_and_headers(self, name))
-
-    def _numbered(self, name: str) -> DataFrame:
-        layout, rows = MART_TABLES[name], self.rows(name)
-        if not layout.order:
-            return rows
-        unjoined = self.staging.lines(_STAGED_LINES[name]) if name in _STAGED_LINES else None
-        return surrogate_keys(rows, layout.order, layout.key, like=unjoined)
-
-    def _with_dimension_keys(self, name: str, rows: DataFrame) -> DataFrame:
-        layout = MART_TABLES[name]
-        for link in layout.links:
-            rows = lookup(rows, _one_per_member(self.table(link.dimension), link, link.key, *link.labels), link.via)
-        if layout.unmatched is None:
-            return rows
-        return rows.fillna(layout.unmatched, [link.key for link in layout.links])
-
-
-def _one_per_member(dimension: DataFrame, link: Link, *columns: str) -> DataFrame:
+def one_per_member(dimension: DataFrame, link: Link, *columns: str) -> DataFrame:
+    """Reduce a dimension to ``link.via`` and some columns. Ids are unique already, but item codes are not."""
     wanted = dict.fromkeys([link.via, *columns])
     if link.member != "item_code":
         return dimension.withColumn(link.via, F.col(link.member)).selectExpr(*wanted)
@@ -141,69 +94,3 @@ def _one_per_member(dimension: DataFrame, link: Link, *columns: str) -> DataFram
         return coded.select("item_code").distinct()
     candidates = coded.selectExpr(*(wanted | {"item_id": None}))
     return first_per_key(candidates, ["item_code"], ["item_id"]).selectExpr(*wanted)
-
-
-_STAGED_LINES = {tables.INVOICE_LINES: "stg_sales_invoice_item", tables.ORDER_LINES: "stg_sales_order_item"}
-
-
-def _lines_and_headers(mart: Mart, name: str) -> tuple[DataFrame, DataFrame]:
-    lines = _STAGED_LINES[name]
-    return mart.staging.lines(lines), mart.staging.read(mart.staging.rules[lines].owner.table)
-
-
-def _order_lines(mart: Mart) -> DataFrame:
-    return facts.fact_sales_order_line(*_lines_and_headers(mart, tables.ORDER_LINES), mart.calendar)
-
-
-def _invoice_lines(mart: Mart) -> DataFrame:
-    return facts.fact_sales_invoice_line(*_lines_and_headers(mart, tables.INVOICE_LINES), mart.calendar)
-
-
-def _shortages(mart: Mart) -> DataFrame:
-    items = mart.items("item_name", "item_group", "brand", "is_stock", "is_sales", "is_purchase")
-    return readiness.fact_material_shortage(mart.staging.read("stg_stock_ledger"), items)
-
-
-def _order_readiness(mart: Mart) -> DataFrame:
-    lines, orders = _lines_and_headers(mart, tables.ORDER_LINES)
-    return readiness.fact_sales_order_readiness(orders, lines, mart.as_of, mart.calendar)
-
-
-def _item_readiness(mart: Mart) -> DataFrame:
-    staging = mart.staging
-    return readiness.fact_item_master_readiness(staging.items_with_bom_flag(), staging.read("stg_sales_order_item"))
-
-
-def _work_order_readiness(mart: Mart) -> DataFrame:
-    return readiness.fact_work_order_readiness(mart.staging.work_orders_with_counts(), mart.as_of)
-
-
-def _purchase_readiness(mart: Mart) -> DataFrame:
-    lines = mart.staging.lines_with_header(
-        "stg_purchase_order_item",
-        supplier="supplier",
-        company="company",
-        po_status="status",
-        po_date="transaction_date",
-        po_expected_delivery_date="expected_delivery_date",
-    )
-    return readiness.fact_purchase_readiness(lines, mart.as_of)
-
-
-_BUSINESS_ROWS: dict[str, Callable[[Mart], DataFrame]] = {
-    tables.DIM_DATE: lambda mart: dimensions.dim_date(mart.spark, mart.calendar),
-    tables.DIM_CUSTOMER: lambda mart: dimensions.dim_customer(mart.staging.read("stg_customer")),
-    tables.DIM_ITEM: lambda mart: dimensions.dim_item(mart.staging.read("stg_item")),
-    tables.DIM_ITEM_ATTRIBUTE: lambda mart: dimensions.dim_item_attribute(
-        mart.staging.read("stg_item_variant_attribute")
-    ),
-    tables.DIM_WAREHOUSE: lambda mart: dimensions.dim_warehouse(mart.staging.read("stg_warehouse")),
-    tables.ORDER_LINES: _order_lines,
-    tables.INVOICE_LINES: _invoice_lines,
-    tables.MOVEMENTS: lambda mart: facts.fact_stock_movement(mart.staging.read("stg_stock_ledger"), mart.calendar),
-    tables.SHORTAGES: _shortages,
-    tables.ORDER_READINESS: _order_readiness,
-    tables.ITEM_READINESS: _item_readiness,
-    tables.WORK_ORDER_READINESS: _work_order_readiness,
-    tables.PURCHASE_READINESS: _purchase_readiness,
-}

@@ -12,7 +12,8 @@ from tallyloom.functions.dates import Period
 from tallyloom.sources import files
 from tallyloom.sources.export import Export
 from tallyloom.sources.folder import TableFolder
-from tallyloom.warehouse.mart import DerivedMart, Mart, StoredMart
+from tallyloom.warehouse.derived import DerivedMart
+from tallyloom.warehouse.mart import Mart, StoredMart
 from tallyloom.warehouse.staging import ExportStaging, Staging, StoredStaging
 
 # The day that an export is taken to describe when the caller names none. Nothing in the model reads

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.numbering import surrogate_keys
+from tallyloom.operators.numbering import Numbering, surrogate_keys
 from tallyloom.operators.slices import SLICE, Slices
 from tests.support.spark import keyed, values
 
@@ -27,7 +27,7 @@ def test_keys_follow_byte_order_with_nulls_last_whatever_the_layout(spark, label
 
 @pytest.mark.parametrize("like", [(0, 0), (-9000, -10), (400, 600)])
 def test_unfitting_cut_points_do_not_change_the_keys(spark, like):
-    numbered = surrogate_keys(spark.range(5000), ["id"], "key", like=spark.range(*like))
+    numbered = Numbering(spark.range(5000), ["id"], like=spark.range(*like)).apply(spark.range(5000), "key")
     assert keyed(numbered, "id", "key") == {number: number + 1 for number in range(5000)}
 
 

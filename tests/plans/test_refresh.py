@@ -53,8 +53,8 @@ def test_failed_checks_are_stored_and_returned_without_ending_the_load(spark, re
         ("Submitted Check", "Sales Invoices"),
         ("material_shortage", "row_count"),
     }
-    validation = WarehouseFolders(spark, path).validation
-    assert (validation.read("load_checks").count(), validation.read("readiness_checks").count()) == (23, 21)
+    stored = {name: rows.count() for name, rows in WarehouseFolders(spark, path).validation.read_all().items()}
+    assert stored == {"load_checks": 23, "readiness_checks": 21, "first_invoice_lines": 0, "first_stock_movements": 0}
 
 
 def test_a_stored_warehouse_answers_for_its_own_day_or_any_other(spark, reloaded):

@@ -1,7 +1,9 @@
+import time
+
 import pytest
 
 from tallyloom.errors import StepFailedError
-from tallyloom.parallel import for_each_table
+from tallyloom.parallel import for_each_table, once_per_table
 
 
 def test_results_keep_the_order_of_the_names(spark):
@@ -21,6 +23,18 @@ def test_no_table_is_started_after_a_failure(spark):
     assert started == ["first", "second"]
 
 
+def test_threads_that_need_the_same_table_share_the_work(spark):
+    built = []
+
+    @once_per_table
+    def dimension(name):
+        time.sleep(0.1)
+        built.append(name)
+        return len(built)
+
+    assert for_each_table(spark, "abc", lambda _: dimension("item")) == {"a": 1, "b": 1, "c": 1}
+
+
 def test_jobs_keep_the_properties_of_the_caller(spark):
     context = spark.sparkContext
     context.setLocalProperty("cost.centre", "finance")
