@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.dashboards import detail
+from tallyloom.dashboards.comparison import compare_periods
 from tallyloom.dashboards.measures import MEASURES
 from tallyloom.dashboards.slicing import Selection, rollup_measures, slice_measures
 from tallyloom.functions.dates import Period
@@ -75,6 +76,20 @@ def sliced_revenue(
     return slice_measures(mart, measures, by, Selection(slicers, period, matched=["customer", "item"]))
 
 
+def sales_overview(
+    spark: SparkSession,
+    path: str,
+    measures: Sequence[str] = ("revenue_net", "order_count", "qty_sold", "return_rate_pct"),
+    by: Sequence[str] = ("company",),
+    slicers: Slicers | None = None,
+    period: Period | None = None,
+) -> DataFrame:
+    """Set the headline sales measures beside those of a year earlier, by default for this fiscal year so far."""
+    mart = open_mart(spark, path)
+    period = period or Period.fiscal_years_to(mart.as_of)
+    return compare_periods(mart, measures, by, Selection(slicers or {}, period), period.a_year_earlier())
+
+
 def calendar_rollup(
     spark: SparkSession, path: str, measures: Sequence[str] = ("revenue_net", "invoice_count")
 ) -> DataFrame:

@@ -53,3 +53,8 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A part as a percentage of its whole, half-up to 1 place."""
     return rounded_ratio(as_column(part) * 100, whole).cast(SHARE)
+
+
+def change_pct(value: Column, prior: Column) -> Column:
+    """The change as a percentage of the prior value's size, so that a rise is positive even from a loss."""
+    return ratio((value - prior) * 100, F.abs(prior))

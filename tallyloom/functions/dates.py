@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def days_before(as_of: date, day: ColumnOrName) -> Column:
     return F.datediff(F.lit(as_of), day)
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A time as a literal without a zone. A plain literal would be shifted by the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of days, both ends included."""
@@ -56,6 +61,11 @@ class Period:
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    def a_year_earlier(self) -> Period:
+        """The same days of the year before, with 28 February standing in for a leap day."""
+        ends = (day.replace(day=28) if (day.month, day.day) == (2, 29) else day for day in (self.first, self.last))
+        return Period(*(day.replace(year=day.year - 1) for day in ends))
+
     def contains(self, other: Period) -> bool:
         """Whether another period lies wholly within this one."""
         return self.first <= other.first and other.last <= self.last

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import TOTAL, total, total_or_zero
+from tallyloom.functions.amounts import TOTAL, ratio, total, total_or_zero
 from tallyloom.functions.columns import named
 from tallyloom.functions.dates import Period, days_before, month_start
 from tallyloom.operators.series import MONTH, along_months, fill_months
 from tallyloom.operators.split_window import SplitWindow
-from tallyloom.warehouse.positions import POSITION, flow_totals, latest_entries
+from tallyloom.warehouse.positions import POSITION, entry_order, flow_totals, latest_entries
 
 AGE_BANDS = {
     "qty_0_30": "age <= 30",
@@ -77,6 +77,19 @@ def stock_ageing(ledger: DataFrame, as_of: date) -> DataFrame:
     return remaining.groupBy(*POSITION).agg(*figures)
 
 
+def days_of_cover(ledger: DataFrame, as_of: date, days: int) -> DataFrame:
+    """How long each position in stock lasts at the pace of its last ``days``; null if nothing was issued in them."""
+    posted = ledger.dropna(subset=POSITION).where(F.col("posting_date") <= as_of)
+    is_issue, is_recent = F.col("actual_qty") < 0, days_before(as_of, "posting_date") < days
+    figures = named(
+        current_qty=F.max_by("qty_after_transaction", F.struct(*entry_order("posting_date"))),
+        issued_qty=total_or_zero(-F.col("actual_qty"), is_issue & is_recent),
+        last_issue_date=F.max(F.when(is_issue, F.col("posting_date"))),
+    )
+    stocked = posted.groupBy(*POSITION).agg(*figures).where("current_qty > 0")
+    return stocked.withColumn("days_of_cover", ratio(F.col("current_qty") * days, "issued_qty"))
+
+
 def ledger_balance_audit(ledger: DataFrame) -> DataFrame:
     """The entries whose recorded balance is not the previous recorded balance plus their movement.
 

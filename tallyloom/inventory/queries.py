@@ -99,6 +99,12 @@ def stock_ageing(spark: SparkSession, path: str, as_of: date | None = None) -> D
     return history.stock_ageing(mart.staging.read(_LEDGER), mart.as_of)
 
 
+def days_of_cover(spark: SparkSession, path: str, as_of: date | None = None, days: int = 90) -> DataFrame:
+    """Estimate how many days each position's stock lasts at its recent rate of issue."""
+    mart = open_mart(spark, path, as_of)
+    return history.days_of_cover(mart.staging.read(_LEDGER), mart.as_of, days)
+
+
 def ledger_balance_audit(spark: SparkSession, path: str) -> DataFrame:
     """Find the entries whose balance does not follow from the previous balance and the movement."""
     return history.ledger_balance_audit(open_staging(spark, path).read(_LEDGER))

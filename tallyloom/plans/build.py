@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
+from tallyloom.functions.dates import DEFAULT_CALENDAR, Period, wall_clock
 from tallyloom.parallel import TABLES_AT_ONCE, for_each_table
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse.derived import DerivedMart
@@ -32,8 +32,9 @@ def build_mart(
 ) -> StoredMart:
     """Replace the named dimensions, then the named facts, stamping them with one load time (UTC by default).
 
-    Facts take their keys from the stored dimensions; one that is missing is built first. Rebuilding a
-    dimension can renumber it, so rebuild its facts with it.
+    Facts take their keys from the stored dimensions; one that is missing is built first. The mart stays
+    consistent: a dimension, which may be renumbered, takes its stored facts with it, and a build for
+    another day or calendar takes every stored table.
 
     With ``resume``, the last build that was started here for the same day is continued: tables that it
     completed are left untouched. Tables left over from earlier builds do not count as completed.
@@ -42,10 +43,10 @@ def build_mart(
     if unknown:
         raise ValueError(f"unknown mart tables: {', '.join(sorted(unknown))}")
     load_time = load_time or datetime.now(UTC).replace(tzinfo=None)
-    build = Build.read(target) if resume else None
-    if build is None or (build.as_of, build.calendar) != (as_of, calendar):
-        build = Build(uuid4().hex, as_of, calendar)
-        build.write(target)
+    build, last = Build(uuid4().hex, as_of, calendar), Build.read(target)
+    if resume and last and last.basis == build.basis:
+        build = last
+    build.write(target)
 
     mart, pending = DerivedMart(staging, as_of, calendar, stored_dimensions=target), _pending(target, names, build)
 
@@ -59,11 +60,13 @@ def build_mart(
 
 
 def _pending(target: TableFolder, names: Collection[str], build: Build) -> list[str]:
-    """The named tables that the build has not completed, dimensions that they lack, and facts that those outdate."""
-    unfinished = {name for name in names if target.manifest(name).get("build") != build.id}
-    unfinished |= {name for name in set().union(*map(_dimensions_of, names)) if not target.is_complete(name)}
-    unfinished |= {name for name in names if _dimensions_of(name) & unfinished}
-    return [name for name in MART_TABLES if name in unfinished]
+    """The tables that a build covers and has not completed yet, dimensions first."""
+    stored = {name: target.manifest(name) for name in target.names() if name in MART_TABLES}
+    covered = {*names, *(name for name, manifest in stored.items() if manifest.get("basis") != build.basis)}
+    covered |= {dimension for name in covered for dimension in _dimensions_of(name) if dimension not in stored}
+    covered |= {name for name in stored if _dimensions_of(name) & covered}
+    unfinished = {name for name in covered if stored.get(name, {}).get("build") != build.id}
+    return [name for name in MART_TABLES if name in covered and {name, *_dimensions_of(name)} & unfinished]
 
 
 def _dimensions_of(name: str) -> set[str]:
@@ -78,9 +81,9 @@ def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_t
     """
     layout, partition_by = MART_TABLES[name], []
     if name != DIM_DATE:
-        rows = rows.withColumn(LOAD_TIME, F.lit(load_time.isoformat()).cast("timestamp_ntz"))
+        rows = rows.withColumn(LOAD_TIME, wall_clock(load_time))
     if layout.date:
         partition_by = [YEAR_PARTITION]
         rows = rows.withColumn(YEAR_PARTITION, F.expr(f"int({layout.date_id} div 10000)"))
         rows = rows.sortWithinPartitions(YEAR_PARTITION, layout.date)
-    target.replace(name, rows, partition_by, {"build": build.id})
+    target.replace(name, rows, partition_by, {"build": build.id, "basis": build.basis})

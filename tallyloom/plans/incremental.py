@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import wall_clock
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.ranking import last_per_key
 from tallyloom.plans.changes import changes_to, invoice_columns, is_usable
@@ -39,9 +40,10 @@ class IncrementalInvoices:
         A run that stops in between applies the same changes again next time, to the same effect. An
         invoice that was deleted or is no longer submitted keeps its values and gets ``is_deleted``.
         """
-        mark = self.marks.read().select("mark").scalar()
+        # As a literal, the mark reaches the scan, which then skips the files of earlier days.
+        mark = self.marks.read().first().mark
         changes = changes_to(change_log, "Sales Invoice").where(is_usable())
-        since_mark = changes.where(mark.isNull() | (F.col("modified") > mark))
+        since_mark = changes.where(F.col("modified") > wall_clock(mark)) if mark else changes
         stands = ~F.col("is_delete") & is_submitted(F.col("after").getField)
         candidates = since_mark.withColumn("is_deleted", ~stands.eqNullSafe(True)).selectExpr(
             "name AS invoice_id", *invoice_columns("after."), "modified", "is_deleted", "change_id"

@@ -28,7 +28,7 @@ from tallyloom.sources.scratch import output_folder
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.rules import making_buying_rules, sales_inventory_rules
 from tallyloom.warehouse.staging import ExportStaging
-from tallyloom.warehouse.storage import DEFAULT_AS_OF, WarehouseFolders, open_mart, open_staging
+from tallyloom.warehouse.storage import DEFAULT_AS_OF, WarehouseFolders, open_mart
 
 
 def warehouse_full_refresh(
@@ -122,7 +122,7 @@ def build_fact_material_shortage(spark: SparkSession, source: str, target: str |
 
 
 def build_fact_sales_order_readiness(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the snapshot of sales orders; return each order's lateness and size."""
     order = ("fact_key", "order_id", "customer_key", "customer", "customer_name")
@@ -144,7 +144,7 @@ def build_fact_item_master_readiness(spark: SparkSession, source: str, target: s
 
 
 def build_fact_work_order_readiness(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the snapshot of work orders; return each order's plan, progress and cover."""
     order = ("fact_key", "work_order_id", "item_key", "item_code", "bom_no", "status")
@@ -156,7 +156,7 @@ def build_fact_work_order_readiness(
 
 
 def build_fact_purchase_readiness(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the snapshot of purchase lines; return each line's outstanding quantity and lateness."""
     line = ("po_id", "line_no", "item_key", "warehouse_key", "supplier", "item_code", "warehouse")
@@ -232,6 +232,7 @@ def _stage(spark: SparkSession, source: str, target: str | None, names: Collecti
     return control_totals(stored, names)
 
 
-def _build(spark: SparkSession, source: str, target: str | None, name: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    mart = build_mart(open_staging(spark, source), _folders(spark, target).mart, as_of, names=[name])
-    return mart.table(name).drop(tables.LOAD_TIME)
+def _build(spark: SparkSession, source: str, target: str | None, name: str, as_of: date | None = None) -> DataFrame:
+    mart = open_mart(spark, source, as_of)
+    stored = build_mart(mart.staging, _folders(spark, target).mart, mart.as_of, names=[name], calendar=mart.calendar)
+    return stored.table(name).drop(tables.LOAD_TIME)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import total, total_or_zero
 from tallyloom.functions.columns import named
-from tallyloom.functions.dates import month_start
+from tallyloom.functions.dates import month_start, wall_clock
 from tallyloom.operators.joins import lookup
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.folder import TableFolder
@@ -89,7 +89,7 @@ class StockSummary:
 
 def _arrived_before(moment: datetime) -> Column:
     """Entries that do not say when they arrived count as new."""
-    return F.expr(f"(creation < TIMESTAMP_NTZ '{moment.isoformat()}') IS TRUE")
+    return (F.col("creation") < wall_clock(moment)) & F.isnotnull("creation")
 
 
 def _spread(summary: DataFrame, partition_by: list[str]) -> DataFrame:

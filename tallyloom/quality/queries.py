@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.joins import union_all
 from tallyloom.parallel import for_each_table
-from tallyloom.quality import keys, load, readiness, reconciliation
+from tallyloom.quality import duplicates, keys, load, readiness, reconciliation, references
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import open_mart, open_staging
 
@@ -40,6 +40,16 @@ def check_orphan_keys(spark: SparkSession, path: str) -> DataFrame:
     return keys.check_orphan_keys(open_mart(spark, path))
 
 
+def unknown_references(spark: SparkSession, path: str) -> DataFrame:
+    """List the customers, items and warehouses that documents name but no master has, with likely corrections."""
+    return references.unknown_references(open_staging(spark, path))
+
+
+def duplicate_ledger_entries(spark: SparkSession, path: str) -> DataFrame:
+    """List the ledger entries that were saved again under another id, and so count twice in every flow."""
+    return duplicates.duplicate_entries(open_staging(spark, path).read("stg_stock_ledger"))
+
+
 def header_line_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """List the invoices and orders whose header and lines disagree."""
     staging = open_staging(spark, path)
@@ -51,6 +61,13 @@ def header_line_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def delivery_billing_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """List the goods that were delivered but not billed, or billed but not delivered."""
+    staging = open_staging(spark, path)
+    lines = staging.lines_with_header("stg_sales_invoice_item", is_return="is_return")
+    return reconciliation.reconcile_deliveries(staging.read("stg_stock_ledger"), lines)
+
+
 def sample_invoice_facts(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     """Show the first invoice lines by id, with display names."""
     return load.sample_invoice_facts(open_mart(spark, path), n)

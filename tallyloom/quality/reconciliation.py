@@ -1,4 +1,4 @@
-"""Agreement between document headers and their lines."""
+"""Agreement between records of the same event: headers and their lines, deliveries and their invoices."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import total
+from tallyloom.functions.amounts import total, total_or_zero
 from tallyloom.functions.columns import named
+from tallyloom.operators.joins import union_all
 from tallyloom.warehouse.rules import is_submitted
 
 TOLERANCE = Decimal("0.01")
@@ -34,3 +35,24 @@ def reconcile_documents(headers: DataFrame, lines: DataFrame, tolerance: Decimal
         .when(binding & (F.expr("abs(header_total - line_total)") > tolerance), "TOTAL_DIFFERS")
     )
     return documents.select("document_id", problem.alias("problem"), *figures).where("problem IS NOT NULL")
+
+
+def reconcile_deliveries(ledger: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """List the items of each delivery note of which more or less was billed than left the warehouse.
+
+    Returns count against both quantities. Lines that name no delivery note, such as services, are left out.
+    """
+    delivered = ledger.where("voucher_type = 'Delivery Note'").selectExpr(
+        "voucher_no AS delivery_note", "item_code", "-actual_qty AS delivered_qty"
+    )
+    billed = invoice_lines.selectExpr("delivery_note", "item_code", "if(is_return, -abs(qty), qty) AS billed_qty")
+    noted = union_all([delivered, billed]).where("delivery_note != '' AND item_code IS NOT NULL")
+    sums = noted.groupBy("delivery_note", "item_code").agg(
+        *named(delivered_qty=total_or_zero("delivered_qty"), billed_qty=total_or_zero("billed_qty"))
+    )
+    problem = (
+        F.when(F.col("billed_qty") == 0, "NOT_BILLED")
+        .when(F.col("delivered_qty") == 0, "NOT_DELIVERED")
+        .otherwise("QTY_DIFFERS")
+    )
+    return sums.where("delivered_qty != billed_qty").withColumn("problem", problem)

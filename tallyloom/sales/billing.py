@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import MONEY, TOTAL, line_value, total, total_or_zero
 from tallyloom.functions.columns import named
+from tallyloom.functions.dates import days_before
 from tallyloom.operators.asof import asof_join
 from tallyloom.operators.joins import union_all
 from tallyloom.warehouse.positions import POSITION
@@ -14,6 +17,14 @@ from tallyloom.warehouse.positions import POSITION
 UNSETTLED_INVOICE_STATUSES = ("Unpaid", "Overdue", "Partly Paid")
 UNBILLED_ORDER_STATUSES = ("To Bill", "To Deliver and Bill")
 
+LATENESS_BANDS = {
+    "not_due": "days_late <= 0",
+    "late_1_30": "days_late BETWEEN 1 AND 30",
+    "late_31_60": "days_late BETWEEN 31 AND 60",
+    "late_61_90": "days_late BETWEEN 61 AND 90",
+    "late_over_90": "days_late > 90",
+}
+
 
 def order_line_billing(order_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """How much of each order line was billed and returned, and how late its first invoice was.
@@ -84,6 +95,15 @@ def credit_limit_exposure(customers: DataFrame, invoices: DataFrame, orders: Dat
     return exposed.selectExpr("*", "(credit_limit > 0 AND exposure > credit_limit) IS TRUE AS is_over_limit")
 
 
+def receivables_ageing(invoices: DataFrame, as_of: date) -> DataFrame:
+    """Split each customer's unsettled invoices into ``LATENESS_BANDS``. One without a due date is due at once."""
+    unsettled = invoices.where(F.col("status").isin(*UNSETTLED_INVOICE_STATUSES) & (F.col("posting_date") <= as_of))
+    aged = unsettled.withColumn("days_late", days_before(as_of, F.coalesce("due_date", "posting_date")))
+    bands = {name: total_or_zero("grand_total", F.expr(band)) for name, band in LATENESS_BANDS.items()}
+    figures = named(invoice_count=F.count("*"), **bands, unsettled=total_or_zero("grand_total"))
+    return aged.groupBy("customer").agg(*figures)
+
+
 def with_cost(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Cost each line at the valuation of its item and warehouse on its invoice date; null without one."""
     rates = ledger.where("valuation_rate IS NOT NULL").selectExpr(

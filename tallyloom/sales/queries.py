@@ -28,6 +28,11 @@ def top_items(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     return revenue.top_items(mart.rows(INVOICE_LINES), mart.items("item_name", "item_group"), n)
 
 
+def item_abc_classes(spark: SparkSession, path: str, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Class every sold item as A, B or C by its part in revenue, to show which shortages matter most."""
+    return revenue.item_abc_classes(open_mart(spark, path).rows(INVOICE_LINES), a_pct, b_pct)
+
+
 def revenue_by_item_group(spark: SparkSession, path: str) -> DataFrame:
     """Total sales revenue and quantity per product group."""
     mart = open_mart(spark, path)
@@ -126,6 +131,12 @@ def credit_limit_exposure(spark: SparkSession, path: str) -> DataFrame:
     return billing.credit_limit_exposure(mart.customers("credit_limit"), invoices, orders)
 
 
+def receivables_ageing(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:
+    """Split each customer's unsettled invoices by how long they are past due."""
+    mart = open_mart(spark, path, as_of)
+    return billing.receivables_ageing(mart.staging.read("stg_sales_invoice"), mart.as_of)
+
+
 def customer_margin(spark: SparkSession, path: str) -> DataFrame:
     """Measure each customer's margin, costing every line at the stock valuation of its invoice date."""
     mart = open_mart(spark, path)

@@ -11,10 +11,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import total, total_or_zero
+from tallyloom.functions.amounts import ratio, total, total_or_zero
 from tallyloom.functions.columns import named
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import top
+from tallyloom.operators.split_window import SplitWindow
+from tallyloom.sources.scratch import materialize
 
 
 def top_customers(invoices: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
@@ -32,6 +34,24 @@ def top_items(lines: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     return top(merged, n, "revenue", labels)
 
 
+def item_abc_classes(lines: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Rank all item codes that earned anything, and class them by the share of revenue ranked above them.
+
+    Class A is the best sellers that together reach ``a_pct`` of revenue, and B those that take it to ``b_pct``.
+    """
+    earners = materialize(sales_per(lines, "item_code").where("revenue > 0 AND item_code IS NOT NULL"))
+    ranking = SplitWindow(earners, [], [-F.col("revenue"), "item_code"])
+    ranked = ranking.preceding(earners, sums={"items_above": F.lit(1), "revenue_above": F.col("revenue")})
+    above, whole = F.col("revenue_above") * 100, earners.agg(total("revenue")).scalar()
+    figures = named(
+        place=F.col("items_above") + 1,
+        revenue="revenue",
+        cumulative_pct=ratio(above + F.col("revenue") * 100, whole),
+        abc_class=F.when(above < whole * a_pct, "A").when(above < whole * b_pct, "B").otherwise("C"),
+    )
+    return ranked.select("item_code", *figures)
+
+
 def revenue_by_item_group(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Sales revenue and quantity per group of the item master, highest revenue first."""
     sold = sales_per(lines, "item_code").join(items, "item_code")

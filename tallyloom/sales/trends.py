@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import ratio, total
+from tallyloom.functions.amounts import change_pct, total
 from tallyloom.functions.columns import named
 from tallyloom.functions.dates import date_attributes, month_start
 from tallyloom.operators.joins import lookup
@@ -37,13 +37,12 @@ def monthly_sales_trend(invoices: DataFrame) -> DataFrame:
 def revenue_vs_prior_period(invoices: DataFrame) -> DataFrame:
     """Each month's revenue beside the previous calendar month's, months without invoices included."""
     prior = F.lag("net_revenue").over(along_months())
-    change = ratio((F.col("net_revenue") - prior) * 100, F.abs(prior))
     return fill_months(monthly_revenue(invoices)).select(
         *date_attributes(MONTH, "year", "month", "month_name"),
         "sales_revenue",
         "invoices",
         "net_revenue",
-        *named(prior_net_revenue=prior, change_pct=change),
+        *named(prior_net_revenue=prior, change_pct=change_pct(F.col("net_revenue"), prior)),
     )
 
 

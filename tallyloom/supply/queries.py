@@ -116,10 +116,11 @@ def supply_demand_gap(spark: SparkSession, path: str) -> DataFrame:
     """Net stock and open purchases against open sales orders and production needs, to show what to buy."""
     mart = open_mart(spark, path)
     staging = mart.staging
+    orders = staging.whatever_owner("stg_sales_order")
     return planning.supply_demand_gap(
         planning.stock_on_hand(staging.read("stg_stock_ledger")),
         planning.incoming_purchases(mart.rows(PURCHASE_READINESS)),
-        planning.undelivered_sales(staging.lines("stg_sales_order_item"), staging.whatever_owner("stg_sales_order")),
+        planning.undelivered_sales(staging.whatever_owner("stg_sales_order_item"), orders),
         _material_needs(staging),
     )
 

@@ -28,7 +28,7 @@ class _SalesFact(NamedTuple):
     per_document: Callable[[DataFrame, DataFrame], DataFrame]
 
     def inputs(self, staging: Staging) -> tuple[DataFrame, DataFrame]:
-        return staging.lines(self.lines), staging.read(self.headers)
+        return staging.unjoined(self.lines), staging.read(self.headers)
 
 
 _SALES_FACTS = {
@@ -40,6 +40,14 @@ _SALES_FACTS = {
     ),
 }
 
+# Facts that take a join, and the staged table that shows how their ids are spread without it.
+_SPREAD_LIKE = {
+    tables.ORDER_LINES: "stg_sales_order_item",
+    tables.INVOICE_LINES: "stg_sales_invoice_item",
+    tables.ORDER_READINESS: "stg_sales_order",
+    tables.PURCHASE_READINESS: "stg_purchase_order_item",
+}
+
 
 class DerivedMart(Mart):
     """The mart as lazy views of staging. With ``stored_dimensions``, facts take their keys from there."""
@@ -78,7 +86,9 @@ class DerivedMart(Mart):
             rows = self.rows(name)
         for link, members in keys.items():
             rows = lookup(rows, members, link.via)
-        return rows if layout.unmatched is None else rows.fillna(layout.unmatched, [link.key for link in layout.links])
+        key_columns = [link.key for link in layout.links]
+        keys_first = rows.selectExpr(*dict.fromkeys([*key_columns, *rows.columns]))
+        return keys_first if layout.unmatched is None else keys_first.fillna(layout.unmatched, key_columns)
 
     def table(self, name: str) -> DataFrame:
         numbering, rows = self._numbering(name), self.linked(name)
@@ -91,7 +101,7 @@ class DerivedMart(Mart):
 
     def _count(self, name: str) -> Numbering | None:
         order = MART_TABLES[name].order
-        unjoined = self.staging.lines(_SALES_FACTS[name].lines) if name in _SALES_FACTS else None
+        unjoined = self.staging.unjoined(_SPREAD_LIKE[name]) if name in _SPREAD_LIKE else None
         return Numbering(self.rows(name), order, like=unjoined) if order else None
 
 

@@ -54,21 +54,21 @@ class Staging:
         rule = self.rules[name]
         return apply_rule(self.source.read(rule.raw), rule)
 
-    def lines(self, name: str) -> DataFrame:
-        """Document lines for a caller that joins them to their staged headers, and so drops the others itself."""
+    def unjoined(self, name: str) -> DataFrame:
+        """A staging table, perhaps still with rows whose owner is not staged, for a caller that joins the owner."""
         return self.whatever_owner(name)
 
     def lines_with_header(self, name: str, **header_columns: str) -> DataFrame:
         """Staged lines with columns of their header, given as ``new_name="staged column"``."""
         owner = self.rules[name].owner
         renamed = (f"{column} AS {alias}" for alias, column in header_columns.items())
-        return lookup(self.lines(name), self.read(owner.table).selectExpr(owner.via, *renamed), owner.via, "inner")
+        return lookup(self.unjoined(name), self.read(owner.table).selectExpr(owner.via, *renamed), owner.via, "inner")
 
     def work_orders_with_counts(self) -> DataFrame:
         """Staged work orders with their ``job_card_count`` and ``material_item_count``."""
         orders = self.read("stg_work_order")
         for table, count in (("stg_job_card", "job_card_count"), ("stg_work_order_item", "material_item_count")):
-            counts = self.lines(table).groupBy("work_order_id").agg(F.count("*").alias(count))
+            counts = self.unjoined(table).groupBy("work_order_id").agg(F.count("*").alias(count))
             orders = orders.join(counts, "work_order_id", "left").fillna(0, count)
         return orders
 
@@ -88,7 +88,7 @@ class StoredStaging(Staging):
     def read(self, name: str) -> DataFrame:
         return self._stored.read(name)
 
-    def lines(self, name: str) -> DataFrame:
+    def unjoined(self, name: str) -> DataFrame:
         return self._stored.read(name)
 
 

@@ -31,6 +31,11 @@ class Build:
     as_of: date
     calendar: Period
 
+    @property
+    def basis(self) -> str:
+        """What a table depends on besides staging, and must share with the others."""
+        return f"as of {self.as_of} in {self.calendar}"
+
     @classmethod
     def read(cls, mart: TableFolder) -> Build | None:
         """The folder's record, if a build was ever started there."""

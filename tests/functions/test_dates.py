@@ -29,6 +29,10 @@ def test_a_period_survives_being_written_as_text():
     assert Period.parse(str(Period.year(2025))) == Period(date(2025, 1, 1), date(2025, 12, 31))
 
 
+def test_a_year_before_a_leap_day_is_the_end_of_february():
+    assert str(Period.parse("2023-04-01..2024-02-29").a_year_earlier()) == "2022-04-01..2023-02-28"
+
+
 def test_containment_includes_the_ends():
     assert DEFAULT_CALENDAR.contains(Period.year(2030))
     assert not DEFAULT_CALENDAR.contains(Period(date(2019, 12, 31), date(2020, 6, 1)))

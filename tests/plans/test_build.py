@@ -61,6 +61,12 @@ def test_a_fact_uses_stored_dimensions_and_builds_missing_ones(build):
     assert build(2, [SHORTAGES]) == {DIM_ITEM: 1, DIM_WAREHOUSE: 2, SHORTAGES: 2}
 
 
+def test_tables_that_a_build_would_outdate_are_rebuilt_with_it(build):
+    build(1, [DIM_CUSTOMER, WORK_ORDER_READINESS])
+    assert build(2, [DIM_ITEM]) == {DIM_CUSTOMER: 1, DIM_ITEM: 2, WORK_ORDER_READINESS: 2}
+    assert set(build(3, [DIM_CUSTOMER], date(2026, 3, 15)).values()) == {3}
+
+
 def test_unknown_tables_are_refused(build):
     with pytest.raises(ValueError, match="fact_weather"):
         build(1, ["fact_weather"])

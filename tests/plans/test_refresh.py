@@ -8,6 +8,7 @@ from tallyloom.plans.stage import write_staging
 from tallyloom.quality.load import load_freshness
 from tallyloom.sources.export import Export
 from tallyloom.sources.folder import TableFolder
+from tallyloom.supply.queries import supply_demand_gap
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import WarehouseFolders, open_mart
 from tests.support.compare import assert_same_rows
@@ -27,8 +28,8 @@ def reloaded(spark, messy_export, tmp_path_factory):
         tmp_path_factory.mktemp("small"),
         customer_master=[customer("C1")],
         item_master=[item()],
-        sales_order=[order(customer=BYTE_ORDER_MARK + "C1", delivery_date="2026-03-30")],
-        sales_order_item=[line("L1", "O1")],
+        sales_order=[order(customer=BYTE_ORDER_MARK + "C1", delivery_date="2026-03-30"), order("O2", customer="C2")],
+        sales_order_item=[line("L1", "O1"), line("L2", "O2", qty=5)],
     )
     path = str(tmp_path_factory.mktemp("reloaded"))
     full_refresh(Export(spark, messy_export), path, date(2026, 3, 1))
@@ -62,6 +63,10 @@ def test_a_stored_warehouse_answers_for_its_own_day_or_any_other(spark, reloaded
         assert values(open_mart(spark, reloaded[0], as_of).rows(tables.ORDER_READINESS), "days_past_due") == [days]
 
 
+def test_a_stored_warehouse_still_knows_the_demand_of_customers_it_left_out(spark, reloaded):
+    assert values(supply_demand_gap(spark, reloaded[0]), "item_code", "sales_demand") == [("I1", 6)]
+
+
 @pytest.mark.parametrize("name", tables.MART_TABLES)
 def test_a_stored_table_equals_the_one_derived_on_demand(spark, messy_warehouse, cleaned_messy_export, name):
     stored = open_mart(spark, messy_warehouse).table(name).drop(tables.LOAD_TIME, tables.YEAR_PARTITION)

@@ -3,9 +3,10 @@
 from datetime import date
 
 from tallyloom.inventory import queries as inventory
+from tallyloom.quality import queries as quality
 from tallyloom.sales import queries as sales
 from tallyloom.supply import queries as supply
-from tests.support.exports import customer, entry, invoice, line, work_order
+from tests.support.exports import customer, entry, invoice, item, line, work_order
 from tests.support.spark import keyed, values
 
 
@@ -91,3 +92,27 @@ def test_earlier_work_orders_get_the_stock(spark, export):
     )
     cover = keyed(supply.work_order_material_cover(spark, path), "work_order_id", "allocated_qty", "short_qty")
     assert cover == {"C": (6, 0), "B": (4, 2), "A": (0, 6)}
+
+
+def test_the_item_that_crosses_a_border_is_in_the_better_class(spark, export):
+    revenues = {"coat": 70, "shirt": 20, "belt": 5, "sock": 5, "gift": 0}
+    lines = [line(code, "V1", item_code=code, base_net_amount=amount) for code, amount in revenues.items()]
+    classes = sales.item_abc_classes(spark, export(sales_invoice=[invoice()], sales_invoice_item=lines))
+    expected = {"coat": (70, "A"), "shirt": (90, "A"), "belt": (95, "B"), "sock": (100, "C")}
+    assert keyed(classes, "item_code", "cumulative_pct", "abc_class") == expected
+
+
+def test_equal_movements_are_duplicates_only_if_they_leave_the_same_balance(spark, export):
+    balances = {"E1": 5, "E2": 10, "E3": 5, "E4": 5}
+    entries = [entry(name, actual_qty=5, qty_after_transaction=balance) for name, balance in balances.items()]
+    copies = quality.duplicate_ledger_entries(spark, export(stock_ledger_entry=entries))
+    assert keyed(copies, "entry_id", "duplicate_of") == {"E3": "E1", "E4": "E1"}
+
+
+def test_a_correction_is_suggested_only_when_it_is_the_only_one(spark, export):
+    # The misspelt codes are made up for the test.
+    codes = ["SHIRT", "shirt\N{NO-BREAK SPACE}", "Sock", "retired", "retired"]
+    entries = [entry(f"E{number}", item_code=code, warehouse=None) for number, code in enumerate(codes)]
+    path = export(item_master=[item("SHIRT"), item("SOCK"), item("sock")], stock_ledger_entry=entries)
+    unknown = keyed(quality.unknown_references(spark, path), "reference", "row_count", "suggestion")
+    assert unknown == {codes[1]: (1, "SHIRT"), "Sock": (1, None), "retired": (2, None)}

@@ -10,11 +10,11 @@ from tests.support.spark import physical_plan, session_with
 
 REPORTS = {name: query for name, query in all_queries().items() if "path" in inspect.signature(query).parameters}
 
-# These order a top ten or one row per month, which does not grow with the data.
-SMALL_GLOBAL_WINDOWS = {"top_customers", "top_items", "monthly_revenue_trend", "customer_growth"}
+# These order a top ten, one row per month or one row per slice, none of which grows with the data.
+SMALL_GLOBAL_WINDOWS = {"top_customers", "top_items", "monthly_revenue_trend", "customer_growth", "item_abc_classes"}
 
 # These broadcast a split window's summary, which has a fixed maximum size.
-SPLIT_WINDOWS = {"customer_margin", "ledger_balance_audit", "work_order_material_cover"}
+SPLIT_WINDOWS = {"customer_margin", "ledger_balance_audit", "work_order_material_cover", "item_abc_classes"}
 
 
 @pytest.fixture(scope="module")
