@@ -1,6 +1,7 @@
 WITH facts AS (
     SELECT item_code, warehouse, in_calendar, posting_date, signed_amount, parent AS invoice FROM billed_lines
-    UNION ALL BY NAME SELECT item_code, warehouse, in_calendar, ordered_on AS posting_date, base_net_amount FROM booked_lines
+    UNION ALL BY NAME SELECT item_code, warehouse, in_calendar, ordered_on AS posting_date, base_net_amount
+                      FROM booked_lines
     UNION ALL BY NAME SELECT item_code, warehouse, in_calendar, posting_date, actual_qty FROM live_entries
 ),
 sizes AS (SELECT DISTINCT parent, attribute_value FROM item_variant_attribute WHERE attribute = 'SIZE')

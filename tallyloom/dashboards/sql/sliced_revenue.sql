@@ -1,4 +1,5 @@
-SELECT i.brand, customer_group, sum(signed_amount)::DECIMAL(28, 6) AS revenue_net, count(DISTINCT parent) AS invoice_count
+SELECT i.brand, customer_group, sum(signed_amount)::DECIMAL(28, 6) AS revenue_net,
+       count(DISTINCT parent) AS invoice_count
 FROM billed_lines l
 JOIN coded_items i USING (item_code)
 JOIN active_customers c ON c.name = l.customer AND c.territory IN ('North', 'West', 'South')

@@ -1,4 +1,5 @@
-SELECT name AS entry_id, item_code, warehouse, posting_date, ifnull(qty_after_transaction, 0)::DECIMAL(18, 6) AS recorded_qty,
+SELECT name AS entry_id, item_code, warehouse, posting_date,
+       ifnull(qty_after_transaction, 0)::DECIMAL(18, 6) AS recorded_qty,
        (lag(recorded_qty::DECIMAL(28, 6), 1, 0) OVER so_far + ifnull(actual_qty, 0))::DECIMAL(28, 6) AS expected_qty,
        (sum(ifnull(actual_qty, 0)) OVER so_far)::DECIMAL(28, 6) AS running_qty
 FROM live_entries

@@ -3,7 +3,8 @@ WITH period_ends AS (
 ),
 standing AS (
     SELECT warehouse, posting_date, qty_after_transaction, stock_value,
-           lead(posting_date, 1, 'infinity') OVER (PARTITION BY item_code, warehouse ORDER BY posting_date, name) AS until
+           lead(posting_date, 1, 'infinity')
+               OVER (PARTITION BY item_code, warehouse ORDER BY posting_date, name) AS until
     FROM live_entries
     WHERE item_code IS NOT NULL AND warehouse IS NOT NULL AND posting_date IS NOT NULL
 )

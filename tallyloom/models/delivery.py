@@ -69,8 +69,8 @@ def learn_delivery_model(training: DataFrame) -> LinearRegressionModel:
 
 def forecast_delivery(orders: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """``predicted_days`` for rows of ``order_history``, beside the actual days where they are known."""
-    predicted = model.transform(_with_features(orders))
-    return predicted.selectExpr("order_id", "order_date", "actual_days", "greatest(promise + prediction, 0) AS predicted_days")
+    days = ("actual_days", "greatest(promise + prediction, 0) AS predicted_days")
+    return model.transform(_with_features(orders)).selectExpr("order_id", "order_date", *days)
 
 
 def forecast_error(forecast: DataFrame, training: DataFrame) -> DataFrame:

@@ -43,11 +43,11 @@ def delivery_date_forecast(
     mart, folder = open_mart(spark, path), TableFolder(spark, output_folder(spark, target))
     orders, lines = map(mart.staging.whatever_owner, ("stg_sales_order", "stg_sales_order_item"))
     history = materialize(delivery.order_history(orders, lines, mart.rows(INVOICE_LINES)))
-    training = delivery.training_orders(history, cutoff)
+    training, recent = delivery.training_orders(history, cutoff), history.where(F.col("order_date") >= cutoff)
 
     saved = folder.location(f"delivery_model-{uuid4().hex}")
     delivery.learn_delivery_model(training).save(saved)
-    forecast = delivery.forecast_delivery(history.where(F.col("order_date") >= cutoff), LinearRegressionModel.load(saved))
+    forecast = delivery.forecast_delivery(recent, LinearRegressionModel.load(saved))
 
     folder.replace("delivery_model", delivery.forecast_error(forecast, training).withColumn("path", F.lit(saved)))
     log.info("delivery model: %s", folder.read("delivery_model").first().asDict())

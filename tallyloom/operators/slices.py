@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.session import shuffle_partitions
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
 
-_MIN_SLICE_ROWS = 1_000
-_MAX_SLICE_ROWS = 2_000_000
+_MAX_TASK_ROWS = 2_000_000
 _SAMPLES_PER_SLICE = 128
 _MAX_SAMPLES = 8 * MAX_SLICES
 
@@ -32,19 +30,19 @@ class Slices:
     decides only how even the slices are: with any cut points, a later row is never in an earlier
     slice of its group.
 
-    There are ``per_partition`` slices for each shuffle partition, fewer for a small table and more
-    for a large one. ``is_cut`` tells the rows of the groups in which a cut point falls.
+    ``per_task`` slices together make one task's worth of rows. ``is_cut`` tells the rows of the groups
+    in which a cut point falls.
     """
 
     def __init__(
-        self, like: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName], per_partition: int = 1
+        self, like: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName], per_task: int = 1
     ) -> None:
         terms = [*groups, *order_by]
         self.position = F.struct(*(as_column(term).alias(f"t{index}") for index, term in enumerate(terms)))
         group_digest = f"xxhash64({', '.join(groups)})" if groups else "0"
         positions = like.select(self.position.alias("position"), F.expr(f"{group_digest} AS digest"))
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
-        self._cuts = _sample_cuts(positions, per_partition * shuffle_partitions(like.sparkSession))
+        self._cuts = _sample_cuts(positions, per_task)
         digests = ", ".join(sorted({f"{cut.digest}L" for cut in self._cuts}))
         self.is_cut: Column = F.expr(f"{group_digest} IN ({digests})" if digests else "false")
 
@@ -65,13 +63,18 @@ class Slices:
         return searching.drop("_position")
 
 
-def _sample_cuts(positions: DataFrame, wanted: int) -> list[Row]:
+def task_count(row_count: int, cores: int) -> float:
+    """Enough tasks that none is overloaded, and one per core unless a small table would fall into crumbs."""
+    return max(row_count / _MAX_TASK_ROWS, min(cores, math.sqrt(row_count / 100)))
+
+
+def _sample_cuts(positions: DataFrame, per_task: int) -> list[Row]:
     """Return evenly spaced positions in order: one fewer than a power of two, or none without rows."""
     row_count = positions.count()
     if not row_count:
         return []
-    fitting = min(max(wanted, row_count / _MAX_SLICE_ROWS), row_count / _MIN_SLICE_ROWS, MAX_SLICES)
-    slices = 2 ** max(1, math.ceil(math.log2(fitting)))
+    wanted = per_task * task_count(row_count, positions.sparkSession.sparkContext.defaultParallelism)
+    slices = min(2 ** max(1, math.ceil(math.log2(wanted))), MAX_SLICES)
     size = min(_SAMPLES_PER_SLICE * slices, _MAX_SAMPLES)
     drawn = positions.sample(min(1.0, size / row_count), seed=0).orderBy("position").limit(2 * size)
     sample = drawn.select(F.to_json("position", _EXACT_JSON).alias("json"), "digest").collect()

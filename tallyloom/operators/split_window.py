@@ -11,7 +11,7 @@ from tallyloom.functions.columns import ColumnOrName
 from tallyloom.operators.slices import SLICE, Slices
 
 # Slices reach their tasks by hash, so they must be smaller than a task's share to even out.
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 
 
 class SplitWindow:
@@ -29,7 +29,7 @@ class SplitWindow:
     def __init__(self, like: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName]) -> None:
         self._groups = list(groups)
         self._order_by = list(order_by)
-        self._slices = Slices(like, groups, order_by, _SLICES_PER_PARTITION)
+        self._slices = Slices(like, groups, order_by, _SLICES_PER_TASK)
 
     def preceding(
         self, rows: DataFrame, sums: Mapping[str, Column] | None = None, nearest: Mapping[str, Column] | None = None

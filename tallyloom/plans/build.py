@@ -16,7 +16,7 @@ from tallyloom.warehouse.derived import DerivedMart
 from tallyloom.warehouse.mart import StoredMart
 from tallyloom.warehouse.staging import Staging
 from tallyloom.warehouse.storage import Build
-from tallyloom.warehouse.tables import DIM_DATE, DIMENSIONS, FACTS, LOAD_TIME, MART_TABLES, YEAR_PARTITION
+from tallyloom.warehouse.tables import DIM_DATE, FACTS, LOAD_TIME, MART_TABLES, YEAR_PARTITION
 
 
 def build_mart(

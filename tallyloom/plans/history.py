@@ -60,8 +60,8 @@ class CustomerHistory:
     def initialise(self, customers: DataFrame) -> None:
         """Open one period per row of the raw customer table, unless the history already exists."""
         if not self.versions.exists():
-            first = master_versions(customers, self._tracked)
-            self.versions.upsert(first.selectExpr("*", "cast(NULL AS timestamp_ntz) AS end_date", "true AS opens_period"))
+            open_ended = ("cast(NULL AS timestamp_ntz) AS end_date", "true AS opens_period")
+            self.versions.upsert(master_versions(customers, self._tracked).selectExpr("*", *open_ended))
 
     def merge(self, change_log: DataFrame) -> None:
         """Recompute the periods of the customers that the changes touch. Without a new change, do nothing."""

@@ -7,7 +7,8 @@ WITH turning_points AS (
         OR territory IS DISTINCT FROM lag(territory) OVER earlier
         OR credit_limit IS DISTINCT FROM lag(credit_limit) OVER earlier
 )
-SELECT name AS customer_id, modified AS effective_date, lead(modified) OVER (PARTITION BY name ORDER BY modified) AS end_date,
+SELECT name AS customer_id, modified AS effective_date,
+       lead(modified) OVER (PARTITION BY name ORDER BY modified) AS end_date,
        end_date IS NULL AS is_current, customer_group, territory, credit_limit
 FROM turning_points
 QUALIFY NOT deleted

@@ -13,6 +13,7 @@ merged AS (
     LEFT JOIN winners w ON w.name = l.name
     WHERE w.withdrawn IS NOT false
 )
-SELECT name AS invoice_id, customer, posting_date, due_date, base_net_total AS net_total, base_grand_total AS grand_total,
+SELECT name AS invoice_id, customer, posting_date, due_date, base_net_total AS net_total,
+       base_grand_total AS grand_total,
        modified, withdrawn AS is_deleted
 FROM merged

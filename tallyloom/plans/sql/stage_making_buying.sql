@@ -6,7 +6,8 @@ candidates(table_name, kept, qty) AS (
     UNION ALL SELECT 'stg_work_order_item', docstatus = 1, unnest(materials).required_qty FROM work_order
     UNION ALL SELECT 'stg_job_card', unnest(job_cards).docstatus IN (0, 1), NULL FROM work_order
     UNION ALL SELECT 'stg_purchase_order', kept, NULL FROM buying WHERE doctype = 'Purchase Order'
-    UNION ALL SELECT 'stg_purchase_order_item', kept, unnest(line_items).qty FROM buying WHERE doctype = 'Purchase Order'
+    UNION ALL SELECT 'stg_purchase_order_item', kept, unnest(line_items).qty
+              FROM buying WHERE doctype = 'Purchase Order'
     UNION ALL SELECT 'stg_material_request', kept, NULL FROM buying WHERE doctype = 'Material Request'
     UNION ALL SELECT 'stg_material_request_item', kept, unnest(line_items).qty FROM buying
               WHERE doctype = 'Material Request'

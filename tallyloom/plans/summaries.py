@@ -11,7 +11,6 @@ from tallyloom.functions.amounts import total, total_or_zero
 from tallyloom.functions.columns import named
 from tallyloom.functions.dates import month_start, wall_clock
 from tallyloom.operators.joins import lookup
-from tallyloom.session import shuffle_partitions
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse.positions import flow_totals
 
@@ -94,7 +93,7 @@ def _arrived_before(moment: datetime) -> Column:
 
 def _spread(summary: DataFrame, partition_by: list[str]) -> DataFrame:
     """Give each partition of a summary one file, and let several tasks write those files."""
-    return summary.repartition(shuffle_partitions(summary.sparkSession), *partition_by)
+    return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, *partition_by)
 
 
 def _replace_by_partition(target: TableFolder, name: str, summary: DataFrame, partition_by: list[str]) -> None:

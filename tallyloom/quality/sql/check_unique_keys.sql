@@ -9,7 +9,8 @@ counted(table_name, key_kind, row_count, null_keys, repeated_keys) AS (
     SELECT table_name, 'primary', row_count, 0,
            if(table_name = 'fact_material_shortage', (SELECT count(*) FROM shortage_keys WHERE n > 1), 0)
     FROM mart_sizes
-    UNION ALL SELECT unnest([table_name, replace(table_name, 'dim_', 'stg_')]), unnest(['business', 'primary']), row_count, 0, 0
+    UNION ALL SELECT unnest([table_name, replace(table_name, 'dim_', 'stg_')]), unnest(['business', 'primary']),
+                     row_count, 0, 0
               FROM mart_sizes WHERE table_name IN ('dim_customer', 'dim_item', 'dim_warehouse')
     UNION ALL SELECT 'stg_sales_invoice', 'primary', count(*), 0, 0 FROM sales_invoice WHERE docstatus = 1
     UNION ALL SELECT 'stg_sales_invoice_item', 'primary', count(*), 0, 0 FROM billed_lines

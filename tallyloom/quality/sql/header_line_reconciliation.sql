@@ -1,5 +1,6 @@
 WITH parts AS (
-    SELECT 'invoice' AS kind, name AS document_id, true AS is_header, docstatus, base_net_total AS amount FROM sales_invoice
+    SELECT 'invoice' AS kind, name AS document_id, true AS is_header, docstatus, base_net_total AS amount
+    FROM sales_invoice
     UNION ALL SELECT 'invoice', parent, false, NULL, base_net_amount FROM sales_invoice_item
     UNION ALL SELECT 'order', name, true, docstatus, base_net_total FROM sales_order
     UNION ALL SELECT 'order', parent, false, NULL, base_net_amount FROM sales_order_item

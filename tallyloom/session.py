@@ -12,6 +12,8 @@ SETTINGS = {
     # Joins are broadcast, shuffled or split by their measured size at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side fits a task is hashed, which spares the fact a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hierarchy and graph jobs checkpoint every pass; Spark drops the passes they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs a few hundred stages, of which Spark would keep only a hundred compiled.
@@ -30,8 +32,3 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session with ``SETTINGS``. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tallyloom").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,5 +7,6 @@ WITH sides AS (
     UNION ALL BY NAME SELECT item_code, qty AS production_demand FROM open_materials
 )
 SELECT *, (on_hand + on_order - sales_demand - production_demand)::DECIMAL(28, 6) AS projected_qty
-FROM (SELECT item_code, coalesce(sum(COLUMNS('^(on_.*|.*_demand)$')), 0)::DECIMAL(28, 6) AS '\1' FROM sides GROUP BY item_code)
+FROM (SELECT item_code, coalesce(sum(COLUMNS('^(on_.*|.*_demand)$')), 0)::DECIMAL(28, 6) AS '\1' FROM sides
+      GROUP BY item_code)
 WHERE item_code IS NOT NULL AND projected_qty < 0

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.numbering import Numbering, surrogate_keys
-from tallyloom.operators.slices import SLICE, Slices
+from tallyloom.operators.slices import MAX_SLICES, SLICE, Slices, task_count
 from tests.support.spark import keyed, values
 
 LABELS = [None, "", " ", "a", "B", "é", "Ｃ", "\U0001f9f5", 'quote"\\', "line\nbreak", "E9", "E10"]
@@ -46,10 +46,24 @@ def test_equal_rows_get_consecutive_keys(spark):
 def test_a_hot_group_is_cut_into_small_slices_even_within_one_instant(spark):
     instant = "TIMESTAMP_NTZ '2026-03-14 10:00:00.000001' AS time"
     rows = spark.range(90_000).selectExpr("if(id < 30000, -1, id) AS owner", instant, "id")
-    sliced = Slices(rows, ["owner"], ["time", "id"], per_partition=4).assign(rows)
+    sliced = Slices(rows, ["owner"], ["time", "id"], per_task=4).assign(rows)
     assert sliced.groupBy("owner", SLICE).count().agg(F.max("count")).first()[0] < 90_000 / 20
 
 
+def test_as_many_slices_as_a_huge_table_gets_are_still_in_order(spark, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.slices.task_count", lambda *_: 10**6)
+    rows = spark.range(100_000)
+    slices = Slices(rows, [], ["id"])
+    assigned = values(slices.assign(rows), SLICE)
+    assert len(slices) == len(set(assigned)) == MAX_SLICES
+    assert assigned == sorted(assigned)
+
+
+@pytest.mark.parametrize(("rows", "cores", "tasks"), [(10**6, 8, 8), (10**6, 4000, 100), (10**10, 8, 5000)])
+def test_tasks_follow_the_cores_and_the_size_of_the_table(rows, cores, tasks):
+    assert task_count(rows, cores) == tasks
+
+
 def test_every_task_numbers_about_as_many_rows(spark):
     numbered = surrogate_keys(spark.range(80_000).selectExpr("md5(string(id)) AS id"), ["id"], "key")
     sizes = values(numbered.groupBy(F.spark_partition_id()).agg(F.count("key").alias("rows")), "rows")

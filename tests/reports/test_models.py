@@ -60,7 +60,8 @@ def test_the_saved_segments_place_new_customers(spark, sample_export, target):
 
 def test_customers_that_are_all_alike_form_one_segment(spark, export):
     names = ["C1", "C2", "C3"]
-    path = export(customer_master=[customer(name) for name in names], sales_invoice=[invoice(n, customer=n) for n in names])
+    invoices = [invoice(name, customer=name) for name in names]
+    path = export(customer_master=[customer(name) for name in names], sales_invoice=invoices)
     assert values(customer_clusters(spark, path), "segment") == [0, 0, 0]
 
 
@@ -92,8 +93,10 @@ def test_nothing_that_happens_after_the_cutoff_changes_a_forecast(spark, sample_
     invoices = read_file(sample_export, "sales_invoice")
     earlier = [row for row in invoices if (row["posting_date"] or date.max) < date(2025, 7, 1)]
     blind = write_export(tmp_path, sales_order=orders, sales_invoice=earlier, **tables)
-    forecasts = [keyed(delivery_date_forecast(spark, path), "order_id", "predicted_days") for path in (sample_export, blind)]
-    assert forecasts[0] == pytest.approx(forecasts[1], abs=1e-3)
+    with_hindsight, without = (
+        keyed(delivery_date_forecast(spark, path), "order_id", "predicted_days") for path in (sample_export, blind)
+    )
+    assert with_hindsight == pytest.approx(without, abs=1e-3)
 
 
 def test_without_history_the_promise_is_the_forecast(spark, export):

@@ -32,8 +32,9 @@ def test_a_month_without_invoices_is_still_the_prior_month(spark, export):
 
 def test_a_line_is_costed_at_the_last_valuation_up_to_its_day(spark, export):
     rates = [("E1", "05", 3), ("E10", "10", 4), ("E9", "10", 5), ("E99", "10", None), ("E5", "11", 6)]
+    entries = [entry(name, posting_date=f"2026-03-{day}", valuation_rate=rate) for name, day, rate in rates]
     path = export(
-        stock_ledger_entry=[entry(name, posting_date=f"2026-03-{day}", valuation_rate=rate) for name, day, rate in rates],
+        stock_ledger_entry=entries,
         sales_invoice=[invoice(day, customer=day, posting_date=f"2026-03-{day}") for day in ("04", "09", "10")],
         sales_invoice_item=[line(day, day, qty=2, base_net_amount=20) for day in ("04", "09", "10")],
     )
@@ -79,15 +80,17 @@ def test_only_vouchers_that_consume_and_yield_connect_batches(spark, export):
     ]
     groups = inventory.batch_recall_groups(spark, export(stock_ledger_entry=entries))
     connected = dict.fromkeys(["yarn", "cloth", "buttons", "shirts"], ("buttons", 4))
-    assert keyed(groups, "batch_no", "group_id", "group_size") == connected | {"moved": ("moved", 1), "socks": ("socks", 1)}
+    alone = {"moved": ("moved", 1), "socks": ("socks", 1)}
+    assert keyed(groups, "batch_no", "group_id", "group_size") == connected | alone
 
 
 def test_earlier_work_orders_get_the_stock(spark, export):
     def needing(name, start):
         return work_order(name, planned_start_date=start, materials=[{"item_code": "I1", "required_qty": 3}] * 2)
 
+    balances = [entry("E1", qty_after_transaction=12), entry("E2", warehouse="W2", qty_after_transaction=-2)]
     path = export(
-        stock_ledger_entry=[entry("E1", qty_after_transaction=12), entry("E2", warehouse="W2", qty_after_transaction=-2)],
+        stock_ledger_entry=balances,
         work_order=[needing("A", None), needing("B", "2026-03-20"), needing("C", "2026-03-10")],
     )
     cover = keyed(supply.work_order_material_cover(spark, path), "work_order_id", "allocated_qty", "short_qty")

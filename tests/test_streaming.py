@@ -85,7 +85,8 @@ def test_weekly_stock_flow(spark, messy_export, deliver, target):
 
 def test_a_running_job_stores_only_the_positions_that_a_batch_touches(spark, deliver, target):
     job = StockBalances(spark, target, interval="100 milliseconds")
-    query = job.start(deliver("stock_ledger_entry", [entry("E1", qty_after_transaction=5), entry("E2", warehouse="W2")]))
+    first = [entry("E1", qty_after_transaction=5), entry("E2", warehouse="W2")]
+    query = job.start(deliver("stock_ledger_entry", first))
     try:
         query.processAllAvailable()
         deliver("stock_ledger_entry", [entry("E3", posting_date="2026-02-01", qty_after_transaction=-1)])

@@ -84,8 +84,8 @@ def test_a_load_without_orders_fails(mart):
 
 def test_null_and_repeated_keys_are_counted_apart(spark):
     rows = spark.createDataFrame([(1, 1), (1, 1), (1, 1), (1, 2), (2, None), (2, None)], "a int, b int")
-    report = check_unique_keys([Key("pairs", "primary", rows, ["a", "b"]), Key("none", "primary", rows.limit(0), ["a"])])
-    assert keyed(report, "table_name", "row_count", "null_keys", "repeated_keys", "status") == {
+    keys = [Key("pairs", "primary", rows, ["a", "b"]), Key("none", "primary", rows.limit(0), ["a"])]
+    assert keyed(check_unique_keys(keys), "table_name", "row_count", "null_keys", "repeated_keys", "status") == {
         "pairs": (6, 2, 1, FAIL),
         "none": (0, 0, 0, PASS),
     }

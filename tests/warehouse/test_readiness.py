@@ -31,7 +31,7 @@ def test_the_latest_entry_gives_the_balance(mart, entries, expected):
 
 
 def test_shortages_cover_only_stock_items_but_any_warehouse(mart):
-    entries = [entry("E1"), entry("E2", item_code="service"), entry("E3", item_code="gone"), entry("E4", warehouse=None)]
+    entries = [entry(code, item_code=code) for code in ("I1", "service", "gone")] + [entry("nowhere", warehouse=None)]
     shortages = mart(item_master=[item(), item("service", is_stock_item=0)], stock_ledger_entry=entries)
     assert values(shortages.table(tables.SHORTAGES), "item_code", "item_key", "warehouse_key") == [("I1", 1, -1)]
 

@@ -59,7 +59,8 @@ def test_returns_are_negated_whatever_their_stored_sign(mart):
         sales_invoice=[invoice("V1"), invoice("R1", is_return=1)],
         sales_invoice_item=[line(name, parent, base_net_amount=amount) for name, parent, amount in lines],
     ).rows(tables.INVOICE_LINES)
-    assert keyed(fact, "item_id", "signed_net_amount") == {"sale": 100, "positive": -100, "negative": 100, "blank": None}
+    signed = keyed(fact, "item_id", "signed_net_amount")
+    assert signed == {"sale": 100, "positive": -100, "negative": 100, "blank": None}
     assert set(values(fact, "qty")) == {1}
 
 
