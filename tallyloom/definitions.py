@@ -1,8 +1,9 @@
 """Plain SQL statements of what the queries return.
 
 Beside each package's queries lies ``sql/<query>.sql``, which states the result in DuckDB's dialect over
-the export's tables and shares no code with the Spark version. The tests compare the two. Relations
-that many statements need are defined once, in ``warehouse/sql``.
+the export's tables and shares no code with the Spark version. The tests compare the two. Estimates and
+models have instead a statement of the exact figures that they are measured against. Relations that many
+statements need are defined once, in ``warehouse/sql``.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pathlib import Path
 _SHARED = Path(__file__).parent / "warehouse" / "sql"
 
 
-def definition_path(query: Callable) -> Path:
-    """Where the statement of a query lies, if it has one."""
-    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def definition_path(query: Callable, name: str | None = None) -> Path:
+    """Where the statement of a query lies, if it has one, or the statement ``name`` beside it."""
+    return Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
 
 
-def sql_definition(query: Callable) -> str:
-    """The statement of a query, made self-contained with the shared relations that it uses."""
-    statement = definition_path(query).read_text(encoding="utf-8")
+def sql_definition(query: Callable, name: str | None = None) -> str:
+    """That statement, made self-contained with the shared relations that it uses."""
+    statement = definition_path(query, name).read_text(encoding="utf-8")
     relations = _relations_used_by(statement)
     if not relations:
         return statement

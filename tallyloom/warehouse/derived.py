@@ -101,8 +101,11 @@ class DerivedMart(Mart):
 
     def _count(self, name: str) -> Numbering | None:
         order = MART_TABLES[name].order
-        unjoined = self.staging.unjoined(_SPREAD_LIKE[name]) if name in _SPREAD_LIKE else None
-        return Numbering(self.rows(name), order, like=unjoined) if order else None
+        if not order:
+            return None
+        # A sales fact has a row per staged line, and stored lines can be counted without their headers.
+        rows = self.staging.read(_SALES_FACTS[name].lines) if name in _SALES_FACTS else self.rows(name)
+        return Numbering(rows, order, like=self.staging.unjoined(_SPREAD_LIKE[name]) if name in _SPREAD_LIKE else None)
 
 
 def _shortages(mart: Mart) -> DataFrame:

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from tallyloom.definitions import sql_definition
 from tallyloom.inventory.queries import approx_busiest_items, approx_movement_quantiles
 from tallyloom.inventory.traffic import QUANTILES
 from tallyloom.sales.buyers import BUYER_SKETCHES
@@ -33,13 +34,12 @@ def path(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(statement, path):
-    return [tuple(row.values()) for row in run_sql(statement, path).to_pylist()]
+def exact(query, name, path):
+    return [tuple(row.values()) for row in run_sql(sql_definition(query, name), path).to_pylist()]
 
 
 def test_busiest_items(spark, path):
-    coded = "FROM stock_ledger_entry WHERE is_cancelled <> 'Yes' AND item_code IS NOT NULL"
-    counts = dict(exact(f"SELECT item_code, count(*) {coded} GROUP BY ALL", path))
+    counts = dict(exact(approx_busiest_items, "entries_per_item", path))
     entries = sum(counts.values())
     reported = keyed(approx_busiest_items(spark, path), "item_code", "approx_entries", "total_entries")
     assert {code for code, count in counts.items() if count > 0.002 * entries} <= set(reported)
@@ -49,9 +49,7 @@ def test_busiest_items(spark, path):
 
 
 def test_movement_quantiles(spark, path):
-    statement = """SELECT warehouse, if(actual_qty > 0, 'IN', 'OUT'), list_sort(list(abs(actual_qty)))
-        FROM stock_ledger_entry WHERE is_cancelled <> 'Yes' AND actual_qty <> 0 GROUP BY ALL"""
-    groups = {(place, direction): sizes for place, direction, sizes in exact(statement, path)}
+    groups = {row[:2]: row[2] for row in exact(approx_movement_quantiles, "movement_sizes", path)}
     reported = approx_movement_quantiles(spark, path).collect()
     assert len(reported) == len(groups)
     for row in reported:
@@ -66,12 +64,7 @@ def test_movement_quantiles(spark, path):
 
 
 def test_distinct_buyers(spark, path, target):
-    statement = """SELECT item_group, period, count(*), count(DISTINCT customer)
-        FROM sales_invoice_item l JOIN sales_invoice h ON h.name = l.parent,
-             unnest([strftime(posting_date, '%Y-%m'), strftime(posting_date, '%Y'), 'all']) periods(period)
-        WHERE docstatus = 1 AND is_return IS DISTINCT FROM 1 AND year(posting_date) BETWEEN 2020 AND 2030
-        GROUP BY ALL"""
-    cells = {row[:2]: row[2:] for row in exact(statement, path)}
+    cells = {row[:2]: row[2:] for row in exact(approx_distinct_buyers, "exact_distinct_buyers", path)}
     result = approx_distinct_buyers(spark, path, target)
     assert all(BUYER_SKETCHES in name for name in result.inputFiles())
     reported = result.collect()

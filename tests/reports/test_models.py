@@ -1,9 +1,11 @@
 from datetime import date
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
+from tallyloom.definitions import sql_definition
 from tallyloom.models.queries import customer_clusters, delivery_date_forecast
 from tallyloom.models.segments import PROFILE, SEGMENT_MODEL, assign_segments
 from tallyloom.sources.folder import TableFolder
@@ -11,31 +13,19 @@ from tests.support.compare import assert_same_table, run_sql
 from tests.support.exports import customer, invoice, order, read_file, write_export
 from tests.support.spark import keyed, values
 
-PROFILES = """
-    SELECT c.name AS customer_id, (DATE '2026-03-14' - max(posting_date))::INT AS recency_days,
-           count(*) AS invoice_count, ifnull(sum(base_net_total), 0)::DECIMAL(28, 6) AS revenue
-    FROM sales_invoice v JOIN customer_master c ON c.name = v.customer
-    WHERE docstatus = 1 AND is_return IS DISTINCT FROM 1 AND posting_date <= DATE '2026-03-14'
-      AND disabled = 0 AND ifnull(is_internal_customer, 0) = 0
-    GROUP BY ALL"""
-
-DELIVERIES = """
-    SELECT order_id, placed AS order_date, delivered,
-           if(delivered - placed BETWEEN 0 AND 365, delivered - placed, NULL)::INT AS actual_days
-    FROM (SELECT o.name AS order_id, ifnull(transaction_date, order_date) AS placed, min(v.posting_date) AS delivered
-          FROM sales_order o
-          LEFT JOIN sales_order_item ol ON ol.parent = o.name
-          LEFT JOIN sales_invoice_item vl ON vl.so_detail = ol.name
-          LEFT JOIN sales_invoice v ON v.name = vl.parent AND v.docstatus = 1 AND v.is_return IS DISTINCT FROM 1
-          WHERE o.docstatus = 1
-          GROUP BY ALL)"""
+CUTOFF = date(2025, 7, 1)
+
+
+def delivery_times(path, condition):
+    return run_sql(sql_definition(delivery_date_forecast, "delivery_times"), path).filter(condition)
 
 
 @pytest.mark.parametrize("data", ["sample_export", "messy_export", "empty_export"])
 def test_every_buyer_gets_a_profile_and_a_segment(request, spark, data):
     path = request.getfixturevalue(data)
     result = customer_clusters(spark, path).toArrow()
-    assert_same_table(result.drop_columns("segment"), run_sql(PROFILES, path))
+    profiles = run_sql(sql_definition(customer_clusters, "buying_profiles"), path)
+    assert_same_table(result.drop_columns("segment"), profiles)
     assert set(result["segment"].to_pylist()) <= set(range(5))
 
 
@@ -69,8 +59,8 @@ def test_customers_that_are_all_alike_form_one_segment(spark, export):
 def test_every_recent_order_gets_a_forecast(request, spark, data):
     path = request.getfixturevalue(data)
     result = delivery_date_forecast(spark, path).toArrow()
-    recent = f"SELECT * EXCLUDE (delivered) FROM ({DELIVERIES}) WHERE order_date >= DATE '2025-07-01'"
-    assert_same_table(result.drop_columns("predicted_days"), run_sql(recent, path))
+    recent = delivery_times(path, pc.field("order_date") >= CUTOFF)
+    assert_same_table(result.drop_columns("predicted_days"), recent.drop_columns("delivered_on"))
     assert all(0 <= days < np.inf for days in result["predicted_days"].to_pylist())
 
 
@@ -78,9 +68,9 @@ def test_every_recent_order_gets_a_forecast(request, spark, data):
 def test_the_forecast_beats_the_median_on_held_out_orders(request, spark, data, target):
     path = request.getfixturevalue(data)
     held_out = delivery_date_forecast(spark, path, target).toPandas().dropna()
-    past = run_sql(f"SELECT median(actual_days) FROM ({DELIVERIES}) WHERE delivered < DATE '2025-07-01'", path)
+    past = delivery_times(path, pc.field("delivered_on") < CUTOFF).to_pandas()
     error = (held_out.predicted_days - held_out.actual_days).abs().mean()
-    baseline = (past[0][0].as_py() - held_out.actual_days).abs().mean()
+    baseline = (past.actual_days.median() - held_out.actual_days).abs().mean()
     assert error <= 0.75 * baseline
     report = TableFolder(spark, target).read("delivery_model").first()
     assert (report.orders, report.model_mae, report.baseline_mae) == pytest.approx((len(held_out), error, baseline))
@@ -91,7 +81,7 @@ def test_nothing_that_happens_after_the_cutoff_changes_a_forecast(spark, sample_
     tables = {name: read_file(sample_export, name) for name in ("sales_order_item", "sales_invoice_item")}
     orders = [row | {"status": None, "modified": None} for row in read_file(sample_export, "sales_order")]
     invoices = read_file(sample_export, "sales_invoice")
-    earlier = [row for row in invoices if (row["posting_date"] or date.max) < date(2025, 7, 1)]
+    earlier = [row for row in invoices if (row["posting_date"] or date.max) < CUTOFF]
     blind = write_export(tmp_path, sales_order=orders, sales_invoice=earlier, **tables)
     with_hindsight, without = (
         keyed(delivery_date_forecast(spark, path), "order_id", "predicted_days") for path in (sample_export, blind)

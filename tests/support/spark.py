@@ -20,6 +20,7 @@ def local_session(folder: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
         # These three take a third off the fixed cost of the thousands of tiny jobs that the tests run.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
