@@ -28,7 +28,8 @@ def missing_job_card_summary(work_orders: DataFrame) -> DataFrame:
 
 def work_orders_missing_job_cards(work_orders: DataFrame) -> DataFrame:
     """The unfinished work orders on which no labour can be tracked, earliest planned end first."""
-    return _listed(work_orders.where(_NEEDS_JOB_CARDS), "planned_qty", "produced_qty", "planned_end_date")
+    plan = ("planned_qty", "produced_qty", "planned_end_date")
+    return _listed(work_orders.where(_NEEDS_JOB_CARDS), *plan, "job_card_count")
 
 
 def overdue_work_orders(work_orders: DataFrame) -> DataFrame:
