@@ -51,9 +51,10 @@ def last_day_stock_value(movements: DataFrame, warehouses: DataFrame) -> DataFra
 
     Every entry of that day counts and no other, so this is no valuation. ``inventory_position`` is.
     """
-    entries = lookup(movements.where(_is_on_last_day(movements)), warehouses, "warehouse")
-    grouped = entries.groupBy("warehouse_id", F.col(_DAY).alias("posting_date"))
-    return grouped.agg(*named(entry_count=F.count("*"), stock_value=total("stock_value")))
+    per_name = movements.where(_is_on_last_day(movements)).groupBy("warehouse", F.col(_DAY).alias("posting_date"))
+    sums = per_name.agg(*named(entry_count=F.count("*"), stock_value=total("stock_value")))
+    per_id = sums.join(warehouses, "warehouse", "left").groupBy("warehouse_id", "posting_date")
+    return per_id.agg(*named(entry_count=F.sum("entry_count"), stock_value=total("stock_value")))
 
 
 def inventory_position(movements: DataFrame, items: DataFrame, warehouses: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import change_pct, total
 from tallyloom.functions.columns import named
 from tallyloom.functions.dates import date_attributes, month_start
-from tallyloom.operators.joins import lookup
 from tallyloom.operators.series import MONTH, along_months, fill_months
 
 
@@ -55,6 +54,7 @@ def customer_growth(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 
 def monthly_orders_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Ordered quantity and value per customer name and month of the year, all years pooled."""
-    with_names = lookup(orders, customers, "customer", "inner")
-    grouped = with_names.groupBy("customer_name", *date_attributes("order_date", "month_name"))
-    return grouped.agg(*named(total_qty=total("qty"), total_value=total("net_amount")))
+    per_customer = orders.groupBy("customer", *date_attributes("order_date", "month_name"))
+    sums = per_customer.agg(*named(qty=total("qty"), net_amount=total("net_amount")))
+    per_name = sums.join(customers, "customer").groupBy("customer_name", "month_name")
+    return per_name.agg(*named(total_qty=total("qty"), total_value=total("net_amount")))

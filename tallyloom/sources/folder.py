@@ -38,7 +38,7 @@ class TableFolder:
         return [name.removesuffix(".json") for name in files.list_names(self.spark, f"{self.path}/_tables")]
 
     def manifest(self, name: str) -> dict[str, Any]:
-        """A complete table's layout and the properties it was written with; empty otherwise."""
+        """A complete table's layout, row count and the properties it was written with; empty otherwise."""
         return files.read_record(self.spark, self._manifest_path(name))
 
     def is_complete(self, name: str) -> bool:
@@ -76,7 +76,7 @@ class TableFolder:
             raise WarehouseError(f"{location} holds files that are not a warehouse table")
         files.write_record(self.spark, manifest, {})
         row_count = self._write(name, rows, partition_by)
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "row_count": row_count}
         files.write_record(self.spark, manifest, {**(properties or {}), **layout})
         log.info("wrote %d rows to %s", row_count, location)
         return row_count

@@ -8,15 +8,18 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import IncompleteTableError
 from tallyloom.operators.joins import union_all
-from tallyloom.operators.ranking import last_per_key
+from tallyloom.operators.ranking import first_per_key
 from tallyloom.sources.folder import TableFolder
 
+_REWRITE_SHARE = 0.2
+
 
 class VersionedTable:
     """A numbered sequence of Parquet directories, of which only the last can be unfinished."""
@@ -39,7 +42,7 @@ class VersionedTable:
         """The rows that one step wrote."""
         return self._folder.read(_directory(version))
 
-    def _write(self, rows: DataFrame, version: int, **properties: bool) -> None:
+    def _write(self, rows: DataFrame, version: int, **properties: Any) -> None:
         if not self._folder.is_complete(_directory(version)):
             self._folder.replace(_directory(version), rows, properties=properties)
 
@@ -67,8 +70,9 @@ class AppendTable(VersionedTable):
 class UpsertTable(VersionedTable):
     """A table with one row per non-null key, in which every version replaces or adds rows.
 
-    An upsert writes only its own rows, so its cost follows the change and not the table. Reading
-    lays the changes over the last full copy, and after ``max_changes`` of them a new copy is written.
+    An upsert writes only its own rows, so its cost follows the change and not the table, and reading
+    lays the changes over the last full copy. After ``max_changes`` of them they are merged into one.
+    The full copy is written anew only once they have grown to a fifth of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16) -> None:
@@ -78,37 +82,34 @@ class UpsertTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace or add one row per key, as the next version or, once only, as the given one."""
-        live = self._live(self.versions())
+        beneath = self.layers() if self.exists() else []
         if version is None:
-            version = live[-1] + 1 if live else 0
-        if len(live) > self._max_changes:
-            self._write(self._overlay(self.read(), rows), version, full=True)
-        else:
-            self._write(rows, version, full=not live)
+            version = beneath[-1] + 1 if beneath else 0
+        if len(beneath) > self._max_changes:
+            full, *changed = (self._folder.manifest(_directory(layer))["row_count"] for layer in beneath)
+            kept = 1 if sum(changed) < _REWRITE_SHARE * full else 0
+            beneath, rows = beneath[:kept], self._overlay(self._flatten(beneath[kept:]), rows)
+        self._write(rows, version, layers=[*beneath, version])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        full, *changes = self._live(self._required_versions())
-        base = self.read_version(full)
-        if not changes:
-            return base
-        if len(changes) == 1:
-            return self._overlay(base, self.read_version(changes[0]))
-        stacked = union_all(self.read_version(version).withColumn("_version", F.lit(version)) for version in changes)
-        return self._overlay(base, last_per_key(stacked, self._keys, ["_version"]).drop("_version"))
+        return self._flatten(self.layers())
+
+    def layers(self) -> list[int]:
+        """The versions that make up the table: the last full copy and the changes after it."""
+        return self._folder.manifest(_directory(self._required_versions()[-1]))["layers"]
 
     def superseded(self) -> list[str]:
         """The directories that current readers no longer need, for a retention policy to remove."""
-        versions = self.versions()
-        stale = versions[: len(versions) - len(self._live(versions))]
-        return [self._folder.location(_directory(version)) for version in stale]
-
-    def _live(self, versions: list[int]) -> list[int]:
-        """The last full copy and the changes after it."""
-        for index in reversed(range(len(versions))):
-            if self._folder.manifest(_directory(versions[index]))["full"]:
-                return versions[index:]
-        return []
+        stale = set(self.versions()) - set(self.layers())
+        return [self._folder.location(_directory(version)) for version in sorted(stale)]
+
+    def _flatten(self, layers: Sequence[int]) -> DataFrame:
+        base, *changes = map(self.read_version, layers)
+        if len(changes) > 1:
+            stacked = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
+            changes = [first_per_key(stacked, self._keys, ["_age"]).drop("_age")]
+        return self._overlay(base, changes[0]) if changes else base
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self._keys, "left_anti").unionByName(changes).select(*base.columns)

@@ -90,7 +90,12 @@ class InvoiceLineFacts(StreamingJob):
         if batch:
             lines = lines.unionByName(self._waiting.read_version(batch - 1))
         headers = self._headers.read().join(lines.select("invoice_id").distinct(), "invoice_id", "left_semi")
-        matched = lookup(lines, headers.where(is_submitted(F.col)), "invoice_id", "inner")
         columns = ("item_id", "invoice_id", "customer", "invoice_date", "item_code", "qty", SIGNED_NET_AMOUNT)
-        self.facts.append(matched.selectExpr(*columns), batch)
-        self._waiting.append(lookup(lines, headers, "invoice_id", "left_anti"), batch)
+        # Both writes need the batch's headers, and finding them means scanning all that are stored.
+        headers.persist()
+        try:
+            matched = lookup(lines, headers.where(is_submitted(F.col)), "invoice_id", "inner")
+            self.facts.append(matched.selectExpr(*columns), batch)
+            self._waiting.append(lookup(lines, headers, "invoice_id", "left_anti"), batch)
+        finally:
+            headers.unpersist()

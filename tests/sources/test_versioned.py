@@ -11,14 +11,19 @@ def prices(spark, by_id):
     return spark.createDataFrame(by_id.items(), "id int, price int")
 
 
-def test_upserts_behave_like_a_dictionary_across_full_copies(spark, target):
-    draw, table, expected = random.Random(17), UpsertTable(spark, target, ["id"], max_changes=2), {}
-    for _ in range(8):
-        changes = {draw.randrange(10): draw.choice([None, 1, 2, 3]) for _ in range(draw.randrange(6))}
+@pytest.mark.parametrize(("size", "layers"), [(5, [6, 7]), (1000, [0, 7])], ids=["copied anew", "too large to copy"])
+def test_upserts_behave_like_a_dictionary_while_changes_are_merged(spark, target, size, layers):
+    draw, table = random.Random(17), UpsertTable(spark, target, ["id"], max_changes=2)
+    expected = dict.fromkeys(range(size), 0)
+    table.upsert(prices(spark, expected))
+    for _ in range(7):
+        changes = {draw.randrange(-3, 10): draw.choice([None, 1, 2, 3]) for _ in range(draw.randrange(1, 6))}
         table.upsert(prices(spark, changes))
         expected |= changes
         assert keyed(table.read(), "id", "price") == expected
+    assert table.layers() == layers
     assert len(table.superseded()) == 6
+    assert not any(stale in name for stale in table.superseded() for name in table.read().inputFiles())
 
 
 def test_a_stopped_upsert_leaves_the_previous_state_readable(spark, target):
