@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import AMOUNT
@@ -14,7 +14,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size misplaces a quantile by about 0.14% of the rows, at 99% confidence.
 _QUANTILE_SKETCH_SIZE = 2048
 
-# Frequent-item sketches are merged in two steps, so no task has to merge those of all others.
+# Sketches are merged in two steps, so no task has to merge those of all others.
 _MERGE_GROUPS = 256
 
 
@@ -24,8 +24,11 @@ def movement_quantiles(movements: DataFrame) -> DataFrame:
     Sizes are sketched as whole millionths, so each estimate is exactly a size that occurs.
     """
     sketch = f"kll_sketch_agg_bigint(bigint(abs(actual_qty) * 1000000), {_QUANTILE_SKETCH_SIZE})"
-    grouped = movements.where("actual_qty != 0").groupBy("warehouse", "movement_type")
-    sketched = grouped.agg(F.count("*").alias("entry_count"), F.expr(sketch).alias("sizes"))
+    grouped = _in_merge_groups(movements.where("actual_qty != 0"), "warehouse", "movement_type")
+    partial = grouped.agg(F.count("*").alias("entries"), F.expr(sketch).alias("sizes"))
+    sketched = partial.groupBy("warehouse", "movement_type").agg(
+        F.sum("entries").alias("entry_count"), F.expr(f"kll_merge_agg_bigint(sizes, {_QUANTILE_SKETCH_SIZE}) AS sizes")
+    )
     estimates = (
         f"cast(kll_sketch_get_quantile_bigint(sizes, {rank}D) * 0.000001 AS {AMOUNT}) AS {name}"
         for name, rank in QUANTILES.items()
@@ -44,13 +47,16 @@ def busiest_items(movements: DataFrame, share: float = 0.002) -> DataFrame:
     # Sketches cannot be merged when there are none, so one blank row stands in for an empty ledger.
     blank = movements.sparkSession.sql("SELECT string(NULL) AS item_code")
     coded = movements.select("item_code").dropna().union(blank)
-    partial = (
-        coded.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.count("item_code").alias("entries"), F.expr(f"approx_top_k_accumulate(item_code, {counters}) AS sketch"))
+    partial = _in_merge_groups(coded).agg(
+        F.count("item_code").alias("entries"), F.expr(f"approx_top_k_accumulate(item_code, {counters}) AS sketch")
     )
     merged = partial.selectExpr("sum(entries) AS total_entries", f"approx_top_k_combine(sketch, {counters}) AS sketch")
     estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {counters})) AS (item_code, approx_entries)", "total_entries"
     )
     return estimates.dropna().where(F.col("approx_entries") >= 0.75 * share * F.col("total_entries"))
+
+
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` within each of ``_MERGE_GROUPS`` sets of tasks."""
+    return rows.groupBy(*keys, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))

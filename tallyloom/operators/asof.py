@@ -19,7 +19,7 @@ def asof_join(
 
     That is the latest version at or before the event, and among those of equal time the highest by
     ``ties``. Its other columns arrive as the struct ``name``, which is null without such a version.
-    Null keys and times match nothing. Events should carry an id, as equal events stay in one task.
+    Null keys and times match nothing. Equal events, and versions that tie, stay in one task.
 
     Events and versions are merged into one timeline along which the last version is carried
     forward, so no event is ever paired with the other versions of its key.

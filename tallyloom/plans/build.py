@@ -77,13 +77,14 @@ def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_t
     """Write one table. Transaction facts are split by year and sorted by day.
 
     Parquet's statistics then skip most of a year for a narrow date filter, without the flood of small
-    files or the extra shuffle that monthly partitions would cost.
+    files or the extra shuffle that monthly partitions would cost. Bloom filters do the same for a
+    customer or an item.
     """
-    layout, partition_by = MART_TABLES[name], []
+    layout, partition_by, lookup_by = MART_TABLES[name], [], []
     if name != DIM_DATE:
         rows = rows.withColumn(LOAD_TIME, wall_clock(load_time))
     if layout.date:
-        partition_by = [YEAR_PARTITION]
+        partition_by, lookup_by = [YEAR_PARTITION], ["customer", "item_code"]
         rows = rows.withColumn(YEAR_PARTITION, F.expr(f"int({layout.date_id} div 10000)"))
         rows = rows.sortWithinPartitions(YEAR_PARTITION, layout.date)
-    target.replace(name, rows, partition_by, {"build": build.id, "basis": build.basis})
+    target.replace(name, rows, partition_by, {"build": build.id, "basis": build.basis}, lookup_by)

@@ -82,7 +82,8 @@ def with_customer_at_the_time(change_log: DataFrame, customers: DataFrame) -> Da
     """Each invoice change, once, with its customer's tracked columns as they stood at that moment."""
     changes = changes_to(change_log, "Sales Invoice").where("modified IS NOT NULL AND after IS NOT NULL")
     events = changes.selectExpr("change_id", "name AS invoice_id", "modified", "after.customer").distinct()
-    versions = union_all([master_versions(customers), change_versions(change_log)])
+    # Copies of one change cannot be told apart, so they could not be spread over tasks either.
+    versions = union_all([master_versions(customers), materialize(change_versions(change_log).distinct())])
     by_customer = versions.withColumnRenamed("customer_id", "customer")
     matched = asof_join(events, by_customer, ["customer"], "modified", "version", ties=["change_id"])
     return matched.selectExpr(*events.columns, "version.state IS NOT NULL AS customer_found", "version.state.*")

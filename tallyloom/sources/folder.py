@@ -16,6 +16,9 @@ from tallyloom.sources import files
 
 log = logging.getLogger(__name__)
 
+# Replace all partitions whatever the session says, and size a Bloom filter by its file's values.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "parquet.bloom.filter.adaptive.enabled": True}
+
 
 class TableFolder:
     """One Parquet directory per table, with a manifest per table under ``_tables``.
@@ -69,13 +72,17 @@ class TableFolder:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        lookup_by: Sequence[str] = (),
     ) -> int:
-        """Replace a table's rows and schema. Returns the row count, which is taken during the write."""
+        """Replace a table's rows and schema. Returns the row count, which is taken during the write.
+
+        The ``lookup_by`` columns get Bloom filters, so that a search for one value skips most of the table.
+        """
         location, manifest = self.location(name), self._manifest_path(name)
         if files.list_names(self.spark, location) and not files.exists(self.spark, manifest):
             raise WarehouseError(f"{location} holds files that are not a warehouse table")
         files.write_record(self.spark, manifest, {})
-        row_count = self._write(name, rows, partition_by)
+        row_count = self._write(name, rows, partition_by, lookup_by)
         layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "row_count": row_count}
         files.write_record(self.spark, manifest, {**(properties or {}), **layout})
         log.info("wrote %d rows to %s", row_count, location)
@@ -105,9 +112,9 @@ class TableFolder:
             if partition_by:
                 catalog.recoverPartitions(table)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS row_count")).write.option("partitionOverwriteMode", "static")
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], lookup_by: Sequence[str]) -> int:
+        written, filters = Observation(), {f"parquet.bloom.filter.enabled#{column}": True for column in lookup_by}
+        writer = rows.observe(written, F.expr("count(*) AS row_count")).write.options(**_WRITE_OPTIONS, **filters)
         writer.parquet(self.location(name), "overwrite", list(partition_by))
         return written.get["row_count"]
 

@@ -8,14 +8,13 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import IncompleteTableError
 from tallyloom.operators.joins import union_all
-from tallyloom.operators.ranking import first_per_key
+from tallyloom.operators.ranking import last_per_key
 from tallyloom.sources.folder import TableFolder
 
 _REWRITE_SHARE = 0.2
@@ -29,10 +28,14 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        names = self._folder.names()
-        while names and not self._folder.is_complete(names[-1]):
-            names.pop()
-        return [int(name) for name in names]
+        versions = [int(name) for name in self._folder.names() if name.isdigit()]
+        while versions and not self.has_version(versions[-1]):
+            versions.pop()
+        return versions
+
+    def has_version(self, version: int) -> bool:
+        """Whether a version is complete."""
+        return self._folder.is_complete(_directory(version))
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -42,15 +45,11 @@ class VersionedTable:
         """The rows that one step wrote."""
         return self._folder.read(_directory(version))
 
-    def _write(self, rows: DataFrame, version: int, **properties: Any) -> None:
-        if not self._folder.is_complete(_directory(version)):
-            self._folder.replace(_directory(version), rows, properties=properties)
-
-    def _required_versions(self) -> list[int]:
-        versions = self.versions()
-        if not versions:
+    def _directories(self) -> list[str]:
+        directories = [_directory(version) for version in self.versions()]
+        if not directories:
             raise IncompleteTableError(f"{self._folder.path} has no complete version")
-        return versions
+        return directories
 
 
 class AppendTable(VersionedTable):
@@ -58,11 +57,12 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as ``version``, unless that version is already there."""
-        self._write(rows, version)
+        if not self.has_version(version):
+            self._folder.replace(_directory(version), rows)
 
     def read(self) -> DataFrame:
         """The rows of all versions."""
-        directories = [_directory(version) for version in self._required_versions()]
+        directories = self._directories()
         reader = self._folder.spark.read.schema(self._folder.schema(directories[-1]))
         return reader.parquet(*map(self._folder.location, directories))
 
@@ -82,37 +82,42 @@ class UpsertTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace or add one row per key, as the next version or, once only, as the given one."""
-        beneath = self.layers() if self.exists() else []
+        versions = self.versions()
         if version is None:
-            version = beneath[-1] + 1 if beneath else 0
-        if len(beneath) > self._max_changes:
-            full, *changed = (self._folder.manifest(_directory(layer))["row_count"] for layer in beneath)
-            kept = 1 if sum(changed) < _REWRITE_SHARE * full else 0
-            beneath, rows = beneath[:kept], self._overlay(self._flatten(beneath[kept:]), rows)
-        self._write(rows, version, layers=[*beneath, version])
+            version = max(versions, default=-1) + 1
+        if version not in versions:
+            beneath = self._merged(self.layers()) if versions else []
+            self._folder.replace(_directory(version), rows, properties={"layers": [*beneath, _directory(version)]})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._flatten(self.layers())
+        return self._overlay(self.layers())
 
-    def layers(self) -> list[int]:
-        """The versions that make up the table: the last full copy and the changes after it."""
-        return self._folder.manifest(_directory(self._required_versions()[-1]))["layers"]
+    def layers(self) -> list[str]:
+        """The directories that make up the table: the last full copy and the changes after it."""
+        return self._folder.manifest(self._directories()[-1])["layers"]
 
     def superseded(self) -> list[str]:
-        """The directories that current readers no longer need, for a retention policy to remove."""
-        stale = set(self.versions()) - set(self.layers())
-        return [self._folder.location(_directory(version)) for version in sorted(stale)]
-
-    def _flatten(self, layers: Sequence[int]) -> DataFrame:
-        base, *changes = map(self.read_version, layers)
-        if len(changes) > 1:
-            stacked = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
-            changes = [first_per_key(stacked, self._keys, ["_age"]).drop("_age")]
-        return self._overlay(base, changes[0]) if changes else base
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.join(changes, self._keys, "left_anti").unionByName(changes).select(*base.columns)
+        """The paths that current readers no longer need, for a retention policy to remove."""
+        *layers, newest = self.layers()
+        return [self._folder.location(name) for name in self._folder.names() if name < newest and name not in layers]
+
+    def _merged(self, layers: list[str]) -> list[str]:
+        """Layers that hold the same rows, and leave room for one more."""
+        if len(layers) <= self._max_changes:
+            return layers
+        full, *changed = (self._folder.manifest(layer)["row_count"] for layer in layers)
+        kept, merged = int(sum(changed) < _REWRITE_SHARE * full), f"{layers[-1]}-merged"
+        self._folder.replace(merged, self._overlay(layers[kept:]))
+        return [*layers[:kept], merged]
+
+    def _overlay(self, layers: Sequence[str]) -> DataFrame:
+        base, *changes = map(self._folder.read, layers)
+        if not changes:
+            return base
+        stacked = union_all(rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(changes))
+        latest = last_per_key(stacked, self._keys, ["_layer"]) if len(changes) > 1 else stacked
+        return union_all([base.join(latest, self._keys, "left_anti"), latest]).select(*base.columns)
 
 
 def _directory(version: int) -> str:

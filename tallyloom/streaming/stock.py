@@ -41,7 +41,7 @@ class _LedgerAggregate(StreamingJob):
         return apply_rule(ledger.read(self.spark, RAW_SCHEMAS[rule.raw].declared), rule)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        if batch in self.table.versions():
+        if self.table.has_version(batch):
             # The rows are stored already, but Spark only saves the batch's state once they are consumed.
             changed.write.format("noop").mode("append").save()
         else:

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tallyloom.errors import IncompleteTableError, WarehouseError
@@ -45,6 +46,12 @@ def test_foreign_files_are_never_overwritten(spark, folder):
     assert notes.read_text() == "keep me"
 
 
+def test_lookup_columns_get_a_bloom_filter(spark, folder):
+    folder.replace("things", spark.range(0, 999, 1, 1).selectExpr("id", "string(id) AS code"), lookup_by=["code"])
+    chunks = duckdb.table_function("parquet_metadata", [f"{folder.location('things')}/*.parquet"])
+    assert chunks.filter("bloom_filter_offset > 0").project("path_in_schema").fetchall() == [("code",)]
+
+
 def test_only_the_given_partitions_are_replaced(spark, folder):
     folder.replace("things", spark.createDataFrame([("old", 1), ("old", 2)], "label string, part int"), ["part"])
     folder.replace_partitions("things", spark.sql("SELECT 2 AS part, 'new' AS label"), ["part"])

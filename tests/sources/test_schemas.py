@@ -56,9 +56,15 @@ def test_a_value_that_does_not_fit_fails_the_job(spark, ansi, column, value):
         conform_raw(rows, "sales_invoice").collect()
 
 
-def test_wider_decimals_of_a_typed_source_are_cut_to_six_places(spark):
-    rows = untyped_invoice(spark).withColumn("total_qty", F.lit(Decimal("0.123456789")))
-    assert values(conform_raw(rows, "sales_invoice"), "total_qty") == [Decimal("0.123457")]
+def test_the_types_that_databases_use_are_converted(spark):
+    stored = {
+        "total_qty": F.lit(Decimal("0.123456789")),
+        "is_return": F.lit(True),
+        "due_date": F.expr("TIMESTAMP_NTZ '2026-03-14 23:30:00'"),
+        "po_no": F.lit(17),
+    }
+    rows = conform_raw(untyped_invoice(spark).withColumns(stored), "sales_invoice")
+    assert values(rows, *stored) == [(Decimal("0.123457"), 1, date(2026, 3, 14), "17")]
 
 
 @pytest.mark.parametrize("text_format", ["json", "csv"])

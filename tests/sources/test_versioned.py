@@ -11,8 +11,8 @@ def prices(spark, by_id):
     return spark.createDataFrame(by_id.items(), "id int, price int")
 
 
-@pytest.mark.parametrize(("size", "layers"), [(5, [6, 7]), (1000, [0, 7])], ids=["copied anew", "too large to copy"])
-def test_upserts_behave_like_a_dictionary_while_changes_are_merged(spark, target, size, layers):
+@pytest.mark.parametrize(("size", "copied_anew"), [(5, True), (1000, False)])
+def test_upserts_behave_like_a_dictionary_while_changes_are_merged(spark, target, size, copied_anew):
     draw, table = random.Random(17), UpsertTable(spark, target, ["id"], max_changes=2)
     expected = dict.fromkeys(range(size), 0)
     table.upsert(prices(spark, expected))
@@ -21,9 +21,9 @@ def test_upserts_behave_like_a_dictionary_while_changes_are_merged(spark, target
         table.upsert(prices(spark, changes))
         expected |= changes
         assert keyed(table.read(), "id", "price") == expected
-    assert table.layers() == layers
-    assert len(table.superseded()) == 6
-    assert not any(stale in name for stale in table.superseded() for name in table.read().inputFiles())
+    assert len(table.layers()) <= 3
+    assert (f"{target}/0000000000" in table.superseded()) == copied_anew
+    assert not any(f"{stale}/" in name for stale in table.superseded() for name in table.read().inputFiles())
 
 
 def test_a_stopped_upsert_leaves_the_previous_state_readable(spark, target):

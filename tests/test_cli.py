@@ -6,12 +6,23 @@ import pytest
 
 from tallyloom.catalog import all_queries
 from tallyloom.cli import main
-from tallyloom.sources.database import Database
+from tallyloom.sources.database import Database, spaced_table_names
 from tallyloom.sources.export import Export
+from tallyloom.sources.schemas import RAW_SCHEMAS
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import WarehouseFolders, open_mart
 from tests.support.compare import assert_same_rows
-from tests.support.exports import customer, entry, invoice, invoice_change, line, warehouse, write_as_text, write_file
+from tests.support.exports import (
+    entry,
+    invoice,
+    invoice_change,
+    line,
+    sample_path,
+    warehouse,
+    write_as_text,
+    write_cleaned_copy,
+    write_file,
+)
 from tests.support.spark import values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -47,13 +58,21 @@ def test_text_extracts_can_be_loaded_stage_by_stage(spark, messy_export, messy_w
     assert_same_rows(built.drop(tables.LOAD_TIME), expected.drop(tables.LOAD_TIME))
 
 
-def test_a_database_is_described_by_a_connection_file(spark, export, database_url, tmp_path, target):
-    customers = Export(spark, export(customer_master=[customer(customer_name="£ Stores")])).read("customer")
-    Database(spark, database_url, options={"createTableColumnTypes": "name VARCHAR(140)"}).replace("Clients", customers)
+def test_a_whole_warehouse_can_be_loaded_from_a_database(spark, database_url, tmp_path, target):
+    source = Export(spark, sample_path("sf0.001"))
+    key_type = {"createTableColumnTypes": "name VARCHAR(140)"}
+    erp = Database(spark, database_url, tables=spaced_table_names(RAW_SCHEMAS, "tab"), options=key_type)
+    for name, schema in RAW_SCHEMAS.items():
+        erp.replace(name, source.read(name) if name in source.names() else spark.createDataFrame([], schema.declared))
     connection = tmp_path / "erp.json"
-    connection.write_text(json.dumps({"url": database_url, "tables": {"customer": "Clients"}}))
-    assert main(["extract", str(connection), target, "--kind", "database"]) == 0
-    assert values(WarehouseFolders(spark, target).raw.read("customer"), "customer_name") == ["GBP Stores"]
+    connection.write_text(json.dumps({"url": database_url, "table_prefix": "tab", "connections": 2}))
+
+    assert main(["refresh", str(connection), target, "--kind", "database", "--as-of", "2026-03-14"]) == 0
+    assert set(WarehouseFolders(spark, target).raw.names()) == set(RAW_SCHEMAS)
+    expected = open_mart(spark, write_cleaned_copy(sample_path("sf0.001"), tmp_path / "cleaned"))
+    for name in tables.FACTS:
+        stored = open_mart(spark, target).table(name)
+        assert_same_rows(stored.drop(tables.LOAD_TIME, tables.YEAR_PARTITION), expected.table(name))
 
 
 def test_a_strict_refresh_finishes_the_load_and_then_fails_on_its_checks(spark, empty_export, target, caplog):
