@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 _DIGEST = "_key_digest"
 
 
@@ -29,6 +31,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_DIGEST)
 
 
+def guard_broadcast(table: DataFrame, row_count: int) -> DataFrame:
+    """Keep Spark from broadcasting a table that was counted to be large.
+
+    Spark guesses sizes from compressed files, and can take millions of short ids for a few megabytes.
+    """
+    return table.hint("merge") if row_count > MAX_BROADCAST_ROWS else table
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

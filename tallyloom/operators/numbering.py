@@ -27,7 +27,7 @@ class Numbering:
         self._order = [F.asc_nulls_last(column) for column in order_by]
         self._slices = Slices(rows if like is None else like, (), nulls_highest(*order_by))
         sizes = dict(self._slices.assign(rows).groupBy(SLICE).count().collect())
-        self._offsets = list(accumulate((sizes.get(index, 0) for index in range(len(self._slices))), initial=0))
+        *self._offsets, self.row_count = accumulate((sizes.get(n, 0) for n in range(len(self._slices))), initial=0)
 
     def apply(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the numbers as a leading column. ``rows`` are the rows that were counted, with any other columns."""

@@ -14,7 +14,7 @@ from tallyloom.functions.columns import ColumnOrName, as_column
 SLICE = "_slice"
 MAX_SLICES = 2**15
 
-_MAX_TASK_ROWS = 2_000_000
+_MAX_TASK_ROWS = 500_000
 _SAMPLES_PER_SLICE = 128
 _MAX_SAMPLES = 8 * MAX_SLICES
 

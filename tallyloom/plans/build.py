@@ -18,6 +18,9 @@ from tallyloom.warehouse.staging import Staging
 from tallyloom.warehouse.storage import Build
 from tallyloom.warehouse.tables import DIM_DATE, FACTS, LOAD_TIME, MART_TABLES, YEAR_PARTITION
 
+# Every running fact holds its own broadcast dimensions, and a few facts already keep a cluster busy.
+_FACTS_AT_ONCE = 3
+
 
 def build_mart(
     staging: Staging,
@@ -55,7 +58,7 @@ def build_mart(
 
     # Facts are counted while the dimensions are being written.
     for_each_table(mart.spark, pending, lambda name: mart.prepare(name) if name in FACTS else store(name), at_once)
-    for_each_table(mart.spark, [name for name in pending if name in FACTS], store, at_once)
+    for_each_table(mart.spark, [name for name in pending if name in FACTS], store, min(at_once, _FACTS_AT_ONCE))
     return StoredMart(target, staging, as_of, calendar)
 
 

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import guard_broadcast, lookup
 from tallyloom.operators.numbering import Numbering
 from tallyloom.parallel import for_each_table, once_per_table
-from tallyloom.sources import TableSource
+from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import dimensions, facts, readiness, tables
 from tallyloom.warehouse.mart import Mart, one_per_member
 from tallyloom.warehouse.staging import Staging
@@ -57,10 +57,11 @@ class DerivedMart(Mart):
         staging: Staging,
         as_of: date,
         calendar: Period = DEFAULT_CALENDAR,
-        stored_dimensions: TableSource | None = None,
+        stored_dimensions: TableFolder | None = None,
     ) -> None:
         super().__init__(staging, as_of, calendar)
-        self._dimension = once_per_table(stored_dimensions.read if stored_dimensions else self.table)
+        self._stored_dimensions = stored_dimensions
+        self._dimension = once_per_table(self._keyed_dimension)
         self._numbering = once_per_table(self._count)
 
     def prepare(self, name: str) -> None:
@@ -94,6 +95,11 @@ class DerivedMart(Mart):
         numbering, rows = self._numbering(name), self.linked(name)
         return numbering.apply(rows, MART_TABLES[name].key) if numbering else rows
 
+    def _keyed_dimension(self, name: str) -> DataFrame:
+        if stored := self._stored_dimensions:
+            return guard_broadcast(stored.read(name), stored.manifest(name)["row_count"])
+        return guard_broadcast(self.table(name), self._numbering(name).row_count)
+
     def _dimension_keys(self, name: str) -> dict[Link, DataFrame]:
         links = MART_TABLES[name].links
         keyed = for_each_table(self.spark, [link.dimension for link in links], self._dimension)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import MAX_BROADCAST_ROWS, guard_broadcast, lookup, union_all
 from tests.support.spark import keyed, physical_plan, session_with, values
 
 # Thresholds scaled down, so that a few megabytes are planned as terabytes would be.
@@ -36,6 +36,12 @@ def test_a_hot_key_is_split_even_next_to_an_aggregate(spark):
     assert "skew=true" in physical_plan(per_task)
 
 
+@pytest.mark.parametrize(("row_count", "broadcast"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
+def test_a_count_overrules_a_low_size_estimate(spark, row_count, broadcast):
+    table = guard_broadcast(spark.range(10), row_count).groupBy("id").count()
+    assert ("Broadcast" in physical_plan(lookup(spark.range(10**9), table, "id"))) == broadcast
+
+
 def test_union_fills_missing_columns_with_null(spark):
     parts = [spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS c, 4 AS a")]
     assert values(union_all(parts)) == [(1, 2, None), (4, None, 3)]

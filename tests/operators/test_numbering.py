@@ -59,7 +59,7 @@ def test_as_many_slices_as_a_huge_table_gets_are_still_in_order(spark, monkeypat
     assert assigned == sorted(assigned)
 
 
-@pytest.mark.parametrize(("rows", "cores", "tasks"), [(10**6, 8, 8), (10**6, 4000, 100), (10**10, 8, 5000)])
+@pytest.mark.parametrize(("rows", "cores", "tasks"), [(10**6, 8, 8), (10**6, 4000, 100), (10**10, 8, 20_000)])
 def test_tasks_follow_the_cores_and_the_size_of_the_table(rows, cores, tasks):
     assert task_count(rows, cores) == tasks
 
