@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.dashboards.measures import MEASURES
+from tallyloom.errors import UnknownNameError
 from tallyloom.functions.columns import quoted
 from tallyloom.functions.dates import DATE_ATTRIBUTES, Period
 from tallyloom.operators.joins import lookup, union_all
@@ -135,7 +136,7 @@ def _select_rows(mart: Mart, fact: str, measures: Sequence[str], by: Sequence[st
 
     unknown = [name for name in fields if _flat(name) not in rows.columns]
     if unknown:
-        raise ValueError(f"{fact} has no field {', '.join(unknown)}")
+        raise UnknownNameError(f"{fact} has no field {', '.join(unknown)}")
     for name, allowed in selection.slicers.items():
         rows = rows.where(_is_among(name, allowed))
     return rows
@@ -162,7 +163,7 @@ def _is_among(name: str, allowed: Collection[Any]) -> Column:
 
 def _by_fact(measures: Sequence[str]) -> dict[str, list[str]]:
     if not measures or not set(measures) <= set(MEASURES):
-        raise ValueError(f"choose one or more measures from: {', '.join(MEASURES)}")
+        raise UnknownNameError(f"choose one or more measures from: {', '.join(MEASURES)}")
     facts: dict[str, list[str]] = {}
     for name in measures:
         facts.setdefault(MEASURES[name].fact, []).append(name)

@@ -1,4 +1,4 @@
-"""Errors that stop a load."""
+"""Errors that stop a load or a report."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ class WarehouseError(Exception):
     """Base class of every error that this library raises."""
 
 
+class UnknownNameError(WarehouseError, ValueError):
+    """The caller asked for a table, measure or field that does not exist."""
+
+
 class MissingColumnsError(WarehouseError):
     """A source table lacks columns that the warehouse reads."""
 

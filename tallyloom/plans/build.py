@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.errors import UnknownNameError
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period, wall_clock
 from tallyloom.parallel import TABLES_AT_ONCE, for_each_table
 from tallyloom.sources.folder import TableFolder
@@ -44,7 +45,7 @@ def build_mart(
     """
     unknown = set(names) - set(MART_TABLES)
     if unknown:
-        raise ValueError(f"unknown mart tables: {', '.join(sorted(unknown))}")
+        raise UnknownNameError(f"unknown mart tables: {', '.join(sorted(unknown))}")
     load_time = load_time or datetime.now(UTC).replace(tzinfo=None)
     build, last = Build(uuid4().hex, as_of, calendar), Build.read(target)
     if resume and last and last.basis == build.basis:

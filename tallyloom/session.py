@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +21,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state holds a row per item and warehouse, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -32,3 +28,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session with ``SETTINGS``. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tallyloom").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -61,10 +61,11 @@ class TableFolder:
 
     def schema(self, name: str) -> StructType:
         """The schema of a complete table."""
-        manifest = self.manifest(name)
-        if not manifest:
-            raise IncompleteTableError(f"{self.location(name)} is missing or half-written")
-        return StructType.fromJson(manifest["schema"])
+        return StructType.fromJson(self._layout(name)["schema"])
+
+    def row_count(self, name: str) -> int:
+        """The rows that a complete table had when it was last replaced as a whole."""
+        return self._layout(name)["row_count"]
 
     def replace(
         self,
@@ -102,7 +103,7 @@ class TableFolder:
         catalog = self.spark.catalog
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for name, rows in self.read_all().items():
-            table, partition_by = f"{quoted(database)}.{quoted(name)}", self.manifest(name)["partition_by"]
+            table, partition_by = f"{quoted(database)}.{quoted(name)}", self._layout(name)["partition_by"]
             if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
                 self.spark.sql(f"DROP TABLE {table}")
             layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -118,5 +119,11 @@ class TableFolder:
         writer.parquet(self.location(name), "overwrite", list(partition_by))
         return written.get["row_count"]
 
+    def _layout(self, name: str) -> dict[str, Any]:
+        manifest = self.manifest(name)
+        if not manifest:
+            raise IncompleteTableError(f"{self.location(name)} is missing or half-written")
+        return manifest
+
     def _manifest_path(self, name: str) -> str:
         return f"{self.path}/_tables/{name}.json"

@@ -106,7 +106,7 @@ class UpsertTable(VersionedTable):
         """Layers that hold the same rows, and leave room for one more."""
         if len(layers) <= self._max_changes:
             return layers
-        full, *changed = (self._folder.manifest(layer)["row_count"] for layer in layers)
+        full, *changed = map(self._folder.row_count, layers)
         kept, merged = int(sum(changed) < _REWRITE_SHARE * full), f"{layers[-1]}-merged"
         self._folder.replace(merged, self._overlay(layers[kept:]))
         return [*layers[:kept], merged]

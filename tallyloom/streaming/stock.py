@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.columns import named
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
+from tallyloom.session import unless_set
 from tallyloom.sources.schemas import RAW_SCHEMAS
 from tallyloom.sources.versioned import UpsertTable
 from tallyloom.streaming.job import Feed, StreamingJob
@@ -22,6 +23,14 @@ from tallyloom.warehouse.positions import POSITION, entry_order, flow_totals, st
 from tallyloom.warehouse.rules import staging_rules
 from tallyloom.warehouse.staging import apply_rule
 
+# A row of state for every item in every warehouse outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _LedgerAggregate(StreamingJob):
     """A streaming aggregate of the ledger, of which each batch stores only the rows that it changed."""
@@ -64,7 +73,8 @@ class StockBalances(_LedgerAggregate):
             current_qty="latest.qty_after_transaction",
             stock_status=stock_status("latest.qty_after_transaction"),
         )
-        return self._start(positions.select(*POSITION, "entry_count", *balance), self._store, "update")
+        with unless_set(self.spark, _STATE_ON_DISK):
+            return self._start(positions.select(*POSITION, "entry_count", *balance), self._store, "update")
 
 
 class WeeklyStockFlow(_LedgerAggregate):

@@ -97,7 +97,7 @@ class DerivedMart(Mart):
 
     def _keyed_dimension(self, name: str) -> DataFrame:
         if stored := self._stored_dimensions:
-            return guard_broadcast(stored.read(name), stored.manifest(name)["row_count"])
+            return guard_broadcast(stored.read(name), stored.row_count(name))
         return guard_broadcast(self.table(name), self._numbering(name).row_count)
 
     def _dimension_keys(self, name: str) -> dict[Link, DataFrame]:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
+from tallyloom.operators.joins import guard_broadcast
 from tallyloom.operators.ranking import first_per_key
-from tallyloom.sources import TableSource
+from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.staging import Staging
 from tallyloom.warehouse.tables import MART_TABLES, Link
@@ -74,7 +75,7 @@ class Mart(ABC):
 class StoredMart(Mart):
     """The mart as a load has written it."""
 
-    def __init__(self, stored: TableSource, staging: Staging, as_of: date, calendar: Period = DEFAULT_CALENDAR):
+    def __init__(self, stored: TableFolder, staging: Staging, as_of: date, calendar: Period = DEFAULT_CALENDAR):
         super().__init__(staging, as_of, calendar)
         self._stored = stored
 
@@ -83,6 +84,9 @@ class StoredMart(Mart):
 
     rows = linked = document_sums = table
 
+    def members(self, link: Link, *columns: str) -> DataFrame:
+        return guard_broadcast(super().members(link, *columns), self._stored.row_count(link.dimension))
+
 
 def one_per_member(dimension: DataFrame, link: Link, *columns: str) -> DataFrame:
     """Reduce a dimension to ``link.via`` and some columns. Ids are unique already, but item codes are not."""

@@ -97,6 +97,13 @@ def test_a_running_job_stores_only_the_positions_that_a_batch_touches(spark, del
     assert keyed(job.read(), "warehouse", "entry_count", "current_qty") == {"W1": (2, 5), "W2": (1, None)}
 
 
+def test_balances_are_kept_off_the_heap_without_changing_the_session(spark, deliver, target):
+    query = StockBalances(spark, target).start(deliver("stock_ledger_entry", [entry("E1")]))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_invoice_mirror(spark, messy_export, deliver, target):
     job, changes = InvoiceMirror(spark, target), read_file(messy_export, "change_log")
     snapshot = Export(spark, messy_export).read("sales_invoice")

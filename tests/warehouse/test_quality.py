@@ -1,7 +1,5 @@
 """Each check that can fail is seen to fail on a damaged copy of a stored mart."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tallyloom.quality import FAIL, PASS, WARNING
 from tallyloom.quality.keys import Key, check_orphan_keys, check_unique_keys
 from tallyloom.quality.load import check_key_cardinality, check_submitted
 from tallyloom.quality.readiness import check_snapshot, validate_readiness
+from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.mart import StoredMart
 from tallyloom.warehouse.storage import open_mart
@@ -22,11 +21,12 @@ def stored(spark, messy_warehouse):
 
 
 @pytest.fixture
-def one_customer_left(stored):
-    def read(name):
-        return stored.table(name).where("customer_key = 1" if name == tables.DIM_CUSTOMER else "true")
+def one_customer_left(spark, messy_warehouse, stored):
+    class DamagedFolder(TableFolder):
+        def read(self, name):
+            return super().read(name).where("customer_key = 1" if name == tables.DIM_CUSTOMER else "true")
 
-    return StoredMart(SimpleNamespace(read=read), stored.staging, stored.as_of)
+    return StoredMart(DamagedFolder(spark, f"{messy_warehouse}/mart"), stored.staging, stored.as_of)
 
 
 @pytest.mark.parametrize(
