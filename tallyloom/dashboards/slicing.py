@@ -29,7 +29,7 @@ from tallyloom.warehouse import tables
 from tallyloom.warehouse.mart import Mart
 
 _LINKS = {"customer": tables.CUSTOMER, "item": tables.ITEM, "warehouse": tables.WAREHOUSE}
-_DOCUMENT_FIELDS = ("customer", "date", "company", "territory", "status", "is_return")
+_DOCUMENT_FIELDS = {"customer", "date", "company", "territory", "status", "is_return"}
 
 
 @dataclass(frozen=True)
@@ -108,31 +108,21 @@ def _level_by_level(mart: Mart, measures: Sequence[str], levels: Sequence[str],
 def _select_rows(mart: Mart, fact: str, measures: Sequence[str], by: Sequence[str], selection: Selection) -> DataFrame:
     """The selected rows of a fact, with a column for every field that is grouped by or read."""
     fields = dict.fromkeys([*by, *selection.slicers, *(read for name in measures for read in MEASURES[name].fields)])
-    used = {*map(_dimension, fields), *selection.matched}
-    per_document = (
-        fact != tables.MOVEMENTS
-        and used.issubset(_DOCUMENT_FIELDS)
-        and not any(MEASURES[name].needs_lines for name in measures)
-    )
-    if selection.period:
-        rows = mart.dated(fact, selection.period, per_document=per_document)
-    else:
-        rows = mart.document_sums(fact) if per_document else mart.rows(fact)
-
-    layout = tables.MART_TABLES[fact]
+    used, layout = {*map(_dimension, fields), *selection.matched}, tables.MART_TABLES[fact]
+    needs_lines = not used <= _DOCUMENT_FIELDS or any(MEASURES[name].needs_lines for name in measures)
+    rows = _fact_rows(mart, fact, selection.period, per_document=fact != tables.MOVEMENTS and not needs_lines)
+
     for name in _columns_of("date", fields):
         if name in DATE_ATTRIBUTES:
             in_calendar = F.when(mart.calendar.covers(layout.date), DATE_ATTRIBUTES[name](layout.date))
             rows = rows.withColumn(_flat(f"date.{name}"), in_calendar)
     for dimension, link in _LINKS.items():
-        columns, required = _columns_of(dimension, fields), dimension in selection.matched
-        if link in layout.links and (columns or required):
-            columns = [name for name in mart.rows(link.dimension).columns if name in columns]
-            flattened = (F.col(name).alias(_flat(f"{dimension}.{name}")) for name in columns)
-            members = mart.members(link, *columns).select(link.via, *flattened)
-            rows = lookup(rows, members, link.via, "inner" if required else "left")
-    for attribute in _columns_of("attribute", fields):
-        rows = _with_attribute(mart, rows, attribute, f"attribute.{attribute}" in by, selection)
+        if dimension in used and link in layout.links:
+            members = _members(mart, dimension, fields)
+            # Attributes are joined to the items, so that the fact is joined once however many are used.
+            for attribute in _columns_of("attribute", fields) if dimension == "item" else ():
+                members = members.join(_attribute_values(mart, attribute, by, selection), link.via, "left")
+            rows = lookup(rows, members, link.via, "inner" if dimension in selection.matched else "left")
 
     unknown = [name for name in fields if _flat(name) not in rows.columns]
     if unknown:
@@ -142,17 +132,29 @@ def _select_rows(mart: Mart, fact: str, measures: Sequence[str], by: Sequence[st
     return rows
 
 
-def _with_attribute(mart: Mart, rows: DataFrame, attribute: str, grouped: bool, selection: Selection) -> DataFrame:
-    """Add an attribute's value. A mere slicer gets one value per item, so that no row is counted twice."""
+def _fact_rows(mart: Mart, fact: str, period: Period | None, per_document: bool) -> DataFrame:
+    if period:
+        return mart.dated(fact, period, per_document=per_document)
+    return mart.document_sums(fact) if per_document else mart.rows(fact)
+
+
+def _members(mart: Mart, dimension: str, fields: Collection[str]) -> DataFrame:
+    """A dimension's members, with those of the fields that it has."""
+    link = _LINKS[dimension]
+    columns = [name for name in mart.rows(link.dimension).columns if f"{dimension}.{name}" in fields]
+    flattened = (F.col(name).alias(_flat(f"{dimension}.{name}")) for name in columns)
+    return mart.members(link, *columns).select(link.via, *flattened)
+
+
+def _attribute_values(mart: Mart, attribute: str, by: Sequence[str], selection: Selection) -> DataFrame:
+    """Each item's values of an attribute. A mere slicer gets one value per item, so that no row is counted twice."""
     name = f"attribute.{attribute}"
     assignments = mart.rows(tables.DIM_ITEM_ATTRIBUTE).where(F.col("attribute") == attribute)
     values = assignments.select("item_code", F.col("attribute_value").alias(_flat(name)))
-    if grouped:
-        values = values.distinct()
-    else:
-        best_fit = F.max_by(_column(name), _is_among(name, selection.slicers[name]).eqNullSafe(True))
-        values = values.groupBy("item_code").agg(best_fit.alias(_flat(name)))
-    return lookup(rows, values.join(mart.items(), "item_code", "left_semi"), "item_code")
+    if name in by:
+        return values.distinct()
+    best_fit = F.max_by(_column(name), _is_among(name, selection.slicers[name]).eqNullSafe(True))
+    return values.groupBy("item_code").agg(best_fit.alias(_flat(name)))
 
 
 def _is_among(name: str, allowed: Collection[Any]) -> Column:
@@ -175,7 +177,8 @@ def _aggregates(measures: Iterable[str]) -> list[Column]:
 
 
 def _dimension(name: str) -> str:
-    return name.partition(".")[0]
+    """The dimension that a field belongs to; a column of the fact stands for itself."""
+    return "item" if name.startswith("attribute.") else name.partition(".")[0]
 
 
 def _columns_of(dimension: str, fields: Iterable[str]) -> list[str]:

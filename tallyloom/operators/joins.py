@@ -14,7 +14,7 @@ _DIGEST = "_key_digest"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with at most one row per key, in a shape that survives hot keys.
+    """Join many rows to a table with one or a few rows per key, in a shape that survives hot keys.
 
     No broadcast is forced: Spark broadcasts ``table`` if it is small, and otherwise splits any
     oversized partition of ``rows`` over several tasks. It only does the latter when both sides come
