@@ -81,12 +81,12 @@ def build(
 ) -> DataFrame:
     """Replace mart tables, by default all, from the stored staging layer.
 
-    The day and calendar default to those of the last build. With ``--resume``, the tables that it
-    completed are kept.
+    With ``--resume``, the tables that the last build completed are kept. Such a build, or one of some
+    tables only, is by default for the same day as the last; a whole new build is for today.
     """
     folders = WarehouseFolders(spark, warehouse)
     last = Build.read(folders.mart)
-    as_of = as_of or (last.as_of if last else date.today())
+    as_of = as_of or (last.as_of if last and (resume or tables) else date.today())
     calendar = calendar or (last.calendar if last else DEFAULT_CALENDAR)
     staging = StoredStaging(folders.raw, folders.staging)
     build_mart(staging, folders.mart, as_of, names=tables or MART_TABLES, calendar=calendar, resume=resume)

@@ -58,6 +58,13 @@ def test_text_extracts_can_be_loaded_stage_by_stage(spark, messy_export, messy_w
     assert_same_rows(built.drop(tables.LOAD_TIME), expected.drop(tables.LOAD_TIME))
 
 
+def test_only_a_build_that_continues_another_keeps_its_day(spark, empty_export, target):
+    assert main(["refresh", empty_export, target, "--as-of", "2001-02-03"]) == 0
+    for options, keeps_the_day in ((["--resume"], True), (["--tables", tables.DIM_DATE], True), ([], False)):
+        assert main(["build", target, *options]) == 0
+        assert (open_mart(spark, target).as_of == date(2001, 2, 3)) == keeps_the_day
+
+
 def test_a_whole_warehouse_can_be_loaded_from_a_database(spark, database_url, tmp_path, target):
     source = Export(spark, sample_path("sf0.001"))
     key_type = {"createTableColumnTypes": "name VARCHAR(140)"}
