@@ -106,14 +106,14 @@ def fact_item_master_readiness(items: DataFrame, order_lines: DataFrame) -> Data
     )
     blocked = F.expr(" OR ".join(f"(is_{role}_item AND ({gap}))" for role, gap in ROLE_BLOCKERS.items()))
     bom_status = F.when(F.col("has_active_bom"), "Has BOM").when(F.col("is_stock_item"), "No BOM").otherwise("N/A")
-    judged = flagged.withColumns(
+    scored = flagged.withColumns(
         {
             "bom_status": bom_status,
             **{f"{role}_readiness_score": _role_score(role) for role in ROLE_CRITERIA},
             "readiness_status": F.when(blocked, "INCOMPLETE").otherwise("COMPLETE"),
         }
     )
-    return judged.drop("was_ordered", "weight_per_unit", "weight_uom", "stock_uom", "purchase_uom", "variant_of")
+    return scored.drop("was_ordered", "weight_per_unit", "weight_uom", "stock_uom", "purchase_uom", "variant_of")
 
 
 def fact_work_order_readiness(work_orders: DataFrame, as_of: date) -> DataFrame:

@@ -100,6 +100,8 @@ def write_messy_export(folder: Path, seed: int = 1) -> str:
     rows = {table: [_row(draw, table) | {"name": name} for name in names] for table, names in NAMES.items()}
     for table in rows.values():
         draw.shuffle(table)
+    ledger = rows["stock_ledger_entry"]
+    ledger += [saved | {"name": f"E{number} again"} for number, saved in enumerate(ledger[:40] + ledger[:10])]
     for document in rows["buying_document"]:
         document["doctype"] = draw.choice(["Purchase Order", "Purchase Order", "Material Request", "Quotation"])
     changes = [_change(draw, change_id) for change_id in range(700)]
