@@ -11,19 +11,19 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the absolute form that other sessions can use."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -31,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store a record as a JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(record).encode())
@@ -41,7 +41,7 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Load a record. One that is absent, or was cut short while being written, is empty."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return {}
     stream = file_system.open(location)
@@ -53,7 +53,7 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

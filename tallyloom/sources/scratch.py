@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -9,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import WarehouseError
+from tallyloom.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,10 +36,34 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that later passes scan single columns."""
+def session_folder(spark: SparkSession) -> str:
+    """Make a folder for working tables, which is removed when the application ends."""
+    path = new_folder(spark, "working")
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder for working tables, which is removed when the block ends."""
+    path = new_folder(spark, "working")
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, so that later passes scan single columns.
+
+    They last as long as ``folder``, by default until the application ends.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = f"{folder or session_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
