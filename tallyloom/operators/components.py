@@ -6,46 +6,46 @@ Contractions" (2018), and Bögeholz, Brand and Todor, "In-database Connected Com
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import first_per_key
-from tallyloom.sources.scratch import checkpoint
-
-ONE_TASK_EDGES = 100_000
+from tallyloom.sources.scratch import materialize, temporary_folder
 
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: returns ``node`` and ``component``.
 
     The label is an arbitrary but repeatable member of the component. In each pass every node merges
-    into its neighbour with the lowest hash, which removes a fixed share of the nodes, so the number of
-    passes is logarithmic and each is cheaper than the last. No neighbourhood is ever gathered in one
-    task. Once a contracted graph is counted to have at most ``one_task_edges`` edges, one task
-    finishes it, which saves a tail of nearly empty passes.
+    into the one with the lowest hash within two steps, until no edge is left. That removes a fixed share
+    of the nodes, and a star at once, so the number of passes is logarithmic and each is cheaper than the
+    last. No neighbourhood is ever gathered in one task, and every pass is written to the shared folder.
     """
-    remaining = checkpoint(edges.select("a", "b").dropna())
-    merges: list[DataFrame] = []
-    while not merges or remaining.count() > one_task_edges:
-        merges.append(checkpoint(_choose_neighbours(remaining, seed=len(merges))))
-        remaining = checkpoint(_contract(remaining, merges[-1]))
+    with temporary_folder(edges.sparkSession) as folder:
+        remaining = materialize(edges.select("a", "b").dropna(), folder)
+        merges: list[DataFrame] = []
+        while not merges or not remaining.isEmpty():
+            merges.append(materialize(_choose_leaders(remaining, seed=len(merges)), folder))
+            remaining = materialize(_contract(remaining, merges[-1]), folder)
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            onward = lookup(merge, labels.toDF("component", "final"), "component")
+            labels = onward.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(labels)
 
-    labels = _union_find(remaining)
-    for merge in reversed(merges):
-        onward = lookup(merge, labels.toDF("component", "final"), "component")
-        labels = checkpoint(onward.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
 
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as ``component``, the node with the lowest hash that is at most two steps away."""
+
+    def lowest(offers: DataFrame) -> DataFrame:
+        return first_per_key(offers, ["node"], [F.expr(f"xxhash64({seed}, component)"), "component"])
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the lowest hash."""
     lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS component")
-    return first_per_key(offers, ["node"], [F.expr(f"xxhash64({seed}, component)"), "component"])
+    nearby = lowest(edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS component"))
+    steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    return lowest(lookup(steps, nearby.toDF("neighbour", "component"), "neighbour", "inner").drop("neighbour"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -54,29 +54,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         edges = lookup(edges, merge.toDF(end, f"new_{end}"), end, "inner")
     between = edges.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small."""
-    node_type = edges.schema["a"].dataType.simpleString()
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            arrow_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            nodes = list(parent)
-            columns = [pa.array(values, arrow_type) for values in (nodes, [root(node) for node in nodes])]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.repartition(1).mapInArrow(label, f"node {node_type}, component {node_type}")

@@ -75,11 +75,10 @@ def merged_sets(edges):
     return set(sets.values())
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 300])
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_equal_merging_sets_edge_by_edge(spark, name, one_task_edges):
+def test_components_equal_merging_sets_edge_by_edge(spark, name):
     edges = spark.createDataFrame(GRAPHS[name], "a int, b int")
-    labels = keyed(connected_components(edges, one_task_edges), "node", "component")
+    labels = keyed(connected_components(edges), "node", "component")
     members = defaultdict(set)
     for node, label in labels.items():
         members[label].add(node)
