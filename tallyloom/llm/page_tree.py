@@ -23,6 +23,8 @@ _UNSEEN = frozenset(
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}} | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 _ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to parse one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -54,7 +56,7 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, the body first. Formatting tags such as ``<b>`` are looked through."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     builder.close()
     builder.end_run()
     for node in reversed(builder.nodes[1:]):
@@ -109,6 +111,10 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += self._open[-1].linked and len(" ".join(data.split()))
             self._after_break &= data.isspace()
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Read ``<![...>`` as a comment, as browsers do. The base class raises on keywords it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def end_run(self) -> None:
         """Make a node of the text since the last block boundary."""
         if text := " ".join("".join(self._parts).split()):
