@@ -5,7 +5,7 @@ therefore estimated as that on unlabelled texts less the toxic share of it, and
 zero: Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (2017).
 
-The model is linear in the presence of terms, which are words and word stems. Its weights are not
+The model is linear in the presence of terms: words, word pairs and word stems. Its weights are not
 negative, so an insult counts the same in a text of any length, and no padding can hide it.
 """
 
@@ -23,19 +23,19 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import mix, offsets_of, owners_of
 from tallyloom.llm.classifiers import bounded_sample, sigmoid, with_texts
 from tallyloom.llm.storage import store
-from tallyloom.llm.words import Words
+from tallyloom.llm.words import Words, gram_hashes
 from tallyloom.sources.scratch import temporary_folder
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_STEM_BYTES = (4, 5, 6, 7)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _SIEVE_BITS = 20
 
 # A term is a candidate if chance would give its excess among toxic texts about once in a thousand.
 _LEAST_EVIDENCE = 5.0
 _STEPS = 400
 _LEARNING_RATE = 0.1
-_SPARSITY = 0.03
+_SPARSITY = 0.01
 
 
 @dataclass(frozen=True)
@@ -159,10 +159,12 @@ def _known_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text numbers and hashes of all lower-cased words, then of their stems of each length."""
+    """The text numbers and hashes of all lower-cased words, of pairs of them, and of their stems of each length."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
-    rows, lengths = owners_of(words.counts), words.ends - words.starts
-    yield rows, words.hashes().view(np.int64)
+    rows, hashes, lengths = owners_of(words.counts), words.hashes(), words.ends - words.starts
+    yield rows, hashes.view(np.int64)
+    pairs, pair_rows = words.grams(2)
+    yield pair_rows, gram_hashes(hashes, 2)[pairs].view(np.int64)
     for size in _STEM_BYTES:
-        has_stem = np.flatnonzero(lengths >= size)
+        has_stem = np.flatnonzero(lengths > size)
         yield rows[has_stem], mix(words.leading_bytes(words.starts[has_stem], size)).view(np.int64)
