@@ -10,9 +10,16 @@ from datetime import date, datetime
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from tallyloom.dashboards.slicing import Selection
 from tallyloom.functions.dates import Period
 
-_CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: Period.parse, Mapping: json.loads}
+_CONVERTERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Period: Period.parse,
+    Selection: Selection.parse,
+    Mapping: json.loads,
+}
 
 
 def summary_of(function: Callable) -> str:

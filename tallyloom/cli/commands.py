@@ -147,18 +147,29 @@ def follow_invoice_lines(
     return job.read()
 
 
-def follow_stock_balances(spark: SparkSession, ledger: str, target: str, interval: str | None = None) -> DataFrame:
+def follow_stock_balances(
+    spark: SparkSession,
+    ledger: str,
+    target: str,
+    interval: str | None = None,
+    cancelled_marks: Sequence[str] = CANCELLED_MARKS,
+) -> DataFrame:
     """Keep every stock balance in step with a feed of ledger entries."""
-    job = StockBalances(spark, target, interval)
+    job = StockBalances(spark, target, interval, cancelled_marks)
     job.start(Feed(ledger)).awaitTermination()
     return job.read()
 
 
 def follow_stock_flow(
-    spark: SparkSession, ledger: str, snapshot: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    ledger: str,
+    snapshot: str,
+    target: str,
+    interval: str | None = None,
+    cancelled_marks: Sequence[str] = CANCELLED_MARKS,
 ) -> DataFrame:
     """Keep the weekly stock flow of a snapshot's warehouses in step with a feed of ledger entries."""
-    job, mart = WeeklyStockFlow(spark, target, interval), open_mart(spark, snapshot)
+    job, mart = WeeklyStockFlow(spark, target, interval, cancelled_marks), open_mart(spark, snapshot)
     job.start(Feed(ledger), mart.warehouses("warehouse_name"), mart.calendar).awaitTermination()
     return job.read()
 

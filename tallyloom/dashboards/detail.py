@@ -18,6 +18,7 @@ _KINDS = {
     "order": (tables.ORDER_LINES, "item_id", "order_id", "qty", "net_amount"),
     "movement": (tables.MOVEMENTS, "entry_id", "voucher_no", "actual_qty", "stock_value_difference"),
 }
+_STATUSES = {"invoice": "if(is_return, 'Return', 'Sale')", "order": "status", "movement": "movement_type"}
 
 
 def transaction_detail(
@@ -26,11 +27,13 @@ def transaction_detail(
     customers: Collection[str] = (),
     item_codes: Collection[str] = (),
     warehouses: Collection[str] = (),
+    with_status: bool = False,
 ) -> DataFrame:
     """The invoice lines, order lines and stock movements of a period, with display names.
 
     An empty filter lets everything through. Movements have no customer, so a customer filter leaves
-    them out. A record that names something unknown stays, with a null name.
+    them out. A record that names something unknown stays, with a null name. ``with_status`` adds an
+    order's status, a movement's direction, and whether an invoice is a sale or a return.
     """
     sales = union_all(_records(mart, kind, period) for kind in ("invoice", "order"))
     named_sales = lookup(sales, mart.customers("customer_name"), "customer")
@@ -41,7 +44,8 @@ def transaction_detail(
     records = lookup(records, mart.items("item_name"), "item_code")
     records = lookup(records, mart.warehouses("warehouse_name"), "warehouse")
     names = ("customer_name", "item_name", "warehouse_name")
-    return records.select("kind", "record_id", "document_id", "record_date", *names, "qty", "amount")
+    shown = records.select("kind", "record_id", "document_id", "record_date", *names, "qty", "amount", "status")
+    return shown if with_status else shown.drop("status")
 
 
 def _records(mart: Mart, kind: str, period: Period) -> DataFrame:
@@ -54,5 +58,6 @@ def _records(mart: Mart, kind: str, period: Period) -> DataFrame:
         f"{layout.date} AS record_date",
         f"{qty} AS qty",
         f"{amount} AS amount",
+        f"{_STATUSES[kind]} AS status",
         *(link.via for link in layout.links),
     )

@@ -127,11 +127,12 @@ def transaction_detail(
     customers: Collection[str] = (),
     item_codes: Collection[str] = (),
     warehouses: Collection[str] = (),
+    with_status: bool = False,
 ) -> DataFrame:
     """Drill through to invoice lines, order lines and stock movements, by default of this fiscal year."""
     mart = open_mart(spark, path)
     period = period or Period.fiscal_years_to(mart.as_of)
-    return detail.transaction_detail(mart, period, customers, item_codes, warehouses)
+    return detail.transaction_detail(mart, period, customers, item_codes, warehouses, with_status)
 
 
 def _measures_of(fact: str) -> list[str]:

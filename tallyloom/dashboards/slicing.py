@@ -11,6 +11,7 @@ Only the dimensions that are named are joined.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -19,7 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.dashboards.measures import MEASURES
+from tallyloom.dashboards.measures import MEASURES, Measure
 from tallyloom.errors import UnknownNameError
 from tallyloom.functions.columns import quoted
 from tallyloom.functions.dates import DATE_ATTRIBUTES, Period
@@ -45,6 +46,22 @@ class Selection:
     period: Period | None = None
     matched: Collection[str] = ()
 
+    @classmethod
+    def parse(cls, text: str) -> Selection:
+        """Read slicers written as JSON, among which ``period`` may be, as ``Period.parse`` takes it."""
+        slicers = json.loads(text)
+        period = slicers.pop("period", None)
+        return cls(slicers, Period.parse(period) if period else None)
+
+    def within(self, period: Period) -> Selection:
+        """The same, limited to ``period`` as well."""
+        own = self.period or period
+        return replace(self, period=Period(max(own.first, period.first), min(own.last, period.last)))
+
+    def with_history(self, calendar: Period) -> Selection:
+        """The same from the start of the calendar, for figures that carry over from before the period."""
+        return replace(self, period=Period(calendar.first, self.within(calendar).period.last))
+
 
 EVERYTHING = Selection()
 
@@ -86,7 +103,7 @@ def rollup_measures(
         return _level_by_level(mart, measures, levels, selection)
     rows, aggregates = _select_rows(mart, next(iter(facts)), measures, levels, selection), _aggregates(measures)
     keys = [_column(level) for level in levels]
-    if all(_dimension(level) in MEASURES[name].adds_up_over for name in measures for level in levels):
+    if all(_adds_up(MEASURES[name], level) for name in measures for level in levels):
         rows = rows.groupBy(*keys).agg(*aggregates)
         aggregates = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in measures]
     nodes = subtotals(rows, keys, aggregates).toDF("depth", *_headings(levels), *measures)
@@ -94,6 +111,16 @@ def rollup_measures(
     return nodes.fillna(0, counts) if counts else nodes
 
 
+def selected_rows(mart: Mart, fact: str, selection: Selection, *, per_document: bool = False) -> DataFrame:
+    """The rows of a transaction fact that count. With ``per_document``, sums per document will do if they can."""
+    return _rows_with(mart, fact, (), (), selection, per_document)
+
+
+def _adds_up(measure: Measure, level: str) -> bool:
+    """A measure that reads a dimension has one blank member, which the fact's own references would count often."""
+    return _dimension(level) in measure.adds_up_over and ("." in level or not measure.fields)
+
+
 def _level_by_level(mart: Mart, measures: Sequence[str], levels: Sequence[str], selection: Selection) -> DataFrame:
     """Evaluate each level apart, so that a row with several values of an attribute counts once above it."""
     headings = _headings(levels)
@@ -107,10 +134,17 @@ def _level_by_level(mart: Mart, measures: Sequence[str], levels: Sequence[str],
 
 def _select_rows(mart: Mart, fact: str, measures: Sequence[str], by: Sequence[str], selection: Selection) -> DataFrame:
     """The selected rows of a fact, with a column for every field that is grouped by or read."""
-    fields = dict.fromkeys([*by, *selection.slicers, *(read for name in measures for read in MEASURES[name].fields)])
+    read = [column for name in measures for column in MEASURES[name].fields]
+    return _rows_with(mart, fact, read, by, selection, not any(MEASURES[name].needs_lines for name in measures))
+
+
+def _rows_with(
+    mart: Mart, fact: str, read: Sequence[str], by: Sequence[str], selection: Selection, per_document: bool
+) -> DataFrame:
+    fields = dict.fromkeys([*by, *selection.slicers, *read])
     used, layout = {*map(_dimension, fields), *selection.matched}, tables.MART_TABLES[fact]
-    needs_lines = not used <= _DOCUMENT_FIELDS or any(MEASURES[name].needs_lines for name in measures)
-    rows = _fact_rows(mart, fact, selection.period, per_document=fact != tables.MOVEMENTS and not needs_lines)
+    per_document = per_document and used <= _DOCUMENT_FIELDS and fact != tables.MOVEMENTS
+    rows = _fact_rows(mart, fact, selection.period, per_document)
 
     for name in _columns_of("date", fields):
         if name in DATE_ATTRIBUTES:

@@ -31,9 +31,11 @@ def month_end_stock(ledger: DataFrame, months: Period) -> DataFrame:
     """Each warehouse's positions, quantity and value at the end of every month that ``months`` touches.
 
     Rather than copying every position into every month, this takes the step that a position makes in
-    each month it moves, sums the steps per warehouse, and accumulates those sums.
+    each month it moves, sums the steps per warehouse, and accumulates those sums. A period that ends before
+    it begins gives no rows.
     """
     posted = ledger.where(F.col("posting_date") <= F.last_day(F.lit(months.last)))
+    posted = posted.where(F.lit(months.first <= months.last))
     in_month = posted.withColumn(MONTH, month_start(F.greatest("posting_date", F.lit(months.first))))
     closing = latest_entries(in_month, "posting_date", ["qty_after_transaction", "stock_value"], per=[MONTH])
     levels = {

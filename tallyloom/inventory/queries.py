@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.dashboards.slicing import EVERYTHING, Selection, selected_rows
 from tallyloom.functions.dates import Period
 from tallyloom.inventory import balances, history, shortages, traceability, traffic
 from tallyloom.warehouse.storage import open_mart, open_staging
@@ -67,10 +68,14 @@ def last_day_stock_value(spark: SparkSession, path: str) -> DataFrame:
     return balances.last_day_stock_value(mart.dated(MOVEMENTS), mart.warehouses("warehouse_id"))
 
 
-def inventory_position(spark: SparkSession, path: str) -> DataFrame:
-    """Value current inventory in total, by warehouse and by product group."""
+def inventory_position(spark: SparkSession, path: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Value current inventory in total, by warehouse and by product group.
+
+    With a selected period, it is valued as it stood at the end of that period.
+    """
     mart = open_mart(spark, path)
-    return balances.inventory_position(mart.dated(MOVEMENTS), mart.items("item_group"), mart.warehouses())
+    movements = selected_rows(mart, MOVEMENTS, selection.with_history(mart.calendar))
+    return balances.inventory_position(movements, mart.items("item_group"), mart.warehouses())
 
 
 def warehouse_tree_stock(spark: SparkSession, path: str) -> DataFrame:
@@ -87,9 +92,9 @@ def daily_stock_flow(spark: SparkSession, path: str) -> DataFrame:
 def month_end_stock(
     spark: SparkSession, path: str, since: date = date(2022, 4, 1), as_of: date | None = None
 ) -> DataFrame:
-    """Reconstruct each warehouse's closing stock for every month from ``since`` that has ended."""
+    """Reconstruct each warehouse's closing stock for every month from ``since`` that has ended by ``as_of``."""
     mart = open_mart(spark, path, as_of)
-    last_month_end = mart.as_of.replace(day=1) - timedelta(days=1)
+    last_month_end = (mart.as_of + timedelta(days=1)).replace(day=1) - timedelta(days=1)
     return history.month_end_stock(mart.staging.read(_LEDGER), Period(since, last_month_end))
 
 

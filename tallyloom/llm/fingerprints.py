@@ -19,6 +19,7 @@ CHARACTERS = r"\S"
 
 # Spark copies an array to append to it, so a hash is rolled this many steps and then started afresh.
 _STRETCH = 16
+_POSITION_BITS = 2**31 - 1
 
 
 def winnow(text: ColumnOrName, gram: int = 5, window: int = 8, token: str = WORDS) -> Column:
@@ -80,17 +81,28 @@ def _rolling_hashes(tokens: Column, gram: int) -> Column:
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    """The position and hash of each window's rightmost minimum, once each."""
+    """The position and hash of each window's rightmost minimum, once each.
 
-    def rightmost_minimum(last: Column) -> Column:
-        backwards = F.array(*(F.get(hashes, last - step) for step in range(window)))
-        return last + 1 - _let(backwards, lambda seen: F.array_position(seen, F.array_min(seen))).cast("int")
-
-    window_ends = F.sequence(F.least(F.size(hashes), F.lit(window)) - 1, F.size(hashes) - 1)
-    positions = F.array_distinct(F.transform(window_ends, rightmost_minimum))
+    A hash is ranked by its leading 33 bits, followed by a number that falls with its position. The minima
+    of all windows then follow from those of windows half as wide, in a few passes over the array.
+    """
+    minima, covered = F.transform(hashes, lambda each, at: each.bitwiseOR(_POSITION_BITS) - at), 1
+    while step := min(covered, window - covered):
+        minima, covered = _least_with_later(minima, step), covered + step
+    whole_windows = F.slice(minima, 1, F.greatest(F.size(hashes) - (window - 1), F.lit(1)))
+    positions = F.transform(F.array_distinct(whole_windows), _position_in)
     return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
 
 
+def _least_with_later(ranks: Column, step: int) -> Column:
+    """Each rank, or the one ``step`` places on if that is lower."""
+    return _let(ranks, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda a, b: F.least(a, b)))
+
+
+def _position_in(rank: Column) -> Column:
+    return F.bitwise_not(rank).bitwiseAND(_POSITION_BITS).cast("int")
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 

@@ -26,10 +26,9 @@ def asof_join(
     """
     shared = [*on, time]
     payload = F.struct(*(column for column in versions.columns if column not in shared))
-    # The window samples its input before scanning it. Events often come from a join, so compute them once.
-    event_rows = materialize(events.select("*", F.xxhash64("*").alias("_event")))
     version_rows = versions.dropna(subset=shared).select(*shared, payload.alias(name))
-    timeline = union_all([event_rows, version_rows])
+    # The window counts, samples and summarises its input before scanning it, so compute that once.
+    timeline = materialize(union_all([events.select("*", F.xxhash64("*").alias("_event")), version_rows]))
     # _event is null in versions, which sorts them ahead of the events of the same instant.
     window = SplitWindow(timeline, on, [time, "_event", *(f"{name}.{column}" for column in ties)])
     matched = window.preceding(timeline, nearest={"_in_force": F.col(name)}).where("_event IS NOT NULL")

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
-
 _DIGEST = "_key_digest"
 
 
@@ -31,12 +29,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_DIGEST)
 
 
-def guard_broadcast(table: DataFrame, row_count: int) -> DataFrame:
-    """Keep Spark from broadcasting a table that was counted to be large.
+def guard_broadcast(table: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Keep Spark from planning to broadcast a table that was measured to exceed the session's limit.
 
     Spark guesses sizes from compressed files, and can take millions of short ids for a few megabytes.
+    Adding no rows of unknown size voids that guess and forces nothing: adaptive execution then picks the
+    join by the sizes that it sees.
     """
-    return table.hint("merge") if row_count > MAX_BROADCAST_ROWS else table
+    spark = table.sparkSession
+    if not 0 <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < size_in_bytes:
+        return table
+    return table.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), table.schema))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, date, datetime
+from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.errors import UnknownNameError
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period, wall_clock
 from tallyloom.parallel import TABLES_AT_ONCE, for_each_table
+from tallyloom.sources.files import version_of
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse.derived import DerivedMart
 from tallyloom.warehouse.mart import StoredMart
@@ -36,9 +39,9 @@ def build_mart(
 ) -> StoredMart:
     """Replace the named dimensions, then the named facts, stamping them with one load time (UTC by default).
 
-    Facts take their keys from the stored dimensions; one that is missing is built first. The mart stays
-    consistent: a dimension, which may be renumbered, takes its stored facts with it, and a build for
-    another day or calendar takes every stored table.
+    Facts take their keys from the stored dimensions; one that is missing, or was made from other source
+    files than the present ones, is built first. The mart stays consistent: a dimension, which may be
+    renumbered, takes its stored facts with it, and a build for another day or calendar takes every table.
 
     With ``resume``, the last build that was started here for the same day is continued: tables that it
     completed are left untouched. Tables left over from earlier builds do not count as completed.
@@ -52,10 +55,13 @@ def build_mart(
         build = last
     build.write(target)
 
-    mart, pending = DerivedMart(staging, as_of, calendar, stored_dimensions=target), _pending(target, names, build)
+    mart = DerivedMart(staging, as_of, calendar, stored_dimensions=target)
+    source_of = cache(lambda name: None if name in FACTS else version_of(mart.rows(name)))
+    pending = _pending(target, names, build, source_of)
 
     def store(name: str) -> None:
-        _store(target, name, mart.table(name), build, load_time)
+        properties = {"build": build.id, "basis": build.basis, "source": source_of(name)}
+        _store(target, name, mart.table(name), properties, load_time)
 
     # Facts are counted while the dimensions are being written.
     for_each_table(mart.spark, pending, lambda name: mart.prepare(name) if name in FACTS else store(name), at_once)
@@ -63,11 +69,15 @@ def build_mart(
     return StoredMart(target, staging, as_of, calendar)
 
 
-def _pending(target: TableFolder, names: Collection[str], build: Build) -> list[str]:
+def _pending(
+    target: TableFolder, names: Collection[str], build: Build, source_of: Callable[[str], str | None]
+) -> list[str]:
     """The tables that a build covers and has not completed yet, dimensions first."""
     stored = {name: target.manifest(name) for name in target.names() if name in MART_TABLES}
     covered = {*names, *(name for name, manifest in stored.items() if manifest.get("basis") != build.basis)}
-    covered |= {dimension for name in covered for dimension in _dimensions_of(name) if dimension not in stored}
+    needed = {dimension for name in covered for dimension in _dimensions_of(name)}
+    made_from = {name: stored.get(name, {}).get("source") for name in needed}
+    covered |= {name for name, source in made_from.items() if source is None or source != source_of(name)}
     covered |= {name for name in stored if _dimensions_of(name) & covered}
     unfinished = {name for name in covered if stored.get(name, {}).get("build") != build.id}
     return [name for name in MART_TABLES if name in covered and {name, *_dimensions_of(name)} & unfinished]
@@ -77,7 +87,7 @@ def _dimensions_of(name: str) -> set[str]:
     return {link.dimension for link in MART_TABLES[name].links}
 
 
-def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_time: datetime) -> None:
+def _store(target: TableFolder, name: str, rows: DataFrame, properties: dict[str, Any], load_time: datetime) -> None:
     """Write one table. Transaction facts are split by year and sorted by day.
 
     Parquet's statistics then skip most of a year for a narrow date filter, without the flood of small
@@ -91,4 +101,4 @@ def _store(target: TableFolder, name: str, rows: DataFrame, build: Build, load_t
         partition_by, lookup_by = [YEAR_PARTITION], ["customer", "item_code"]
         rows = rows.withColumn(YEAR_PARTITION, F.expr(f"int({layout.date_id} div 10000)"))
         rows = rows.sortWithinPartitions(YEAR_PARTITION, layout.date)
-    target.replace(name, rows, partition_by, {"build": build.id, "basis": build.basis}, lookup_by)
+    target.replace(name, rows, partition_by, properties, lookup_by, measure_text=name not in FACTS)

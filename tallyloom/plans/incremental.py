@@ -22,7 +22,7 @@ class IncrementalInvoices:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.invoices = UpsertTable(spark, f"{path}/invoices", ["invoice_id"])
+        self.invoices = UpsertTable(spark, f"{path}/invoices", ["invoice_id"], sorted_by="invoice_id")
         self.marks = UpsertTable(spark, f"{path}/load_marks", ["table_name"])
 
     def initialise(self, raw_invoices: DataFrame) -> None:
@@ -52,7 +52,7 @@ class IncrementalInvoices:
         if winners.isEmpty():
             return
         withdrawals = winners.where("is_deleted").select("invoice_id", "modified", "is_deleted")
-        withdrawn = self.invoices.read().drop("modified", "is_deleted").join(withdrawals, "invoice_id")
+        withdrawn = self.invoices.matching(withdrawals).drop("modified", "is_deleted").join(withdrawals, "invoice_id")
         self.invoices.upsert(union_all([winners.where("NOT is_deleted"), withdrawn]))
         self._advance_mark(winners)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
 from tallyloom.parallel import for_each_table
 from tallyloom.sources import TableSink
+from tallyloom.sources.database import tables_at_once
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.mart import Mart
 
@@ -23,7 +25,7 @@ def register_views(mart: Mart) -> None:
 
 def publish_mart(mart: Mart, target: TableSink, names: Collection[str] = tuple(tables.MART_TABLES)) -> dict[str, int]:
     """Copy mart tables to another store, such as the database behind a BI tool. Returns their row counts."""
-    return for_each_table(mart.spark, names, lambda name: target.replace(name, mart.table(name)))
+    return _copy(mart, names, mart.table, target)
 
 
 def publish_restricted(
@@ -39,4 +41,8 @@ def publish_restricted(
         name: lookup(mart.rows(name), visible, "customer", "left_semi")
         for name in (tables.INVOICE_LINES, tables.ORDER_LINES)
     }
-    return for_each_table(mart.spark, restricted, lambda name: target.replace(name, restricted[name].drop(*hide)))
+    return _copy(mart, restricted, lambda name: restricted[name].drop(*hide), target)
+
+
+def _copy(mart: Mart, names: Collection[str], read: Callable[[str], DataFrame], target: TableSink) -> dict[str, int]:
+    return for_each_table(mart.spark, names, lambda name: target.replace(name, read(name)), tables_at_once(target))

@@ -198,16 +198,16 @@ def aggregate_sales_mart(spark: SparkSession, source: str, target: str | None =
 def refresh_stock_aggregates(
     spark: SparkSession, source: str, target: str | None = None, since: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
-    """Rewrite the months of the stock summary that entries made from ``since`` on touch.
+    """Rewrite the months of the stock summary whose entries have changed since it was stored.
 
-    Without a stored summary, one is first loaded from the entries made before then.
+    Without a stored summary, one is first loaded from the entries made before ``since``.
     """
     mart, folder = open_mart(spark, source), TableFolder(spark, output_folder(spark, target))
     entries = mart.staging.read("stg_stock_ledger").where(mart.calendar.covers("posting_date"))
     items, summary = mart.items("item_group"), summaries.StockSummary(folder)
-    if not folder.is_complete(summaries.STOCK_SUMMARY):
+    if not summary.exists():
         summary.load(entries, items, since)
-    summary.refresh(entries, items, since)
+    summary.refresh(entries, items)
     return summary.read()
 
 

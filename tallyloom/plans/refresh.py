@@ -16,8 +16,9 @@ from tallyloom.parallel import for_each_table
 from tallyloom.plans.build import build_mart
 from tallyloom.plans.extract import ingest_raw
 from tallyloom.plans.publish import register_views
-from tallyloom.plans.stage import write_staging
+from tallyloom.plans.stage import reject_merged_ids, write_staging
 from tallyloom.quality import FAIL
+from tallyloom.quality.keys import check_child_ids
 from tallyloom.quality.load import SAMPLES, validate_load
 from tallyloom.quality.readiness import validate_readiness
 from tallyloom.sources import TableSource
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 
 VALIDATIONS: dict[str, Callable[[Mart], DataFrame]] = {
     "load_checks": validate_load,
+    "child_id_checks": check_child_ids,
     "readiness_checks": lambda mart: validate_readiness({name: mart.linked(name) for name in READINESS_FACTS}),
 }
 
@@ -61,7 +63,9 @@ def full_refresh(
     with named_step("extract"):
         ingest_raw(source, folders.raw)
     with named_step("staging"):
-        staging = write_staging(Staging(folders.raw, rules), folders.staging)
+        cleaned = Staging(folders.raw, rules)
+        reject_merged_ids(source, cleaned)
+        staging = write_staging(cleaned, folders.staging)
     with named_step("mart"):
         mart = build_mart(staging, folders.mart, as_of, load_time=load_time, calendar=calendar)
     with named_step("validation"):

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import InvalidIdsError
 from tallyloom.functions.amounts import AMOUNT
-from tallyloom.operators.joins import union_all
+from tallyloom.functions.text import clean_text
+from tallyloom.operators.joins import lookup, union_all
 from tallyloom.parallel import for_each_table
 from tallyloom.quality import FAIL
 from tallyloom.quality.keys import Key, check_unique_keys
+from tallyloom.sources import TableSource
+from tallyloom.sources.database import tables_at_once
 from tallyloom.sources.folder import TableFolder
-from tallyloom.warehouse.staging import Staging, StoredStaging
+from tallyloom.warehouse.staging import Staging, StoredStaging, apply_rule
 
 
 def write_staging(staging: Staging, target: TableFolder, names: Collection[str] | None = None) -> StoredStaging:
@@ -29,6 +32,29 @@ def write_staging(staging: Staging, target: TableFolder, names: Collection[str]
     return StoredStaging(staging.source, target, staging.rules)
 
 
+def reject_merged_ids(source: TableSource, staging: Staging) -> None:
+    """Raise if cleaning gave one id to staged child rows that had different ones in ``source``.
+
+    Child ids that were null or repeated all along do no harm, and are left to ``check_child_ids``. The ids
+    of all other tables are checked as they are staged.
+    """
+
+    def merged_ids(name: str) -> int:
+        rule, rows = staging.rules[name], source.read(staging.rules[name].raw)
+        if clean_text(rows.select("name"), flag="changed").where("changed").isEmpty():
+            return 0
+        # Only top-level text is cleaned, so the struct shields the original id.
+        staged = apply_rule(clean_text(rows.withColumn("original", F.struct("name"))), rule, "original")
+        if rule.owner:
+            staged = lookup(staged, staging.read(rule.owner.table), rule.owner.via, "left_semi")
+        return staged.groupBy(rule.id).agg(F.count_distinct("original").alias("ids")).where("ids > 1").count()
+
+    children = [name for name, rule in staging.rules.items() if not rule.unique]
+    merged = for_each_table(staging.spark, children, merged_ids, tables_at_once(source))
+    if complaints := [f"{name} has {count} ids that cleaning made equal" for name, count in merged.items() if count]:
+        raise InvalidIdsError("; ".join(complaints))
+
+
 def control_totals(staging: Staging, names: Collection[str]) -> DataFrame:
     """For each staging table, its rows before and after filtering and the sum of its quantity."""
 

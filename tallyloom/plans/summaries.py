@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import total, total_or_zero
-from tallyloom.functions.columns import named
+from tallyloom.functions.columns import named, nulls_highest
 from tallyloom.functions.dates import month_start, wall_clock
 from tallyloom.operators.joins import lookup
+from tallyloom.sources import files
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse.positions import flow_totals
 
 SALES_SUMMARY = "agg_sales_by_territory"
 STOCK_SUMMARY = "agg_stock_by_month"
 
+_ITEM_GROUPS = "agg_stock_item_groups"
+
 
 def sales_summary(invoices: DataFrame) -> DataFrame:
     """Net revenue, quantity, invoices and customers per territory, for each month and each quarter.
@@ -57,34 +61,67 @@ class StockSummary:
 
     ``entries`` are staged ledger entries that lie in the calendar, and ``items`` give each item code's
     group. An entry's ``creation`` says when it arrived, which can be months after its posting date.
+
+    Beside the summary lie a mark for each month, which is a checksum of its entries, and the item groups
+    that were used. A time stamp would not do as a mark: an entry that is purged or moved to another month
+    leaves none behind.
     """
 
     def __init__(self, target: TableFolder) -> None:
         self._target = target
+        self._marks_path = target.location(f"_{STOCK_SUMMARY}_marks.json")
+
+    def exists(self) -> bool:
+        """Whether a first load has finished."""
+        return self._target.is_complete(STOCK_SUMMARY) and self._target.is_complete(_ITEM_GROUPS)
 
     def load(self, entries: DataFrame, items: DataFrame, until: datetime) -> None:
         """Replace the summary with that of the entries that arrived before ``until``."""
-        summary = stock_summary(entries.where(_arrived_before(until)), items).withColumn("refreshed", F.lit(False))
+        early = entries.where(_arrived_before(until))
+        summary = stock_summary(early, items).withColumn("refreshed", F.lit(False))
         _replace_by_partition(self._target, STOCK_SUMMARY, summary, ["month_start"])
+        self._store_marks(_month_marks(early))
+        self._target.replace(_ITEM_GROUPS, items)
 
-    def refresh(self, entries: DataFrame, items: DataFrame, since: datetime) -> list[date]:
-        """Rewrite and return the months in which any entry that arrived from ``since`` on was posted.
+    def refresh(self, entries: DataFrame, items: DataFrame) -> list[date]:
+        """Rewrite and return the months in which an entry was added, changed or withdrawn, or its item regrouped.
 
-        Those months are recomputed from all their entries, so repeating a refresh changes nothing.
+        Those months are recomputed from all their entries, so the figures equal a full rebuild's.
         """
-        month = month_start("posting_date")
-        # The calendar bounds this list at one value per month.
-        touched = sorted(row[0] for row in entries.where(~_arrived_before(since)).select(month).distinct().collect())
+        stored = files.read_record(self._target.spark, self._marks_path)
+        before, now = {date.fromisoformat(month): mark for month, mark in stored.items()}, _month_marks(entries)
+        changed = {month for month in before | now if before.get(month) != now.get(month)}
+        touched = sorted(changed.union(self._months_of_regrouped(entries, items)))
         if touched:
-            affected = entries.where((F.col("posting_date") >= touched[0]) & month.isin(touched))
+            # Should this run stop, the next one takes these months again, whatever its entries are.
+            self._store_marks(before | dict.fromkeys(touched, "unfinished"))
+            affected = entries.where((F.col("posting_date") >= touched[0]) & month_start("posting_date").isin(touched))
             summary = stock_summary(affected, items).withColumn("refreshed", F.lit(True))
             self._target.replace_partitions(STOCK_SUMMARY, _spread(summary, ["month_start"]), ["month_start"])
+            self._target.empty_partitions(STOCK_SUMMARY, "month_start", before.keys() - now.keys())
+            self._target.replace(_ITEM_GROUPS, items)
+            self._store_marks(now)
         return touched
 
     def read(self) -> DataFrame:
         """The summary; ``refreshed`` marks the months rewritten since the last full load."""
         return self._target.read(STOCK_SUMMARY).select(*self._target.schema(STOCK_SUMMARY).names)
 
+    def _months_of_regrouped(self, entries: DataFrame, items: DataFrame) -> Collection[date]:
+        used = self._target.read(_ITEM_GROUPS).withColumnRenamed("item_group", "used_group")
+        regrouped = items.join(used, "item_code", "full").where("NOT item_group <=> used_group").select("item_code")
+        return [] if regrouped.isEmpty() else _month_marks(lookup(entries, regrouped, "item_code", "left_semi"))
+
+    def _store_marks(self, marks: dict[date, str]) -> None:
+        files.write_record(self._target.spark, self._marks_path, {str(month): mark for month, mark in marks.items()})
+
+
+def _month_marks(entries: DataFrame) -> dict[date, str]:
+    """A checksum of all that the summary takes from each month's entries. The calendar bounds their number."""
+    figures = nulls_highest("item_code", "warehouse", "actual_qty", "stock_value_difference")
+    checksum = F.sum(F.xxhash64(*figures).cast("decimal(28,0)")).cast("string")
+    return dict(entries.groupBy(month_start("posting_date")).agg(checksum).collect())
+
 
 def _arrived_before(moment: datetime) -> Column:
     """Entries that do not say when they arrived count as new."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,7 +35,11 @@ class Key(NamedTuple):
 
 def declared_keys(mart: Mart) -> list[Key]:
     """The ids of sales and inventory staging, and the primary, business and join keys of the mart."""
-    keyed = for_each_table(mart.spark, tables.MART_TABLES, mart.table)
+
+    def with_keys(name: str) -> DataFrame:
+        return mart.own_keys(name) if tables.MART_TABLES[name].key else mart.linked(name)
+
+    keyed = for_each_table(mart.spark, tables.MART_TABLES, with_keys)
     staged = {name: mart.staging.rules[name] for name in sales_inventory_rules()}
     keys = [Key(name, "primary", mart.staging.read(name), [rule.id]) for name, rule in staged.items() if rule.unique]
     for name, layout in tables.MART_TABLES.items():
@@ -45,21 +51,19 @@ def declared_keys(mart: Mart) -> list[Key]:
 
 
 def check_unique_keys(keys: Iterable[Key]) -> DataFrame:
-    """For each key, count the rows in which it is null and the values that occur more than once."""
-
-    def violations(key: Key) -> DataFrame:
-        is_null = " OR ".join(f"{column} IS NULL" for column in key.columns)
-        copies = key.rows.groupBy(*key.columns).count()
-        return copies.selectExpr(
-            f"'{key.table}' AS table_name",
-            f"'{key.kind}' AS key_kind",
-            "coalesce(sum(count), 0) AS row_count",
-            f"coalesce(sum(count) FILTER (WHERE {is_null}), 0) AS null_keys",
-            f"count_if(count > 1 AND NOT ({is_null})) AS repeated_keys",
-        )
+    """For each key, count the rows in which it is null and the values that occur more than once.
 
+    All keys of one table are checked in one pass over it.
+    """
+    by_table = groupby(sorted(keys, key=attrgetter("table")), attrgetter("table"))
     status = F.when(F.expr("null_keys = 0 AND repeated_keys = 0"), PASS).otherwise(FAIL)
-    return union_all(map(violations, keys)).withColumn("status", status)
+    return union_all(_violations(list(own)) for _, own in by_table).withColumn("status", status)
+
+
+def check_child_ids(mart: Mart) -> DataFrame:
+    """The same for the ids of the child tables that nothing joins to, which a load accepts as they come."""
+    ids = {name: rule.id for name, rule in mart.staging.rules.items() if not rule.unique}
+    return check_unique_keys(Key(name, "primary", mart.staging.read(name), [ids[name]]) for name in ids)
 
 
 def check_orphan_keys(mart: Mart) -> DataFrame:
@@ -72,6 +76,25 @@ def check_orphan_keys(mart: Mart) -> DataFrame:
     return union_all(for_each_table(mart.spark, FACT_LABELS, lambda fact: _orphans(mart, fact)).values())
 
 
+def _violations(keys: Sequence[Key]) -> DataFrame:
+    """Count the copies of each value of a table's keys, with one grouping set per key."""
+    columns = list(dict.fromkeys(column for key in keys for column in key.columns))
+    grouped = keys[0].rows.groupingSets([list(key.columns) for key in keys], *columns)
+    copies = grouped.agg(F.count("*").alias("copies"), F.grouping_id().alias("left_out"))
+
+    def figures(key: Key) -> str:
+        own = f"left_out = {sum(2**bit for bit, name in enumerate(reversed(columns)) if name not in key.columns)}"
+        is_null = " OR ".join(f"{column} IS NULL" for column in key.columns)
+        return f"""struct(
+            '{key.table}' AS table_name,
+            '{key.kind}' AS key_kind,
+            zeroifnull(sum(copies) FILTER (WHERE {own})) AS row_count,
+            zeroifnull(sum(copies) FILTER (WHERE {own} AND ({is_null}))) AS null_keys,
+            count_if({own} AND copies > 1 AND NOT ({is_null})) AS repeated_keys)"""
+
+    return copies.selectExpr(f"array({', '.join(map(figures, keys))}) AS found").select(F.inline("found"))
+
+
 def _orphans(mart: Mart, fact: str) -> DataFrame:
     """Pool a fact's keys with its dimensions' and group them, which takes one scan and no join."""
     layout = tables.MART_TABLES[fact]

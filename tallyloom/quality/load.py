@@ -13,54 +13,32 @@ from tallyloom.warehouse import tables
 from tallyloom.warehouse.mart import Mart
 from tallyloom.warehouse.staging import Staging
 
-STAGED_ENTITIES = {
-    "Sales Invoices": "stg_sales_invoice",
-    "Sales Orders": "stg_sales_order",
-    "Customers": "stg_customer",
-    "Items": "stg_item",
-    "Warehouses": "stg_warehouse",
-    "Stock Ledger": "stg_stock_ledger",
-}
-LINKED_ENTITIES = {"Customers": tables.CUSTOMER, "Items": tables.ITEM, "Warehouses": tables.WAREHOUSE}
-MART_ENTITIES = {
-    **{entity: link.dimension for entity, link in LINKED_ENTITIES.items()},
-    "Sales Order Lines": tables.ORDER_LINES,
-    "Sales Invoice Lines": tables.INVOICE_LINES,
-    "Stock Movements": tables.MOVEMENTS,
+DOCUMENTS = {"Sales Invoices": "stg_sales_invoice", "Sales Orders": "stg_sales_order"}
+MASTERS = {
+    "Customers": ("stg_customer", tables.CUSTOMER),
+    "Items": ("stg_item", tables.ITEM),
+    "Warehouses": ("stg_warehouse", tables.WAREHOUSE),
 }
 
 
+def validate_load(mart: Mart) -> DataFrame:
+    """The row counts and both checks below as one report, for which each count is taken once."""
+    return union_all([_masters(mart), _documents(mart.staging), _ledger(mart), _order_lines(mart)])
+
+
 def layer_row_counts(mart: Mart) -> DataFrame:
     """How many rows of each main entity the raw, staging and mart layers hold."""
-    staging = mart.staging
-    layers = {
-        "Raw Layer": {entity: staging.raw(staging.rules[name].raw) for entity, name in STAGED_ENTITIES.items()},
-        "Staging": {entity: staging.read(name) for entity, name in STAGED_ENTITIES.items()},
-        "Mart": {entity: mart.rows(name) for entity, name in MART_ENTITIES.items()},
-    }
-    return union_all(_counted(rows, layer, entity) for layer in layers for entity, rows in layers[layer].items())
+    return validate_load(mart).where("status IS NULL").select("section", "entity", "row_count")
 
 
 def check_submitted(staging: Staging) -> DataFrame:
     """Fail when no submitted invoice, or no submitted order, reached staging."""
-    entities = ("Sales Invoices", "Sales Orders")
-    counts = union_all(_counted(staging.read(STAGED_ENTITIES[name]), "Submitted Check", name) for name in entities)
-    return counts.withColumn("status", _status(F.expr("row_count > 0")))
+    return _documents(staging).where("status IS NOT NULL").drop("dim_count")
 
 
 def check_key_cardinality(mart: Mart) -> DataFrame:
     """Fail when the invoice fact uses more distinct keys of a dimension than the dimension has rows."""
-    distinct_keys = [F.count_distinct(link.key).alias(entity) for entity, link in LINKED_ENTITIES.items()]
-    used = mart.linked(tables.INVOICE_LINES).agg(*distinct_keys).unpivot([], None, "entity", "row_count")
-    sizes = [_counted(mart.rows(link.dimension), "FK Integrity", entity) for entity, link in LINKED_ENTITIES.items()]
-    compared = union_all(sizes).withColumnRenamed("row_count", "dim_count").join(used, "entity")
-    status = _status(F.expr("row_count <= dim_count"))
-    return compared.select("section", "entity", "row_count", "dim_count", status.alias("status"))
-
-
-def validate_load(mart: Mart) -> DataFrame:
-    """The row counts and both checks above as one report."""
-    return union_all([layer_row_counts(mart), check_key_cardinality(mart), check_submitted(mart.staging)])
+    return _masters(mart).where("status IS NOT NULL")
 
 
 def sample_invoice_facts(mart: Mart, n: int = 10) -> DataFrame:
@@ -103,12 +81,70 @@ def item_match_summary(mart: Mart) -> DataFrame:
     return union_all(map(summary, tables.MART_TABLES))
 
 
-def _counted(rows: DataFrame, section: str, entity: str) -> DataFrame:
-    return rows.selectExpr(f"'{section}' AS section", f"'{entity}' AS entity", "count(*) AS row_count")
-
-
-def _status(passed: Column) -> Column:
-    return F.when(passed, PASS).otherwise(FAIL)
+def _documents(staging: Staging) -> DataFrame:
+    counts = union_all(_layer_counts(staging.layers(name), entity) for entity, name in DOCUMENTS.items())
+    return _report(counts, _finding("Submitted Check", "in_staging", passed="in_staging > 0"))
+
+
+def _ledger(mart: Mart) -> DataFrame:
+    counts = _layer_counts(mart.layers(tables.MOVEMENTS, "stg_stock_ledger"), "Stock Ledger")
+    return _report(counts, _finding("Mart", "in_mart", entity="'Stock Movements'"))
+
+
+def _order_lines(mart: Mart) -> DataFrame:
+    count = mart.rows(tables.ORDER_LINES).selectExpr("count(*) AS lines")
+    return count.select(F.inline(F.array(_finding("Mart", "lines", entity="'Sales Order Lines'"))))
+
+
+def _masters(mart: Mart) -> DataFrame:
+    """Pool the masters with the invoice fact's references to them, which counts both sides without a join.
+
+    A stored fact says itself which references got a key. Otherwise those do that the dimension holds.
+    """
+    fact = mart.rows(tables.INVOICE_LINES)
+    references = ", ".join(
+        f"'{entity}', {link.via}, {link.key if link.key in fact.columns else 'NULL'} IS NOT NULL"
+        for entity, (_, link) in MASTERS.items()
+    )
+    used = fact.selectExpr(f"stack({len(MASTERS)}, {references}) AS (entity, member, has_key)", "true AS in_fact")
+    held = [
+        mart.layers(link.dimension, staged, link.member).selectExpr(
+            f"'{entity}' AS entity", f"{link.member} AS member", "in_raw", "in_staging", "in_mart"
+        )
+        for entity, (staged, link) in MASTERS.items()
+    ]
+    # One blank row per master keeps it in the report when all tables are empty.
+    blanks = mart.spark.sql(f"SELECT explode(array{tuple(MASTERS)}) AS entity")
+    flags = ("in_raw", "in_staging", "in_mart", "in_fact")
+    pooled = union_all([used, *held, blanks]).groupBy("entity", "member")
+    per_member = pooled.agg(*(F.count_if(flag).alias(flag) for flag in (*flags, "has_key")))
+    counts = per_member.groupBy("entity").agg(
+        *(F.sum(flag).alias(flag) for flag in flags),
+        F.expr("count_if(in_fact > 0 AND has_key + in_mart > 0 AND member IS NOT NULL) AS keys"),
+    )
+    # Each master has seen every line of the fact, and one of them reports their number.
+    lines = _finding("Mart", "in_fact", entity="if(entity = 'Items', 'Sales Invoice Lines', NULL)")
+    keys = _finding("FK Integrity", "keys", dim_count="in_mart", passed="keys <= in_mart")
+    return _report(counts, _finding("Mart", "in_mart"), keys, lines).where("entity IS NOT NULL")
+
+
+def _layer_counts(flagged: DataFrame, entity: str) -> DataFrame:
+    return flagged.select(F.lit(entity).alias("entity"), *(F.count_if(flag).alias(flag) for flag in flagged.columns))
+
+
+def _report(counts: DataFrame, *findings: Column) -> DataFrame:
+    """For each entity, a row with its raw count, one with its staged count, and one for each further finding."""
+    layers = _finding("Raw Layer", "in_raw"), _finding("Staging", "in_staging")
+    return counts.select(F.inline(F.array(*layers, *findings)))
+
+
+def _finding(
+    section: str, row_count: str, entity: str = "entity", dim_count: str = "NULL", passed: str = "NULL"
+) -> Column:
+    """A row of the report, from SQL expressions over an entity's counts."""
+    status = f"CASE boolean({passed}) WHEN true THEN '{PASS}' WHEN false THEN '{FAIL}' END"
+    figures = f"{row_count} AS row_count, bigint({dim_count}) AS dim_count, {status} AS status"
+    return F.expr(f"struct('{section}' AS section, {entity} AS entity, {figures})")
 
 
 def _first_with_names(mart: Mart, fact: str, row_id: str, n: int) -> DataFrame:

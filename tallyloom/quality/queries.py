@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,13 @@ from tallyloom.quality import duplicates, keys, load, readiness, reconciliation,
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import open_mart, open_staging
 
-log = logging.getLogger(__name__)
-
 
 def validate_warehouse_load(spark: SparkSession, path: str) -> DataFrame:
-    """Reconcile row counts across the layers, check the invoice fact's keys and log ten rows of two facts."""
+    """Reconcile row counts across the layers, check the invoice fact's keys and print ten rows of two facts."""
     mart = open_mart(spark, path)
-    for name, rows in for_each_table(spark, load.SAMPLES, lambda name: load.SAMPLES[name](mart).collect()).items():
-        log.info("%s:\n%s", name, "\n".join(map(str, rows)))
+    for name, rows in for_each_table(spark, load.SAMPLES, lambda name: load.SAMPLES[name](mart).toArrow()).items():
+        print(name.replace("_", " ").capitalize())
+        spark.createDataFrame(rows).show(truncate=False)
     return load.validate_load(mart)
 
 

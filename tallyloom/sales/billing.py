@@ -12,6 +12,7 @@ from tallyloom.functions.columns import named
 from tallyloom.functions.dates import days_before
 from tallyloom.operators.asof import asof_join
 from tallyloom.operators.joins import union_all
+from tallyloom.operators.ranking import last_per_key
 from tallyloom.warehouse.positions import POSITION
 
 UNSETTLED_INVOICE_STATUSES = ("Unpaid", "Overdue", "Partly Paid")
@@ -23,6 +24,7 @@ LATENESS_BANDS = {
     "late_31_60": "days_late BETWEEN 31 AND 60",
     "late_61_90": "days_late BETWEEN 61 AND 90",
     "late_over_90": "days_late > 90",
+    "undated": "days_late IS NULL",
 }
 
 
@@ -96,8 +98,12 @@ def credit_limit_exposure(customers: DataFrame, invoices: DataFrame, orders: Dat
 
 
 def receivables_ageing(invoices: DataFrame, as_of: date) -> DataFrame:
-    """Split each customer's unsettled invoices into ``LATENESS_BANDS``. One without a due date is due at once."""
-    unsettled = invoices.where(F.col("status").isin(*UNSETTLED_INVOICE_STATUSES) & (F.col("posting_date") <= as_of))
+    """Split each customer's unsettled invoices into ``LATENESS_BANDS``, leaving out those posted after ``as_of``.
+
+    One without a due date is due when it is posted, and one with neither date is ``undated``.
+    """
+    is_posted = F.isnull("posting_date") | (F.col("posting_date") <= as_of)
+    unsettled = invoices.where(F.col("status").isin(*UNSETTLED_INVOICE_STATUSES) & is_posted)
     aged = unsettled.withColumn("days_late", days_before(as_of, F.coalesce("due_date", "posting_date")))
     bands = {name: total_or_zero("grand_total", F.expr(band)) for name, band in LATENESS_BANDS.items()}
     figures = named(invoice_count=F.count("*"), **bands, unsettled=total_or_zero("grand_total"))
@@ -109,7 +115,9 @@ def with_cost(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     rates = ledger.where("valuation_rate IS NOT NULL").selectExpr(
         *POSITION, "posting_date AS invoice_date", "entry_id", "valuation_rate"
     )
-    rated = asof_join(lines, rates, POSITION, "invoice_date", "rate", ties=["entry_id"])
+    # Only a day's last rate can be in force, so even the busiest position brings one row per day to the join.
+    daily = last_per_key(rates, [*POSITION, "invoice_date"], ["entry_id"]).drop("entry_id")
+    rated = asof_join(lines, daily, POSITION, "invoice_date", "rate")
     return rated.withColumn("cost", line_value("qty", "rate.valuation_rate")).drop("rate")
 
 

@@ -16,14 +16,20 @@ BUYER_SKETCHES = "agg_buyer_sketches"
 
 # 2**14 registers give a standard error of about 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
+_MERGE_GROUPS = 256
 
 
 def monthly_buyer_sketches(lines: DataFrame) -> DataFrame:
     """Per ``item_group`` and month of ``invoice_date``, the number of lines and a sketch of their customers."""
     # Sketches skip empty strings, which are customer values like any other; their hashes are not skipped.
     buyer = F.when(F.isnotnull("customer"), F.xxhash64("customer"))
-    grouped = lines.groupBy("item_group", month_start("invoice_date").alias("month_start"))
-    return grouped.agg(*named(line_count=F.count("*"), buyers=F.hll_sketch_agg(buyer, _REGISTER_BITS)))
+    keys = "item_group", month_start("invoice_date").alias("month_start")
+    # Merging in two steps keeps one task from receiving a group's sketch from every task before it.
+    partial = lines.groupBy(*keys, F.spark_partition_id() % _MERGE_GROUPS).agg(
+        *named(line_count=F.count("*"), buyers=F.hll_sketch_agg(buyer, _REGISTER_BITS))
+    )
+    figures = named(line_count=F.sum("line_count"), buyers=F.hll_union_agg("buyers"))
+    return partial.groupBy("item_group", "month_start").agg(*figures)
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.dashboards.slicing import EVERYTHING, Selection, selected_rows
 from tallyloom.functions.dates import Period
+from tallyloom.operators.series import MONTH
 from tallyloom.sales import billing, buyers, fulfillment, revenue, trends
 from tallyloom.sources.folder import TableFolder
 from tallyloom.sources.scratch import output_folder
@@ -15,17 +17,17 @@ from tallyloom.warehouse.storage import open_mart
 from tallyloom.warehouse.tables import DIM_ITEM_ATTRIBUTE, INVOICE_LINES, ORDER_LINES, ORDER_READINESS
 
 
-def top_customers(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, path: str, n: int = 10, selection: Selection = EVERYTHING) -> DataFrame:
     """Rank the customers with the highest sales revenue."""
     mart = open_mart(spark, path)
-    customers = mart.customers("customer_name", "customer_group")
-    return revenue.top_customers(mart.document_sums(INVOICE_LINES), customers, n)
+    invoices = selected_rows(mart, INVOICE_LINES, selection, per_document=True)
+    return revenue.top_customers(invoices, mart.customers("customer_name", "customer_group"), n)
 
 
-def top_items(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+def top_items(spark: SparkSession, path: str, n: int = 10, selection: Selection = EVERYTHING) -> DataFrame:
     """Rank the products with the highest sales revenue."""
     mart = open_mart(spark, path)
-    return revenue.top_items(mart.rows(INVOICE_LINES), mart.items("item_name", "item_group"), n)
+    return revenue.top_items(selected_rows(mart, INVOICE_LINES, selection), mart.items("item_name", "item_group"), n)
 
 
 def item_abc_classes(spark: SparkSession, path: str, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
@@ -53,10 +55,16 @@ def sales_by_attribute(
     return revenue.sales_by_attribute(mart.rows(INVOICE_LINES), mart.items(), mart.rows(DIM_ITEM_ATTRIBUTE), attributes)
 
 
-def customer_month_matrix(spark: SparkSession, path: str, year: int | None = None, n: int = 10) -> DataFrame:
-    """Lay out the top customers' sales revenue by month, by default for the last full year."""
+def customer_month_matrix(
+    spark: SparkSession, path: str, year: int | None = None, n: int = 10, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Lay out the top customers' sales revenue by month, by default for the last full year.
+
+    With a selected period, the default is the year in which that ends.
+    """
     mart = open_mart(spark, path)
-    invoices = mart.dated(INVOICE_LINES, Period.year(year or mart.as_of.year - 1), per_document=True)
+    year = year or (selection.period.last.year if selection.period else mart.as_of.year - 1)
+    invoices = selected_rows(mart, INVOICE_LINES, selection.within(Period.year(year)), per_document=True)
     return revenue.customer_month_matrix(invoices, mart.customers("customer_name"), n)
 
 
@@ -75,10 +83,15 @@ def monthly_revenue_trend(spark: SparkSession, path: str) -> DataFrame:
     return trends.revenue_vs_prior_period(open_mart(spark, path).dated(INVOICE_LINES, per_document=True))
 
 
-def customer_growth(spark: SparkSession, path: str) -> DataFrame:
-    """Count new and cumulative customers by the month of their first invoice."""
+def customer_growth(spark: SparkSession, path: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Count new and cumulative customers by the month of their first invoice.
+
+    A selected period limits the months that are shown. Those who bought before it are not new in it.
+    """
     mart = open_mart(spark, path)
-    return trends.customer_growth(mart.dated(INVOICE_LINES, per_document=True), mart.customers())
+    invoices = selected_rows(mart, INVOICE_LINES, selection.with_history(mart.calendar), per_document=True)
+    growth = trends.customer_growth(invoices, mart.customers())
+    return growth.where(growth[MONTH] >= (selection.period or mart.calendar).first.replace(day=1))
 
 
 def monthly_orders_by_customer(spark: SparkSession, path: str) -> DataFrame:

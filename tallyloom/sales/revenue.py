@@ -35,18 +35,20 @@ def top_items(lines: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
 
 
 def item_abc_classes(lines: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
-    """Rank all item codes that earned anything, and class them by the share of revenue ranked above them.
+    """Rank all item codes that were sold, and class them by the share of revenue ranked above them.
 
     Class A is the best sellers that together reach ``a_pct`` of revenue, and B those that take it to ``b_pct``.
+    An item whose revenue is missing, zero or negative adds nothing to the shares, and is in class C.
     """
-    earners = materialize(sales_per(lines, "item_code").where("revenue > 0 AND item_code IS NOT NULL"))
-    ranking = SplitWindow(earners, [], [-F.col("revenue"), "item_code"])
-    ranked = ranking.preceding(earners, sums={"items_above": F.lit(1), "revenue_above": F.col("revenue")})
-    above, whole = F.col("revenue_above") * 100, earners.agg(total("revenue")).scalar()
+    sold = materialize(sales_per(lines, "item_code").dropna(subset="item_code").fillna(0, "revenue"))
+    earned = F.greatest("revenue", F.lit(0))
+    ranking = SplitWindow(sold, [], [-F.col("revenue"), "item_code"])
+    ranked = ranking.preceding(sold, sums={"items_above": F.lit(1), "revenue_above": earned})
+    above, whole = F.col("revenue_above") * 100, sold.agg(total(earned)).scalar()
     figures = named(
         place=F.col("items_above") + 1,
         revenue="revenue",
-        cumulative_pct=ratio(above + F.col("revenue") * 100, whole),
+        cumulative_pct=ratio(above + earned * 100, whole),
         abc_class=F.when(above < whole * a_pct, "A").when(above < whole * b_pct, "B").otherwise("C"),
     )
     return ranked.select("item_code", *figures)

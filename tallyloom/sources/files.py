@@ -1,12 +1,16 @@
-"""Small control files on whichever file system Spark is configured for."""
+"""Small control files, and the heads of large ones, on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +57,40 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The sorted paths of the files that a DataFrame reads."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def version_of(rows: DataFrame) -> str | None:
+    """A digest that changes with the name, size or time of any file behind ``rows``; None without files."""
+    digest, paths = hashlib.sha256(), files_of(rows)
+    for path in paths:
+        file_system, location = locate(rows.sparkSession, path)
+        status = file_system.getFileStatus(location)
+        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest() if paths else None
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank, or else nothing. The file may be compressed."""
+    (file_system, location), jvm = locate(spark, path), spark._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
+    with closing(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))) as reader:
+        return next(filter(str.strip, iter(reader.readLine, None)), "").removeprefix("\ufeff")
+
+
+def parquet_columns(spark: SparkSession, path: str) -> set[str]:
+    """The columns in a Parquet file's footer, nested ones as ``outer.inner``, and the partitions in its path."""
+    (file_system, location), parquet = locate(spark, path), spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        described = reader.getFileMetaData().getSchema().getColumns().toString()
+    stored = (names.replace(", ", ".") for names in re.findall(r"\[([^][]+)\]", described))
+    return {*stored, *re.findall(r"/(\w+)=", path)}
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

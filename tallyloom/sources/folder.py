@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import IncompleteTableError, WarehouseError
 from tallyloom.functions.columns import quoted
+from tallyloom.operators.sizes import TableSize
 from tallyloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,11 @@ class TableFolder:
         """The rows that a complete table had when it was last replaced as a whole."""
         return self._layout(name)["row_count"]
 
+    def size(self, name: str) -> TableSize:
+        """The same, with the lengths of the text columns that were measured then."""
+        layout = self._layout(name)
+        return TableSize(layout["row_count"], layout.get("text_bytes", {}))
+
     def replace(
         self,
         name: str,
@@ -74,26 +80,39 @@ class TableFolder:
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
         lookup_by: Sequence[str] = (),
+        measure_text: bool = False,
+        file_rows: int | None = None,
     ) -> int:
         """Replace a table's rows and schema. Returns the row count, which is taken during the write.
 
         The ``lookup_by`` columns get Bloom filters, so that a search for one value skips most of the table.
+        ``measure_text`` records the lengths of the text columns, and ``file_rows`` limits the rows in a file.
         """
         location, manifest = self.location(name), self._manifest_path(name)
         if files.list_names(self.spark, location) and not files.exists(self.spark, manifest):
             raise WarehouseError(f"{location} holds files that are not a warehouse table")
         files.write_record(self.spark, manifest, {})
-        row_count = self._write(name, rows, partition_by, lookup_by)
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "row_count": row_count}
+        options = {f"parquet.bloom.filter.enabled#{column}": True for column in lookup_by}
+        options |= {"maxRecordsPerFile": file_rows} if file_rows else {}
+        written = Observation()
+        self._write(name, rows.observe(written, *TableSize.metrics(rows, measure_text)), partition_by, options)
+        size = TableSize.observed(written)
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), **size._asdict()}
         files.write_record(self.spark, manifest, {**(properties or {}), **layout})
-        log.info("wrote %d rows to %s", row_count, location)
-        return row_count
+        log.info("wrote %d rows to %s", size.row_count, location)
+        return size.row_count
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only those partitions of a complete table that ``rows`` has values for."""
         writer = rows.select(*self.schema(name).names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(name), "overwrite", list(partition_by))
 
+    def empty_partitions(self, name: str, column: str, values: Collection[date | int]) -> None:
+        """Replace the given partitions of a table that is partitioned by ``column`` with ones that have no rows."""
+        nothing = self.read(name).drop(column).limit(0)
+        for value in values:
+            nothing.write.parquet(f"{self.location(name)}/{column}={value}", "overwrite")
+
     def register(self, database: str) -> None:
         """Enter every complete table in Spark's catalog as an external table of ``database``.
 
@@ -113,11 +132,8 @@ class TableFolder:
             if partition_by:
                 catalog.recoverPartitions(table)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], lookup_by: Sequence[str]) -> int:
-        written, filters = Observation(), {f"parquet.bloom.filter.enabled#{column}": True for column in lookup_by}
-        writer = rows.observe(written, F.expr("count(*) AS row_count")).write.options(**_WRITE_OPTIONS, **filters)
-        writer.parquet(self.location(name), "overwrite", list(partition_by))
-        return written.get["row_count"]
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], options: Mapping[str, Any]) -> None:
+        rows.write.options(**_WRITE_OPTIONS, **options).parquet(self.location(name), "overwrite", list(partition_by))
 
     def _layout(self, name: str) -> dict[str, Any]:
         manifest = self.manifest(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -124,6 +125,12 @@ def change_log_schema() -> StructType:
     return schema
 
 
+def require_columns(source: str, found: Collection[str], required: Iterable[str]) -> None:
+    """Raise ``MissingColumnsError`` if a table or file lacks any required column."""
+    if missing := [name for name in required if name not in found]:
+        raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
+
+
 def conform_raw(rows: DataFrame, table: str) -> DataFrame:
     """Bring a table to its declared raw schema, finding columns by name and letting extra ones through.
 
@@ -132,9 +139,7 @@ def conform_raw(rows: DataFrame, table: str) -> DataFrame:
     """
     schema = RAW_SCHEMAS[table]
     found = {field.name: field.dataType for field in rows.schema}
-    missing = [name for name in schema.required.names if name not in found]
-    if missing:
-        raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
+    require_columns(table, found, schema.required.names)
     casts = {
         field.name: F.expr(_checked_cast(table, field.name, found[field.name], field.dataType))
         for field in schema.declared

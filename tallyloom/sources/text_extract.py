@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
+import csv
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.errors import WarehouseError
+from tallyloom.functions.columns import quoted
+from tallyloom.operators.joins import union_all
+from tallyloom.parallel import for_each_table
 from tallyloom.sources import files
-from tallyloom.sources.schemas import RAW_SCHEMAS, conform_raw
+from tallyloom.sources.schemas import RAW_SCHEMAS, conform_raw, require_columns
 
 TextFormat = Literal["json", "csv"]
 
-_READ_OPTIONS = {
-    "json": {"primitivesAsString": "true", "prefersDecimal": "true"},
-    # Quoted as in RFC 4180. An unquoted empty field or \N is null, and "" is the empty string.
-    "csv": {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"', "nullValue": r"\N"},
-}
+# Quoted as in RFC 4180. An unquoted empty field or \N is null, and "" is the empty string.
+_CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"', "nullValue": r"\N"}
 
 
 def read_text_extract(spark: SparkSession, path: str, table: str, text_format: TextFormat = "json") -> DataFrame:
-    """Read JSON lines or CSV files as the raw table ``table``, typed by its declared schema.
+    """Read JSON lines or CSV files as the raw table ``table``, in one pass under its declared schema.
 
-    The files supply only the column names; nothing is guessed from their values. A malformed record
-    fails the read. Prefer JSON lines for large extracts: they split over tasks and may order their
-    fields freely, whereas each CSV file is read by one task and all must share one header.
+    A file's first line names its columns, in any order and with any extra ones. If a file lacks a
+    required column, ``MissingColumnsError`` is raised before any row is read. A malformed record fails
+    the read, and so does a JSON record that leaves out a required field instead of giving it as null.
+    Prefer JSON lines for large extracts: they split over tasks, whereas a CSV file is read by one.
     """
-    text = spark.read.format(text_format).options(mode="FAILFAST", **_READ_OPTIONS[text_format]).load(path)
-    if not text.columns:
+    paths = files.files_of(spark.read.text(path))
+    lines = for_each_table(spark, paths, lambda file: files.first_line(spark, file))
+    headers = {file: _column_names(file, line, text_format) for file, line in lines.items() if line}
+    required = RAW_SCHEMAS[table].required.names
+    for file, names in headers.items():
+        require_columns(file, names, required)
+    if not headers:
         return spark.createDataFrame([], RAW_SCHEMAS[table].declared)
+    text = _read_json(spark, headers, required) if text_format == "json" else _read_csv(spark, headers)
     return conform_raw(text, table)
 
 
@@ -47,3 +60,34 @@ class TextExtracts:
     def read(self, name: str) -> DataFrame:
         """One table under its declared schema."""
         return read_text_extract(self.spark, f"{self.path}/{name}", name, self.text_format)
+
+
+def _column_names(file: str, line: str, text_format: TextFormat) -> tuple[str, ...]:
+    if text_format == "csv":
+        return tuple(next(csv.reader([line])))
+    try:
+        return tuple(json.loads(line).keys())
+    except (json.JSONDecodeError, AttributeError) as error:
+        raise WarehouseError(f"{file} starts with a malformed record") from error
+
+
+def _read_csv(spark: SparkSession, headers: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """CSV fields are known by their place, so the files of each header are read apart."""
+    by_schema = defaultdict(list)
+    for file, names in headers.items():
+        by_schema[", ".join(f"{quoted(name)} string" for name in names)].append(file)
+    return union_all(spark.read.csv(paths, ddl, mode="FAILFAST", **_CSV_OPTIONS) for ddl, paths in by_schema.items())
+
+
+def _read_json(spark: SparkSession, headers: Mapping[str, tuple[str, ...]], required: Sequence[str]) -> DataFrame:
+    """Fields are read as variants, which unlike strings tell a null from a field that is not there."""
+    names = dict.fromkeys(name for header in headers.values() for name in header)
+    records = spark.read.json(list(headers), ", ".join(f"{quoted(name)} variant" for name in names), mode="FAILFAST")
+
+    def as_text(name: str) -> Column:
+        field = F.col(quoted(name))
+        complaint = F.concat(F.lit(f"a record lacks the required column {name} in "), F.col("_metadata.file_path"))
+        is_missing = field.isNull() & F.lit(name in required)
+        return F.when(is_missing, F.raise_error(complaint)).otherwise(field.cast("string"))
+
+    return records.select(*(as_text(name).alias(name) for name in names))

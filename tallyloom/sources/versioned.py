@@ -7,24 +7,43 @@ A table must have one writer at a time.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import IncompleteTableError
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import lookup, union_all
 from tallyloom.operators.ranking import last_per_key
 from tallyloom.sources.folder import TableFolder
+from tallyloom.sources.key_ranges import read_around
 
 _REWRITE_SHARE = 0.2
 
 
-class VersionedTable:
-    """A numbered sequence of Parquet directories, of which only the last can be unfinished."""
+class VersionedTable(ABC):
+    """A numbered sequence of steps, of which only the last can be unfinished.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A step writes only its own rows, as a layer on top of the earlier ones. Beyond ``max_changes`` layers
+    the newest are merged, and take in each older one of which they have grown to a fifth. The number of
+    layers is thus bounded, and a row is rewritten a logarithmic number of times.
+
+    With ``sorted_by``, every layer is sorted by that column into files of at most ``file_rows`` rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_changes: int = 16,
+        sorted_by: str | None = None,
+        file_rows: int = 250_000,
+    ) -> None:
         self._folder = TableFolder(spark, path)
+        self._max_changes = max_changes
+        self._sorted_by = sorted_by
+        self._file_rows = file_rows if sorted_by else None
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -41,15 +60,63 @@ class VersionedTable:
         """Whether any version is complete."""
         return bool(self.versions())
 
+    def read(self) -> DataFrame:
+        """The table as of its last version."""
+        return self._combine([self._folder.read(layer) for layer in self.layers()])
+
     def read_version(self, version: int) -> DataFrame:
         """The rows that one step wrote."""
         return self._folder.read(_directory(version))
 
-    def _directories(self) -> list[str]:
-        directories = [_directory(version) for version in self.versions()]
-        if not directories:
-            raise IncompleteTableError(f"{self._folder.path} has no complete version")
-        return directories
+    def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The part of the table whose ``sorted_by`` occurs in ``rows``. Only files that can hold any are read."""
+        keys = rows.select(self._sorted_by)
+        nearby = self._combine(read_around(self._folder, self.layers(version), keys))
+        return lookup(nearby, keys.distinct(), self._sorted_by, "left_semi").select(*nearby.columns)
+
+    def layers(self, version: int | None = None) -> list[str]:
+        """The directories that make up the table as of a version, by default the last, oldest first."""
+        version = max(self.versions(), default=0) if version is None else version
+        manifest = self._folder.manifest(_directory(version))
+        if not manifest:
+            raise IncompleteTableError(f"{self._folder.path} has no complete version {version}")
+        return manifest["layers"]
+
+    def superseded(self) -> list[str]:
+        """The paths that neither readers nor a replay of the last step need, for a retention policy to remove."""
+        needed = {layer for version in self.versions()[-2:] for layer in self.layers(version)}
+        older = (name for name in self._folder.names() if name < max(needed, default=""))
+        return [self._folder.location(name) for name in older if name not in needed]
+
+    @abstractmethod
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The rows that some layers amount to."""
+
+    def _add(self, rows: DataFrame, version: int | None) -> None:
+        """Write a layer as the next version or, once only, as the given one."""
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
+        if not self.has_version(version):
+            # Nearly always the step before is the last, which spares listing all that there ever were.
+            last = version - 1 if self.has_version(version - 1) else max(self.versions(), default=None)
+            beneath = [] if last is None else self._merged(self.layers(last))
+            self._write(_directory(version), rows, {"layers": [*beneath, _directory(version)]})
+
+    def _merged(self, layers: list[str]) -> list[str]:
+        """Layers that hold the same rows, and leave room for one more."""
+        if len(layers) <= self._max_changes:
+            return layers
+        sizes, kept = [self._folder.row_count(layer) for layer in layers], len(layers) - 2
+        while kept and sum(sizes[kept:]) >= _REWRITE_SHARE * sizes[kept - 1]:
+            kept -= 1
+        merged = f"{layers[-1]}-merged"
+        self._write(merged, self._combine([self._folder.read(layer) for layer in layers[kept:]]), {})
+        return [*layers[:kept], merged]
+
+    def _write(self, name: str, rows: DataFrame, properties: dict[str, list[str]]) -> None:
+        # The hash lets the rows of a hot key spread over tasks.
+        rows = rows.orderBy(self._sorted_by, F.xxhash64(*rows.columns)) if self._sorted_by else rows
+        self._folder.replace(name, rows, properties=properties, file_rows=self._file_rows)
 
 
 class AppendTable(VersionedTable):
@@ -57,62 +124,25 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as ``version``, unless that version is already there."""
-        if not self.has_version(version):
-            self._folder.replace(_directory(version), rows)
+        self._add(rows, version)
 
-    def read(self) -> DataFrame:
-        """The rows of all versions."""
-        directories = self._directories()
-        reader = self._folder.spark.read.schema(self._folder.schema(directories[-1]))
-        return reader.parquet(*map(self._folder.location, directories))
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        return union_all(layers)
 
 
 class UpsertTable(VersionedTable):
-    """A table with one row per non-null key, in which every version replaces or adds rows.
-
-    An upsert writes only its own rows, so its cost follows the change and not the table, and reading
-    lays the changes over the last full copy. After ``max_changes`` of them they are merged into one.
-    The full copy is written anew only once they have grown to a fifth of it.
-    """
+    """A table with one row per non-null key, in which every version replaces or adds rows."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout: int | str) -> None:
+        super().__init__(spark, path, **layout)
         self._keys = list(keys)
-        self._max_changes = max_changes
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace or add one row per key, as the next version or, once only, as the given one."""
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            beneath = self._merged(self.layers()) if versions else []
-            self._folder.replace(_directory(version), rows, properties={"layers": [*beneath, _directory(version)]})
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._overlay(self.layers())
-
-    def layers(self) -> list[str]:
-        """The directories that make up the table: the last full copy and the changes after it."""
-        return self._folder.manifest(self._directories()[-1])["layers"]
-
-    def superseded(self) -> list[str]:
-        """The paths that current readers no longer need, for a retention policy to remove."""
-        *layers, newest = self.layers()
-        return [self._folder.location(name) for name in self._folder.names() if name < newest and name not in layers]
-
-    def _merged(self, layers: list[str]) -> list[str]:
-        """Layers that hold the same rows, and leave room for one more."""
-        if len(layers) <= self._max_changes:
-            return layers
-        full, *changed = map(self._folder.row_count, layers)
-        kept, merged = int(sum(changed) < _REWRITE_SHARE * full), f"{layers[-1]}-merged"
-        self._folder.replace(merged, self._overlay(layers[kept:]))
-        return [*layers[:kept], merged]
+        self._add(rows, version)
 
-    def _overlay(self, layers: Sequence[str]) -> DataFrame:
-        base, *changes = map(self._folder.read, layers)
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        base, *changes = layers
         if not changes:
             return base
         stacked = union_all(rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(changes))

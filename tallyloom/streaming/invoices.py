@@ -2,6 +2,7 @@
 
 Both jobs keep their state in tables rather than in Spark's state store. A stream-to-stream join with
 no bound on lateness would hold every line for ever, and could not split an invoice with very many lines.
+The tables are sorted by invoice, and a batch reads only the files that its own invoices fall in.
 """
 
 from __future__ import annotations
@@ -12,13 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.operators.ranking import last_per_key
-from tallyloom.plans.changes import changes_to, invoice_columns, is_usable
+from tallyloom.plans.changes import INVOICE_COLUMNS, changes_to, invoice_columns, is_usable
 from tallyloom.sources.schemas import RAW_SCHEMAS, change_log_schema
 from tallyloom.sources.versioned import AppendTable, UpsertTable
-from tallyloom.streaming.job import Feed, StreamingJob
+from tallyloom.streaming.job import Feed, StreamingJob, Subscription
 from tallyloom.warehouse.facts import SIGNED_NET_AMOUNT
 from tallyloom.warehouse.rules import is_submitted
 
+_CHANGED_COLUMNS = tuple(f"invoice_row.{name}" for name in ("docstatus", *INVOICE_COLUMNS.values()))
+_CHANGE_COLUMNS = ("change_id", "doctype", "name", "op", "modified", "captured_at", *_CHANGED_COLUMNS)
+_HEADER_COLUMNS = ("name", "docstatus", "customer", "posting_date", "is_return")
+_LINE_COLUMNS = ("name", "parent", "item_code", "qty", "base_net_amount")
+
 
 class InvoiceMirror(StreamingJob):
     """A copy of the invoice table that follows the change feed, in whatever order the changes arrive.
@@ -30,14 +36,15 @@ class InvoiceMirror(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str, interval: str | None = None) -> None:
         super().__init__(spark, path, interval)
-        self.table = UpsertTable(spark, f"{self.path}/invoices", ["invoice_id"])
+        self.table = UpsertTable(spark, f"{self.path}/invoices", ["invoice_id"], sorted_by="invoice_id")
         self.rejected = AppendTable(spark, f"{self.path}/rejected")
 
     def start(self, changes: Feed, raw_invoices: DataFrame) -> StreamingQuery:
         """Follow the feed from where the job last stopped. The first start copies ``raw_invoices``."""
+        feed = Subscription(self.spark, changes, change_log_schema(), _CHANGE_COLUMNS)
         columns = ("name AS invoice_id", *invoice_columns(), "modified", "docstatus")
         self.table.upsert(raw_invoices.selectExpr(*columns, "bigint(NULL) AS change_id", "false AS is_delete"), 0)
-        return self._start(changes_to(changes.read(self.spark, change_log_schema()), "Sales Invoice"), self._merge)
+        return self._start(changes_to(feed.stream, "Sales Invoice"), self._merge, feed)
 
     def read(self) -> DataFrame:
         """The invoices that exist as of the last finished batch."""
@@ -48,7 +55,7 @@ class InvoiceMirror(StreamingJob):
         arrived = changes.where(is_usable()).selectExpr(
             "name AS invoice_id", *invoice_columns("after."), "modified", "after.docstatus", "change_id", "is_delete"
         )
-        rivals = self.table.read().join(arrived.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        rivals = self.table.matching(arrived, batch)
         winners = last_per_key(rivals.unionByName(arrived), ["invoice_id"], ["modified", "change_id"])
         self.table.upsert(winners, batch + 1)
 
@@ -57,24 +64,26 @@ class InvoiceLineFacts(StreamingJob):
     """Invoice line facts from separate feeds of headers and lines, each of which is delivered once.
 
     A line that comes before its header waits, however long, and becomes a fact in the batch that
-    brings the header. Only headers and the lines still waiting are kept besides the facts.
+    brings the header. Besides the facts, the headers and the lines that came early are each stored once.
     """
 
     def __init__(self, spark: SparkSession, path: str, interval: str | None = None) -> None:
         super().__init__(spark, path, interval)
         self.facts = AppendTable(spark, f"{self.path}/facts")
-        self._headers = AppendTable(spark, f"{self.path}/headers")
-        self._waiting = AppendTable(spark, f"{self.path}/waiting")
+        self._headers = AppendTable(spark, f"{self.path}/headers", sorted_by="invoice_id")
+        self._early_lines = AppendTable(spark, f"{self.path}/early_lines", sorted_by="invoice_id")
 
     def start(self, headers: Feed, lines: Feed) -> StreamingQuery:
         """Follow both feeds from where the job last stopped."""
         header = "name AS invoice_id, customer, posting_date AS invoice_date, docstatus, is_return <=> 1 AS is_return"
         line = "name AS item_id, parent AS invoice_id, item_code, qty, base_net_amount AS net_amount"
+        header_feed = Subscription(self.spark, headers, RAW_SCHEMAS["sales_invoice"].declared, _HEADER_COLUMNS)
+        line_feed = Subscription(self.spark, lines, RAW_SCHEMAS["sales_invoice_item"].declared, _LINE_COLUMNS)
         arrivals = [
-            headers.read(self.spark, RAW_SCHEMAS["sales_invoice"].declared).selectExpr(f"struct({header}) AS header"),
-            lines.read(self.spark, RAW_SCHEMAS["sales_invoice_item"].declared).selectExpr(f"struct({line}) AS line"),
+            header_feed.stream.selectExpr(f"struct({header}) AS header"),
+            line_feed.stream.selectExpr(f"struct({line}) AS line"),
         ]
-        return self._start(union_all(arrivals), self._match)
+        return self._start(union_all(arrivals), self._match, header_feed, line_feed)
 
     def read(self) -> DataFrame:
         """The facts as of the last finished batch."""
@@ -82,20 +91,19 @@ class InvoiceLineFacts(StreamingJob):
 
     def waiting_lines(self) -> DataFrame:
         """The lines whose header has not arrived yet."""
-        return self._waiting.read_version(self._waiting.versions()[-1])
+        return lookup(self._early_lines.read(), self._headers.read(), "invoice_id", "left_anti")
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
-        self._headers.append(arrivals.select("header.*").where("invoice_id IS NOT NULL"), batch)
-        lines = arrivals.select("line.*").where("invoice_id IS NOT NULL")
+        """Reads the state as of the batch before, so a batch that is replayed after any of its writes does the same."""
+        headers = new_headers = arrivals.select("header.*").where("invoice_id IS NOT NULL")
+        lines = new_lines = arrivals.select("line.*").where("invoice_id IS NOT NULL")
         if batch:
-            lines = lines.unionByName(self._waiting.read_version(batch - 1))
-        headers = self._headers.read().join(lines.select("invoice_id").distinct(), "invoice_id", "left_semi")
+            known = self._headers.matching(union_all([new_headers, new_lines]), batch - 1)
+            new_headers = new_headers.join(known, "invoice_id", "left_anti")
+            headers = new_headers.unionByName(known)
+            lines = new_lines.unionByName(self._early_lines.matching(new_headers, batch - 1))
         columns = ("item_id", "invoice_id", "customer", "invoice_date", "item_code", "qty", SIGNED_NET_AMOUNT)
-        # Both writes need the batch's headers, and finding them means scanning all that are stored.
-        headers.persist()
-        try:
-            matched = lookup(lines, headers.where(is_submitted(F.col)), "invoice_id", "inner")
-            self.facts.append(matched.selectExpr(*columns), batch)
-            self._waiting.append(lookup(lines, headers, "invoice_id", "left_anti"), batch)
-        finally:
-            headers.unpersist()
+        matched = lookup(lines, headers.where(is_submitted(F.col)), "invoice_id", "inner")
+        self.facts.append(matched.selectExpr(*columns), batch)
+        self._early_lines.append(lookup(new_lines, headers, "invoice_id", "left_anti"), batch)
+        self._headers.append(new_headers, batch)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyloom.parallel import for_each_table
+from tallyloom.sources import files
+from tallyloom.sources.schemas import require_columns
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -17,9 +22,28 @@ class Feed:
     path: str
     files_per_batch: int = 1000
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The feed as a stream under a declared schema."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+
+class Subscription:
+    """A feed as a ``stream`` under a declared schema, of which a job uses some ``columns``.
+
+    Spark reads a column that a file lacks as null, and the job's filters would drop those rows unnoticed.
+    So the footer of every file is checked: at once for those that are there, and later by ``check``.
+    """
+
+    def __init__(self, spark: SparkSession, feed: Feed, schema: StructType, columns: Sequence[str]) -> None:
+        self._spark, self._path, self._schema, self._columns = spark, feed.path, schema, columns
+        self._checked: set[str] = set()
+        self.check()
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", feed.files_per_batch)
+        self.stream = reader.parquet(feed.path)
+
+    def check(self) -> None:
+        """Raise ``MissingColumnsError`` if a file that has arrived since the last check lacks a column."""
+        arrived = set(files.files_of(self._spark.read.schema(self._schema).parquet(self._path)))
+        new = sorted(arrived - self._checked)
+        for file, found in for_each_table(self._spark, new, partial(files.parquet_columns, self._spark)).items():
+            require_columns(file, found, self._columns)
+        self._checked = arrived
 
 
 class StreamingJob:
@@ -35,6 +59,13 @@ class StreamingJob:
         self.path = path.rstrip("/")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def _start(self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
-        writer = rows.writeStream.foreachBatch(store).outputMode(mode).trigger(**self._trigger)
+    def _start(
+        self, rows: DataFrame, store: Callable[[DataFrame, int], None], *feeds: Subscription, mode: str = "append"
+    ) -> StreamingQuery:
+        def check_and_store(arrived: DataFrame, batch: int) -> None:
+            for feed in feeds:
+                feed.check()
+            store(arrived, batch)
+
+        writer = rows.writeStream.foreachBatch(check_and_store).outputMode(mode).trigger(**self._trigger)
         return writer.option("checkpointLocation", f"{self.path}/_checkpoint").start()

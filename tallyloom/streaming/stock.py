@@ -7,6 +7,7 @@ before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
 from tallyloom.session import unless_set
 from tallyloom.sources.schemas import RAW_SCHEMAS
 from tallyloom.sources.versioned import UpsertTable
-from tallyloom.streaming.job import Feed, StreamingJob
+from tallyloom.streaming.job import Feed, StreamingJob, Subscription
 from tallyloom.warehouse.positions import POSITION, entry_order, flow_totals, stock_status
-from tallyloom.warehouse.rules import staging_rules
+from tallyloom.warehouse.rules import CANCELLED_MARKS, staging_rules
 from tallyloom.warehouse.staging import apply_rule
 
 # A row of state for every item in every warehouse outgrows the heap.
@@ -33,21 +34,31 @@ _STATE_ON_DISK = {
 
 
 class _LedgerAggregate(StreamingJob):
-    """A streaming aggregate of the ledger, of which each batch stores only the rows that it changed."""
+    """A streaming aggregate of the ledger, of which each batch stores only the rows that it changed.
+
+    ``cancelled_marks`` are the values of ``is_cancelled`` that withdraw an entry, as in the batch load.
+    """
 
     KEYS: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        interval: str | None = None,
+        cancelled_marks: Sequence[str] = CANCELLED_MARKS,
+    ) -> None:
         super().__init__(spark, path, interval)
+        self._rule = staging_rules(cancelled_marks)["stg_stock_ledger"]
         self.table = UpsertTable(spark, f"{self.path}/table", self.KEYS)
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
         return self.table.read()
 
-    def _entries(self, ledger: Feed) -> DataFrame:
-        rule = staging_rules()["stg_stock_ledger"]
-        return apply_rule(ledger.read(self.spark, RAW_SCHEMAS[rule.raw].declared), rule)
+    def _subscribe(self, ledger: Feed, *columns: str) -> Subscription:
+        used = ("is_cancelled", "posting_date", "warehouse", *columns)
+        return Subscription(self.spark, ledger, RAW_SCHEMAS[self._rule.raw].declared, used)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         if self.table.has_version(batch):
@@ -64,8 +75,9 @@ class StockBalances(_LedgerAggregate):
 
     def start(self, ledger: Feed) -> StreamingQuery:
         """Follow the ledger from where the job last stopped."""
+        feed = self._subscribe(ledger, "name", "item_code", "qty_after_transaction")
         latest = F.max(F.struct(*entry_order("posting_date"), "qty_after_transaction"))
-        grouped = self._entries(ledger).dropna(subset=POSITION).groupBy(*POSITION)
+        grouped = apply_rule(feed.stream, self._rule).dropna(subset=POSITION).groupBy(*POSITION)
         positions = grouped.agg(*named(entry_count=F.count("*"), latest=latest))
         balance = named(
             entry_id="latest.entry_id",
@@ -74,7 +86,7 @@ class StockBalances(_LedgerAggregate):
             stock_status=stock_status("latest.qty_after_transaction"),
         )
         with unless_set(self.spark, _STATE_ON_DISK):
-            return self._start(positions.select(*POSITION, "entry_count", *balance), self._store, "update")
+            return self._start(positions.select(*POSITION, "entry_count", *balance), self._store, feed, mode="update")
 
 
 class WeeklyStockFlow(_LedgerAggregate):
@@ -84,9 +96,10 @@ class WeeklyStockFlow(_LedgerAggregate):
 
     def start(self, ledger: Feed, warehouses: DataFrame, calendar: Period = DEFAULT_CALENDAR) -> StreamingQuery:
         """Follow the ledger for the given ``warehouse`` and ``warehouse_name`` rows."""
-        entries = self._entries(ledger).where(calendar.covers("posting_date"))
+        feed = self._subscribe(ledger, "actual_qty")
+        entries = apply_rule(feed.stream, self._rule).where(calendar.covers("posting_date"))
         grouped = entries.groupBy(F.trunc("posting_date", "week").alias("week_start"), "warehouse")
         weekly = grouped.agg(F.count("*").alias("entry_count"), *flow_totals())
         # Joining after the aggregate brings the busiest warehouse to the join as one row per week.
         known = weekly.join(warehouses, "warehouse").select(*self.KEYS, "warehouse_name", *weekly.columns[2:])
-        return self._start(known, self._store, "update")
+        return self._start(known, self._store, feed, mode="update")

@@ -6,13 +6,15 @@ from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
 from tallyloom.operators.joins import guard_broadcast, lookup
 from tallyloom.operators.numbering import Numbering
+from tallyloom.operators.sizes import TableSize
 from tallyloom.parallel import for_each_table, once_per_table
 from tallyloom.sources.folder import TableFolder
+from tallyloom.sources.scratch import materialize
 from tallyloom.warehouse import dimensions, facts, readiness, tables
 from tallyloom.warehouse.mart import Mart, one_per_member
 from tallyloom.warehouse.staging import Staging
@@ -92,18 +94,35 @@ class DerivedMart(Mart):
         return keys_first if layout.unmatched is None else keys_first.fillna(layout.unmatched, key_columns)
 
     def table(self, name: str) -> DataFrame:
-        numbering, rows = self._numbering(name), self.linked(name)
+        return self._numbered(name, self.linked(name))
+
+    def own_keys(self, name: str) -> DataFrame:
+        return self._dimension(name)[0] if _links_to(name) else self._numbered(name, self.rows(name))
+
+    def layers(self, name: str, staged: str, *columns: str) -> DataFrame:
+        return self.staging.layers(staged, *columns).selectExpr("*", "in_staging AS in_mart")
+
+    def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
+        numbering = self._numbering(name)
         return numbering.apply(rows, MART_TABLES[name].key) if numbering else rows
 
-    def _keyed_dimension(self, name: str) -> DataFrame:
+    def _keyed_dimension(self, name: str) -> tuple[DataFrame, TableSize]:
+        """What facts need of a dimension, and its size. Unless it is stored, it is numbered once for all of them."""
         if stored := self._stored_dimensions:
-            return guard_broadcast(stored.read(name), stored.row_count(name))
-        return guard_broadcast(self.table(name), self._numbering(name).row_count)
+            return stored.read(name), stored.size(name)
+        wanted = (column for link in _links_to(name) for column in (link.member, *link.labels))
+        rows = self._numbered(name, self.rows(name).select(*dict.fromkeys([*MART_TABLES[name].order, *wanted])))
+        written = Observation()
+        return materialize(rows.observe(written, *TableSize.metrics(rows))), TableSize.observed(written)
 
     def _dimension_keys(self, name: str) -> dict[Link, DataFrame]:
+        def keys(link: Link, dimension: DataFrame, size: TableSize) -> DataFrame:
+            columns = (link.key, *link.labels)
+            return guard_broadcast(one_per_member(dimension, link, *columns), size.in_bytes({link.member, *columns}))
+
         links = MART_TABLES[name].links
         keyed = for_each_table(self.spark, [link.dimension for link in links], self._dimension)
-        return {link: one_per_member(keyed[link.dimension], link, link.key, *link.labels) for link in links}
+        return {link: keys(link, *keyed[link.dimension]) for link in links}
 
     def _count(self, name: str) -> Numbering | None:
         order = MART_TABLES[name].order
@@ -114,6 +133,10 @@ class DerivedMart(Mart):
         return Numbering(rows, order, like=self.staging.unjoined(_SPREAD_LIKE[name]) if name in _SPREAD_LIKE else None)
 
 
+def _links_to(name: str) -> list[Link]:
+    return [link for layout in MART_TABLES.values() for link in layout.links if link.dimension == name]
+
+
 def _shortages(mart: Mart) -> DataFrame:
     items = mart.items("item_name", "item_group", "brand", "is_stock", "is_sales", "is_purchase")
     return readiness.fact_material_shortage(mart.staging.read("stg_stock_ledger"), items)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
-from tallyloom.operators.joins import guard_broadcast
+from tallyloom.operators.joins import guard_broadcast, union_all
 from tallyloom.operators.ranking import first_per_key
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
@@ -22,7 +22,7 @@ class Mart(ABC):
 
     Surrogate keys cost a sort and several joins, and reports do not need them. ``rows`` therefore
     promises only a table's business columns, ``linked`` adds the keys of its dimensions, and
-    ``table`` adds its own.
+    ``table`` adds its own. ``own_keys`` leaves out the joins instead.
     """
 
     def __init__(self, staging: Staging, as_of: date, calendar: Period = DEFAULT_CALENDAR) -> None:
@@ -43,6 +43,14 @@ class Mart(ABC):
     def table(self, name: str) -> DataFrame:
         """A table with all its keys."""
 
+    @abstractmethod
+    def own_keys(self, name: str) -> DataFrame:
+        """A table with at least its own key, the ids that it is numbered by, and those that facts refer to it by."""
+
+    @abstractmethod
+    def layers(self, name: str, staged: str, *columns: str) -> DataFrame:
+        """``Staging.layers`` with ``in_mart`` as well, for a table that has a row for each row of ``staged``."""
+
     @abstractmethod
     def document_sums(self, name: str) -> DataFrame:
         """A sales fact's header columns, quantity and net amounts, in one or more rows per document."""
@@ -82,10 +90,14 @@ class StoredMart(Mart):
     def table(self, name: str) -> DataFrame:
         return self._stored.read(name)
 
-    rows = linked = document_sums = table
+    rows = linked = own_keys = document_sums = table
+
+    def layers(self, name: str, staged: str, *columns: str) -> DataFrame:
+        return union_all([self.staging.layers(staged), self.table(name).selectExpr(*columns, "true AS in_mart")])
 
     def members(self, link: Link, *columns: str) -> DataFrame:
-        return guard_broadcast(super().members(link, *columns), self._stored.row_count(link.dimension))
+        size = self._stored.size(link.dimension).in_bytes({link.member, *columns})
+        return guard_broadcast(super().members(link, *columns), size)
 
 
 def one_per_member(dimension: DataFrame, link: Link, *columns: str) -> DataFrame:

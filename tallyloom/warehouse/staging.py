@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, union_all
 from tallyloom.sources import TableSource
 from tallyloom.sources.export import ORIGINS, Export, explode_children
 from tallyloom.sources.schemas import conform_raw
@@ -58,6 +58,16 @@ class Staging:
         """A staging table, perhaps still with rows whose owner is not staged, for a caller that joins the owner."""
         return self.whatever_owner(name)
 
+    def layers(self, name: str, *columns: str) -> DataFrame:
+        """Rows to count a table by, flagged ``in_raw`` and ``in_staging``. Those staged have the ``columns``."""
+        rule = self.rules[name]
+        rows = self.raw(rule.raw).withColumn("in_staging", rule.keep(F.col) if rule.keep else F.lit(True))
+        if owner := rule.owner:
+            owners = self.read(owner.table).selectExpr(f"{self.rules[owner.table].id} AS _owner", "true AS _owned")
+            rows = lookup(rows.withColumn("_owner", F.expr(rule.columns[owner.via])), owners, "_owner")
+            rows = rows.withColumn("in_staging", F.expr("in_staging AND _owned"))
+        return rows.selectExpr("true AS in_raw", "in_staging", *(f"{rule.columns[each]} AS {each}" for each in columns))
+
     def lines_with_header(self, name: str, **header_columns: str) -> DataFrame:
         """Staged lines with columns of their header, given as ``new_name="staged column"``."""
         owner = self.rules[name].owner
@@ -91,6 +101,10 @@ class StoredStaging(Staging):
     def unjoined(self, name: str) -> DataFrame:
         return self._stored.read(name)
 
+    def layers(self, name: str, *columns: str) -> DataFrame:
+        raw = self.raw(self.rules[name].raw).selectExpr("true AS in_raw")
+        return union_all([raw, self.read(name).selectExpr("true AS in_staging", *columns)])
+
 
 class ExportStaging(Staging):
     """Staging over an export. Where a document carries its children, they are used in place, without a join."""

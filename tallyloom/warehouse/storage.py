@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +15,7 @@ from tallyloom.sources.export import Export
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse.derived import DerivedMart
 from tallyloom.warehouse.mart import Mart, StoredMart
+from tallyloom.warehouse.rules import CANCELLED_MARKS, staging_rules
 from tallyloom.warehouse.staging import ExportStaging, Staging, StoredStaging
 
 # The day that an export is taken to describe when the caller names none. Nothing in the model reads
@@ -71,15 +73,17 @@ class WarehouseFolders:
         return StoredMart(self.mart, StoredStaging(self.raw, self.staging), build.as_of, build.calendar)
 
 
-def open_mart(spark: SparkSession, path: str, as_of: date | None = None) -> Mart:
+def open_mart(
+    spark: SparkSession, path: str, as_of: date | None = None, cancelled_marks: Sequence[str] = CANCELLED_MARKS
+) -> Mart:
     """Open a stored warehouse, or derive the mart straight from an export.
 
     A stored warehouse answers as of the day it was built for. For any other ``as_of``, its mart is
-    derived anew from its staging layer.
+    derived anew from its staging layer. ``cancelled_marks`` apply to an export; a load has applied its own.
     """
     folders = WarehouseFolders(spark, path)
     if Build.read(folders.mart) is None:
-        return DerivedMart(ExportStaging(Export(spark, path)), as_of or DEFAULT_AS_OF)
+        return DerivedMart(ExportStaging(Export(spark, path), staging_rules(cancelled_marks)), as_of or DEFAULT_AS_OF)
     stored = folders.open()
     return stored if as_of in (None, stored.as_of) else DerivedMart(stored.staging, as_of, stored.calendar)
 

@@ -25,6 +25,9 @@ toxic group length offset rank count id piece""".split()
 
 ODD_TEXTS = [None, "", " \t\n", "x", "a\x00b \x0b c\x0cd", "naïve café ÉTÉ 東京 😀", "a " * 40, "z" * 70_000]
 
+# Nonsense words that stand in for abuse.
+INSULTS = ["wozzle", "quonker", "yarquid", "jexwit", "zoobwex"]
+
 
 def prose(count: int, seed: int) -> str:
     """That many words of made-up syllables, in sentences."""
@@ -34,6 +37,19 @@ def prose(count: int, seed: int) -> str:
     return " ".join(word + draw.choice(["."] + [""] * 9) for word in words)
 
 
+def rude(count: int, seed: int) -> str:
+    """Prose with two of the ``INSULTS`` in it."""
+    draw = random.Random(seed)
+    words = [*prose(count, seed).split(), *draw.sample(INSULTS, 2)]
+    return " ".join(draw.sample(words, len(words)))
+
+
+def junk(count: int, seed: int) -> str:
+    """Deliberately spoilt prose: shouted, strewn with symbols, or stuck on a few words."""
+    text = prose(count, seed)
+    return [text.upper(), text.replace(" ", " ## "), f"{prose(4, seed)} " * (count // 4)][seed % 3]
+
+
 def edited(text: str, edits: int, seed: int) -> str:
     """The text with that many words replaced."""
     draw, words = random.Random(seed), text.split()

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import MAX_BROADCAST_ROWS, guard_broadcast, lookup, union_all
+from tallyloom.operators.joins import guard_broadcast, lookup, union_all
+from tallyloom.sources.folder import TableFolder
 from tests.support.spark import keyed, physical_plan, session_with, values
 
 # Thresholds scaled down, so that a few megabytes are planned as terabytes would be.
@@ -36,10 +37,23 @@ def test_a_hot_key_is_split_even_next_to_an_aggregate(spark):
     assert "skew=true" in physical_plan(per_task)
 
 
-@pytest.mark.parametrize(("row_count", "broadcast"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
-def test_a_count_overrules_a_low_size_estimate(spark, row_count, broadcast):
-    table = guard_broadcast(spark.range(10), row_count).groupBy("id").count()
-    assert ("Broadcast" in physical_plan(lookup(spark.range(10**9), table, "id"))) == broadcast
+@pytest.mark.parametrize(("limit", "broadcast"), [("128m", True), ("10m", False), ("1m", False)])
+def test_a_key_table_is_broadcast_if_its_measured_size_is_within_the_limit(spark, target, limit, broadcast):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+    folder, code = TableFolder(session, target), "concat('ITEM-', id % 600000) AS code"
+    folder.replace("keys", session.range(600_000).selectExpr(code, "id AS key"), measure_text=True)
+    size = folder.size("keys").in_bytes(["code", "key"])
+    joined = lookup(session.range(10**9).selectExpr(code), guard_broadcast(folder.read("keys"), size), "code")
+    assert size == pytest.approx(600_000 * 40, rel=0.01)
+    assert ("Broadcast" in physical_plan(joined)) == broadcast
+
+
+def test_the_guard_leaves_the_choice_of_join_to_adaptive_execution(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    joined = lookup(session.range(9000), guard_broadcast(session.range(100), 10**9), "id")
+    assert "Broadcast" not in physical_plan(joined)
+    assert len(joined.collect()) == 9000
+    assert "ShuffledHashJoin" in physical_plan(joined)
 
 
 def test_union_fills_missing_columns_with_null(spark):

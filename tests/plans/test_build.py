@@ -4,6 +4,7 @@ import pytest
 
 from tallyloom.errors import StepFailedError
 from tallyloom.plans.build import build_mart
+from tallyloom.plans.queries import build_fact_sales_invoice_line
 from tallyloom.quality.load import load_freshness
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse.storage import DEFAULT_AS_OF, open_mart, open_staging
@@ -17,6 +18,7 @@ from tallyloom.warehouse.tables import (
     WORK_ORDER_READINESS,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.exports import customer, invoice, line, write_export
 from tests.support.spark import failing_rows, keyed
 
 NAMES = (DIM_ITEM, DIM_WAREHOUSE, MOVEMENTS, SHORTAGES, WORK_ORDER_READINESS)
@@ -70,3 +72,17 @@ def test_tables_that_a_build_would_outdate_are_rebuilt_with_it(build):
 def test_unknown_tables_are_refused(build):
     with pytest.raises(ValueError, match="fact_weather"):
         build(1, ["fact_weather"])
+
+
+@pytest.mark.parametrize("second_folder", ["first", "second"])
+def test_a_fact_from_a_newer_export_gets_dimensions_from_that_export(spark, tmp_path, target, second_folder):
+    for folder, names in (("first", ["C2"]), (second_folder, ["C1", "C2"])):
+        source = write_export(
+            tmp_path / folder,
+            customer_master=[customer(name) for name in names],
+            sales_invoice=[invoice(name, customer=name) for name in names],
+            sales_invoice_item=[line(name, name) for name in names],
+        )
+        fact = build_fact_sales_invoice_line(spark, source, target)
+    assert keyed(fact, "invoice_id", "customer_key") == {"C1": 1, "C2": 2}
+    assert_same_rows(fact, build_fact_sales_invoice_line(spark, source))

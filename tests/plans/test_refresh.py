@@ -12,7 +12,7 @@ from tallyloom.supply.queries import supply_demand_gap
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import WarehouseFolders, open_mart
 from tests.support.compare import assert_same_rows
-from tests.support.exports import customer, invoice, item, line, order, write_export
+from tests.support.exports import customer, invoice, item, line, order, purchase_order, write_export
 from tests.support.spark import keyed, values
 
 AS_OF = date(2026, 4, 1)
@@ -55,7 +55,8 @@ def test_failed_checks_are_stored_and_returned_without_ending_the_load(spark, re
         ("material_shortage", "row_count"),
     }
     stored = {name: rows.count() for name, rows in WarehouseFolders(spark, path).validation.read_all().items()}
-    assert stored == {"load_checks": 23, "readiness_checks": 21, "first_invoice_lines": 0, "first_stock_movements": 0}
+    checks = {"load_checks": 23, "child_id_checks": 6, "readiness_checks": 21}
+    assert stored == checks | {"first_invoice_lines": 0, "first_stock_movements": 0}
 
 
 def test_a_stored_warehouse_answers_for_its_own_day_or_any_other(spark, reloaded):
@@ -81,6 +82,19 @@ def test_ids_that_cleaning_made_equal_end_the_load_before_the_mart(spark, export
     assert WarehouseFolders(spark, target).mart.names() == []
 
 
+def test_child_ids_that_cleaning_made_equal_end_the_load_too(spark, export, target):
+    lines = {"name": "L"}, {"name": BYTE_ORDER_MARK + "L"}, {"name": None}
+    with pytest.raises(StepFailedError, match="staging failed: stg_purchase_order_item has 1 ids that cleaning made"):
+        full_refresh(Export(spark, export(buying_document=[purchase_order("P1", *lines)])), target, AS_OF)
+
+
+def test_child_ids_that_were_bad_all_along_are_a_failed_check(spark, export, target):
+    staged = purchase_order("P1", {"name": "L"}, {"name": "L"}, {"name": None})
+    draft = purchase_order("P2", {"name": BYTE_ORDER_MARK + "L"}, docstatus=0)
+    outcome = full_refresh(Export(spark, export(buying_document=[staged, draft])), target, AS_OF)
+    assert ("stg_purchase_order_item", "primary", 3, 1, 1, "FAIL") in map(tuple, outcome.failed_checks)
+
+
 def test_a_missing_source_names_the_stage_and_the_table(spark, tmp_path, target):
     with pytest.raises(StepFailedError, match="extract failed: stock_ledger_entry failed"):
         full_refresh(Export(spark, str(tmp_path / "nothing")), target, AS_OF)

@@ -2,7 +2,8 @@ from pathlib import Path
 
 from tallyloom.plans.queries import aggregate_sales_mart, refresh_stock_aggregates
 from tallyloom.plans.summaries import SALES_SUMMARY, STOCK_SUMMARY
-from tests.support.exports import entry, invoice, line
+from tests.support.compare import assert_same_rows
+from tests.support.exports import entry, invoice, item, line
 from tests.support.spark import values
 
 
@@ -32,3 +33,19 @@ def test_one_grain_and_period_of_the_sales_summary_can_be_read_alone(spark, expo
     aggregate_sales_mart(spark, export(sales_invoice=invoices, sales_invoice_item=lines), target)
     quarter = spark.read.parquet(f"{target}/{SALES_SUMMARY}/grain=quarter/period_start=2026-01-01")
     assert values(quarter, "revenue_net", "invoice_count", "customer_count") == [(20, 2, 1)]
+
+
+def test_a_refresh_from_a_changed_export_equals_a_rebuild_and_is_not_done_twice(spark, export, target):
+    def moved(name, month, qty, **columns):
+        return entry(name, posting_date=f"2025-{month:02}-15", creation="2025-12-01", actual_qty=qty, **columns)
+
+    kept = [moved("kept", 1, 5), moved("regrouped", 5, 1, item_code="I2"), moved("quiet", 6, 1)]
+    old = [moved("cancelled", 1, 7), moved("purged", 2, 1), moved("redated", 3, 2)]
+    new = [moved("cancelled", 1, 7, is_cancelled="Yes"), moved("redated", 4, 2)]
+    refresh_stock_aggregates(spark, export(stock_ledger_entry=kept + old, item_master=[item("I2")]), target)
+    later = export(stock_ledger_entry=kept + new, item_master=[item("I2", item_group="Coats")])
+    summary = refresh_stock_aggregates(spark, later, target)
+    expected = [(1, None, 5, True), (4, None, 2, True), (5, "Coats", 1, True), (6, None, 1, False)]
+    assert sorted(values(summary.selectExpr("month(month_start)", "item_group", "qty_in", "refreshed"))) == expected
+    assert_same_rows(summary.drop("refreshed"), refresh_stock_aggregates(spark, later).drop("refreshed"))
+    assert set(refresh_stock_aggregates(spark, later, target).inputFiles()) == set(summary.inputFiles())

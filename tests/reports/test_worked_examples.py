@@ -60,6 +60,16 @@ def test_closing_stock_carries_over_quiet_months(spark, export):
     assert keyed(closing, "month_end", "positions", "closing_qty") == expected
 
 
+def test_a_month_counts_on_its_last_day_and_an_unfinished_one_gives_no_rows(spark, export):
+    path = export(stock_ledger_entry=[entry("E1", posting_date="2026-01-05", qty_after_transaction=4)])
+
+    def month_ends(since, as_of):
+        return values(inventory.month_end_stock(spark, path, since, as_of), "month_end")
+
+    assert month_ends(date(2026, 2, 1), date(2026, 2, 28)) == [date(2026, 2, 28)]
+    assert month_ends(date(2026, 2, 1), date(2026, 2, 27)) == []
+
+
 def test_a_wrong_balance_is_reported_once_and_not_for_all_entries_after_it(spark, export):
     ledger = [("E1", 5, 5), ("E2", 2, 8), ("E3", -1, 7)]
     entries = [entry(name, actual_qty=moved, qty_after_transaction=balance) for name, moved, balance in ledger]
@@ -84,6 +94,16 @@ def test_only_vouchers_that_consume_and_yield_connect_batches(spark, export):
     assert keyed(groups, "batch_no", "group_id", "group_size") == connected | alone
 
 
+def test_a_recall_follows_a_chain_of_any_length(spark, export):
+    entries = [
+        entry(f"E{step}/{qty}", voucher_type="Stock Entry", voucher_no=f"S{step}", batch_no=f"B{batch}", actual_qty=qty)
+        for step in range(500)
+        for batch, qty in ((step, -1), (step + 1, 1))
+    ]
+    groups = inventory.batch_recall_groups(spark, export(stock_ledger_entry=entries))
+    assert values(groups, "group_id", "group_size") == [("B0", 501)] * 501
+
+
 def test_earlier_work_orders_get_the_stock(spark, export):
     def needing(name, start):
         return work_order(name, planned_start_date=start, materials=[{"item_code": "I1", "required_qty": 3}] * 2)
@@ -98,10 +118,11 @@ def test_earlier_work_orders_get_the_stock(spark, export):
 
 
 def test_the_item_that_crosses_a_border_is_in_the_better_class(spark, export):
-    revenues = {"coat": 70, "shirt": 20, "belt": 5, "sock": 5, "gift": 0}
+    revenues = {"coat": 70, "shirt": 20, "belt": 5, "sock": 5, "gift": 0, "sample": None, "rebate": -9}
     lines = [line(code, "V1", item_code=code, base_net_amount=amount) for code, amount in revenues.items()]
     classes = sales.item_abc_classes(spark, export(sales_invoice=[invoice()], sales_invoice_item=lines))
     expected = {"coat": (70, "A"), "shirt": (90, "A"), "belt": (95, "B"), "sock": (100, "C")}
+    expected |= dict.fromkeys(["gift", "sample", "rebate"], (100, "C"))
     assert keyed(classes, "item_code", "cumulative_pct", "abc_class") == expected
 
 

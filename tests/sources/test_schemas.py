@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -87,3 +88,33 @@ def test_a_malformed_record_fails_the_read(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"name": "A1", "parent": "SIZE", "attribute_value": "M"}\n{"name": "A2", "par')
     with pytest.raises(Exception, match="(?i)malformed"):
         read_text_extract(spark, str(tmp_path), "item_attribute_value").collect()
+
+
+@pytest.mark.parametrize("second_file", ['{"name": "A2", "attribute_value": "L"}', "{}\n{}"])
+def test_one_file_without_a_required_column_fails_before_any_row_is_read(spark, tmp_path, second_file):
+    (tmp_path / "a.json").write_text('{"name": "A1", "parent": null, "attribute_value": "M"}')
+    (tmp_path / "b.json").write_text(second_file)
+    with pytest.raises(MissingColumnsError, match="b.json lacks required columns: .*parent"):
+        read_text_extract(spark, str(tmp_path), "item_attribute_value")
+
+
+def test_a_later_record_without_a_required_field_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"name": "A1", "parent": null, "attribute_value": "M"}\n{"name": "A2"}')
+    with pytest.raises(Exception, match="lacks the required column parent in .*a.json"):
+        read_text_extract(spark, str(tmp_path), "item_attribute_value").collect()
+
+
+def test_csv_files_may_differ_in_order_extra_columns_and_compression(spark, tmp_path):
+    (tmp_path / "first part.csv").write_text("name,parent,attribute_value\nA1,SIZE,M\n")
+    (tmp_path / "second.csv.gz").write_bytes(gzip.compress(b"note,attribute_value,parent,name\nnew,L,SIZE,A2\n"))
+    rows = read_text_extract(spark, str(tmp_path), "item_attribute_value", "csv")
+    assert sorted(values(rows)) == [("A1", "SIZE", "M", None), ("A2", "SIZE", "L", "new")]
+
+
+@pytest.mark.parametrize("text_format", ["json", "csv"])
+def test_opening_an_extract_runs_no_job(spark, messy_export, target, text_format):
+    write_as_text(Export(spark, messy_export).read("sales_invoice"), target, text_format)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", target)
+    read_text_extract(spark, target, "sales_invoice", text_format)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(target) == []

@@ -47,3 +47,29 @@ def test_a_table_without_versions_cannot_be_read(spark, target):
     assert not AppendTable(spark, target).exists()
     with pytest.raises(IncompleteTableError):
         AppendTable(spark, target).read()
+
+
+def test_a_few_keys_read_a_few_files_of_a_large_table(spark, target):
+    table = UpsertTable(spark, target, ["id"], sorted_by="id", file_rows=1000)
+    table.upsert(spark.range(50_000).selectExpr("int(id * 7 % 50000) AS id", "0 AS price"))
+    table.upsert(prices(spark, {5: 1, 20_000: 1}))
+    found = table.matching(prices(spark, {5: 9, 6: 9, 49_999: 9, -1: 9, None: 9}))
+    assert keyed(found, "id", "price") == {5: 1, 6: 0, 49_999: 0}
+    assert len(found.inputFiles()) == 3 and len(table.read().inputFiles()) > 50
+    assert keyed(table.matching(prices(spark, {5: 9}), version=0), "id", "price") == {5: 0}
+
+
+def test_a_key_that_fills_several_files_is_found_in_all(spark, target):
+    table = AppendTable(spark, target, sorted_by="id", file_rows=100)
+    table.append(spark.range(900).selectExpr("int(if(id % 3 = 0, 400, id + 1000)) AS id", "int(id) AS price"), 0)
+    assert table.matching(prices(spark, {400: 0})).count() == 300
+
+
+def test_appends_keep_few_directories_and_leave_a_large_one_alone(spark, target):
+    table = AppendTable(spark, target, max_changes=3)
+    table.append(spark.range(-1000, 1), 0)
+    for version in range(1, 10):
+        table.append(spark.range(version, version + 1), version)
+    assert sorted(values(table.read())) == list(range(-1000, 10))
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) <= 4
+    assert table.layers()[0] == "0000000000"

@@ -32,7 +32,7 @@ def columns_read(plan):
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_step_depends_on_the_data_being_small(plan, sample_export, name):
     steps = plan(name, sample_export)
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|collect_list|collect_set", steps)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow|collect_list|collect_set", steps)
     assert "BroadcastExchange" not in steps or name in SPLIT_WINDOWS
     assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", steps) or name in SMALL_GLOBAL_WINDOWS
     assert not {"serial_no", "stock_queue", "description"}.intersection(set().union(*columns_read(steps)))
@@ -62,3 +62,16 @@ def test_a_lookup_is_filtered_in_the_scan_and_not_shuffled(request, plan, data):
 def test_a_period_reads_only_its_years_of_a_stored_fact(plan, messy_warehouse):
     steps = plan("customer_month_matrix", messy_warehouse)
     assert re.search(r"PartitionFilters: \[.*posting_year#\d+ >= 2025.*posting_year#\d+ <= 2025", steps)
+
+
+def test_the_load_report_takes_each_count_once(plan, sample_export):
+    assert len(columns_read(plan("validate_warehouse_load", sample_export))) <= 12
+
+
+def test_the_key_check_numbers_each_table_once(plan, sample_export):
+    numbered = re.findall(r"row_number\(\) windowspecdefinition", plan("check_unique_keys", sample_export))
+    assert len(numbered) == 8
+
+
+def test_a_margin_does_not_go_back_to_the_ledger(plan, sample_export):
+    assert "stock_ledger_entry" not in plan("customer_margin", sample_export)

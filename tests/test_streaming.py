@@ -6,9 +6,12 @@ from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyloom.errors import MissingColumnsError
 from tallyloom.sources.export import Export
+from tallyloom.sources.folder import TableFolder
 from tallyloom.streaming.invoices import InvoiceLineFacts, InvoiceMirror
 from tallyloom.streaming.job import Feed
 from tallyloom.streaming.stock import StockBalances, WeeklyStockFlow
@@ -147,3 +150,45 @@ def test_a_line_waits_only_until_its_header_arrives(spark, deliver, target):
     job = InvoiceLineFacts(spark, target)
     assert run([], [line("L1", "V1"), line("L2", "draft"), line("L3", "never")]) == ([], ["L1", "L2", "L3"])
     assert run([invoice("V1"), invoice("draft", docstatus=0)], []) == (["L1"], ["L3"])
+
+
+def test_a_waiting_line_is_stored_once_and_becomes_one_fact_even_if_its_header_comes_twice(spark, deliver, target):
+    job = InvoiceLineFacts(spark, target)
+    for headers, lines in (([], [line("L1", "V1"), line("L2", "never")]), ([invoice("V1")], []), ([invoice("V1")], [])):
+        job.start(deliver("sales_invoice", headers), deliver("sales_invoice_item", lines)).awaitTermination()
+    written = TableFolder(spark, f"{target}/early_lines")
+    assert [written.row_count(name) for name in written.names()] == [2, 0, 0]
+    assert values(job.read(), "item_id") == ["L1"]
+
+
+def test_a_small_batch_does_not_open_the_files_of_other_invoices(spark, mart, deliver, target):
+    one = mart(sales_invoice=[invoice()]).staging.raw("sales_invoice")
+    snapshot = one.selectExpr("* EXCEPT (name)", "explode(sequence(100000, 899999)::array<string>) AS name")
+    job = InvoiceMirror(spark, target)
+    job.start(deliver("change_log", []), snapshot).awaitTermination()
+    _, *later_files = sorted(Path(target, "invoices", "0000000000").glob("*.parquet"))
+    for path in later_files:
+        path.write_text("deliberately unreadable, so that a batch that opens this file fails")
+    change = invoice_change(1, "2026-03-20", name="100001", docstatus=2)
+    job.start(deliver("change_log", [change]), snapshot).awaitTermination()
+    assert len(later_files) >= 3
+    assert values(job.table.read_version(2), "invoice_id", "docstatus") == [("100001", 2)]
+
+
+def test_a_file_without_a_column_that_the_job_uses_stops_it(spark, deliver, target):
+    feed = deliver("stock_ledger_entry", [entry("E1")])
+    query = StockBalances(spark, target, interval="100 milliseconds").start(feed)
+    query.processAllAvailable()
+    pq.write_table(pq.read_table(feed.path).drop_columns("is_cancelled"), f"{feed.path}/_arriving")
+    Path(feed.path, "_arriving").rename(Path(feed.path, "lacking.parquet"))
+    with pytest.raises(Exception, match="lacking.parquet lacks required columns: is_cancelled"):
+        query.awaitTermination(60)
+    with pytest.raises(MissingColumnsError):
+        StockBalances(spark, target).start(feed)
+
+
+def test_a_stream_takes_the_marks_of_cancellation_that_a_load_does(spark, deliver, target):
+    entries = [entry("E1", is_cancelled="0", qty_after_transaction=5), entry("E2", is_cancelled="1")]
+    job = StockBalances(spark, target, cancelled_marks=("Yes", "1"))
+    job.start(deliver("stock_ledger_entry", entries)).awaitTermination()
+    assert values(job.read(), "entry_count", "current_qty") == [(1, 5)]

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.quality import FAIL, PASS, WARNING
 from tallyloom.quality.keys import Key, check_orphan_keys, check_unique_keys
-from tallyloom.quality.load import check_key_cardinality, check_submitted
+from tallyloom.quality.load import check_key_cardinality, check_submitted, layer_row_counts
+from tallyloom.quality.queries import validate_warehouse_load
 from tallyloom.quality.readiness import check_snapshot, validate_readiness
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.mart import StoredMart
 from tallyloom.warehouse.storage import open_mart
-from tests.support.exports import invoice
+from tests.support.exports import customer, entry, invoice, item, line
 from tests.support.spark import keyed, values
 
 
@@ -89,3 +90,29 @@ def test_null_and_repeated_keys_are_counted_apart(spark):
         "pairs": (6, 2, 1, FAIL),
         "none": (0, 0, 0, PASS),
     }
+
+
+def test_the_keys_of_one_table_are_counted_apart(spark):
+    rows = spark.createDataFrame([(1, "x"), (2, "x"), (None, "y"), (3, None), (4, None)], "a int, b string")
+    report = check_unique_keys([Key("t", "primary", rows, ["a"]), Key("t", "business", rows, ["b"])])
+    expected = {"primary": (5, 1, 0), "business": (5, 2, 1)}
+    assert keyed(report, "key_kind", "row_count", "null_keys", "repeated_keys") == expected
+
+
+def test_each_stored_layer_is_counted_for_itself(one_customer_left):
+    counts = keyed(layer_row_counts(one_customer_left).where("entity = 'Customers'"), "section", "row_count")
+    assert counts["Raw Layer"] > counts["Staging"] > counts["Mart"] == 1
+
+
+def test_validation_prints_ten_rows_of_two_facts_with_their_names(spark, export, capsys):
+    path = export(
+        customer_master=[customer(customer_name="Corner Shop")],
+        item_master=[item(item_name="Shirt")],
+        sales_invoice=[invoice()],
+        sales_invoice_item=[line(f"L{number:02}", "V1") for number in range(12)],
+        stock_ledger_entry=[entry(f"E{number:02}") for number in range(12)],
+    )
+    validate_warehouse_load(spark, path)
+    printed = capsys.readouterr().out
+    assert (printed.count("|Corner Shop"), printed.count("|Shirt")) == (10, 20)
+    assert "|L09" in printed and "|E09" in printed and "|L10" not in printed
