@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.classifiers import score_of
 from tallyloom.llm.frames import in_small_batches, unwrap
 from tallyloom.llm.jaccard import drop_near_duplicates
+from tallyloom.llm.packing import place_pieces
 from tallyloom.llm.queries import DECISION_SCORE, quality_model, read_table, toxicity_model, training_pieces
 from tallyloom.llm.storage import store
 from tallyloom.llm.substrings import remove_repeats
@@ -59,7 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, a null text as empty, and place its pieces in sequences of 2048 tokens."""
-    return training_pieces(docs)
+    return place_pieces(training_pieces(docs))
 
 
 STAGES = [

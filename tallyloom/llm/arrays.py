@@ -30,6 +30,11 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changed))
 
 
+def flat_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The elements of all lists and their offsets. A null is empty."""
+    return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings and their offsets. A null is empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")

@@ -21,45 +21,55 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, spell_out
-from tallyloom.llm.frames import in_small_batches, readable, unwrap
-from tallyloom.llm.storage import store, store_bucketed
-from tallyloom.llm.tokens import byte_alphabet, encode_each, load_tokenizer, unpacked, word_blocks
+from tallyloom.llm.arrays import cut_bytes, flat_bytes, flat_lists, offsets_of, spell_out
+from tallyloom.llm.frames import in_small_batches, readable, shuffle_partitions, unwrap
+from tallyloom.llm.storage import BucketedTable
+from tallyloom.llm.tokens import as_lists, byte_alphabet, encode_each, load_tokenizer
 from tallyloom.sources.scratch import temporary_folder
 
+_DOCUMENT_SCHEMA = "block long, doc_id long, positions binary, first long, words array<string>"
+_BYTES_PER_ENTRY = 112
 
-def encode(docs: DataFrame, tokenizer_path: str, block_words: int = 6_000_000) -> DataFrame:
-    """The ``doc_id`` and binary ``ids`` of each whole ``text``, as the tokenizers library gives them.
+
+def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = 2**26, passes: int = 3) -> DataFrame:
+    """The ``doc_id`` and the array of ``ids`` of each whole ``text``, as the tokenizers library gives them.
 
     No special tokens are added, but those in a text are recognised. A null text is empty and has no ids.
-    Every row gives one row, whatever its id; other columns are left out. A task holds ``block_words``
-    words at a time.
+    Every row gives one row, whatever its id; other columns are left out.
+
+    A block ends when its words take ``block_bytes`` of a task's memory. The words are joined in
+    that many ``passes``, each of which frees its shuffles for the next.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if passes < 1:
+        raise ValueError("passes must be at least 1")
+    spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     words = F.regexp_extract_all(readable("text"), F.lit(_word_pattern(definition)), 0)
     split = in_small_batches(docs).select(F.col("doc_id").cast("long"), words.alias("words"))
-    schema = "block long, doc_id long, positions binary, words array<string>"
-    blocks = store_bucketed(split.mapInArrow(lambda batches: _as_positions(batches, block_words), schema), "block")
-
-    places = blocks.select("block", F.posexplode("words").alias("position", "word"))
-    with temporary_folder(docs.sparkSession) as folder:
-        table = store_bucketed(_word_table(places.select("word").distinct(), definition), "word", folder)
-        answers = store(places.join(table, "word").drop("word"))
-    by_block = blocks.drop("words").groupBy("block").cogroup(answers.groupBy("block"))
-    return by_block.applyInArrow(_ids_by_position, "doc_id long, ids binary")
+    with BucketedTable(spark, "block") as blocks:
+        blocks.append(_block_rows(split.mapInArrow(lambda rows: _as_positions(rows, block_bytes), _DOCUMENT_SCHEMA)))
+        places = blocks.read().select("block", "first", F.posexplode("words").alias("place", "word"))
+        places = places.selectExpr("word", "block", "int(first + place) AS position")
+        with temporary_folder(spark) as folder, BucketedTable(spark, "word", folder) as table:
+            table.append(_word_table(places.select("word").distinct(), definition))
+            for number in range(passes):
+                answers = places.where(F.pmod(F.xxhash64("word"), F.lit(passes)) == number).join(table.read(), "word")
+                blocks.append(_block_rows(answers.drop("word").repartition(shuffle_partitions(docs), "block")))
+        by_block = blocks.read().drop("first", "words").groupBy("block")
+        return by_block.applyInArrow(_ids_by_position, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add the ``text`` of each row's binary ``ids``, special tokens included, in place of any such column.
+    """Add the ``text`` of each row's array of ``ids``, special tokens included, in place of any such column.
 
-    Each batch's distinct ids are joined to their pieces, and go down the stream ahead of the rows that
-    need them, so nothing is shuffled. The pieces are one vocabulary, and are broadcast. Null ids give an
-    empty text, an unknown id gives nothing, and bytes that are not UTF-8 give U+FFFD.
+    A row's distinct ids are joined to their pieces, and go down the stream just ahead of it, so nothing is
+    shuffled. The pieces are one vocabulary, and are broadcast. A null array gives an empty text, a null or
+    unknown id gives nothing, and bytes that are not UTF-8 give U+FFFD.
     """
-    needed = F.arrow_udf(_distinct_ids_on_first_row, "array<long>").asNondeterministic()("ids")
+    needed = F.array_distinct(F.coalesce(F.col("ids").cast("array<int>"), F.array()))
     rows = in_small_batches(encoded).select(F.struct("*").alias("row"), needed.alias("needed"))
-    stream = rows.select("row", F.explode(F.array_append("needed", F.lit(None).cast("long"))).alias("id"))
-    stream = stream.select(F.when(F.isnull("id"), F.col("row")).alias("row"), "id")
+    ended = F.array_append("needed", F.lit(None).cast("int"))
+    stream = rows.select("row", F.size("needed").alias("end"), F.posexplode(ended).alias("place", "id"))
+    stream = stream.select(F.when(F.col("place") == F.col("end"), F.col("row")).alias("row"), "id")
     joined = stream.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
     decoded = joined.mapInArrow(_spell_rows, joined.select("row", F.lit("").alias("text")).schema)
     return unwrap(decoded, text=F.col("text"))
@@ -72,7 +82,7 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     vocabulary = load_tokenizer(definition).get_vocab()
     byte_of = {character: byte for byte, character in enumerate(byte_alphabet())}
     pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= {*token} else token.encode() for token in vocabulary]
-    return spark.createDataFrame(pa.table({"id": list(vocabulary.values()), "piece": pieces}))
+    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
 
 
 def _word_pattern(definition: str) -> str:
@@ -97,22 +107,32 @@ def _stays_within_a_word(token: dict) -> bool:
     return not (looks_around or content[0].isalpha()) and content.split() == [content]
 
 
-def _as_positions(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
-    """Each document as positions in its block's ``words``, which its first row carries, the commonest first."""
-    blocks = word_blocks(((batch["doc_id"], batch["words"]) for batch in batches), block_words)
-    for block, (words, parts) in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
-        by_count = np.argsort(-sum(np.bincount(part.positions, minlength=len(words)) for part in parts))
-        short_forms = _to_varints(np.argsort(by_count))
-        unsent = words.take(by_count)
-        for doc_ids, positions, offsets in parts:
-            columns = {"block": np.full(len(doc_ids), block), "doc_id": doc_ids}
-            columns["positions"] = spell_out(short_forms, positions, offsets)
-            yield pa.record_batch(columns | {"words": _on_first_row(unsent, len(doc_ids))})
-            unsent = pa.array([], pa.string())
+def _as_positions(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each document as ``positions`` in its block's list of words.
+
+    A batch's first row has the ``words`` that it adds to the list from position ``first`` on. The commonest
+    come first, which makes most positions short.
+    """
+    block, known, size = TaskContext.get().partitionId() << 32, {}, 0
+    for batch in batches:
+        if size >= block_bytes:
+            block, known, size = block + 1, {}, 0
+        occurrences, offsets = flat_lists(batch["words"])
+        coded, first = occurrences.dictionary_encode(), len(known)
+        by_count = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
+        words = coded.dictionary.take(by_count)
+        spellings = words.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        positions = np.array([known.setdefault(word, len(known)) for word in spellings], np.int64)
+        added = words.filter(positions >= first)
+        size += added.nbytes + _BYTES_PER_ENTRY * len(added) + len(occurrences)
+        columns = {"block": np.full(len(batch), block), "doc_id": batch["doc_id"]}
+        columns["positions"] = spell_out(_to_varints(positions[np.argsort(by_count)]), coded.indices, offsets)
+        columns |= {"first": np.full(len(batch), first), "words": _on_first_row(added, len(batch))}
+        yield pa.record_batch(columns)
 
 
 def _word_table(words: DataFrame, definition: str) -> DataFrame:
-    """Add the ``ids`` of each ``word``."""
+    """Add the binary ``ids`` of each ``word``."""
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition)
@@ -122,24 +142,31 @@ def _word_table(words: DataFrame, definition: str) -> DataFrame:
     return words.mapInArrow(encode_words, "word string, ids binary")
 
 
-def _ids_by_position(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    word_ids = answers["ids"].take(pc.sort_indices(answers["position"])).combine_chunks()
-    ids = [spell_out(word_ids, *_from_varints(batch["positions"])) for batch in docs.to_batches(max_chunksize=1024)]
-    return pa.table({"doc_id": docs["doc_id"], "ids": pa.chunked_array(ids, pa.binary())})
+def _block_rows(rows: DataFrame) -> DataFrame:
+    """Documents, or the ids of words, with the columns of both."""
+    columns = dict(column.split() for column in f"{_DOCUMENT_SCHEMA}, position int, ids binary".split(", "))
+    return rows.withColumns({name: F.lit(None).cast(columns[name]) for name in columns if name not in rows.columns})
 
 
-def _distinct_ids_on_first_row(ids: pa.Array) -> pa.Array:
-    return _on_first_row(pc.unique(unpacked(ids)[0]).cast(pa.int64()), len(ids))
+def _ids_by_position(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    docs, answers = [], []
+    for batch in block:
+        docs.append(batch.select(["doc_id", "positions"]).filter(batch["positions"].is_valid()))
+        answers.append(batch.select(["position", "ids"]).filter(batch["ids"].is_valid()))
+    answers = pa.concat_batches(answers).sort_by("position")
+    for batch in filter(len, docs):
+        ids = spell_out(answers["ids"], *_from_varints(batch["positions"]))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(ids)})
 
 
 def _spell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = pa.record_batch({"id": pa.array([], pa.int64()), "piece": pa.array([], pa.binary())})
+    known = pa.record_batch({"id": pa.array([], pa.int32()), "piece": pa.array([], pa.binary())})
     for batch in batches:
-        arrived = batch.select(["id", "piece"]).drop_null().cast(known.schema)
-        known = pa.concat_batches([known, arrived.filter(pc.invert(pc.is_in(arrived["id"], known["id"])))])
+        new = batch.select(["id", "piece"]).filter(pc.invert(pc.is_in(batch["id"], known["id"]))).drop_null()
+        known = pa.concat_batches([known, new.take(np.unique(new["id"], return_index=True)[1]).cast(known.schema)])
         rows = batch["row"].drop_null()
-        ids, offsets = unpacked(rows.field("ids"))
-        spelled = spell_out(known["piece"], pc.index_in(ids, known["id"].cast(pa.uint32())), offsets)
+        ids, offsets = flat_lists(rows.field("ids"))
+        spelled = spell_out(known["piece"], pc.index_in(ids, known["id"]), offsets)
         texts = pa.array([data.decode(errors="replace") for data in spelled.to_pylist()], pa.string())
         yield pa.record_batch({"row": rows, "text": texts})
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import offsets_of, runs
-from tallyloom.llm.frames import shuffle_partitions
+from tallyloom.llm.frames import shuffle_partitions, unwrap
 from tallyloom.llm.genetic import Island
 from tallyloom.llm.storage import store
 from tallyloom.llm.tokens import ID
@@ -41,23 +41,39 @@ class Evolution:
 def pack_sequences(
     encoded: DataFrame, length: int = 2048, end_id: int = 0, evolution: Evolution | None = None
 ) -> DataFrame:
-    """Place every document's binary ``ids``, followed by ``end_id``, in sequences of at most ``length`` ids.
+    """Place all documents' binary ``ids`` in sequences of up to ``length``: ``cut_pieces``, then ``place_pieces``."""
+    return place_pieces(cut_pieces(encoded, length, end_id), length, evolution)
 
-    A longer document is cut into full pieces and a rest. Each piece has ``doc_id``, ``piece`` from 0, its
-    ``start`` in the document, ``length``, ``ids``, an arbitrary ``sequence_id``, and its ``offset`` there,
-    without gaps from 0. No region takes more sequences than best fit decreasing would.
 
-    Null ids are none, so such a document is ``end_id`` alone. Every row is packed, whatever its id, and
-    other columns are left out. Of equally good packings the same one is always taken for the same input
-    partitions.
+def cut_pieces(encoded: DataFrame, length: int = 2048, end_id: int = 0) -> DataFrame:
+    """Follow each document's binary ``ids`` by ``end_id``, and cut a longer one into pieces of ``length`` and a rest.
+
+    Each piece has ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length`` and ``ids``. Null
+    ids are none, so such a document is ``end_id`` alone. Every row is cut, whatever its id, and other
+    columns are left out.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    pieces = store(_cut(encoded, length, end_id).withColumn("number", F.monotonically_increasing_id()))
-    full = pieces.where(F.col("length") == length).withColumns({"sequence_id": F.col("number"), "offset": F.lit(0)})
-    short = pieces.where(F.col("length") < length)
+    ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID).tobytes()))
+    starts = F.expr(f"sequence(0L, length(ids) div {ID.itemsize} - 1, {length})")
+    pieces = encoded.select("doc_id", ended.alias("ids")).select("*", F.posexplode(starts).alias("piece", "start"))
+    pieces = pieces.withColumn("ids", F.expr(f"substring(ids, start * {ID.itemsize} + 1, {length * ID.itemsize})"))
+    return pieces.selectExpr("doc_id", "piece", "start", f"length(ids) div {ID.itemsize} AS length", "ids")
+
+
+def place_pieces(pieces: DataFrame, length: int = 2048, evolution: Evolution | None = None) -> DataFrame:
+    """Add to each piece of ``cut_pieces`` an arbitrary ``sequence_id``, and its ``offset`` there, without gaps from 0.
+
+    They take the place of columns of those names, and all others pass through. No region takes more
+    sequences than best fit decreasing would. Of equally good packings the same one is always taken for the
+    same input partitions.
+    """
+    rows = store(pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number")))
+    full = rows.where(F.col("length") >= length).withColumns({"sequence_id": F.col("number"), "offset": F.lit(0)})
+    short = rows.where(F.col("length") < length)
     places = _place(short.select("number", "length"), length, evolution or Evolution())
-    return full.unionByName(short.join(places, "number")).drop("number")
+    placed = full.unionByName(short.join(places, "number"))
+    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -69,14 +85,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", ids.alias("ids"), *bounds)
 
 
-def _cut(encoded: DataFrame, length: int, end_id: int) -> DataFrame:
-    ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID).tobytes()))
-    starts = F.expr(f"sequence(0L, length(ids) div {ID.itemsize} - 1, {length})")
-    pieces = encoded.select("doc_id", ended.alias("ids")).select("*", F.posexplode(starts).alias("piece", "start"))
-    pieces = pieces.withColumn("ids", F.expr(f"substring(ids, start * {ID.itemsize} + 1, {length * ID.itemsize})"))
-    return pieces.selectExpr("doc_id", "piece", "start", f"length(ids) div {ID.itemsize} AS length", "ids")
-
-
 def _place(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The ``sequence_id`` and ``offset`` of each ``number``.
 

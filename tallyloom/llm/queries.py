@@ -6,24 +6,19 @@ url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import spell_out
 from tallyloom.llm.bpe import decode, encode
 from tallyloom.llm.classifiers import Classifier, clear_labels, with_score
 from tallyloom.llm.extraction import extract_main_text
 from tallyloom.llm.jaccard import jaccard_components
-from tallyloom.llm.packing import pack_sequences
+from tallyloom.llm.packing import cut_pieces, place_pieces
 from tallyloom.llm.quality import QualityModel, train_quality
 from tallyloom.llm.search import BitSlicedIndex, quantise
 from tallyloom.llm.sharding import shard_evenly
 from tallyloom.llm.substrings import remove_repeats
-from tallyloom.llm.tokens import ID, tokenizer_file, unpacked
+from tallyloom.llm.tokens import tokenizer_file
 from tallyloom.llm.toxicity import ToxicityModel, train_toxicity
 from tallyloom.llm.word_bpe import encode_lower_cased
 
@@ -63,7 +58,7 @@ def repeated_passages(spark: SparkSession, path: str, window: int = 13) -> DataF
 
 def packed_pieces(spark: SparkSession, path: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    return training_pieces(read_table(spark, path, "documents")).drop("ids")
+    return place_pieces(training_pieces(read_table(spark, path, "documents")).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -76,9 +71,10 @@ def token_digests(spark: SparkSession, path: str, tokenizer_path: str | None = N
     """Each document's number of tokens, a digest of its decimal ids between commas, and one of their decoding."""
     tokenizer_path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
     encoded = encode(read_table(spark, path, "documents"), tokenizer_path)
-    decoded = decode(encoded.withColumn("ids_sha256", F.arrow_udf(_id_digests, "string")("ids")), tokenizer_path)
+    decimals = F.array_join(F.col("ids").cast("array<string>"), ",")
+    decoded = decode(encoded.withColumn("ids_sha256", F.sha2(decimals, 256)), tokenizer_path)
     return decoded.selectExpr(
-        "doc_id", f"length(ids) div {ID.itemsize} AS n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
 
@@ -108,10 +104,9 @@ def near_duplicate_groups(spark: SparkSession, path: str, words: int = 3, percen
 
 
 def training_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Tokenise and pack documents, and add the CRC-32 of each piece's ids."""
-    pieces = pack_sequences(encode_lower_cased(docs, tokenizer_path or tokenizer_file("word_bpe_49k.json")))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    """Tokenise documents and cut them into pieces, each with the CRC-32 of its ids."""
+    pieces = cut_pieces(encode_lower_cased(docs, tokenizer_path or tokenizer_file("word_bpe_49k.json")))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -142,9 +137,3 @@ def _fold(count: int) -> Column:
 def _decisions(docs: DataFrame, model: Classifier, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_SCORE).cast("int")
     return with_score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _id_digests(batch: pa.Array) -> pa.Array:
-    ids, offsets = unpacked(batch)
-    decimals = pa.array(np.char.add(np.arange(ids.max(initial=0) + 1).astype(bytes), b","), pa.binary())
-    return pa.array([hashlib.sha256(line[:-1]).hexdigest() for line in spell_out(decimals, ids, offsets).to_pylist()])

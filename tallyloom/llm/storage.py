@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.frames import shuffle_partitions
 from tallyloom.session import unless_set
@@ -24,16 +25,29 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_bucketed(rows: DataFrame, key: str, folder: str | None = None) -> DataFrame:
-    """Like ``store``, in buckets, so that a join or grouping by ``key`` does not shuffle these rows.
+class BucketedTable:
+    """A working table in buckets, so that a join or grouping by ``key`` does not shuffle its rows.
 
-    A task writes one file for each bucket that it has rows of, so it should hold few keys or few buckets.
+    Only the catalog can describe buckets, so the table is entered there for the length of a ``with`` block.
+    What has been read by then stays valid as long as ``folder``, by default until the application ends.
     """
-    spark, name = rows.sparkSession, f"working_{uuid4().hex}"
-    writer = rows.write.format("parquet").options(path=f"{folder or session_folder(spark)}/{name}", **_PARQUET)
-    with unless_set(spark, _RELEASE_SHUFFLES):
-        writer.bucketBy(shuffle_partitions(rows), key).saveAsTable(name)
-    stored = spark.table(name)
-    # Only the catalog can describe buckets. The DataFrame has the description now, and the files stay.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+
+    def __init__(self, spark: SparkSession, key: str, folder: str | None = None) -> None:
+        self._spark, self._key, self._name = spark, key, f"working_{uuid4().hex}"
+        self._path = f"{folder or session_folder(spark)}/{self._name}"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A task writes a file for each bucket that it has rows of, so it should hold few of them."""
+        writer = rows.write.format("parquet").mode("append").options(path=self._path, **_PARQUET)
+        with unless_set(self._spark, _RELEASE_SHUFFLES):
+            writer.bucketBy(shuffle_partitions(rows), self._key).saveAsTable(self._name)
+
+    def read(self) -> DataFrame:
+        """The rows so far."""
+        return self._spark.table(self._name)

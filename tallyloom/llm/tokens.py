@@ -1,16 +1,15 @@
-"""Token ids, tokenizer files, and blocks of documents that share a table of distinct words.
+"""Token ids and tokenizer files.
 
-A column of ids is binary, four bytes to an id, little-endian and unsigned: the layout that training
-code maps into memory, and several times cheaper to move than an array.
+Ids that are packed for training are binary, four bytes to an id, little-endian and unsigned: the layout
+that training code maps into memory, and several times cheaper to move than an array.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, count
+from collections.abc import Iterable, Sequence
+from itertools import count
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.functions.columns import ColumnOrName
-from tallyloom.llm.arrays import cut_bytes, flat_bytes, offsets_of
+from tallyloom.llm.arrays import cut_bytes, flat_bytes, flat_lists
 
 ID = np.dtype("<u4")
 
 _WORDS_AT_ONCE = 4096
 
 
-class CodedBatch(NamedTuple):
-    """Documents whose words, from ``offsets[i]`` on for each, are ``positions`` in their block's distinct words."""
-
-    doc_ids: pa.Array
-    positions: np.ndarray
-    offsets: np.ndarray
-
-
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
     return str(Path(os.environ["TOKENIZER_DIR"], name))
@@ -69,35 +60,22 @@ def packed(id_lists: Iterable[Sequence[int]]) -> pa.BinaryArray:
     return cut_bytes(np.array(ids, ID), np.array(ends) * ID.itemsize)
 
 
-def unpacked(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a binary column, and each row's offset among them. A null has none."""
+def as_lists(ids: pa.Array) -> pa.Array:
+    """Binary ids as lists of numbers. A null has none."""
     data, offsets = flat_bytes(ids)
-    return data.view(ID), offsets // ID.itemsize
+    return pa.ListArray.from_arrays(offsets // ID.itemsize, data.view("<i4"))
 
 
 def id_array(ids: ColumnOrName) -> Column:
-    """A binary column of ids as an array of numbers."""
-
-    def as_lists(batch: pa.Array) -> pa.Array:
-        values, offsets = unpacked(batch)
-        return pa.ListArray.from_arrays(offsets, values.astype(np.int64))
-
-    return F.arrow_udf(as_lists, "array<long>")(ids)
-
-
-def word_blocks(
-    batches: Iterator[tuple[pa.Array, pa.ListArray]], block_words: int
-) -> Iterator[tuple[pa.Array, list[CodedBatch]]]:
-    """Gather batches of ids and word lists into blocks of about ``block_words``, each with its distinct words."""
-    for first in batches:
-        heads, words, size = [], [], 0
-        for doc_ids, lists in chain([first], batches):
-            # A copy, as the column would keep the whole batch with its texts in memory.
-            heads.append((pa.concat_arrays([doc_ids]), offsets_of(lists.value_lengths().to_numpy())))
-            words.append(lists.flatten().dictionary_encode())
-            size += len(words[-1]) + len(doc_ids) + words[-1].dictionary.nbytes // 16
-            if size >= block_words:
-                break
-        words = pa.chunked_array(words).unify_dictionaries().chunks
-        parts = zip(heads, words, strict=True)
-        yield words[0].dictionary, [CodedBatch(ids, part.indices.to_numpy(), ends) for (ids, ends), part in parts]
+    """A column of binary ids as arrays."""
+    return F.arrow_udf(as_lists, "array<int>")(ids)
+
+
+def id_bytes(ids: ColumnOrName) -> Column:
+    """A column of arrays of ids in their binary form. A null has none."""
+
+    def as_binary(lists: pa.Array) -> pa.Array:
+        values, offsets = flat_lists(lists)
+        return cut_bytes(values.to_numpy().astype(ID), offsets * ID.itemsize)
+
+    return F.arrow_udf(as_binary, "binary")(ids)

@@ -1,14 +1,15 @@
 """BPE with word ends, which lower-cases a text and drops its white space.
 
-Such a tokenizer gives a word the same ids wherever it stands, so each block of documents encodes its
-distinct words once. Most are letters with perhaps punctuation after them. Their letters go straight to
-the merge model, which is three times faster than the tokenizer's way there.
+Such a tokenizer gives a word the same ids wherever it stands, so a task keeps a table of the words that it
+has met. Most are letters with perhaps punctuation after them. Their letters go straight to the merge
+model, which is three times faster than the tokenizer's way there.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,30 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm.arrays import flat_bytes, spell_out
+from tallyloom.llm.arrays import flat_bytes, flat_lists, spell_out
 from tallyloom.llm.frames import in_small_batches, readable
-from tallyloom.llm.tokens import byte_alphabet, encode_each, load_tokenizer, packed, word_blocks
+from tallyloom.llm.tokens import byte_alphabet, encode_each, load_tokenizer, packed
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 # The letters of Latin-1, which every version of Unicode composes and lower-cases alike.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LONGEST_REMEMBERED = 64
 
 
-def encode_lower_cased(docs: DataFrame, tokenizer_path: str, block_words: int = 6_000_000) -> DataFrame:
+def encode_lower_cased(docs: DataFrame, tokenizer_path: str, table_bytes: int = 12_000_000) -> DataFrame:
     """The ``doc_id`` and binary ``ids`` of each whole ``text``, as the tokenizers library gives them.
 
     No special tokens are added. A null or blank text has no ids. Every row gives one row, whatever its
-    id, without a shuffle; other columns are left out. A task holds ``block_words`` words at a time.
+    id, without a shuffle; other columns are left out. A task's tables of words grow to ``table_bytes``.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _check_kind(load_tokenizer(definition))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
-        split = ((batch["doc_id"], pc.ascii_split_whitespace(batch["text"])) for batch in batches)
-        for words, parts in word_blocks(split, block_words):
-            word_ids = _encode_words(tokenizer, words)
-            for doc_ids, positions, offsets in parts:
-                yield pa.record_batch({"doc_id": doc_ids, "ids": spell_out(word_ids, positions, offsets)})
+        encode_words = _word_encoder(load_tokenizer(definition), table_bytes)
+        for batch in batches:
+            words, offsets = flat_lists(pc.ascii_split_whitespace(batch["text"]))
+            coded = words.dictionary_encode()
+            ids = spell_out(encode_words(coded.dictionary), coded.indices, offsets)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids binary")
@@ -49,23 +53,39 @@ def encode_lower_cased(docs: DataFrame, tokenizer_path: str, block_words: int =
 
 def _check_kind(tokenizer: Tokenizer) -> None:
     words = [_LETTERS, "It's", "12", *(f"Word{mark}" for mark in string.punctuation)]
-    word_by_word = flat_bytes(_encode_words(tokenizer, pa.array(words)))[0]
+    word_by_word = flat_bytes(_word_encoder(tokenizer, 0)(pa.array(words)))[0]
     if not np.array_equal(word_by_word, flat_bytes(encode_each(tokenizer, pa.array([" \n".join(words)])))[0]):
         raise ValueError("expected a BPE tokenizer that lower-cases, drops white space and splits off punctuation")
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
-    stems = pc.ascii_rtrim(words, string.punctuation)
-    is_plain = pc.equal(pc.utf8_ltrim(stems, _LETTERS), "")
-    letters = pc.utf8_lower(pc.if_else(is_plain, stems, ""))
-    rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
-    halves = _once_each(_merge_letters, tokenizer, letters), _once_each(encode_each, tokenizer, rest)
-    return pc.binary_join_element_wise(*halves, b"")
+def _word_encoder(tokenizer: Tokenizer, table_bytes: int) -> Encoder:
+    tables = [_WordTable(partial(encode, tokenizer), table_bytes) for encode in (_merge_letters, encode_each)]
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.equal(pc.utf8_ltrim(stems, _LETTERS), "")
+        letters = pc.utf8_lower(pc.if_else(is_plain, stems, ""))
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        return pc.binary_join_element_wise(tables[0].ids_of(letters), tables[1].ids_of(rest), b"")
+
+    return encode_words
+
+
+class _WordTable:
+    """Distinct strings and their ids. Beyond ``max_bytes`` it keeps the earlier half, which holds the common ones."""
 
+    def __init__(self, encode: Encoder, max_bytes: int) -> None:
+        self._encode, self._max_bytes = encode, max_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-def _once_each(encode: Callable[[Tokenizer, pa.Array], pa.Array], tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
-    distinct = strings.dictionary_encode()
-    return encode(tokenizer, distinct.dictionary).take(distinct.indices)
+    def ids_of(self, strings: pa.Array) -> pa.Array:
+        """The ids of each string. Only those that are not in the table are encoded, once each."""
+        is_full = self._words.nbytes + self._ids.nbytes > self._max_bytes
+        kept = len(self._words) // 2 if is_full else len(self._words)
+        coded = pa.concat_arrays([self._words[:kept], strings]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:kept], self._encode(self._words[kept:])])
+        return self._ids.take(coded.indices[kept:])
 
 
 def _merge_letters(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:

@@ -2,13 +2,12 @@ import hashlib
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm.bpe import decode, encode
 from tallyloom.llm.queries import token_digests
-from tallyloom.llm.tokens import ID, id_array, tokenizer_file
+from tallyloom.llm.tokens import id_array, id_bytes, tokenizer_file
 from tallyloom.llm.word_bpe import encode_lower_cased
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.spark import keyed, physical_plan, values
@@ -25,10 +24,18 @@ def hard_texts():
     return [*ODD_TEXTS, prose(100_000, 1), *sweep, *("".join(draw.choices(parts, k=40)) for _ in range(1500))]
 
 
-@pytest.mark.parametrize(("encoder", "name"), [(encode, BYTE_LEVEL), (encode_lower_cased, WORD_ENDS)])
+def in_small_blocks(docs, path):
+    return encode(docs, path, block_bytes=10_000).withColumn("ids", id_bytes("ids"))
+
+
+def with_little_memory(docs, path):
+    return encode_lower_cased(docs, path, table_bytes=10_000)
+
+
+@pytest.mark.parametrize(("encoder", "name"), [(in_small_blocks, BYTE_LEVEL), (with_little_memory, WORD_ENDS)])
 def test_ids_equal_those_of_the_library(spark, encoder, name):
     rows = [*enumerate(hard_texts()), (None, "no id"), (None, "no id"), (3, "a second text under one id")]
-    encoded = encoder(documents(spark, rows), tokenizer_file(name), block_words=1000)
+    encoded = encoder(documents(spark, rows), tokenizer_file(name))
     library = Tokenizer.from_file(tokenizer_file(name))
     wanted = library.encode_batch_fast([text or "" for _, text in rows], add_special_tokens=False)
     expected = Counter((doc_id, *each.ids) for (doc_id, _), each in zip(rows, wanted, strict=True))
@@ -36,19 +43,19 @@ def test_ids_equal_those_of_the_library(spark, encoder, name):
     assert encoded.count() == len(rows)
 
 
-def test_decoding_gives_back_every_text_with_one_shuffle_of_word_ids(spark):
+def test_decoding_gives_back_every_text_without_shuffling_a_document(spark):
     rows, path = list(enumerate([*ODD_TEXTS, *hard_texts()[-200:]])), tokenizer_file(BYTE_LEVEL)
     decoded = decode(encode(documents(spark, rows), path), path)
-    assert physical_plan(decoded).count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in physical_plan(decoded)
     assert keyed(decoded, "doc_id", "text") == {doc_id: text or "" for doc_id, text in rows}
 
 
 def test_any_ids_decode_as_in_the_library(spark):
     draw, path = random.Random(2), tokenizer_file(BYTE_LEVEL)
     lists = [[], [50256, 99_999, 0], *(draw.choices(range(300), k=30) for _ in range(200))]
-    rows = [(None, 7, 7, 7), *((np.array(ids, ID).tobytes(), 7, 7, 7) for ids in lists)]
-    decoded = decode(spark.createDataFrame(rows, "ids binary, text int, id int, piece int"), path)
-    expected = Tokenizer.from_file(path).decode_batch([[], *lists], skip_special_tokens=False)
+    rows = [(ids, 7, 7, 7) for ids in (None, [None, 65], *lists)]
+    decoded = decode(spark.createDataFrame(rows, "ids array<long>, text int, id int, piece int"), path)
+    expected = Tokenizer.from_file(path).decode_batch([[], [65], *lists], skip_special_tokens=False)
     assert values(decoded, "text", "id", "piece") == [(text, 7, 7) for text in expected]
 
 
