@@ -11,7 +11,7 @@ word is one row per block.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,8 @@ from tallyloom.llm.storage import BucketedTable
 from tallyloom.llm.tokens import as_lists, byte_alphabet, encode_each, load_tokenizer
 from tallyloom.sources.scratch import temporary_folder
 
+Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _DOCUMENT_SCHEMA = "block long, doc_id long, positions binary, first long, words array<string>"
 _BYTES_PER_ENTRY = 112
 
@@ -45,8 +47,9 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = 2**26, passe
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     words = F.regexp_extract_all(readable("text"), F.lit(_word_pattern(definition)), 0)
     split = in_small_batches(docs).select(F.col("doc_id").cast("long"), words.alias("words"))
+    coded = split.mapInArrow(_freeing(lambda batches: _as_positions(batches, block_bytes)), _DOCUMENT_SCHEMA)
     with BucketedTable(spark, "block") as blocks:
-        blocks.append(_block_rows(split.mapInArrow(lambda rows: _as_positions(rows, block_bytes), _DOCUMENT_SCHEMA)))
+        blocks.append(_block_rows(coded))
         places = blocks.read().select("block", "first", F.posexplode("words").alias("place", "word"))
         places = places.selectExpr("word", "block", "int(first + place) AS position")
         with temporary_folder(spark) as folder, BucketedTable(spark, "word", folder) as table:
@@ -55,7 +58,7 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = 2**26, passe
                 answers = places.where(F.pmod(F.xxhash64("word"), F.lit(passes)) == number).join(table.read(), "word")
                 blocks.append(_block_rows(answers.drop("word").repartition(shuffle_partitions(docs), "block")))
         by_block = blocks.read().drop("first", "words").groupBy("block")
-        return by_block.applyInArrow(_ids_by_position, "doc_id long, ids array<int>")
+        return by_block.applyInArrow(_freeing(_ids_by_position), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -139,7 +142,7 @@ def _word_table(words: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             yield batch.append_column("ids", encode_each(tokenizer, batch["word"]))
 
-    return words.mapInArrow(encode_words, "word string, ids binary")
+    return words.mapInArrow(_freeing(encode_words), "word string, ids binary")
 
 
 def _block_rows(rows: DataFrame) -> DataFrame:
@@ -171,6 +174,16 @@ def _spell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"row": rows, "text": texts})
 
 
+def _freeing(kernel: Kernel) -> Kernel:
+    """Have a kernel give its memory back when it is done. Python workers are reused, and Arrow would keep it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def _on_first_row(values: pa.Array, row_count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.minimum(np.arange(row_count + 1), 1) * len(values), values)
 
