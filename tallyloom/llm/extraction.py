@@ -2,7 +2,8 @@
 
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 Density cannot tell an article from long comments or notices, so elements that declare themselves to
-be such furniture count towards the densities but are never content.
+be such furniture count towards the densities but are never content, and the sums of those that declare
+themselves to be the article count double.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ _FURNITURE = frozenset(
     consent contentinfo cookie cookies dialog footer form header masthead menu modal nav navbar navigation newsletter
     notice popup promo related replies reply share sidebar signup social sponsor sponsored subscribe""".split()
 )
+_COMMENTS_HEADING = re.compile(r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE_TAGS = ("article", "main")
 _MOSTLY_LINKS = 2 / 3
 _SECOND_PART_SHARE = 1 / 2
 
@@ -66,11 +69,14 @@ class _Page:
     def __init__(self, nodes: list[Node]) -> None:
         self.nodes, self.body = nodes, nodes[0]
         self.density = {node: composite_density(node, self.body) for node in nodes}
-        self.density_sum = {self.body: 0.0}
+        self.density_sum, declared = {self.body: 0.0}, set()
         for node in self._without_furniture():
             self.density_sum[node] = 0.0
             self.density_sum[node.parent] += self.density[node]
-        self.core = max(self.density_sum, key=lambda node: (self.density_sum[node], -node.end, node.index))
+            if node.tag in _ARTICLE_TAGS or node.parent in declared or self._holds_headline(node):
+                declared.add(node)
+        weighed = {node: total * (1 + (node in declared)) for node, total in self.density_sum.items()}
+        self.core = max(weighed, key=lambda node: (weighed[node], -node.end, node.index))
         self.path = [self.core]
         while self.path[-1].parent:
             self.path.append(self.path[-1].parent)
@@ -126,9 +132,18 @@ class _Page:
         half = (self.body.chars - self.body.link_chars) / 2
         in_article = {self.body: False}
         for node in self.nodes[1:]:
-            if node.parent in in_article:
+            if node.parent in in_article and not self._is_headed_comments(node):
                 marks = _FURNITURE & {node.tag, *map(str.lower, _NAME_WORD.findall(node.names))}
                 wraps = landmarks[node.end] > landmarks[node.index] and node.chars - node.link_chars > half
                 if not marks or (in_article[node.parent] if marks == {"header"} else wraps):
-                    in_article[node] = in_article[node.parent] or node.tag in ("article", "main")
+                    in_article[node] = in_article[node.parent] or node.tag in _ARTICLE_TAGS
                     yield node
+
+    def _holds_headline(self, node: Node) -> bool:
+        return node.end > node.index + 1 and self.nodes[node.index + 1].tag == "h1"
+
+    def _is_headed_comments(self, node: Node) -> bool:
+        """Whether a node opens with a lesser heading such as "3 comments"."""
+        opening = self.nodes[node.index + 1 : min(node.index + 3, node.end)]
+        is_headed = len(opening) == 2 and opening[0].tag in HEADINGS and opening[0].tag != "h1"
+        return is_headed and bool(_COMMENTS_HEADING.fullmatch(opening[1].text))

@@ -23,17 +23,21 @@ REMARKS = "".join(f'<div><a href="/u{n}">reader {n}</a><p>{prose(20, 10 + n)}</p
 ESSAYS = "".join(f"<p>{prose(150, 20 + n)}</p>" for n in range(6))
 
 LAYOUTS = {
-    "semantic tags": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article><header>{TITLE}</header>
-        {FIRST}<aside>{NOTICE}</aside>{SECOND}<footer>Tags</footer></article></main><footer>{NOTICE}</footer>""",
+    "semantic tags": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>
+        <header>{TITLE}</header>{FIRST}<aside>{NOTICE}</aside>{SECOND}<footer>Tags</footer></article></main>
+        <footer>{NOTICE}</footer>""",
     "class names": f"""<div id="cookieBar">{NOTICE}</div><div class="page has-sidebar"><div class="post">{TITLE}{FIRST}
         <div class="ad-slot">{NOTICE}</div>{SECOND}</div><div class="sidebar">{ESSAYS[:600]}</div></div>""",
     "no names": f"""<div><ul>{LINKS}</ul></div><div><p>{NOTICE}</p></div><div><div>{TITLE}{FIRST}{SECOND}</div>
         <div>{REMARKS}</div></div><div>{NOTICE}<a href="/">Home</a></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{FIRST}{SECOND}<tr><td>{NOTICE}</table>",
     "headline beside the body": f"<ul>{LINKS}</ul><div>{TITLE}<div>{FIRST}{SECOND}</div></div><div>{NOTICE}</div>",
-    "two parts": f'<div>{TITLE}<div class="t">{FIRST}</div><div><ul>{LINKS}</ul></div><div class="t">{SECOND}</div></div>',
+    "two parts": f"""<div>{TITLE}<div class="t">{FIRST}</div><div><ul>{LINKS}</ul></div>
+        <div class="t">{SECOND}</div></div>""",
     "links inside": f"<div>{TITLE}{FIRST}<ul>{LINKS}</ul>{SECOND}</div>",
     "longer comments": f'<div>{TITLE}{FIRST}{SECOND}</div><section id="comments">{ESSAYS}</section>',
+    "headed comments": f"<div>{TITLE}{FIRST}{SECOND}</div><div><h3>6 Comments</h3>{ESSAYS}</div>",
+    "unnamed sections": f"<ul>{LINKS}</ul><div>{TITLE}<div>{FIRST}</div><div>{SECOND}</div></div><div>{NOTICE}</div>",
     "all in a form": f"<form><div>{TITLE}{FIRST}{SECOND}<button>Send</button></div></form><form>{NOTICE}</form>",
     "line breaks": f"<ul>{LINKS}</ul><div>{TITLE}{'<br> <br/>'.join(BLOCKS[1:])}</div>",
     "no end tags": f"<title>Tab</title><DIV><h1>{BLOCKS[0]}{''.join(f'<P><b>{text}' for text in BLOCKS[1:])}",
