@@ -65,6 +65,14 @@ def shard_evenly(rows: DataFrame, group: ColumnOrName, size: ColumnOrName, shard
     return _shard(rows, group, size, lambda sizes: best_fit_decreasing(sizes, _even_share(sizes, shards), shards))
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write rows that have a ``shard`` and ``slot`` to a new Parquet folder, with a directory per shard.
+
+    A shard's files, in name order, hold its rows in slot order. A large shard is written by many tasks.
+    """
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def best_fit_decreasing(histogram: Histogram, capacity: int, max_shards: int | None = None) -> Iterator[Placement]:
     """Place the groups that a histogram counts by size.
 

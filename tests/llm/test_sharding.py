@@ -2,7 +2,9 @@ import random
 import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.ordered_set import OrderedSet
 from tallyloom.llm.queries import document_shards
-from tallyloom.llm.sharding import best_fit_decreasing, shard_by_capacity, shard_evenly
+from tallyloom.llm.sharding import best_fit_decreasing, shard_by_capacity, shard_evenly, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
 from tests.support.spark import keyed, values
 
@@ -95,6 +97,13 @@ def test_odd_rows_all_get_a_place(spark):
     assert values(shard_evenly(docs.limit(0), "name", "weight", 3)) == []
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_slot_order(spark, target):
+    write_shards(spark.range(300).selectExpr("id % 3 AS shard", "99 - id div 3 AS slot"), target)
+    for shard in range(3):
+        files = sorted(Path(target, f"shard={shard}").glob("*.parquet"))
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(100))
+
+
 def test_the_sample_fills_sixteen_shards_alike(spark, sample_export):
     texts = dict(stored_rows(sample_export))
     found = keyed(document_shards(spark, sample_export), "doc_id", "size", "text_crc32", "shard")
