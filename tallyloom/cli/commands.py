@@ -14,6 +14,7 @@ from tallyloom.errors import FailedChecksError
 from tallyloom.functions.columns import quoted
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
 from tallyloom.plans.build import build_mart
+from tallyloom.plans.changes import CHANGED_TABLES, WithChanges
 from tallyloom.plans.extract import ingest_raw
 from tallyloom.plans.publish import publish_mart, register_views
 from tallyloom.plans.refresh import full_refresh, validate_mart
@@ -65,6 +66,16 @@ def extract(spark: SparkSession, source: str, warehouse: str, kind: SourceKind =
     return _complete_tables(raw).drop("last_load")
 
 
+def apply_changes(spark: SparkSession, changes: str, warehouse: str) -> DataFrame:
+    """Bring the raw invoices and customers up to the end of a change feed, without reading the source again.
+
+    Follow it with ``stage`` and ``build`` to show the changes in every report.
+    """
+    raw = WarehouseFolders(spark, warehouse).raw
+    ingest_raw(WithChanges(raw, spark.read.parquet(changes)), raw, CHANGED_TABLES)
+    return _complete_tables(raw).drop("last_load")
+
+
 def stage(spark: SparkSession, warehouse: str, cancelled_marks: Sequence[str] = CANCELLED_MARKS) -> DataFrame:
     """Replace the staging layer from the stored raw layer."""
     folders, rules = WarehouseFolders(spark, warehouse), staging_rules(cancelled_marks)
@@ -107,6 +118,13 @@ def status(spark: SparkSession, warehouse: str) -> DataFrame:
     return _complete_tables(WarehouseFolders(spark, warehouse).mart)
 
 
+def superseded(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the directories of earlier loads, which may be removed once nobody reads them any more."""
+    folders = WarehouseFolders(spark, warehouse)
+    layers = (folders.raw, folders.staging, folders.mart, folders.validation)
+    return spark.createDataFrame([(path,) for layer in layers for path in layer.superseded()], "directory string")
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement over the mart's tables."""
     register_views(WarehouseFolders(spark, warehouse).open())
@@ -177,10 +195,12 @@ def follow_stock_flow(
 COMMANDS = (
     refresh,
     extract,
+    apply_changes,
     stage,
     build,
     validate,
     status,
+    superseded,
     sql,
     register,
     publish,

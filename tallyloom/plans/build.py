@@ -56,12 +56,12 @@ def build_mart(
     build.write(target)
 
     mart = DerivedMart(staging, as_of, calendar, stored_dimensions=target)
-    source_of = cache(lambda name: None if name in FACTS else version_of(mart.rows(name)))
+    source_of = cache(lambda dimension: version_of(mart.rows(dimension)))
     pending = _pending(target, names, build, source_of)
 
     def store(name: str) -> None:
-        properties = {"build": build.id, "basis": build.basis, "source": source_of(name)}
-        _store(target, name, mart.table(name), properties, load_time)
+        made_from = {"keys": _key_editions(target.manifest, name)} if name in FACTS else {"source": source_of(name)}
+        _store(target, name, mart.table(name), {"build": build.id, "basis": build.basis, **made_from}, load_time)
 
     # Facts are counted while the dimensions are being written.
     for_each_table(mart.spark, pending, lambda name: mart.prepare(name) if name in FACTS else store(name), at_once)
@@ -74,15 +74,22 @@ def _pending(
 ) -> list[str]:
     """The tables that a build covers and has not completed yet, dimensions first."""
     stored = {name: target.manifest(name) for name in target.names() if name in MART_TABLES}
-    covered = {*names, *(name for name, manifest in stored.items() if manifest.get("basis") != build.basis)}
-    needed = {dimension for name in covered for dimension in _dimensions_of(name)}
-    made_from = {name: stored.get(name, {}).get("source") for name in needed}
+    manifests = dict.fromkeys(MART_TABLES, {}) | stored
+    covered = {*names, *(name for name in stored if stored[name].get("basis") != build.basis)}
+    # A build that stopped may have renumbered a dimension without getting to all its facts.
+    covered |= {name for name in stored if stored[name].get("keys", {}) != _key_editions(manifests.get, name)}
+    made_from = {needed: manifests[needed].get("source") for name in covered for needed in _dimensions_of(name)}
     covered |= {name for name, source in made_from.items() if source is None or source != source_of(name)}
     covered |= {name for name in stored if _dimensions_of(name) & covered}
-    unfinished = {name for name in covered if stored.get(name, {}).get("build") != build.id}
+    unfinished = {name for name in covered if manifests[name].get("build") != build.id}
     return [name for name in MART_TABLES if name in covered and {name, *_dimensions_of(name)} & unfinished]
 
 
+def _key_editions(manifest_of: Callable[[str], dict[str, Any]], name: str) -> dict[str, int | None]:
+    """The present edition of each dimension that a table takes keys from."""
+    return {dimension: manifest_of(dimension).get("edition") for dimension in _dimensions_of(name)}
+
+
 def _dimensions_of(name: str) -> set[str]:
     return {link.dimension for link in MART_TABLES[name].links}
 

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import union_all
+from tallyloom.operators.ranking import last_per_key
+from tallyloom.sources import TableSource
+from tallyloom.sources.schemas import conform_raw
+
 # The column that holds the changed row for each kind of document.
 ROW_COLUMNS = {"Sales Invoice": "invoice_row", "Customer": "customer_row"}
+# The raw tables that the feed follows, and its name for each.
+CHANGED_TABLES = {"sales_invoice": "Sales Invoice", "customer": "Customer"}
 
 # The invoice columns that are kept in step with the feed, and the raw column behind each.
 INVOICE_COLUMNS = {
@@ -33,3 +40,28 @@ def is_usable() -> Column:
 def invoice_columns(prefix: str = "") -> list[str]:
     """``INVOICE_COLUMNS`` as select expressions over a raw invoice, or over a struct named by ``prefix``."""
     return [f"{prefix}{raw} AS {name}" for name, raw in INVOICE_COLUMNS.items()]
+
+
+class WithChanges:
+    """A snapshot's raw tables, with its invoices and customers brought up to the end of a change feed.
+
+    A row's latest usable change by ``modified`` and ``change_id`` counts, unless the snapshot's row is newer.
+    """
+
+    def __init__(self, snapshot: TableSource, change_log: DataFrame) -> None:
+        self.spark = snapshot.spark
+        self._snapshot, self._change_log = snapshot, change_log
+
+    def names(self) -> list[str]:
+        """The snapshot's tables."""
+        return self._snapshot.names()
+
+    def read(self, name: str) -> DataFrame:
+        """One table as it stands after the changes."""
+        rows = self._snapshot.read(name)
+        if name not in CHANGED_TABLES:
+            return rows
+        changes = changes_to(self._change_log, CHANGED_TABLES[name]).where(is_usable())
+        changed = changes.select("name", "modified", "after.*", "change_id", "is_delete")
+        latest = last_per_key(union_all([conform_raw(rows, name), changed]), ["name"], ["modified", "change_id"])
+        return latest.where("is_delete IS NOT TRUE").select(*rows.columns)

@@ -17,16 +17,17 @@ from tallyloom.sources import files
 
 log = logging.getLogger(__name__)
 
-# Replace all partitions whatever the session says, and size a Bloom filter by its file's values.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "parquet.bloom.filter.adaptive.enabled": True}
+# Size a Bloom filter by its file's values.
+_WRITE_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True}
+_MANIFEST = "_manifest.json"
 
 
 class TableFolder:
-    """One Parquet directory per table, with a manifest per table under ``_tables``.
+    """One directory per table, in which every write makes a new, numbered edition.
 
-    The manifest is emptied before a write and filled after it, so a half-written table is never taken
-    for a complete one. It holds the schema, which keeps empty tables readable, and it marks the
-    directory as a table: a directory without a manifest is someone else's and is never overwritten.
+    An edition counts once its manifest is there, which is written last and holds the schema. A table thus
+    stays readable while it is replaced, and a write that fails leaves it as it was. Old editions are not
+    deleted, since someone may be reading them: ``superseded`` lists them for a retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -34,24 +35,36 @@ class TableFolder:
         self.path = path.rstrip("/")
 
     def location(self, name: str) -> str:
-        """The directory of a table."""
+        """The path of a table with all its editions, or of anything else that is kept beside the tables."""
         return f"{self.path}/{name}"
 
+    def directory(self, name: str) -> str:
+        """Where the files of a complete table lie."""
+        return self._directory(name, self._layout(name)["edition"])
+
     def names(self) -> list[str]:
         """The tables whose writing has begun, complete or not, in name order."""
-        return [name.removesuffix(".json") for name in files.list_names(self.spark, f"{self.path}/_tables")]
+        return [name for name in files.list_names(self.spark, self.path) if not name.startswith(("_", "."))]
 
     def manifest(self, name: str) -> dict[str, Any]:
-        """A complete table's layout, row count and the properties it was written with; empty otherwise."""
-        return files.read_record(self.spark, self._manifest_path(name))
+        """The layout, row count and properties of a table's last complete edition; empty without one."""
+        paths = (f"{self._directory(name, edition)}/{_MANIFEST}" for edition in reversed(self._editions(name)))
+        return next(filter(None, (files.read_record(self.spark, path) for path in paths)), {})
 
     def is_complete(self, name: str) -> bool:
-        """Whether the last write of a table finished."""
+        """Whether any write of a table has finished."""
         return bool(self.manifest(name))
 
+    def superseded(self) -> list[str]:
+        """The directories of the editions that a later, complete one has replaced."""
+        current = {name: self.manifest(name).get("edition", 0) for name in self.names()}
+        return [self._directory(name, old) for name in current for old in self._editions(name) if old < current[name]]
+
     def read(self, name: str) -> DataFrame:
         """Read a complete table."""
-        return self.spark.read.schema(self.schema(name)).parquet(self.location(name))
+        layout = self._layout(name)
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]))
+        return reader.parquet(self._directory(name, layout["edition"]))
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every complete table by name. There must be one at least."""
@@ -88,30 +101,30 @@ class TableFolder:
         The ``lookup_by`` columns get Bloom filters, so that a search for one value skips most of the table.
         ``measure_text`` records the lengths of the text columns, and ``file_rows`` limits the rows in a file.
         """
-        location, manifest = self.location(name), self._manifest_path(name)
-        if files.list_names(self.spark, location) and not files.exists(self.spark, manifest):
-            raise WarehouseError(f"{location} holds files that are not a warehouse table")
-        files.write_record(self.spark, manifest, {})
+        edition = max(self._editions(name), default=0) + 1
+        if edition == 1 and files.list_names(self.spark, self.location(name)):
+            raise WarehouseError(f"{self.location(name)} holds files that are not a warehouse table")
+        directory = self._directory(name, edition)
         options = {f"parquet.bloom.filter.enabled#{column}": True for column in lookup_by}
         options |= {"maxRecordsPerFile": file_rows} if file_rows else {}
         written = Observation()
-        self._write(name, rows.observe(written, *TableSize.metrics(rows, measure_text)), partition_by, options)
+        self._write(directory, rows.observe(written, *TableSize.metrics(rows, measure_text)), partition_by, options)
         size = TableSize.observed(written)
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), **size._asdict()}
-        files.write_record(self.spark, manifest, {**(properties or {}), **layout})
-        log.info("wrote %d rows to %s", size.row_count, location)
+        layout = {"edition": edition, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        files.write_record(self.spark, f"{directory}/{_MANIFEST}", {**(properties or {}), **layout, **size._asdict()})
+        log.info("wrote %d rows to %s", size.row_count, directory)
         return size.row_count
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace only those partitions of a complete table that ``rows`` has values for."""
+        """Replace only those partitions of a complete table that ``rows`` has values for, within its edition."""
         writer = rows.select(*self.schema(name).names).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(name), "overwrite", list(partition_by))
+        writer.parquet(self.directory(name), "overwrite", list(partition_by))
 
     def empty_partitions(self, name: str, column: str, values: Collection[date | int]) -> None:
         """Replace the given partitions of a table that is partitioned by ``column`` with ones that have no rows."""
         nothing = self.read(name).drop(column).limit(0)
         for value in values:
-            nothing.write.parquet(f"{self.location(name)}/{column}={value}", "overwrite")
+            nothing.write.parquet(f"{self.directory(name)}/{column}={value}", "overwrite")
 
     def register(self, database: str) -> None:
         """Enter every complete table in Spark's catalog as an external table of ``database``.
@@ -126,14 +139,14 @@ class TableFolder:
             if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
                 self.spark.sql(f"DROP TABLE {table}")
             layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            location = {"location": files.qualified(self.spark, self.location(name))}
+            location = {"location": files.qualified(self.spark, self.directory(name))}
             columns = rows.schema.toDDL()
             self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :location", location)
             if partition_by:
                 catalog.recoverPartitions(table)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], options: Mapping[str, Any]) -> None:
-        rows.write.options(**_WRITE_OPTIONS, **options).parquet(self.location(name), "overwrite", list(partition_by))
+    def _write(self, directory: str, rows: DataFrame, partition_by: Sequence[str], options: Mapping[str, Any]) -> None:
+        rows.write.options(**_WRITE_OPTIONS, **options).parquet(directory, partitionBy=list(partition_by))
 
     def _layout(self, name: str) -> dict[str, Any]:
         manifest = self.manifest(name)
@@ -141,5 +154,8 @@ class TableFolder:
             raise IncompleteTableError(f"{self.location(name)} is missing or half-written")
         return manifest
 
-    def _manifest_path(self, name: str) -> str:
-        return f"{self.path}/_tables/{name}.json"
+    def _editions(self, name: str) -> list[int]:
+        return sorted(map(int, filter(str.isdecimal, files.list_names(self.spark, self.location(name)))))
+
+    def _directory(self, name: str, edition: int) -> str:
+        return f"{self.location(name)}/{edition}"

@@ -42,7 +42,7 @@ def read_around(folder: TableFolder, names: Sequence[str], keys: DataFrame) -> l
 
 def _file_ranges(folder: TableFolder, name: str, key: str) -> dict[str, list]:
     """A table's ``files`` in order, with their ``lows`` and ``highs``. They are found once and kept with it."""
-    path = f"{folder.location(name)}/_key_ranges.json"
+    path = f"{folder.directory(name)}/_key_ranges.json"
     ranges = files.read_record(folder.spark, path)
     if not ranges:
         keys = folder.read(name).select(key, F.col("_metadata.file_name").alias("files")).dropna()
@@ -54,5 +54,5 @@ def _file_ranges(folder: TableFolder, name: str, key: str) -> dict[str, list]:
 
 
 def _read_files(folder: TableFolder, name: str, chosen: set[str]) -> DataFrame:
-    paths = [f"{folder.location(name)}/{file}" for file in sorted(chosen)]
-    return folder.spark.read.schema(folder.schema(name)).parquet(*paths)
+    directory = folder.directory(name)
+    return folder.spark.read.schema(folder.schema(name)).parquet(*(f"{directory}/{file}" for file in sorted(chosen)))

@@ -25,8 +25,8 @@ NAMES = (DIM_ITEM, DIM_WAREHOUSE, MOVEMENTS, SHORTAGES, WORK_ORDER_READINESS)
 
 
 class FolderThatDiesOnShortages(TableFolder):
-    def replace(self, name, rows, *arguments):
-        return super().replace(name, failing_rows(rows) if name == SHORTAGES else rows, *arguments)
+    def replace(self, name, rows, *arguments, **options):
+        return super().replace(name, failing_rows(rows) if name == SHORTAGES else rows, *arguments, **options)
 
 
 @pytest.fixture
@@ -69,6 +69,13 @@ def test_tables_that_a_build_would_outdate_are_rebuilt_with_it(build):
     assert set(build(3, [DIM_CUSTOMER], date(2026, 3, 15)).values()) == {3}
 
 
+def test_a_fact_that_a_stopped_build_left_with_old_keys_is_rebuilt_by_the_next(build):
+    build(1, [SHORTAGES])
+    with pytest.raises(StepFailedError, match=SHORTAGES):
+        build(2, [DIM_ITEM], folder=FolderThatDiesOnShortages)
+    assert build(3, [DIM_CUSTOMER]) == {DIM_CUSTOMER: 3, DIM_ITEM: 2, DIM_WAREHOUSE: 1, SHORTAGES: 3}
+
+
 def test_unknown_tables_are_refused(build):
     with pytest.raises(ValueError, match="fact_weather"):
         build(1, ["fact_weather"])

@@ -2,8 +2,14 @@ from datetime import datetime
 
 import pytest
 
+from tallyloom.cli.commands import apply_changes, superseded
+from tallyloom.plans.changes import CHANGED_TABLES
+from tallyloom.plans.extract import ingest_raw
 from tallyloom.plans.incremental import IncrementalInvoices
 from tallyloom.plans.queries import incremental_invoice_upsert
+from tallyloom.sources.export import Export
+from tallyloom.warehouse.staging import Staging
+from tallyloom.warehouse.storage import WarehouseFolders
 from tests.support.exports import invoice, invoice_change
 from tests.support.spark import keyed, values
 
@@ -59,3 +65,13 @@ def test_a_run_that_stops_before_moving_the_mark_can_be_repeated(spark, source,
         stored.apply(spark.read.parquet(f"{source}/change_log.parquet"))
     assert values(stored.marks.read(), "mark") == [datetime(2026, 3, 10)]
     assert run(spark, source, target) == EXPECTED
+
+
+def test_changes_that_are_applied_to_the_raw_layer_are_staged_and_take_effect_once(spark, source, target):
+    raw = WarehouseFolders(spark, target).raw
+    ingest_raw(Export(spark, source), raw, CHANGED_TABLES)
+    for _ in range(2):
+        apply_changes(spark, f"{source}/change_log.parquet", target)
+        staged = keyed(Staging(raw).read("stg_sales_invoice"), "invoice_id", "net_total")
+        assert staged == {"updated": 22, "untouched": 99, "added": None}
+    assert superseded(spark, target).count() == 2 * len(CHANGED_TABLES)

@@ -2,6 +2,7 @@ from pathlib import Path
 
 from tallyloom.plans.queries import aggregate_sales_mart, refresh_stock_aggregates
 from tallyloom.plans.summaries import SALES_SUMMARY, STOCK_SUMMARY
+from tallyloom.sources.folder import TableFolder
 from tests.support.compare import assert_same_rows
 from tests.support.exports import entry, invoice, item, line
 from tests.support.spark import values
@@ -16,7 +17,7 @@ def test_a_refresh_rewrites_only_the_months_that_new_entries_touch(spark, export
         return sorted(values(summary.selectExpr("month(month_start)", "qty_in", "refreshed")))
 
     def november_files():
-        return set(Path(target, STOCK_SUMMARY, "month_start=2025-11-01").iterdir())
+        return set(Path(TableFolder(spark, target).directory(STOCK_SUMMARY), "month_start=2025-11-01").iterdir())
 
     loaded = [moved("E1", "10", "2025-10-15"), moved("E2", "11", "2025-11-15")]
     assert refresh(loaded) == [(10, 1, False), (11, 1, False)]
@@ -31,7 +32,8 @@ def test_one_grain_and_period_of_the_sales_summary_can_be_read_alone(spark, expo
     invoices = [invoice(f"V{month}", posting_date=f"2026-0{month}-05") for month in (1, 2, 4)]
     lines = [line(f"L{month}", f"V{month}", base_net_amount=10) for month in (1, 2, 4)]
     aggregate_sales_mart(spark, export(sales_invoice=invoices, sales_invoice_item=lines), target)
-    quarter = spark.read.parquet(f"{target}/{SALES_SUMMARY}/grain=quarter/period_start=2026-01-01")
+    directory = TableFolder(spark, target).directory(SALES_SUMMARY)
+    quarter = spark.read.parquet(f"{directory}/grain=quarter/period_start=2026-01-01")
     assert values(quarter, "revenue_net", "invoice_count", "customer_count") == [(20, 2, 1)]
 
 

@@ -28,7 +28,6 @@ def test_an_empty_partitioned_table_stays_readable(spark, folder):
 
 
 def test_a_half_written_table_is_not_taken_for_complete(spark, folder):
-    folder.replace("things", spark.range(5))
     with pytest.raises(Exception, match="power cut"):
         folder.replace("things", failing_rows(spark.range(5)))
     assert not folder.is_complete("things")
@@ -37,6 +36,22 @@ def test_a_half_written_table_is_not_taken_for_complete(spark, folder):
     assert folder.replace("things", spark.range(2)) == 2
 
 
+def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
+    folder.replace("things", spark.range(1))
+    with pytest.raises(Exception, match="power cut"):
+        folder.replace("things", failing_rows(spark.range(5)))
+    assert values(folder.read("things")) == [0]
+    assert folder.superseded() == []
+
+
+def test_a_table_can_be_read_while_and_after_it_is_replaced(spark, folder):
+    folder.replace("things", spark.range(1))
+    before, first_directory = folder.read("things"), folder.directory("things")
+    folder.replace("things", before.selectExpr("id + 7 AS id"))
+    assert (values(before), values(folder.read("things"))) == ([0], [7])
+    assert folder.superseded() == [first_directory]
+
+
 def test_foreign_files_are_never_overwritten(spark, folder):
     notes = Path(folder.location("things")) / "notes.txt"
     notes.parent.mkdir(parents=True)
@@ -48,7 +63,7 @@ def test_foreign_files_are_never_overwritten(spark, folder):
 
 def test_lookup_columns_get_a_bloom_filter(spark, folder):
     folder.replace("things", spark.range(0, 999, 1, 1).selectExpr("id", "string(id) AS code"), lookup_by=["code"])
-    chunks = duckdb.table_function("parquet_metadata", [f"{folder.location('things')}/*.parquet"])
+    chunks = duckdb.table_function("parquet_metadata", [f"{folder.directory('things')}/*.parquet"])
     assert chunks.filter("bloom_filter_offset > 0").project("path_in_schema").fetchall() == [("code",)]
 
 

@@ -166,7 +166,7 @@ def test_a_small_batch_does_not_open_the_files_of_other_invoices(spark, mart, de
     snapshot = one.selectExpr("* EXCEPT (name)", "explode(sequence(100000, 899999)::array<string>) AS name")
     job = InvoiceMirror(spark, target)
     job.start(deliver("change_log", []), snapshot).awaitTermination()
-    _, *later_files = sorted(Path(target, "invoices", "0000000000").glob("*.parquet"))
+    _, *later_files = sorted(Path(target, "invoices", "0000000000").rglob("*.parquet"))
     for path in later_files:
         path.write_text("deliberately unreadable, so that a batch that opens this file fails")
     change = invoice_change(1, "2026-03-20", name="100001", docstatus=2)
