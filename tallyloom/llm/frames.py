@@ -11,12 +11,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the session of ``rows`` hand Python 4 MB at a time, unless it names a size of its own.
+    """Have the session of ``rows`` hand Python 1 MB at a time, unless it names a size of its own.
 
-    A kernel needs some twenty bytes for each byte of text, which Spark's default makes over a gigabyte.
+    A kernel needs up to fifty bytes for each byte of text, which Spark's default makes gigabytes.
     """
     if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+        rows.sparkSession.conf.set(_BATCH_BYTES, "1m")
     return rows
 
 

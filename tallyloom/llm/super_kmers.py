@@ -23,6 +23,7 @@ SPAN_SCHEMA = "doc_id long, text_hash long, start int, windows int"
 
 _SPAN = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "windows": pa.int32()})
 _RECORD = _SPAN.append(pa.field("bucket", pa.int64())).append(pa.field("words", pa.binary()))
+_SHIPMENT_BYTES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,13 @@ class Partitioning:
 
     def send(self, batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
         """Cut documents, sorted by ``doc_id`` and ``text_hash``, into parcels for within ``reach`` of their buckets."""
-        for batch in batches:
-            docs = batch.take(runs(batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy())[0])
-            sender = self._bucket(mix(docs["doc_id"].to_numpy() ^ docs["text_hash"].to_numpy()))[0]
-            yield _parcels(self._cut(docs), sender, reach)
+        for records in _shipments(map(self._cut, batches)):
+            [sender] = self._bucket(mix(records["doc_id"][:1].to_numpy() ^ records["text_hash"][:1].to_numpy()))
+            yield _parcels(records, sender, reach)
 
-    def _cut(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+    def _cut(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """One record for each run of windows with the same key."""
+        docs = rows.take(runs(rows["doc_id"].to_numpy(), rows["text_hash"].to_numpy())[0])
         words = Words(docs["text"])
         starts, owners, keys = self._keyed_windows(words)
         leaders, windows = runs(owners, keys)
@@ -125,6 +126,18 @@ def _is_late(spellings: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[spellings]
 
 
+def _shipments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather records until they make parcels that are large enough to compress well."""
+    waiting = []
+    for records in filter(len, batches):
+        waiting.append(records)
+        if sum(each.nbytes for each in waiting) >= _SHIPMENT_BYTES:
+            full, waiting = pa.concat_batches(waiting), []
+            yield full
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _parcels(records: pa.RecordBatch, sender: int, reach: int) -> pa.RecordBatch:
     """One compressed parcel for each range of ``reach`` buckets. Senders share out a range's stops.
 
