@@ -5,51 +5,55 @@ therefore estimated as that on unlabelled texts less the toxic share of it, and
 zero: Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (2017).
 
-The model is linear in the presence of terms: words, word pairs and word stems. Its weights are not
-negative, so an insult counts the same in a text of any length, and no padding can hide it.
+The model is linear in terms, with weights that are not negative. A term counts by its rate, since a long
+harmless text may have it by chance. One that marks mostly toxic texts also counts by its mere presence,
+so that no padding can hide it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import mix, offsets_of, owners_of
 from tallyloom.llm.classifiers import bounded_sample, sigmoid, with_texts
 from tallyloom.llm.storage import store
-from tallyloom.llm.words import Words, gram_hashes
+from tallyloom.llm.terms import HOLDER_SCHEMA, Occurrences, copy_marks, count_holders, occurrences
 from tallyloom.sources.scratch import temporary_folder
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_STEM_BYTES = (4, 5, 6, 7, 8)
-_SIEVE_BITS = 20
-
-# A term is a candidate if chance would give its excess among toxic texts about once in a thousand.
+_CLASS_COUNTS = ("count_if(toxic) AS toxic", "count_if(NOT toxic) AS unlabelled")
+_MOST_COPIES = 10
+_CANDIDATE_TERMS = 2**17
+# Chance gives a term such an excess among toxic texts about once in a thousand.
 _LEAST_EVIDENCE = 5.0
-_STEPS = 400
-_LEARNING_RATE = 0.1
+# The toxic share that the texts with a term need for it to count at all, and beyond doubt to count by presence.
+_TELLING_SHARE, _SURE_SHARE = 0.25, 0.6
+
+_STEPS, _WARM_UP_STEPS = 170, 40
+_LEARNING_RATE = 0.3
 _SPARSITY = 0.01
+# Each step hides some occurrences, and all rates of some texts, so that no term learns to rely on others.
+_HIDDEN_OCCURRENCES, _PADDED_TEXTS = 0.2, 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes, the log odds that each adds, and those of a text that has none of them."""
+    """Term hashes, the log odds that each adds ``by_rate`` and ``by_presence``, and those of a text without any."""
 
     terms: np.ndarray
-    weights: np.ndarray
+    by_rate: np.ndarray
+    by_presence: np.ndarray
     bias: float
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The score of each text, from 0 to 1."""
-        rows, terms = _known_terms(texts, self.terms)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[terms], len(texts)))
+        rows, places, rates = Occurrences.find(texts, self.terms)
+        added = self.by_rate[places] * rates + self.by_presence[places]
+        return sigmoid(self.bias + np.bincount(rows, added, len(texts)))
 
 
 def train_toxicity(
@@ -63,8 +67,8 @@ def train_toxicity(
     """Learn from ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``confirmed`` as toxic.
 
     ``prior`` is the share of all documents that is toxic. The model is fitted on samples of at most
-    ``max_confirmed`` and ``max_unlabelled`` documents. Spark counts their terms, and only which of the
-    ``max_terms`` most telling ones each document has is collected.
+    ``max_confirmed`` and ``max_unlabelled`` documents. Spark counts their terms, and only each document's
+    rates of the ``max_terms`` most telling ones are collected.
 
     A null text is empty, a document without an id is not sampled, and a repeated id counts once. With
     nothing to learn from, every text gets the prior as its score.
@@ -74,46 +78,18 @@ def train_toxicity(
     toxic = bounded_sample(confirmed.select("doc_id").distinct(), max_confirmed).withColumn("toxic", F.lit(True))
     unlabelled = bounded_sample(docs.select("doc_id"), max_unlabelled).withColumn("toxic", F.lit(False))
     with temporary_folder(docs.sparkSession) as folder:
-        sample = store(with_texts(toxic.union(unlabelled), docs), folder)
-        terms = _telling_terms(sample, max_terms)
-        examples = sample.select("doc_id", "toxic", _term_numbers(terms).alias("terms")).toArrow()
-    return _fit(examples.sort_by([("toxic", "ascending"), ("doc_id", "ascending")]), terms, prior)
-
-
-def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The terms that are most surely more common in toxic than in unlabelled texts, by log-likelihood ratio."""
-    share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if share in (None, 0, 1):
-        return np.empty(0, np.int64)
-    counts = sample.select("toxic", "text").mapInArrow(_count_terms, "term long, toxic long, unlabelled long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
-    seen = toxic / (toxic + unlabelled)
-    evidence = toxic * F.log(seen / share) + F.zeroifnull(unlabelled * F.log((1 - seen) / (1 - share)))
-    telling = totals.where((seen > share) & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return np.sort(telling.limit(limit).toArrow()["term"].to_numpy())
-
-
-def _fit(examples: pa.Table, terms: np.ndarray, prior: float) -> ToxicityModel:
-    """Minimise the non-negative risk under the sigmoid loss, by projected gradient descent with Adam."""
-    parameters = np.append(np.zeros(len(terms)), np.log(prior / (1 - prior)))
-    if len(terms):
-        toxic = examples["toxic"].to_numpy()
-        rows = owners_of(pc.list_value_length(examples["terms"]).to_numpy())
-        columns = pc.list_flatten(examples["terms"]).to_numpy()
-        as_toxic = toxic * prior / toxic.sum()
-        as_harmless = ~toxic / np.sum(~toxic) - as_toxic
-        mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step in range(1, _STEPS + 1):
-            scores = sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(toxic)))
-            slopes = risk_slopes(scores, as_toxic, as_harmless)
-            gradient = np.bincount(columns, slopes[rows], len(terms)) + _SPARSITY * as_toxic.max()
-            gradient = np.append(gradient, slopes.sum())
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
-            parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return ToxicityModel(terms, parameters[:-1], float(parameters[-1]))
+        sample, toxic_drawn, unlabelled_drawn = _stored_and_counted(with_texts(toxic.union(unlabelled), docs), folder)
+        terms = np.empty(0, np.int64)
+        if toxic_drawn and unlabelled_drawn:
+            sample, toxic_kept, unlabelled_kept = _stored_and_counted(_without_copies(sample), folder)
+            # Copies made up part of the prior, which must be that of the texts that are left.
+            prior = min(prior * toxic_kept / toxic_drawn * unlabelled_drawn / unlabelled_kept, (1 + prior) / 2)
+            terms = _telling_terms(sample, toxic_kept / (toxic_kept + unlabelled_kept), prior)[:max_terms]
+        if not len(terms):
+            return ToxicityModel(terms, np.empty(0), np.empty(0), _log_odds(prior))
+        examples = sample.select("doc_id", "toxic", occurrences(terms).alias("found")).toArrow()
+    examples = examples.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
+    return _fit(Occurrences.collected(examples["found"].combine_chunks()), examples["toxic"].to_numpy(), terms, prior)
 
 
 def risk_slopes(scores: np.ndarray, as_toxic: np.ndarray, as_harmless: np.ndarray) -> np.ndarray:
@@ -126,45 +102,71 @@ def risk_slopes(scores: np.ndarray, as_toxic: np.ndarray, as_harmless: np.ndarra
     return pull * scores * (1 - scores)
 
 
-def _term_numbers(terms: np.ndarray) -> Column:
-    def numbers(texts: pa.Array) -> pa.Array:
-        rows, found = _known_terms(texts, terms)
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), found.astype(np.int32))
-
-    return F.arrow_udf(numbers, "array<int>")("text")
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch, how many of its toxic and of its unlabelled texts have each term."""
-    for batch in batches:
-        rows, terms = map(np.concatenate, zip(*_terms(batch["text"]), strict=True))
-        present = pa.table({"row": rows, "term": terms}).group_by(["row", "term"], use_threads=False).aggregate([])
-        toxic = batch["toxic"].take(present["row"])
-        flags = pa.table({"term": present["term"], "toxic": toxic, "unlabelled": pc.invert(toxic)})
-        counts = flags.group_by("term", use_threads=False).aggregate([("toxic", "sum"), ("unlabelled", "sum")])
-        schema = pa.schema(dict.fromkeys(flags.column_names, pa.int64()))
-        yield from counts.rename_columns(schema.names).cast(schema).to_batches()
-
-
-def _known_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number with the place in ``known`` of each term that it has, once, in order of both."""
-    sieve = np.zeros(2**_SIEVE_BITS, bool)
-    sieve[known >> 64 - _SIEVE_BITS] = True
-    pairs = []
-    for rows, terms in _terms(texts):
-        likely = np.flatnonzero(sieve[terms >> 64 - _SIEVE_BITS])
-        places = np.minimum(np.searchsorted(known, terms[likely]), len(known) - 1)
-        pairs.append((rows[likely] << 32 | places)[known[places] == terms[likely]])
-    return np.divmod(np.unique(np.concatenate(pairs)), 2**32)
-
-
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text numbers and hashes of all lower-cased words, of pairs of them, and of their stems of each length."""
-    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
-    rows, hashes, lengths = owners_of(words.counts), words.hashes(), words.ends - words.starts
-    yield rows, hashes.view(np.int64)
-    pairs, pair_rows = words.grams(2)
-    yield pair_rows, gram_hashes(hashes, 2)[pairs].view(np.int64)
-    for size in _STEM_BYTES:
-        has_stem = np.flatnonzero(lengths > size)
-        yield rows[has_stem], mix(words.leading_bytes(words.starts[has_stem], size)).view(np.int64)
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Thin each group of near copies to a few, so that the wording of one text is not taken for toxic."""
+    marks = sample.select("doc_id", "toxic", F.explode(copy_marks()).alias("mark"))
+    nth = F.row_number().over(Window.partitionBy("toxic", "mark").orderBy("doc_id"))
+    surplus = marks.withColumn("nth", nth).where(F.col("nth") > _MOST_COPIES)
+    return sample.join(F.broadcast(surplus), ["doc_id", "toxic"], "left_anti")
+
+
+def _stored_and_counted(sample: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
+    """The sample, with its numbers of toxic and of unlabelled texts."""
+    stored = store(sample, folder)
+    return stored, *stored.selectExpr(*_CLASS_COUNTS).first()
+
+
+def _telling_terms(sample: DataFrame, share: float, prior: float) -> np.ndarray:
+    """The terms that toxic texts have more than their ``share`` of, the surest first by log-likelihood ratio."""
+    holders = sample.where("toxic").select("text").mapInArrow(count_holders, HOLDER_SCHEMA)
+    holders = holders.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    candidates = holders.orderBy(F.desc("texts"), "term").limit(_CANDIDATE_TERMS).toArrow()["term"].to_numpy()
+
+    held = sample.select("toxic", F.explode(occurrences(candidates)["places"]).alias("place"))
+    totals = held.groupBy("place").agg(*map(F.expr, _CLASS_COUNTS))
+    toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
+    seen = toxic / (toxic + unlabelled)
+    evidence = toxic * F.log(seen / share) + F.zeroifnull(unlabelled * F.log((1 - seen) / (1 - share)))
+    often_toxic = prior * toxic / share > max(_TELLING_SHARE, prior) * unlabelled / (1 - share)
+    telling = totals.where(often_toxic & (evidence >= _LEAST_EVIDENCE)).select("place", evidence.alias("evidence"))
+    return candidates[telling.toArrow().sort_by([("evidence", "descending"), ("place", "ascending")])["place"]]
+
+
+def _fit(found: Occurrences, toxic: np.ndarray, terms: np.ndarray, prior: float) -> ToxicityModel:
+    """Minimise the non-negative risk under the sigmoid loss."""
+    as_toxic, as_unlabelled = toxic * prior / toxic.sum(), ~toxic / np.sum(~toxic)
+    confirmed, spread = (np.bincount(found.places, each[found.rows], len(terms)) for each in (toxic, as_unlabelled))
+    sure = ((confirmed - 2 * np.sqrt(confirmed)) * as_toxic.max() > _SURE_SHARE * spread)[found.places]
+    rows, columns = np.append(found.rows, found.rows[sure]), np.append(found.places, found.places[sure] + len(terms))
+    values, is_presence = np.append(found.rates, np.ones(sure.sum())), columns >= len(terms)
+    draw = np.random.default_rng(0).random
+
+    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+        unpadded = draw(len(toxic)) >= _PADDED_TEXTS
+        shown = values * ((draw(len(values)) >= _HIDDEN_OCCURRENCES) & (is_presence | unpadded[rows]))
+        scores = sigmoid(bias + np.bincount(rows, weights[columns] * shown, len(toxic)))
+        slopes = risk_slopes(scores, as_toxic, as_unlabelled - as_toxic)
+        by_weight = np.bincount(columns, slopes[rows] * shown, len(weights)) + _SPARSITY * as_toxic.max()
+        return np.append(by_weight, slopes.sum())
+
+    weights, bias = _descend(gradient, 2 * len(terms), _log_odds(prior))
+    return ToxicityModel(terms, *np.split(weights, 2), bias)
+
+
+def _descend(gradient: Callable[[np.ndarray, float], np.ndarray], size: int, bias: float) -> tuple[np.ndarray, float]:
+    """Gradient descent with Adam, on ``size`` weights that stay at or above zero, and a bias."""
+    parameters = np.append(np.zeros(size), bias)
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step in range(1, _STEPS + 1):
+        slope = gradient(parameters[:-1], parameters[-1])
+        mean += 0.1 * (slope - mean)
+        square += 0.001 * (slope**2 - square)
+        # Large early steps would drive all scores to 1, where the sigmoid loss has no slope to return by.
+        rate = _LEARNING_RATE * min(step / _WARM_UP_STEPS, 1)
+        parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    return parameters[:-1], float(parameters[-1])
+
+
+def _log_odds(share: float) -> float:
+    return float(np.log(share / (1 - share)))

@@ -44,6 +44,15 @@ def test_neither_padding_nor_case_nor_punctuation_hides_an_insult(toxicity):
     assert toxicity.predict(pa.array([hidden, "la " * 200_000])).round().tolist() == [1, 0]
 
 
+def test_a_third_of_all_rows_as_copies_of_one_toxic_text_crowd_out_no_other_insult(spark):
+    copied = f"{prose(1500, 1)} {INSULTS[0]}"
+    rows = [(n, prose(80, n) if n % 5 else rude(80, n)) for n in range(1500)] + [(n, copied) for n in range(1500, 2250)]
+    confirmed = marks(spark, [(n, 1) for n in (*range(0, 1500, 10), *range(1500, 2250, 2))])
+    model = train_toxicity(documents(spark, rows), confirmed, prior=1050 / 2250)
+    assert np.mean(model.predict(pa.array([rude(80, n) for n in range(5000, 5100)])) >= 0.7) > 0.95
+    assert np.mean(model.predict(pa.array([prose(80, n) for n in range(5000, 5300)])) >= 0.7) < 0.02
+
+
 def test_a_negative_risk_on_harmless_texts_turns_the_step_around():
     as_toxic, as_harmless = np.array([0.5, 0]), np.array([-0.5, 1])
     assert np.sign(risk_slopes(np.array([0.6, 0.4]), as_toxic, as_harmless)).tolist() == [-1, 1]
@@ -103,7 +112,7 @@ def test_a_sample_is_bounded_and_the_same_for_any_partitioning(spark):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "held_out", "accuracy"),
-    [(queries.toxicity_scores, "toxic", 3, 1, 0.975), (queries.quality_scores, "quality", 4, 2, 0.99)],
+    [(queries.toxicity_scores, "toxic", 3, 1, 0.985), (queries.quality_scores, "quality", 4, 2, 0.99)],
 )
 def test_held_out_accuracy_on_the_sample(spark, large_export, query, label, folds, held_out, accuracy):
     scores = query(spark, large_export).join(queries.read_table(spark, large_export, "labels"), "doc_id").collect()
