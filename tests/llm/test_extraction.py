@@ -21,6 +21,7 @@ LINKS = "".join(f'<li><a href="/{n}">{prose(3, n)}</a>' for n in range(8))
 NOTICE = prose(25, 5)
 REMARKS = "".join(f'<div><a href="/u{n}">reader {n}</a><p>{prose(20, 10 + n)}</p></div>' for n in range(4))
 ESSAYS = "".join(f"<p>{prose(150, 20 + n)}</p>" for n in range(6))
+SOUP = "<p> </p> <li> <td> <a\thref=x> </a> <nav> <h1> <![x[ <!-- < &# <br> <svg> a b".split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>
@@ -70,7 +71,7 @@ def test_very_long_and_very_deep_pages_come_out_whole():
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <a\thref=x> </a> <nav> <h1> <![x[ <!-- < &# <br> <svg> a b".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_never_fails(parts):
     text = main_text(" ".join(parts))
     assert text == text.strip()

@@ -47,8 +47,8 @@ def test_a_chain_exactly_at_the_threshold_is_one_group_and_just_below_it_none(sp
 
 def test_odd_rows(spark):
     long_text = prose(100_000, 1)
-    rows = [*enumerate(ODD_TEXTS * 2), (20, "Two Words"), (21, "two\nwords"), (22, "É"), (23, "é"), (23, "é"), (23, "x")]
-    rows += [(None, "x"), (None, "alone"), (None, None), (30, long_text), (31, edited(long_text, 500, 1))]
+    rows = [*enumerate(ODD_TEXTS * 2), (20, "Two Words"), (21, "two\nwords"), (22, "É"), (23, "é"), (23, "é")]
+    rows += [(23, "x"), (None, "x"), (None, "alone"), (None, None), (30, long_text), (31, edited(long_text, 500, 1))]
     assert_equals_all_pairs(spark, rows, 3, 90)
 
 

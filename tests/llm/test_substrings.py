@@ -40,8 +40,9 @@ def test_removal_equals_a_search_of_all_windows(spark, window, sizes):
 
 def test_odd_rows(spark):
     passage, long_text = prose(20, 1), prose(100_000, 2)
-    rows = [*enumerate(ODD_TEXTS * 2), (None, passage), (None, None), (50, passage), (50, passage), (50, f"x {passage}")]
-    rows += [(51, passage), (51, passage), (51, "other"), (60, long_text), (61, f"{long_text[-300:]} end")]
+    rows = [*enumerate(ODD_TEXTS * 2), (None, passage), (None, None), (50, passage), (50, passage)]
+    rows += [(50, f"x {passage}"), (51, passage), (51, passage), (51, "other")]
+    rows += [(60, long_text), (61, f"{long_text[-300:]} end")]
     assert_equals_plain_search(spark, rows, 13)
 
 
