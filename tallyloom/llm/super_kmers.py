@@ -142,20 +142,38 @@ def _parcels(records: pa.RecordBatch, sender: int, reach: int) -> pa.RecordBatch
     """One compressed parcel for each range of ``reach`` buckets. Senders share out a range's stops.
 
     Of equal strings only the earliest document's travels on. The others are settled and stay with the
-    sender, so a passage that is everywhere reaches its bucket once from each sender.
+    sender, so a passage that is everywhere reaches its bucket once from each sender. Each of its other
+    copies becomes one record, however many strings it was cut into.
     """
     spellings = records["words"].dictionary_encode(null_encoding="encode").indices.to_numpy()
     settled = _is_late(spellings, records["doc_id"].to_numpy()) | records["words"].is_null().to_numpy(False)
     buckets = np.where(settled, sender, records["bucket"].to_numpy())
     stops = buckets - buckets % reach + sender % reach
+    windows = _joined_windows(records, settled)
     order = np.argsort(stops, kind="stable")
+    order = order[windows[order] > 0]
     words = records["words"].take(pa.array(order, mask=settled[order]))
-    ordered = pa.record_batch([*records.select(_SPAN.names).take(order).columns, buckets[order], words], schema=_RECORD)
+    places = records.select(["doc_id", "text_hash", "start"]).take(order)
+    ordered = pa.record_batch([*places.columns, windows[order], buckets[order], words], schema=_RECORD)
     starts, lengths = runs(stops[order])
     parcels = [_compressed(ordered.slice(start, length)) for start, length in zip(starts, lengths, strict=True)]
     return pa.record_batch([stops[order[starts]], pa.array(parcels, pa.binary())], ["stop", "parcel"])
 
 
+def _joined_windows(records: pa.RecordBatch, settled: np.ndarray) -> np.ndarray:
+    """Each record's windows. Of a document's ``settled`` records that touch, the first gets all and the rest none."""
+    doc_ids, text_hashes, starts, windows = (records[name].to_numpy() for name in _SPAN.names)
+    rows = np.flatnonzero(settled)
+    rows = rows[np.lexsort((starts[rows], text_hashes[rows], doc_ids[rows]))]
+    # Laid further apart than any is long, documents cannot touch each other.
+    lows = owners_of(runs(doc_ids[rows], text_hashes[rows])[1]) * 2**32 + starts[rows]
+    highs = np.maximum.accumulate(lows + windows[rows])
+    first, count = runs(np.cumsum(lows > np.roll(highs, 1)))
+    joined = np.where(settled, 0, windows)
+    joined[rows[first]] = highs[first + count - 1] - lows[first]
+    return joined
+
+
 def _compressed(records: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, _RECORD, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tallyloom.llm.queries import repeated_passages
-from tallyloom.llm.substrings import remove_repeats
-from tallyloom.llm.super_kmers import Partitioning
+from tallyloom.llm.substrings import find_repeats, remove_repeats
+from tallyloom.llm.super_kmers import Partitioning, forward
 from tests.llm.corpus import ODD_TEXTS, assert_matches_statement, documents, kept_words, prose, words_of
 from tests.support.spark import keyed, values
 
@@ -77,5 +77,33 @@ def test_a_crowded_bucket_is_scattered():
     assert loads(replace(plain, crowded=np.flatnonzero(loads(plain) > 0.03))).max() < 0.03
 
 
+@pytest.mark.parametrize("crowded", [0, 16])
+def test_a_settled_passage_is_one_record_that_bridges_no_gap(crowded):
+    first, second = prose(100, 1), prose(40, 2)
+    texts = [first, second, first, first, second, f"{first} between {second}", f"{first} apart {second}"]
+    records = sent_records(Partitioning(13, 4, 16, np.arange(crowded)), texts)
+    settled = records.filter(records["words"].is_null()).select(["doc_id", "start", "windows"]).to_pylist()
+    spans = sorted(tuple(span.values()) for span in settled)
+    assert spans[:3] == [(2, 0, 88), (3, 0, 88), (4, 0, 28)]
+    assert [doc_id for doc_id, *_ in spans[3:]] == [5, 5, 6, 6]
+    assert all(start + windows <= 88 or start > 100 for _, start, windows in spans)
+
+
+def test_copies_that_meet_on_the_way_are_settled_as_one_record_each():
+    partitioning, text = Partitioning(13, 4, 1), prose(100, 1)
+    senders = [pa.record_batch({"doc_id": [doc_id], "text_hash": [7], "text": [text]}) for doc_id in (3, 2, 1, 2)]
+    arrived = pa.Table.from_batches([parcels for docs in senders for parcels in partitioning.send([docs], reach=1)])
+    [parcel] = forward(arrived, reach=1)["parcel"].to_pylist()
+    records = pa.ipc.open_stream(parcel).read_all()
+    settled = records.filter(records["words"].is_null()).select(["doc_id", "start", "windows"]).to_pylist()
+    assert sorted(tuple(span.values()) for span in settled) == [(2, 0, 88), (3, 0, 88)]
+
+
+def test_a_passage_that_is_everywhere_gives_one_span_a_document(spark):
+    passage = prose(100, 1)
+    docs = documents(spark, [(doc_id, passage) for doc_id in range(200)]).coalesce(1)
+    assert sorted(values(find_repeats(docs), "doc_id", "start", "stop")) == [(n, 0, 100) for n in range(1, 200)]
+
+
 def test_the_sample_matches_its_statement(spark, sample_export):
     assert_matches_statement(spark, repeated_passages, sample_export)
