@@ -41,10 +41,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, bucket_bytes: int = 2**23,
     found = find_repeats(docs, window, bucket_bytes, fan_out)
     per_document = found.groupBy(row_key("text_hash")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     joined = wrap(in_small_batches(docs)).join(store(per_document), "key", "left")
-    cut = F.arrow_udf(_without_spans, "text string, n_words long, n_removed long")("row.text", "spans")
+    # Left deterministic, the cut is repeated for a filter on its results, by a second Python worker in each task.
+    cut = F.arrow_udf(_without_spans, "text string, n_words long, n_removed long").asNondeterministic()
     text = F.when(F.isnotnull("row.text"), F.col("cut.text"))
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed")}
-    return unwrap(joined.withColumn("cut", cut), text=text, **counts)
+    return unwrap(joined.withColumn("cut", cut("row.text", "spans")), text=text, **counts)
 
 
 def find_repeats(docs: DataFrame, window: int = 13, bucket_bytes: int = 2**23, fan_out: int = 512) -> DataFrame:

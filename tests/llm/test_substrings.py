@@ -10,7 +10,7 @@ from tallyloom.llm.queries import repeated_passages
 from tallyloom.llm.substrings import find_repeats, remove_repeats
 from tallyloom.llm.super_kmers import Partitioning, forward
 from tests.llm.corpus import ODD_TEXTS, assert_matches_statement, documents, kept_words, prose, words_of
-from tests.support.spark import keyed, values
+from tests.support.spark import keyed, physical_plan, values
 
 
 def assert_equals_plain_search(spark, rows, window, **sizes):
@@ -105,5 +105,13 @@ def test_a_passage_that_is_everywhere_gives_one_span_a_document(spark):
     assert sorted(values(find_repeats(docs), "doc_id", "start", "stop")) == [(n, 0, 100) for n in range(1, 200)]
 
 
+def test_a_filter_on_the_counts_does_not_cut_each_text_twice(spark):
+    passage = prose(100, 1)
+    docs = documents(spark, [(1, passage), (2, passage), (3, f"{passage} more")])
+    remaining = remove_repeats(docs).where("n_removed < n_words")
+    assert physical_plan(remaining).count("ArrowEvalPython") == 1
+    assert keyed(remaining, "doc_id", "text") == {1: passage, 3: "more"}
+
+
 def test_the_sample_matches_its_statement(spark, sample_export):
     assert_matches_statement(spark, repeated_passages, sample_export)
