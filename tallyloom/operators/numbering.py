@@ -20,12 +20,15 @@ class Numbering:
     columns. Every slice can then be numbered by a task of its own, from the total before it. Rows
     that tie stay together, so end ``order_by`` with a unique id.
 
-    ``like`` may name a cheaper table with a similar spread of sort values to take the cut points from.
+    ``like`` may name a cheaper table with a similar spread of sort values to take the cut points from,
+    and ``like_rows`` its size, if that is known. Neither has any effect on the numbers.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], like: DataFrame | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, order_by: Sequence[str], like: DataFrame | None = None, like_rows: int | None = None
+    ) -> None:
         self._order = [F.asc_nulls_last(column) for column in order_by]
-        self._slices = Slices(rows if like is None else like, (), nulls_highest(*order_by))
+        self._slices = Slices(rows if like is None else like, (), nulls_highest(*order_by), like_rows=like_rows)
         sizes = dict(self._slices.assign(rows).groupBy(SLICE).count().collect())
         *self._offsets, self.row_count = accumulate((sizes.get(n, 0) for n in range(len(self._slices))), initial=0)
 

@@ -31,18 +31,23 @@ class Slices:
     slice of its group.
 
     ``per_task`` slices together make one task's worth of rows. ``is_cut`` tells the rows of the groups
-    in which a cut point falls.
+    in which a cut point falls. ``like_rows``, the size of ``like`` where it is known, spares a pass over it.
     """
 
     def __init__(
-        self, like: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName], per_task: int = 1
+        self,
+        like: DataFrame,
+        groups: Sequence[str],
+        order_by: Sequence[ColumnOrName],
+        per_task: int = 1,
+        like_rows: int | None = None,
     ) -> None:
         terms = [*groups, *order_by]
         self.position = F.struct(*(as_column(term).alias(f"t{index}") for index, term in enumerate(terms)))
         group_digest = f"xxhash64({', '.join(groups)})" if groups else "0"
         positions = like.select(self.position.alias("position"), F.expr(f"{group_digest} AS digest"))
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
-        self._cuts = _sample_cuts(positions, per_task)
+        self._cuts = _sample_cuts(positions, like_rows or positions.count(), per_task)
         digests = ", ".join(sorted({f"{cut.digest}L" for cut in self._cuts}))
         self.is_cut: Column = F.expr(f"{group_digest} IN ({digests})" if digests else "false")
 
@@ -68,9 +73,8 @@ def task_count(row_count: int, cores: int) -> float:
     return max(row_count / _MAX_TASK_ROWS, min(cores, math.sqrt(row_count / 100)))
 
 
-def _sample_cuts(positions: DataFrame, per_task: int) -> list[Row]:
+def _sample_cuts(positions: DataFrame, row_count: int, per_task: int) -> list[Row]:
     """Return evenly spaced positions in order: one fewer than a power of two, or none without rows."""
-    row_count = positions.count()
     if not row_count:
         return []
     wanted = per_task * task_count(row_count, positions.sparkSession.sparkContext.defaultParallelism)
@@ -78,4 +82,4 @@ def _sample_cuts(positions: DataFrame, per_task: int) -> list[Row]:
     size = min(_SAMPLES_PER_SLICE * slices, _MAX_SAMPLES)
     drawn = positions.sample(min(1.0, size / row_count), seed=0).orderBy("position").limit(2 * size)
     sample = drawn.select(F.to_json("position", _EXACT_JSON).alias("json"), "digest").collect()
-    return [sample[index * len(sample) // slices] for index in range(1, slices)]
+    return [sample[index * len(sample) // slices] for index in range(1, slices)] if sample else []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -27,7 +28,7 @@ from tallyloom.warehouse.mart import Mart, StoredMart
 from tallyloom.warehouse.rules import StagingRule
 from tallyloom.warehouse.staging import Staging
 from tallyloom.warehouse.storage import WarehouseFolders
-from tallyloom.warehouse.tables import READINESS_FACTS
+from tallyloom.warehouse.tables import MART_TABLES, READINESS_FACTS
 
 log = logging.getLogger(__name__)
 
@@ -61,22 +62,28 @@ def full_refresh(
     """
     folders = WarehouseFolders(source.spark, target)
     with named_step("extract"):
-        ingest_raw(source, folders.raw)
+        extracted = ingest_raw(source, folders.raw)
     with named_step("staging"):
         cleaned = Staging(folders.raw, rules)
-        reject_merged_ids(source, cleaned)
+        reject_merged_ids(source, cleaned, unchanged=[raw.table_name for raw in extracted if not raw.cleaned_rows])
         staging = write_staging(cleaned, folders.staging)
     with named_step("mart"):
         mart = build_mart(staging, folders.mart, as_of, load_time=load_time, calendar=calendar)
     with named_step("validation"):
-        failed_checks = validate_mart(mart, folders.validation)
+        written = {raw.table_name: raw.row_count for raw in extracted}
+        written |= {name: staging.recorded_rows(name) for name in staging.rules}
+        written |= {name: folders.mart.row_count(name) for name in MART_TABLES}
+        failed_checks = validate_mart(mart, folders.validation, written)
     register_views(mart)
     return Refresh(mart, failed_checks)
 
 
-def validate_mart(mart: Mart, target: TableFolder) -> list[Row]:
-    """Store every validation's few rows of findings and a sample of two facts; log and return the failed checks."""
-    reports = VALIDATIONS | SAMPLES
+def validate_mart(mart: Mart, target: TableFolder, written: Mapping[str, int] | None = None) -> list[Row]:
+    """Store every validation's few rows of findings and a sample of two facts; log and return the failed checks.
+
+    ``written`` holds the row counts of a load that has just ended, for ``validate_load``.
+    """
+    reports = VALIDATIONS | SAMPLES | {"load_checks": partial(validate_load, written=written)}
     for_each_table(mart.spark, reports, lambda name: target.replace(name, reports[name](mart).hint("rebalance")))
     failed = [row for name in VALIDATIONS for row in target.read(name).where(F.col("status") == FAIL).collect()]
     for row in failed:

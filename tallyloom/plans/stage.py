@@ -32,11 +32,12 @@ def write_staging(staging: Staging, target: TableFolder, names: Collection[str]
     return StoredStaging(staging.source, target, staging.rules)
 
 
-def reject_merged_ids(source: TableSource, staging: Staging) -> None:
+def reject_merged_ids(source: TableSource, staging: Staging, unchanged: Collection[str] = ()) -> None:
     """Raise if cleaning gave one id to staged child rows that had different ones in ``source``.
 
     Child ids that were null or repeated all along do no harm, and are left to ``check_child_ids``. The ids
-    of all other tables are checked as they are staged.
+    of all other tables are checked as they are staged. Raw tables that cleaning is known to have left
+    ``unchanged`` are not read again.
     """
 
     def merged_ids(name: str) -> int:
@@ -49,7 +50,7 @@ def reject_merged_ids(source: TableSource, staging: Staging) -> None:
             staged = lookup(staged, staging.read(rule.owner.table), rule.owner.via, "left_semi")
         return staged.groupBy(rule.id).agg(F.count_distinct("original").alias("ids")).where("ids > 1").count()
 
-    children = [name for name, rule in staging.rules.items() if not rule.unique]
+    children = [name for name, rule in staging.rules.items() if not rule.unique and rule.raw not in unchanged]
     merged = for_each_table(staging.spark, children, merged_ids, tables_at_once(source))
     if complaints := [f"{name} has {count} ids that cleaning made equal" for name, count in merged.items() if count]:
         raise InvalidIdsError("; ".join(complaints))

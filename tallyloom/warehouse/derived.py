@@ -42,10 +42,21 @@ _SALES_FACTS = {
     ),
 }
 
-# Facts that take a join, and the staged table that shows how their ids are spread without it.
-_SPREAD_LIKE = {
+# Numbered tables that have a row for each row of a staged table, and so can be counted without their joins.
+_ROW_FOR_ROW = {
+    tables.DIM_CUSTOMER: "stg_customer",
+    tables.DIM_ITEM: "stg_item",
+    tables.DIM_ITEM_ATTRIBUTE: "stg_item_variant_attribute",
+    tables.DIM_WAREHOUSE: "stg_warehouse",
     tables.ORDER_LINES: "stg_sales_order_item",
     tables.INVOICE_LINES: "stg_sales_invoice_item",
+    tables.MOVEMENTS: "stg_stock_ledger",
+    tables.ITEM_READINESS: "stg_item",
+    tables.WORK_ORDER_READINESS: "stg_work_order",
+}
+
+# For each numbered table, the staged table that shows how its ids are spread.
+_SPREAD_LIKE = _ROW_FOR_ROW | {
     tables.ORDER_READINESS: "stg_sales_order",
     tables.PURCHASE_READINESS: "stg_purchase_order_item",
 }
@@ -128,9 +139,9 @@ class DerivedMart(Mart):
         order = MART_TABLES[name].order
         if not order:
             return None
-        # A sales fact has a row per staged line, and stored lines can be counted without their headers.
-        rows = self.staging.read(_SALES_FACTS[name].lines) if name in _SALES_FACTS else self.rows(name)
-        return Numbering(rows, order, like=self.staging.unjoined(_SPREAD_LIKE[name]) if name in _SPREAD_LIKE else None)
+        staged = _SPREAD_LIKE[name]
+        rows = self.staging.read(staged) if name in _ROW_FOR_ROW else self.rows(name)
+        return Numbering(rows, order, like=self.staging.unjoined(staged), like_rows=self.staging.recorded_rows(staged))
 
 
 def _links_to(name: str) -> list[Link]:

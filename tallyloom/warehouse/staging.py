@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import lookup, union_all
 from tallyloom.sources import TableSource
 from tallyloom.sources.export import ORIGINS, Export, explode_children
+from tallyloom.sources.folder import TableFolder
 from tallyloom.sources.schemas import conform_raw
 from tallyloom.warehouse.rules import (
     Fields,
@@ -58,6 +59,10 @@ class Staging:
         """A staging table, perhaps still with rows whose owner is not staged, for a caller that joins the owner."""
         return self.whatever_owner(name)
 
+    def recorded_rows(self, name: str) -> int | None:
+        """How many rows a staging table had when it was written; None unless it is stored."""
+        return None
+
     def layers(self, name: str, *columns: str) -> DataFrame:
         """Rows to count a table by, flagged ``in_raw`` and ``in_staging``. Those staged have the ``columns``."""
         rule = self.rules[name]
@@ -91,7 +96,7 @@ class Staging:
 class StoredStaging(Staging):
     """The staging tables as a load has written them."""
 
-    def __init__(self, source: TableSource, stored: TableSource, rules: Mapping[str, StagingRule] | None = None):
+    def __init__(self, source: TableSource, stored: TableFolder, rules: Mapping[str, StagingRule] | None = None):
         super().__init__(source, rules)
         self._stored = stored
 
@@ -101,6 +106,9 @@ class StoredStaging(Staging):
     def unjoined(self, name: str) -> DataFrame:
         return self._stored.read(name)
 
+    def recorded_rows(self, name: str) -> int:
+        return self._stored.row_count(name)
+
     def layers(self, name: str, *columns: str) -> DataFrame:
         raw = self.raw(self.rules[name].raw).selectExpr("true AS in_raw")
         return union_all([raw, self.read(name).selectExpr("true AS in_staging", *columns)])

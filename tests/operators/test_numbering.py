@@ -31,6 +31,12 @@ def test_unfitting_cut_points_do_not_change_the_keys(spark, like):
     assert keyed(numbered, "id", "key") == {number: number + 1 for number in range(5000)}
 
 
+@pytest.mark.parametrize("like_rows", [0, 3, 10**9])
+def test_an_unfitting_size_does_not_change_the_keys(spark, like_rows):
+    numbered = Numbering(spark.range(20), ["id"], like_rows=like_rows).apply(spark.range(20), "key")
+    assert keyed(numbered, "id", "key") == {number: number + 1 for number in range(20)}
+
+
 @pytest.mark.parametrize("count", [0, 1, 2])
 def test_tiny_tables(spark, count):
     numbered = surrogate_keys(spark.range(count), ["id"], "key")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,21 @@ def failing_rows(rows: DataFrame) -> DataFrame:
     return rows.where("raise_error(concat('power cut in task ', spark_partition_id())) IS NULL")
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the jobs of an action read from their sources."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(jvm_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain`` prints it. After a ``collect``, that is the one adaptive execution ended up with."""
     with redirect_stdout(StringIO()) as printed:
