@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DIGEST = "_key_digest"
@@ -29,6 +29,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_DIGEST)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts of its own accord; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def guard_broadcast(table: DataFrame, size_in_bytes: int) -> DataFrame:
     """Keep Spark from planning to broadcast a table that was measured to exceed the session's limit.
 
@@ -37,7 +42,7 @@ def guard_broadcast(table: DataFrame, size_in_bytes: int) -> DataFrame:
     join by the sizes that it sees.
     """
     spark = table.sparkSession
-    if not 0 <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < size_in_bytes:
+    if not 0 <= broadcast_limit(spark) < size_in_bytes:
         return table
     return table.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), table.schema))
 

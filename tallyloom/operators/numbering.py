@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import nulls_highest
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.slices import SLICE, Slices
 
 
@@ -22,23 +23,49 @@ class Numbering:
 
     ``like`` may name a cheaper table with a similar spread of sort values to take the cut points from,
     and ``like_rows`` its size, if that is known. Neither has any effect on the numbers.
+
+    ``per_task`` slices are numbered together, unless tasks need the room for lookups and take one each.
     """
 
     def __init__(
-        self, rows: DataFrame, order_by: Sequence[str], like: DataFrame | None = None, like_rows: int | None = None
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        like: DataFrame | None = None,
+        like_rows: int | None = None,
+        per_task: int = 1,
     ) -> None:
         self._order = [F.asc_nulls_last(column) for column in order_by]
-        self._slices = Slices(rows if like is None else like, (), nulls_highest(*order_by), like_rows=like_rows)
+        self._like = rows if like is None else like
+        self._slices = Slices(self._like, (), nulls_highest(*order_by), per_task, like_rows)
+        self._per_task = per_task
         sizes = dict(self._slices.assign(rows).groupBy(SLICE).count().collect())
         *self._offsets, self.row_count = accumulate((sizes.get(n, 0) for n in range(len(self._slices))), initial=0)
 
-    def apply(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the numbers as a leading column. ``rows`` are the rows that were counted, with any other columns."""
-        one_slice_per_task = self._slices.assign(rows).repartitionById(len(self._slices), F.col(SLICE))
-        offset = F.from_json(F.lit(json.dumps(self._offsets)), "array<bigint>")[F.col(SLICE)]
+    def apply(self, rows: DataFrame, name: str, lookups: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Add the numbers as a leading column. ``rows`` are the rows that were counted, with any other columns.
+
+        ``lookups`` maps columns to tables that are left-joined on them without another shuffle of ``rows``.
+        ``like`` must then have these columns too, and at least the rows that were counted.
+        """
+        together = 1 if lookups else self._per_task
+        offsets = self._offsets[::together]
+        sliced = self._slices.assign(rows).withColumn(SLICE, F.expr(f"int({SLICE} div {together})"))
+        one_slice_per_task = sliced.repartitionById(len(offsets), F.col(SLICE))
+        for on, table in (lookups or {}).items():
+            one_slice_per_task = one_slice_per_task.join(self._dealt_to_slices(table, on), [SLICE, on], "left")
+        offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(SLICE)]
         number = offset + F.row_number().over(Window.partitionBy(SLICE).orderBy(*self._order))
         return one_slice_per_task.select(number.alias(name), "*").drop(SLICE)
 
+    def _dealt_to_slices(self, table: DataFrame, on: str) -> DataFrame:
+        """Send each slice's task the rows of ``table`` that the slice refers to.
+
+        A slice names no more keys than it has rows, however large the table or hot a key, so they can be hashed.
+        """
+        wanted = self._slices.assign(self._like).select(SLICE, on).distinct()
+        return lookup(wanted, table, on, "inner").repartitionById(len(self._slices), F.col(SLICE)).hint("shuffle_hash")
+
 
 def surrogate_keys(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 1 along ``order_by``, as a leading column ``name``."""

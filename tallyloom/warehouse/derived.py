@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 
 from tallyloom.functions.dates import DEFAULT_CALENDAR, Period
-from tallyloom.operators.joins import guard_broadcast, lookup
+from tallyloom.operators.joins import broadcast_limit, guard_broadcast, lookup
 from tallyloom.operators.numbering import Numbering
 from tallyloom.operators.sizes import TableSize
 from tallyloom.parallel import for_each_table, once_per_table
@@ -91,21 +91,18 @@ class DerivedMart(Mart):
         return fact.per_document(*fact.inputs(self.staging))
 
     def linked(self, name: str) -> DataFrame:
-        layout, keys = MART_TABLES[name], self._dimension_keys(name)
-        if fact := _SALES_FACTS.get(name):
-            # Headers are fewer than lines, so they fetch the customer's key.
-            lines, headers = fact.inputs(self.staging)
-            rows = fact.per_line(lines, lookup(headers, keys.pop(tables.CUSTOMER), "customer"), self.calendar)
-        else:
-            rows = self.rows(name)
-        for link, members in keys.items():
-            rows = lookup(rows, members, link.via)
-        key_columns = [link.key for link in layout.links]
-        keys_first = rows.selectExpr(*dict.fromkeys([*key_columns, *rows.columns]))
-        return keys_first if layout.unmatched is None else keys_first.fillna(layout.unmatched, key_columns)
+        return self._with_keys(name, self._dimension_keys(name))
 
     def table(self, name: str) -> DataFrame:
-        return self._numbered(name, self.linked(name))
+        layout, linked = MART_TABLES[name], self.linked(name)
+        large = [link for link in layout.links if link != tables.CUSTOMER and self._is_large(link)]
+        if name not in tables.TRANSACTION_FACTS or not large:
+            return self._numbered(name, linked)
+        # Keys that cannot be broadcast are sent to where the fact is numbered, which spares it a shuffle for each.
+        keys = self._dimension_keys(name)
+        late = {link.via: keys.pop(link) for link in large}
+        numbered = self._numbering(name).apply(self._with_keys(name, keys), layout.key, late)
+        return numbered.select(layout.key, *linked.columns)
 
     def own_keys(self, name: str) -> DataFrame:
         return self._dimension(name)[0] if _links_to(name) else self._numbered(name, self.rows(name))
@@ -113,6 +110,20 @@ class DerivedMart(Mart):
     def layers(self, name: str, staged: str, *columns: str) -> DataFrame:
         return self.staging.layers(staged, *columns).selectExpr("*", "in_staging AS in_mart")
 
+    def _with_keys(self, name: str, keys: Mapping[Link, DataFrame]) -> DataFrame:
+        layout, pending = MART_TABLES[name], dict(keys)
+        if fact := _SALES_FACTS.get(name):
+            # Headers are fewer than lines, so they fetch the customer's key.
+            lines, headers = fact.inputs(self.staging)
+            rows = fact.per_line(lines, lookup(headers, pending.pop(tables.CUSTOMER), "customer"), self.calendar)
+        else:
+            rows = self.rows(name)
+        for link, members in pending.items():
+            rows = lookup(rows, members, link.via)
+        key_columns = [link.key for link in keys]
+        keys_first = rows.selectExpr(*dict.fromkeys([*key_columns, *rows.columns]))
+        return keys_first if layout.unmatched is None else keys_first.fillna(layout.unmatched, key_columns)
+
     def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
         numbering = self._numbering(name)
         return numbering.apply(rows, MART_TABLES[name].key) if numbering else rows
@@ -128,20 +139,29 @@ class DerivedMart(Mart):
 
     def _dimension_keys(self, name: str) -> dict[Link, DataFrame]:
         def keys(link: Link, dimension: DataFrame, size: TableSize) -> DataFrame:
-            columns = (link.key, *link.labels)
-            return guard_broadcast(one_per_member(dimension, link, *columns), size.in_bytes({link.member, *columns}))
+            return guard_broadcast(one_per_member(dimension, link, link.key, *link.labels), _key_bytes(link, size))
 
         links = MART_TABLES[name].links
         keyed = for_each_table(self.spark, [link.dimension for link in links], self._dimension)
         return {link: keys(link, *keyed[link.dimension]) for link in links}
 
+    def _is_large(self, link: Link) -> bool:
+        _, size = self._dimension(link.dimension)
+        return _key_bytes(link, size) > broadcast_limit(self.spark)
+
     def _count(self, name: str) -> Numbering | None:
         order = MART_TABLES[name].order
         if not order:
             return None
         staged = _SPREAD_LIKE[name]
         rows = self.staging.read(staged) if name in _ROW_FOR_ROW else self.rows(name)
-        return Numbering(rows, order, like=self.staging.unjoined(staged), like_rows=self.staging.recorded_rows(staged))
+        # A task that may have to hold the keys of its rows as well gets half as many rows when it does.
+        per_task = 2 if name in tables.TRANSACTION_FACTS else 1
+        return Numbering(rows, order, self.staging.unjoined(staged), self.staging.recorded_rows(staged), per_task)
+
+
+def _key_bytes(link: Link, size: TableSize) -> int:
+    return size.in_bytes({link.member, link.key, *link.labels})
 
 
 def _links_to(name: str) -> list[Link]:

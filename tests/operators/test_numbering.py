@@ -37,6 +37,15 @@ def test_an_unfitting_size_does_not_change_the_keys(spark, like_rows):
     assert keyed(numbered, "id", "key") == {number: number + 1 for number in range(20)}
 
 
+def test_lookups_match_as_in_a_left_join(spark, labelled):
+    rows = spark.createDataFrame(labelled, "id int, label string")
+    ranks = {"hot": 1, "": 2, "é": 3, "unused": 4}
+    table = spark.createDataFrame([*ranks.items(), (None, 5)], "label string, rank int")
+    numbered = Numbering(rows, ["id"], per_task=2).apply(rows, "key", {"label": table})
+    expected = {number: (key, ranks.get(label)) for key, (number, label) in enumerate(sorted(labelled), 1)}
+    assert keyed(numbered, "id", "key", "rank") == expected
+
+
 @pytest.mark.parametrize("count", [0, 1, 2])
 def test_tiny_tables(spark, count):
     numbered = surrogate_keys(spark.range(count), ["id"], "key")

@@ -63,6 +63,15 @@ def failing_rows(rows: DataFrame) -> DataFrame:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], Any]) -> int:
     """How many rows the jobs of an action read from their sources."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], Any]) -> list[Any]:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -73,7 +82,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], Any]) -> int:
     jvm_context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(jvm_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [jvm_context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def physical_plan(rows: DataFrame) -> str:
