Count item codes before looking up their keys in check_orphan_keys

Symptom: check_orphan_keys shuffled 65 MB of a few narrow columns to report 11 rows.
Evidence: Every fact row was shuffled by item code to get its key (37 MB) and only then counted, and each of the three facts shuffled its own copy of the item keys.
Fix: References are counted first and the item key is joined to one row per code, from a key table that the facts share. A stored mart is read as before, and nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 380 -> 360 s, shuffle 0.62 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 271 -> 145 MB; at 6 GB of input CPU 688 -> 711 s, shuffle 4.02 -> 2.09 GB, spill 0.04 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 780 -> 310 MB; with hot keys, at 1 GB of input CPU 344 -> 389 s, shuffle 0.60 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 271 -> 145 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -100,11 +100,7 @@ def _orphans(mart: Mart, fact: str) -> DataFrame:
     layout = tables.MART_TABLES[fact]
     pointers = {link.dimension: (link.key, link.via) for link in layout.links}
     pointers[tables.DIM_DATE] = (layout.date_id, layout.date)
-    stacked = ", ".join(
-        f"'{dimension}', bigint({key}), if({key} IS NULL, string({value}), NULL)"
-        for dimension, (key, value) in pointers.items()
-    )
-    used = mart.linked(fact).selectExpr(f"stack({len(pointers)}, {stacked}) AS (target, key, value)", "1 AS uses")
+    used = _uses(mart, fact, pointers)
     held = [
         mart.table(name).selectExpr(f"'{name}' AS target", f"bigint({dimension.key}) AS key", "0 AS uses")
         for name, dimension in tables.DIMENSIONS.items()
@@ -122,3 +118,28 @@ def _orphans(mart: Mart, fact: str) -> DataFrame:
     )
     labels = (f"'{FACT_LABELS[fact]}' AS fact", "replace(target, 'dim_') AS dimension")
     return counts.selectExpr(*labels, "* EXCEPT (target)")
+
+
+def _uses(mart: Mart, fact: str, pointers: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """A fact's ``uses`` of each ``target`` dimension: by ``key``, or by ``value`` where it got none.
+
+    Items that still have to be looked up are counted by code first, so the join moves one row for each.
+    """
+    stacked = ", ".join(
+        f"'{dimension}', bigint({key}), if({key} IS NULL, string({value}), NULL)"
+        for dimension, (key, value) in pointers.items()
+    )
+
+    def each_use(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"stack({len(pointers)}, {stacked}) AS (target, key, value)", "1 AS uses")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        uses = each_use(rows.withColumn("item_key", F.lit(None)))
+        totals = uses.groupBy("target", "key", "value").agg(F.sum("uses").alias("uses"))
+        return totals.withColumn("item_code", F.when(F.col("target") == tables.DIM_ITEM, F.col("value")))
+
+    linked = mart.linked(fact, condense=counted)
+    if "uses" not in linked.columns:
+        return each_use(linked)
+    resolved = ("coalesce(key, item_key) AS key", "if(item_key IS NULL, value, NULL) AS value")
+    return linked.selectExpr("target", *resolved, "uses")

@@ -75,6 +75,7 @@ class DerivedMart(Mart):
         super().__init__(staging, as_of, calendar)
         self._stored_dimensions = stored_dimensions
         self._dimension = once_per_table(self._keyed_dimension)
+        self._keys = once_per_table(self._key_tables)
         self._numbering = once_per_table(self._count)
 
     def prepare(self, name: str) -> None:
@@ -90,8 +91,13 @@ class DerivedMart(Mart):
         fact = _SALES_FACTS[name]
         return fact.per_document(*fact.inputs(self.staging))
 
-    def linked(self, name: str) -> DataFrame:
-        return self._with_keys(name, self._dimension_keys(name))
+    def linked(self, name: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        keys = self._dimension_keys(name)
+        if condense is None:
+            return self._with_keys(name, keys)
+        # Only this join can wait: a code has one key at most, whereas a repeated id multiplies the rows that name it.
+        items = keys.pop(tables.ITEM)
+        return lookup(condense(self._with_keys(name, keys)), items, tables.ITEM.via)
 
     def table(self, name: str) -> DataFrame:
         layout, linked = MART_TABLES[name], self.linked(name)
@@ -137,13 +143,18 @@ class DerivedMart(Mart):
         written = Observation()
         return materialize(rows.observe(written, *TableSize.metrics(rows))), TableSize.observed(written)
 
-    def _dimension_keys(self, name: str) -> dict[Link, DataFrame]:
-        def keys(link: Link, dimension: DataFrame, size: TableSize) -> DataFrame:
-            return guard_broadcast(one_per_member(dimension, link, link.key, *link.labels), _key_bytes(link, size))
+    def _key_tables(self, name: str) -> dict[Link, DataFrame]:
+        """A dimension's keys for each link to it. Facts share these plans, so that a query shuffles them once."""
+        dimension, size = self._dimension(name)
+        return {
+            link: guard_broadcast(one_per_member(dimension, link, link.key, *link.labels), _key_bytes(link, size))
+            for link in set(_links_to(name))
+        }
 
+    def _dimension_keys(self, name: str) -> dict[Link, DataFrame]:
         links = MART_TABLES[name].links
-        keyed = for_each_table(self.spark, [link.dimension for link in links], self._dimension)
-        return {link: keys(link, *keyed[link.dimension]) for link in links}
+        keys = for_each_table(self.spark, [link.dimension for link in links], self._keys)
+        return {link: keys[link.dimension][link] for link in links}
 
     def _is_large(self, link: Link) -> bool:
         _, size = self._dimension(link.dimension)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,12 @@ class Mart(ABC):
         """A table with at least its business columns."""
 
     @abstractmethod
-    def linked(self, name: str) -> DataFrame:
-        """A fact with at least its business columns and the keys of its dimensions."""
+    def linked(self, name: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """A fact with at least its business columns and the keys of its dimensions.
+
+        Where ``item_key`` takes a join, ``condense`` may first replace the rows with fewer that still have an
+        ``item_code``. A stored fact has its keys already, and comes as it is.
+        """
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
@@ -90,7 +95,10 @@ class StoredMart(Mart):
     def table(self, name: str) -> DataFrame:
         return self._stored.read(name)
 
-    rows = linked = own_keys = document_sums = table
+    rows = own_keys = document_sums = table
+
+    def linked(self, name: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return self.table(name)
 
     def layers(self, name: str, staged: str, *columns: str) -> DataFrame:
         return union_all([self.staging.layers(staged), self.table(name).selectExpr(*columns, "true AS in_mart")])

@@ -3,12 +3,13 @@
 import pytest
 
 from tallyloom.plans.build import build_mart
+from tallyloom.quality.queries import check_orphan_keys
 from tallyloom.sources.folder import TableFolder
 from tallyloom.warehouse import tables
 from tallyloom.warehouse.storage import DEFAULT_AS_OF, open_mart, open_staging
 from tests.support.compare import assert_same_rows
 from tests.support.exports import entry, item, warehouse
-from tests.support.spark import rows_shuffled, session_with
+from tests.support.spark import keyed, rows_shuffled, session_with
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,23 @@ def test_null_and_repeated_ids_are_treated_as_with_broadcast_keys(spark, session
     # Rows that share an id may take their numbers in any order.
     assert_same_rows(found.drop("fact_key"), expected.drop("fact_key"))
     assert_same_rows(found.select("entry_id", "fact_key"), expected.select("entry_id", "fact_key"))
+
+
+def test_the_orphan_check_does_not_shuffle_ledger_entries_to_find_their_items(spark, export):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    masters = {"item_master": [item(f"I{number}") for number in range(1000)], "warehouse_master": [warehouse()]}
+
+    def shuffled(entries):
+        path = export(**masters, stock_ledger_entry=[entry(f"E{number}") for number in range(entries)])
+        return rows_shuffled(session, check_orphan_keys(session, path).collect)
+
+    assert shuffled(20_000) - shuffled(1) < 20_000 / 4
+
+
+def test_the_orphan_check_counts_the_rows_that_null_and_repeated_ids_make(session, odd_ledger):
+    report = check_orphan_keys(session, odd_ledger).where("fact = 'stock_movement'")
+    assert keyed(report, "dimension", "fact_rows", "unresolved_rows", "unresolved_values", "orphan_keys") == {
+        "item": (7, 2, 1, 0),
+        "warehouse": (7, 2, 1, 0),
+        "date": (7, 2, 1, 0),
+    }
