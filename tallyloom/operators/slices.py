@@ -58,12 +58,12 @@ class Slices:
         """Add the ``SLICE`` column by binary search. Groups that no cut point falls in stay in slice 0."""
         searching = rows.withColumns({"_position": F.when(self.is_cut, self.position), SLICE: F.lit(0)})
         position, node = F.col("_position"), F.col(SLICE)
-        upper_half, lower_half = node * 2 + 1, node * 2
         stride = len(self)
         while stride > 1:
             level = ",".join(cut.json for cut in self._cuts[stride // 2 - 1 :: stride])
             pivot = F.from_json(F.lit(f"[{level}]"), self._cuts_type, _EXACT_JSON)[node]
-            searching = searching.withColumn(SLICE, F.when(position >= pivot, upper_half).otherwise(lower_half))
+            # To plan a join on the slice, Spark expands every mention of the level above, so these are kept few.
+            searching = searching.withColumn(SLICE, node * 2 + F.when(position >= pivot, 1).otherwise(0))
             stride //= 2
         return searching.drop("_position")
 
